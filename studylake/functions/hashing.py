@@ -1,0 +1,44 @@
+"""The fingerprint by which the store recognises a document."""
+
+import hashlib
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def content_hash(text: Column) -> Column:
+    """Hex SHA-256 of the canonical form of a JSON object, or null for any other text.
+
+    The canonical form is compact, has its keys sorted at every depth, escapes everything beyond
+    printable ASCII and writes each number in its shortest form, keeping `1` and `1.0` apart.
+    Spark's JSON writers differ on the last two points, and hashes must equal those already in
+    a store, so this runs in Python on Arrow batches.
+
+    The result is a one-row generator, to be used directly in `select` or `withColumn`, so that a
+    filter on the hash does not compute it a second time.
+    """
+
+    # Nested so that it is shipped by value: executors need not have this package installed.
+    def hash_documents(texts: pa.Array) -> pa.Array:
+        def refuse(constant: str) -> None:
+            raise ValueError(f"{constant} is not JSON")
+
+        decode = json.JSONDecoder(parse_constant=refuse).decode
+        encode = json.JSONEncoder(
+            sort_keys=True, separators=(",", ":"), check_circular=False
+        ).encode
+
+        def digest(value: str | None) -> str | None:
+            try:
+                document = decode(value or "")
+                if not isinstance(document, dict):
+                    return None
+                return hashlib.sha256(encode(document).encode("ascii")).hexdigest()
+            except (ValueError, RecursionError):
+                return None
+
+        return pa.array([digest(value) for value in texts.to_pylist()], pa.string())
+
+    return F.explode(F.array(F.arrow_udf(hash_documents, "string")(text)))
