@@ -1,6 +1,6 @@
-SELECT version.id, later.field_name, nct_id, previous_id, ingested_at AS changed_at,
-    earlier.field_value AS old_value, later.field_value AS new_value
-FROM parsed_versions AS version
-JOIN field_values AS later ON later.id = version.id
-JOIN field_values AS earlier ON earlier.id = previous_id AND earlier.field_name = later.field_name
-WHERE later.field_name <> 'nct_id' AND earlier.field_value IS DISTINCT FROM later.field_value
+SELECT id, field_name, nct_id, previous_id, ingested_at AS changed_at,
+    lag(field_value) OVER (PARTITION BY nct_id, field_name ORDER BY version_no) AS old_value,
+    field_value AS new_value
+FROM parsed_versions JOIN field_values USING (id)
+WHERE field_name <> 'nct_id'
+QUALIFY version_no > 1 AND old_value IS DISTINCT FROM new_value

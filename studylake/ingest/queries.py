@@ -68,7 +68,7 @@ def ingest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         store = RawStore(spark, path)
         load = page_loads.load_pages(store, *_pages_and_runs(spark, data_dir))
         stored = store.read()
-        return load.totals().select(
+        return page_loads.run_totals(load.report()).select(
             F.lit(number).alias("pass_no"),
             "*",
             stored.agg(F.count("*")).scalar().alias("stored_rows"),
