@@ -1 +1,5 @@
 """Tests of the studylake package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

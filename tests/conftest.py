@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, and the data folders that they read."""
 
 import os
 from pathlib import Path
@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from studylake.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from studylake.sources.inputs import RAW_STUDIES
+from tests import messy
+from tests.support import DataFolder, versions
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +17,12 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tiny inputs spend their time in planning, where the quick compiler pays off sooner.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # A zone with daylight saving time, which no result may depend on.
+            # A zone with a half-hour offset and daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -29,6 +32,28 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """Realistic tables with a few thousand versions."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    return messy.fill(DataFolder(tmp_path_factory.mktemp("messy")))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture
+def data(tmp_path) -> DataFolder:
+    """An empty data folder for the test to fill."""
+    return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture
+def raw_of(spark, data):
+    """Makes a raw table of documents, each stored under its payload key."""
+    return lambda *documents: RAW_STUDIES.read(spark, data.add(raw_studies=versions(*documents)))
