@@ -70,11 +70,12 @@ def approx_frequent_conditions(raw: DataFrame, share: float = FREQUENT_SHARE) ->
             F.count("*").alias("mentions"),
             F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(slots)).alias("sketch"),
         )
+        # Grouped by a constant, because Spark fails to combine no sketches at all.
+        .groupBy(F.lit("all").alias("lanes"))
         .agg(
             F.sum("mentions").alias("total_mentions"),
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
         )
-        .where(F.col("total_mentions") > 0)
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_names))
     return summary.select(

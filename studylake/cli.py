@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.analytics.dashboard import panels
 from studylake.catalog import JOBS
 from studylake.history.versions import latest_versions, versions_of
 from studylake.ingest import rehash
@@ -21,6 +22,7 @@ from studylake.session import build_session
 from studylake.sources import inputs, page_files
 from studylake.sources.scratch import materialize
 from studylake.staging import export, relations
+from studylake.staging.field_table import FieldTable
 from studylake.streaming import ingestion
 
 Arguments = argparse.Namespace
@@ -91,7 +93,11 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the headline figures and the five charts."""
-    _emit(refresh.refresh_dashboard(_raw(spark, args)), args)
+    raw = _raw(spark, args)
+    if args.field_table:
+        _emit(panels(FieldTable(spark, args.field_table).update(raw)), args)
+    else:
+        _emit(refresh.refresh_dashboard(raw), args)
 
 
 def _versions(spark: SparkSession, args: Arguments) -> None:
@@ -186,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, store, result)
     sql.add_argument("query")
     sql.add_argument("--param", action="append", default=[], type=_name_and_value, help="NAME=VALUE")
-    add("dashboard", _dashboard, store, result)
+    dashboard = add("dashboard", _dashboard, store, result)
+    dashboard.add_argument("--field-table", help="folder that keeps parsed fields between calls")
     versions = add("versions", _versions, store, result)
     versions.add_argument("key")
     versions.add_argument("--latest", action="store_true", help="only the newest version")

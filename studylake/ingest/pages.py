@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from studylake.functions.hashing import content_hash
+from studylake.functions.fingerprints import content_hash
 from studylake.functions.json_text import parse_object, schema_for, value_at
 from studylake.staging.fields import FIELD_PATHS
 

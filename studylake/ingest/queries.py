@@ -39,6 +39,18 @@ def ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_outcomes(runs.reached_pages(API_PAGES.read(spark, data_dir), all_runs), all_runs)
 
 
+def ingest_limits(
+    spark: SparkSession, data_dir: str, max_studies: int | None = None, max_pages: int | None = None
+) -> DataFrame:
+    """How many records each run takes from each page, under its own caps or stricter ones."""
+    capped = runs.with_caps(INGEST_RUNS.read(spark, data_dir), max_studies, max_pages)
+    return (
+        runs.reached_pages(API_PAGES.read(spark, data_dir), capped)
+        .where(F.col("accepted") > 0)
+        .select(*pages.PAGE, "records_before", "record_count", "accepted")
+    )
+
+
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingestion: the outcome of every record, and where its content lives."""
     raw = RAW_STUDIES.read(spark, data_dir)
@@ -111,6 +123,11 @@ def batch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.distinct_documents(_feed(spark, data_dir))
 
 
+def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of `raw_append`: the deliveries that would be stored."""
+    return deliveries.new_documents(_feed(spark, data_dir), RAW_STUDIES.read(spark, data_dir))
+
+
 def raw_append(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the new documents among the deliveries, and return the added rows."""
     store = _store_over(spark, data_dir, store_path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.hashing import content_hash
+from studylake.functions.fingerprints import content_hash
 from studylake.ingest.store import RawStore
 from studylake.operators.skew import broadcast_if_small, salted_join, use_all_cores
 from studylake.sources.schemas import RAW_COLUMNS

@@ -11,6 +11,9 @@ from studylake.sources import schemas
 from studylake.sources.inputs import RAW_STUDIES, MissingTable
 from studylake.sources.tables import CommitTable
 
+_MIN_ROWS_PER_TASK = 1_000
+_MAX_ROWS_PER_TASK = 500_000
+
 
 class RawStore:
     """A raw table at `path`, written in atomic commits that are partitioned by ingestion date.
@@ -30,8 +33,8 @@ class RawStore:
         )
 
     def create(self) -> "RawStore":
-        """Create the table if it is absent; an existing one is kept as it is."""
-        self._table.folder.create()
+        """Create the table with its six columns if it is absent; an existing one is kept as it is."""
+        self._table.create()
         return self
 
     def read(self, day: date | None = None) -> DataFrame:
@@ -64,9 +67,10 @@ class RawStore:
         commit = self._table.next_commit()
         stored = self.read()
         last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        size = documents.count()
         numbered = (
-            absent_from(documents, stored, ["content_hash"])
-            .repartitionByRange(*arrival)
+            absent_from(documents, size, stored, ["content_hash"])
+            .repartitionByRange(self._writers_for(size), *arrival)
             .sortWithinPartitions(*arrival)
             .withColumn("id", last_id + 1 + F.monotonically_increasing_id())
         )
@@ -79,6 +83,11 @@ class RawStore:
         # Rebalancing splits a bulk-load day over many tasks and gives a quiet day a single file.
         return self._write(missing.hint("rebalance", "ingest_date"), commit)
 
+    def _writers_for(self, documents: int) -> int:
+        """Enough tasks to keep files small at any size, and the cores busy at moderate ones."""
+        busy_cores = min(documents // _MIN_ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return max(documents // _MAX_ROWS_PER_TASK + 1, busy_cores)
+
     def _write(self, rows: DataFrame, commit: int) -> list[int]:
         # Sorted keys let a lookup of one study skip row groups by their statistics.
         return self._table.write(rows.sortWithinPartitions("ingest_date", "nct_id"), commit)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.geo import chord_length, squared_distance, unit_vector
+from studylake.operators.skew import salted_join
 
 POINT = ("latitude", "longitude")
 NEAR_POINT = ("near_latitude", "near_longitude")
@@ -15,11 +16,11 @@ _CHORD_TOLERANCE = 1e-15
 
 
 def near_points(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct point with every point within a great-circle distance, itself included.
+    """Each point of a stored table with all within a great-circle distance, itself included.
 
     Points are binned by their position in space into cubes as wide as the search ball, so a
-    point looks into eight cubes only. Both the work and the result follow the number of
-    distinct coordinates nearby, not the number of sites that share them.
+    point looks into eight cubes only, and a crowded cube is spread over many tasks. The work
+    follows the number of distinct coordinates nearby, not the number of sites that share them.
     """
     reach = chord_length(radius_km) + _CHORD_TOLERANCE
     width = 2 * max(reach, 1e-9)
@@ -36,7 +37,7 @@ def near_points(points: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("cube", F.array(*(F.floor(axis / width) for axis in there)))
     )
     return (
-        searches.join(residents, "cube")
+        salted_join(residents, searches, ["cube"], NEAR_POINT)
         .where(squared_distance(here, there) <= reach**2)
         .select(*POINT, *NEAR_POINT)
     )

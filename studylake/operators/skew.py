@@ -67,15 +67,13 @@ def salted_join(
     return join_on_values(spread_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast only if it is small."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def absent_from(
-    batch: DataFrame, history: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
-) -> DataFrame:
-    """The rows of a stored `batch` whose non-null keys do not occur in a much longer `history`.
+def absent_from(batch: DataFrame, size: int, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the `size` rows of a stored `batch` whose non-null keys are not in `history`.
 
     A plain anti-join shuffles the whole history however small the batch is. A small batch
     instead sends its keys to the history's scan, and gets back those that matched. Keys must
@@ -83,7 +81,7 @@ def absent_from(
     """
     keys = list(keys)
     known = history.select(*keys)
-    if batch.count() <= max_rows:
+    if size <= BROADCAST_ROWS:
         known = F.broadcast(known.join(F.broadcast(batch.select(*keys)), keys, "left_semi"))
     return batch.join(known, keys, "left_anti").select(*batch.columns)
 

@@ -49,18 +49,9 @@ def unusual_versions(raw: DataFrame) -> DataFrame:
     `field_name`, and `expected` that of the version's peers or of the version before. `score` is 1
     at the threshold of the kind and grows with the surprise, so that alerts can be triaged.
     """
-    versions = materialize(_measured(raw), "measures")
-    revisions = materialize(
-        version_sequences(versions)
-        .with_previous(versions, {"old_status": "overall_status", "old_measures": "measures"})
-        .where(F.col("old_measures").isNotNull()),
-        "revisions",
-    )
-    return (
-        _outliers(versions)
-        .unionByName(_jumps(revisions))
-        .unionByName(_rare_status_changes(versions, revisions))
-    )
+    previous = {"old_status": "overall_status", "old_measures": "measures"}
+    versions = materialize(version_sequences(raw).with_previous(_measured(raw), previous), "measures")
+    return _outliers(versions).unionByName(_jumps(versions)).unionByName(_rare_status_changes(versions))
 
 
 def _measured(raw: DataFrame) -> DataFrame:
@@ -80,7 +71,10 @@ def _measured(raw: DataFrame) -> DataFrame:
 
 
 def _outliers(versions: DataFrame) -> DataFrame:
-    """Values far from those of the same design, or of all studies if the design is too rare."""
+    """Values far from those of the same design, or of all studies if the design is too rare.
+
+    A value that was already outlying in the version before raises no further alert.
+    """
     studies = _one_row_per_measure(last_per_key(versions, ["nct_id"], VERSION_ORDER))
     group = ["field_name", *DESIGN]
     norms = materialize(
@@ -101,20 +95,23 @@ def _outliers(versions: DataFrame) -> DataFrame:
     )
     lower, median, upper = (F.coalesce("quartiles", "overall")[index] for index in range(3))
     deviation = F.greatest(_log_distance(upper, lower) / _QUARTILE_SPAN, F.lit(_MIN_DEVIATION))
-    score = _log_distance(F.col("value"), median) / deviation / OUTLIER_DEVIATIONS
-    return _alerts(compared, "outlier", F.col("value"), median, score)
+    score, old_score = (
+        _log_distance(F.col(value), median) / deviation / OUTLIER_DEVIATIONS
+        for value in ("value", "old_value")
+    )
+    fresh = compared.where(old_score.isNull() | (old_score < 1))
+    return _alerts(fresh, "outlier", F.col("value"), median, score)
 
 
-def _jumps(revisions: DataFrame) -> DataFrame:
-    compared = _one_row_per_measure(revisions, F.col("old_measures").alias("old_value"))
+def _jumps(versions: DataFrame) -> DataFrame:
     value, old_value = F.col("value"), F.col("old_value")
     score = _log_distance(value, old_value) / math.log(JUMP_FACTOR)
-    return _alerts(compared, "jump", value, old_value, score)
+    return _alerts(_one_row_per_measure(versions), "jump", value, old_value, score)
 
 
-def _rare_status_changes(versions: DataFrame, revisions: DataFrame) -> DataFrame:
+def _rare_status_changes(versions: DataFrame) -> DataFrame:
     move = ["old_status", "overall_status"]
-    changes = revisions.where(F.col("old_status") != F.col("overall_status"))
+    changes = versions.where(F.col("old_status") != F.col("overall_status"))
     holders = versions.groupBy(F.col("overall_status").alias("old_status")).agg(
         F.count_distinct("nct_id").alias("holders")
     )
@@ -132,9 +129,11 @@ def _rare_status_changes(versions: DataFrame, revisions: DataFrame) -> DataFrame
     return _alerts(compared, "rare_status_change", F.col("overall_status"), F.col("old_status"), score)
 
 
-def _one_row_per_measure(versions: DataFrame, *alongside: Column) -> DataFrame:
+def _one_row_per_measure(versions: DataFrame) -> DataFrame:
     named = F.arrays_zip(
-        F.lit(list(MEASURES)).alias("field_name"), F.col("measures").alias("value"), *alongside
+        F.lit(list(MEASURES)).alias("field_name"),
+        F.col("measures").alias("value"),
+        F.coalesce("old_measures", F.array()).alias("old_value"),
     )
     return versions.select("*", F.inline(named)).where(F.col("value").isNotNull())
 

@@ -1,11 +1,10 @@
 """The paths and types that stored documents really have, and when each was seen."""
 
-import json
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studylake.functions.fingerprints import outline
+
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """Every path and JSON type that occurs, with its versions and its first and last sighting.
@@ -13,7 +12,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     Many documents share an outline, so versions are counted per outline before outlines are
     split into their paths.
     """
-    outlines = raw.groupBy(_outline(F.col("raw_json")).alias("outline")).agg(
+    outlines = raw.groupBy(outline(F.col("raw_json")).alias("outline")).agg(
         F.count("*").alias("version_count"),
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
@@ -30,49 +29,3 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     )
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("json_path"))
     return paths.withColumn("has_type_conflict", types > 1)
-
-
-def _outline(text: Column) -> Column:
-    """The distinct pairs of path and type in a JSON object, as sorted JSON; null for other text.
-
-    Spark's schema inference merges the types of array elements and so hides the very conflicts
-    that matter here, and no built-in walks a document to any depth.
-    """
-
-    # Nested so that it is shipped by value: executors need not have this package installed.
-    def outline_documents(texts: pa.Array) -> pa.Array:
-        def refuse(constant: str) -> None:
-            raise ValueError(f"{constant} is not JSON")
-
-        decode = json.JSONDecoder(parse_constant=refuse).decode
-        type_names = {
-            dict: "object",
-            list: "array",
-            str: "string",
-            int: "number",
-            float: "number",
-            bool: "boolean",
-            type(None): "null",
-        }
-
-        def outline(value: str | None) -> str | None:
-            try:
-                document = decode(value or "")
-            except (ValueError, RecursionError):
-                return None
-            if not isinstance(document, dict):
-                return None
-            seen, pending = set(), list(document.items())
-            while pending:
-                path, node = pending.pop()
-                kind = type(node)
-                seen.add((path, type_names[kind]))
-                if kind is dict:
-                    pending += [(f"{path}.{key}", child) for key, child in node.items()]
-                elif kind is list:
-                    pending += [(f"{path}[]", child) for child in node]
-            return json.dumps(sorted(seen))
-
-        return pa.array([outline(value) for value in texts.to_pylist()], pa.string())
-
-    return F.arrow_udf(outline_documents, "string")(text)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Documents compress well and are costly to parse, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # The default lists every day's partition in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

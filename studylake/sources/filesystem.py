@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +31,13 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small file into the folder, unless one of that name is there."""
+        file = self / name
+        if not file.exists():
+            with closing(self._files.create(file._location, False)) as stream:
+                stream.write(content)
+
     def names(self) -> list[str]:
         """The names of the entries in the folder, or none if it is absent."""
         if not self.exists():

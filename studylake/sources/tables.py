@@ -6,11 +6,14 @@ checkpoints, this needs a file system that renames a folder in one step. No comm
 removed; superseded ones are left to the retention policy of the storage.
 """
 
+import io
 import re
 from collections.abc import Callable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studylake.sources.filesystem import Folder
@@ -39,11 +42,17 @@ class CommitTable:
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
 
-    def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished commits in rising order, optionally only earlier ones."""
+    def create(self) -> None:
+        """Make the table if it is absent, with a summary file that tells any reader its columns."""
+        stored = StructType([field for field in self.schema if field.name not in self.partition_by])
+        summary = io.BytesIO()
+        pq.write_metadata(to_arrow_schema(stored), summary)
+        self.folder.add_file("_common_metadata", summary.getvalue())
+
+    def commits(self) -> list[int]:
+        """The numbers of the finished commits, in rising order."""
         matches = map(_COMMIT_FOLDER.fullmatch, self.folder.names())
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(match[1]) for match in matches if match)
 
     def next_commit(self) -> int:
         """The number after that of the last commit."""

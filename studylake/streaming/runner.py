@@ -49,7 +49,7 @@ def record_first_sightings(
     """
     if number not in ledger.commits():
         distinct = materialize(rows.select(*ledger.schema.fieldNames()).distinct(), "sightings")
-        ledger.write(absent_from(distinct, ledger.read(), keys), number)
+        ledger.write(absent_from(distinct, distinct.count(), ledger.read(), keys), number)
     return ledger.read([number])
 
 

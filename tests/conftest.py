@@ -47,6 +47,12 @@ def empty_data(tmp_path_factory) -> str:
     return DataFolder(tmp_path_factory.mktemp("empty")).path
 
 
+@pytest.fixture(params=["sample_data", "messy_data", "empty_data"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def data(tmp_path) -> DataFolder:
     """An empty data folder for the test to fill."""

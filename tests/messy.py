@@ -11,7 +11,7 @@ from random import Random
 from tests.support import DataFolder, delivery, fingerprint, page, run, study, version
 
 KEYS = [f"NCT{number:02}" for number in range(40)] + ["", " NCT01", "nct02", "NCTÉ", "ncté"]
-NAMES = ["Asthma", "asthma", "Asthma ", "Café", "Café", "", 'say "ah"\n', "😷", "￮", None]
+NAMES = ["Asthma", "asthma", "Asthma ", "Café", "Cafe\u0301", "", 'say "ah"\n', "😷", "\uffee", None]
 DATES = [
     "2020-01-31", "2020-02-01", "2021-6-5", "2022/11/30", " 2023-03-01 ", "2024-02-29T10:00:00",
     "2019-12-31 23:59", "2023-02-29", "2021-03", "2021", "", "soon", 2021, None,

@@ -3,14 +3,18 @@
 import hashlib
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from studylake.sources import inputs
+from studylake.sources.filesystem import Folder
 from studylake.sql_definitions import definition
 
 TABLES = (
@@ -179,3 +183,30 @@ def assert_as_defined(frame, name: str, data_dir) -> None:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_before_publishing(path_part: str):
+    """Expect the block to die just before it publishes a folder whose path contains the text."""
+    move = Folder.move_to
+
+    def move_or_crash(folder: Folder, target: Folder) -> None:
+        if path_part in target.path:
+            raise RuntimeError("simulated crash")
+        move(folder, target)
+
+    with patch.object(Folder, "move_to", move_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
