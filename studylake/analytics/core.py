@@ -42,8 +42,8 @@ def trials_by_phase(versions: DataFrame) -> DataFrame:
 
 def top_conditions(versions: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The conditions that the most distinct studies list, by their exact names."""
-    ranked = _studies_per_condition(versions).orderBy(greatest_first("trial_count", "condition_name"))
-    return ranked.limit(limit)
+    order = greatest_first("trial_count", "condition_name")
+    return _studies_per_condition(versions).orderBy(order).limit(limit)
 
 
 def condition_shares(versions: DataFrame) -> DataFrame:
@@ -109,7 +109,9 @@ def intervention_study_pairs(versions: DataFrame) -> DataFrame:
     """
     parsed = parse_once(versions, ["payload_key", "overall_status", *INTERVENTIONS.fields.values()])
     listings = (
-        INTERVENTIONS.rows(parsed).groupBy(*INTERVENTIONS.columns).agg(F.count("*").alias("listings"))
+        INTERVENTIONS.rows(parsed)
+        .groupBy(*INTERVENTIONS.columns)
+        .agg(F.count("*").alias("listings"))
     )
     statuses = (
         STUDIES.rows(parsed, "nct_id", "overall_status")

@@ -122,7 +122,8 @@ class StudySketches:
 
     def estimates(self) -> DataFrame:
         """Distinct studies per source in each month and up to it, from the sketches alone."""
-        to_date = F.hll_union_agg("studies").over(Window.partitionBy("source").orderBy("month_start"))
+        months_so_far = Window.partitionBy("source").orderBy("month_start")
+        to_date = F.hll_union_agg("studies").over(months_so_far)
         return self._table.read_last().select(
             "source",
             "month_start",

@@ -32,10 +32,11 @@ def top_conditions_by_country(raw: DataFrame, limit: int = CONDITIONS_PER_COUNTR
     )
     country = Window.partitionBy("country")
     ranking = country.orderBy(F.desc("trial_count"), F.asc_nulls_first("condition_name"))
-    # Spark applies this limit in every task before it shuffles a country's rows together.
-    leaders = counts.withColumn("row", F.row_number().over(ranking)).where(F.col("row") <= limit + 1)
     return (
-        leaders.withColumn("country_trials", F.max("trial_count").over(country))
+        counts.withColumn("row", F.row_number().over(ranking))
+        # Spark applies this limit in every task before it shuffles a country's rows together.
+        .where(F.col("row") <= limit + 1)
+        .withColumn("country_trials", F.max("trial_count").over(country))
         .where(F.col("condition_name").isNotNull())
         .select(
             "country",

@@ -77,7 +77,8 @@ def _stream_feed(spark: SparkSession, args: Arguments) -> None:
 
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Copy a raw table from elsewhere into a new store, with verified hashes."""
-    corrections = rehash.import_table(inputs.RAW_STUDIES.read(spark, args.data), _store(spark, args))
+    foreign = inputs.RAW_STUDIES.read(spark, args.data)
+    corrections = rehash.import_table(foreign, _store(spark, args))
     _print_counts(rehash.count_corrections(corrections).first().asDict())
 
 
@@ -191,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     add("tables", _tables, store, result)
     sql = add("sql", _sql, store, result)
     sql.add_argument("query")
-    sql.add_argument("--param", action="append", default=[], type=_name_and_value, help="NAME=VALUE")
+    sql.add_argument(
+        "--param", action="append", default=[], type=_name_and_value, help="NAME=VALUE"
+    )
     dashboard = add("dashboard", _dashboard, store, result)
     dashboard.add_argument("--field-table", help="folder that keeps parsed fields between calls")
     versions = add("versions", _versions, store, result)
@@ -200,5 +203,6 @@ def _parser() -> argparse.ArgumentParser:
     exporting = add("export", _export, store)
     exporting.add_argument("--target", required=True, help="folder of the four data sets")
     exporting.add_argument("--month", type=_year_and_month, help="only this month, as YYYY-MM")
-    add("run", _run, data, result).add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
+    run = add("run", _run, data, result)
+    run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     return parser

@@ -28,7 +28,9 @@ def spelling_key(name: Column) -> Column:
 
     # Spark has no Unicode normalization. Nested so that it is shipped to executors by value.
     def decompose(names: pa.Array) -> pa.Array:
-        folded = [text and unicodedata.normalize("NFKD", text).casefold() for text in names.to_pylist()]
+        folded = [
+            text and unicodedata.normalize("NFKD", text).casefold() for text in names.to_pylist()
+        ]
         return pa.array(folded, pa.string())
 
     plain = F.regexp_replace(F.arrow_udf(decompose, "string")(name), _SILENT_MARKS, "")

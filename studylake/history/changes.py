@@ -21,7 +21,9 @@ def field_changes(raw: DataFrame) -> DataFrame:
         "nct_id", *VERSION_ORDER, as_text.alias("new_value")
     )
     revisions = _revisions(raw, versions, {"old_value": "new_value"})
-    comparisons = F.arrays_zip(F.lit(list(CORE_FIELDS)).alias("field_name"), "old_value", "new_value")
+    comparisons = F.arrays_zip(
+        F.lit(list(CORE_FIELDS)).alias("field_name"), "old_value", "new_value"
+    )
     return (
         revisions.select("nct_id", *VERSION_ORDER, "previous_id", F.inline(comparisons))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

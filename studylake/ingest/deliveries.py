@@ -43,7 +43,9 @@ def with_verdict(feed: DataFrame, *fields: str) -> DataFrame:
         .otherwise("no_key")
     )
     study_key = F.when(F.col("readable"), F.coalesce("nct_id", "payload_key"))
-    return parsed.select(*feed.columns, *fields, verdict.alias("verdict"), study_key.alias("study_key"))
+    return parsed.select(
+        *feed.columns, *fields, verdict.alias("verdict"), study_key.alias("study_key")
+    )
 
 
 def usable(judged: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def as_candidates(judged: DataFrame) -> DataFrame:
 
 
 def distinct_documents(feed: DataFrame) -> DataFrame:
-    """Each distinct document of a batch: its first delivery, and how often and from whom it came."""
+    """Each distinct document of a batch, with its first delivery and the count of its copies."""
     deliveries = (
         with_hash(feed)
         .where(F.col("content_hash").isNotNull())

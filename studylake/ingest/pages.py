@@ -49,8 +49,8 @@ def is_failure() -> Column:
 
 def page_inventory(pages: DataFrame, *keep: str) -> DataFrame:
     """One small row per distinct page. Copies are dropped after parsing, so no body is shuffled."""
-    described = with_page_state(pages)
-    return described.select(*PAGE, "page_state", "record_count", "next_page_token", *keep).distinct()
+    columns = (*PAGE, "page_state", "record_count", "next_page_token", *keep)
+    return with_page_state(pages).select(*columns).distinct()
 
 
 def split_records(pages: DataFrame, *keep: str) -> DataFrame:

@@ -36,7 +36,8 @@ def page_token_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages and records each run accepts, and why it ends."""
     all_runs = INGEST_RUNS.read(spark, data_dir)
-    return runs.run_outcomes(runs.reached_pages(API_PAGES.read(spark, data_dir), all_runs), all_runs)
+    reached = runs.reached_pages(API_PAGES.read(spark, data_dir), all_runs)
+    return runs.run_outcomes(reached, all_runs)
 
 
 def ingest_limits(
@@ -58,7 +59,10 @@ def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_pages(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, max_studies: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    max_studies: int | None = None,
 ) -> DataFrame:
     """Apply all runs, each with at most `max_studies` records, and return the added rows."""
     landed, all_runs = _pages_and_runs(spark, data_dir)

@@ -33,7 +33,7 @@ class RawStore:
         )
 
     def create(self) -> "RawStore":
-        """Create the table with its six columns if it is absent; an existing one is kept as it is."""
+        """Create the table with its six columns if it is absent; an existing one is kept."""
         self._table.create()
         return self
 
@@ -85,7 +85,8 @@ class RawStore:
 
     def _writers_for(self, documents: int) -> int:
         """Enough tasks to keep files small at any size, and the cores busy at moderate ones."""
-        busy_cores = min(documents // _MIN_ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        busy_cores = min(documents // _MIN_ROWS_PER_TASK, cores)
         return max(documents // _MAX_ROWS_PER_TASK + 1, busy_cores)
 
     def _write(self, rows: DataFrame, commit: int) -> list[int]:

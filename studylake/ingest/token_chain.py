@@ -24,13 +24,13 @@ def page_positions(pages: DataFrame) -> DataFrame:
         ),
         "page_links",
     )
-    distances = distances_from_root(_edges_from_stretch_starts(links))
-    placed = salted_join(
-        links, distances.toDF("run_id", "origin", "links"), ["run_id", "origin"], ["page_no"], "left"
-    )
-    position = F.when(F.col("origin") == ROOT, 1).otherwise(F.col("links") + 1).cast("int")
-    return placed.select(
-        *PAGE, position.alias("chain_position"), position.eqNullSafe(F.col("page_no")).alias("in_order")
+    token = ["run_id", "origin"]
+    distances = distances_from_root(_edges_from_stretch_starts(links)).toDF(*token, "distance")
+    position = F.when(F.col("origin") == ROOT, 1).otherwise(F.col("distance") + 1).cast("int")
+    return salted_join(links, distances, token, ["page_no"], "left").select(
+        *PAGE,
+        position.alias("chain_position"),
+        position.eqNullSafe(F.col("page_no")).alias("in_order"),
     )
 
 

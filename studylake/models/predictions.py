@@ -35,7 +35,8 @@ _RESULT = ("nct_id", "split", "label")
 
 def predict_completion(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """The `probability` that each study completes rather than stops early."""
-    label = F.when(codes.has_status(codes.COMPLETED), 1).when(codes.has_status(*codes.STOPPED_EARLY), 0)
+    completed, stopped = codes.has_status(codes.COMPLETED), codes.has_status(*codes.STOPPED_EARLY)
+    label = F.when(completed, 1).when(stopped, 0)
     studies = current_studies(raw, *SHARED_FIELDS, *DESIGN, "overall_status")
     examples = _examples(with_features(studies, codes=DESIGN), label, label, train_before)
     least, greatest = _target_range(examples)
@@ -85,7 +86,9 @@ def _examples(studies: DataFrame, label: Column, target: Column, train_before: d
         .when(F.col("ingested_at").cast("date") < train_before, "train")
         .otherwise("test")
     )
-    labelled = studies.withColumns({"split": split, "label": label, "target": target.cast("double")})
+    labelled = studies.withColumns(
+        {"split": split, "label": label, "target": target.cast("double")}
+    )
     return materialize(labelled.select(*_RESULT, "target", "tokens", *SIZES), "examples")
 
 

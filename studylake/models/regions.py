@@ -38,7 +38,8 @@ def site_regions(raw: DataFrame, regions: int = REGIONS) -> DataFrame:
                 "center_longitude": F.col("longitude"),
             }
         )
-    vectors = points.withColumn("features", array_to_vector(F.array(*unit_vector(*map(F.col, POINT)))))
+    position = unit_vector(F.col("latitude"), F.col("longitude"))
+    vectors = points.withColumn("features", array_to_vector(F.array(*position)))
     model = KMeans(
         k=regions,
         weightCol="study_count",

@@ -61,4 +61,6 @@ def _extend_backwards(edges: DataFrame) -> DataFrame:
         .when(F.col("way.origin") == ROOT, F.array(prolonged, unchanged))
         .otherwise(F.array(unchanged))
     )
-    return edges.where(from_root).unionByName(joined.select("graph", "target", F.inline(replacements)))
+    return edges.where(from_root).unionByName(
+        joined.select("graph", "target", F.inline(replacements))
+    )

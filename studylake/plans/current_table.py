@@ -31,7 +31,9 @@ class CurrentStudies:
             VERSION_ORDER,
         )
         held = self._table.read().select(
-            "nct_id", F.col("content_hash").alias("held_hash"), F.col("ingested_at").alias("held_at")
+            "nct_id",
+            F.col("content_hash").alias("held_hash"),
+            F.col("ingested_at").alias("held_at"),
         )
         supersedes = (F.col("ingested_at") >= F.col("held_at")) & (
             F.col("content_hash") != F.col("held_hash")

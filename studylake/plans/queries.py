@@ -30,7 +30,9 @@ SITED_STUDIES_BY_SPONSOR_CLASS = """
 RECRUITING_ONLY = {"status": "RECRUITING"}
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Ingest the landed pages, replace the views, validate the analytics, and report all sizes."""
     return refresh.refresh(
         RawStore(spark, store_path or scratch_path(spark, "store"), RAW_STUDIES.path(data_dir)),

@@ -5,6 +5,7 @@ very many versions cannot make its own habits the norm.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,10 @@ def unusual_versions(raw: DataFrame) -> DataFrame:
     at the threshold of the kind and grows with the surprise, so that alerts can be triaged.
     """
     previous = {"old_status": "overall_status", "old_measures": "measures"}
-    versions = materialize(version_sequences(raw).with_previous(_measured(raw), previous), "measures")
-    return _outliers(versions).unionByName(_jumps(versions)).unionByName(_rare_status_changes(versions))
+    paired = version_sequences(raw).with_previous(_measured(raw), previous)
+    versions = materialize(paired, "measures")
+    detectors = (_outliers, _jumps, _rare_status_changes)
+    return reduce(DataFrame.unionByName, (detect(versions) for detect in detectors))
 
 
 def _measured(raw: DataFrame) -> DataFrame:
@@ -126,7 +129,9 @@ def _rare_status_changes(versions: DataFrame) -> DataFrame:
         "field_name", F.lit("overall_status")
     )
     score = F.log("share") / math.log(RARE_SHARE)
-    return _alerts(compared, "rare_status_change", F.col("overall_status"), F.col("old_status"), score)
+    return _alerts(
+        compared, "rare_status_change", F.col("overall_status"), F.col("old_status"), score
+    )
 
 
 def _one_row_per_measure(versions: DataFrame) -> DataFrame:

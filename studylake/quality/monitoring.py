@@ -71,7 +71,7 @@ def fetch_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def volume_alerts(raw: DataFrame, factor: float = ALERT_FACTOR) -> DataFrame:
-    """Versions and new studies per calendar day, flagged if far from the mean of the week before."""
+    """Versions and new studies per day, flagged if far from the mean of the week before."""
     rows = raw.select("nct_id", F.col("ingested_at").cast("date").alias("day"))
     first_days = rows.groupBy("nct_id").agg(F.min("day").alias("day"))
     busy_days = (

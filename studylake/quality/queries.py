@@ -42,7 +42,9 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the API answered, by day and source."""
-    return monitoring.fetch_health(API_PAGES.read(spark, data_dir), INGEST_RUNS.read(spark, data_dir))
+    return monitoring.fetch_health(
+        API_PAGES.read(spark, data_dir), INGEST_RUNS.read(spark, data_dir)
+    )
 
 
 def ingest_volume_alerts(

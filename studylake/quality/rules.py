@@ -18,9 +18,8 @@ CODED_FIELDS = ("phase", "overall_status")
 
 def with_broken_rules(raw: DataFrame, known_values: DataFrame) -> DataFrame:
     """Add `rule_names`, the array of the rules that each version breaks."""
-    checked = with_dates(
-        with_fields(raw, "payload_key", "study_type", "enrollment_count", *CODED_FIELDS, *DATE_FIELDS)
-    )
+    fields = ("payload_key", "study_type", "enrollment_count", *CODED_FIELDS, *DATE_FIELDS)
+    checked = with_dates(with_fields(raw, *fields))
     known_values = broadcast_if_small(known_values)
     for field in CODED_FIELDS:
         codes = known_values.where(F.col("field_name") == field)

@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # The default lists every day's partition in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Loops and micro-batches repeat more distinct plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -80,7 +80,9 @@ def rows_per_version(tables: dict[str, DataFrame]) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("id", "nct_id")
-        .agg(*(F.count_if(F.col("table") == name).alias(rows) for name, rows in _ROW_COUNTS.items()))
+        .agg(
+            *(F.count_if(F.col("table") == name).alias(rows) for name, rows in _ROW_COUNTS.items())
+        )
     )
 
 
@@ -102,7 +104,9 @@ def follow_country_counts(raw: DataFrame, folder: str) -> DataFrame:
             relations.LOCATIONS.rows(batch, *pair, keep=["ingested_at"])
             .where(F.col("country").isNotNull())
             .groupBy(*pair)
-            .agg(F.count("*").alias("location_count"), F.max("ingested_at").alias("last_ingested_at")),
+            .agg(
+                F.count("*").alias("location_count"), F.max("ingested_at").alias("last_ingested_at")
+            ),
             "sites",
         )
         new_pairs = record_first_sightings(ledger, sites.dropna(subset=["nct_id"]), pair, number)

@@ -25,7 +25,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each delivered document once, set refused deliveries aside, and return the added rows."""
+    """Store each delivered document once, set refused ones aside, and return the added rows."""
     folder = folder or scratch_path(spark, "feed_stream")
     store = RawStore(spark, f"{folder}/store", base=RAW_STUDIES.path(data_dir))
     ingestion.ingest_feed_stream(STUDY_FEED.stream(spark, data_dir), store, folder)
@@ -58,7 +58,9 @@ def stream_trials_by_country(
     return live_tables.follow_country_counts(RAW_STUDIES.stream(spark, data_dir), folder)
 
 
-def stream_delivery_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_delivery_rate(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Deliveries per source and hour, and how many of them were unreadable or late."""
     folder = folder or scratch_path(spark, "rate_stream")
     return monitors.follow_delivery_rate(STUDY_FEED.stream(spark, data_dir), folder)

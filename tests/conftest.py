@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tiny inputs spend their time in planning, where the quick compiler pays off sooner.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -47,7 +45,7 @@ def empty_data(tmp_path_factory) -> str:
     return DataFolder(tmp_path_factory.mktemp("empty")).path
 
 
-@pytest.fixture(params=["sample_data", "messy_data", "empty_data"])
+@pytest.fixture(scope="module", params=["sample_data", "messy_data", "empty_data"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(request.param)

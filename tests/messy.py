@@ -21,7 +21,13 @@ PLACES = [
     (89.9, 180), (90, 45), (-45.0, 5e-05), (-45.4, 0), (-45.8, 0), (999, 0), (12.5, None),
 ]
 WRONG_SHAPES = [None, "text", "", 7, [], {}]
-UNREADABLE = ["", "null", "[]", "oops", '{"protocolSection": {"identificationModule": {"nctId": "X"}']
+UNREADABLE = [
+    "",
+    "null",
+    "[]",
+    "oops",
+    '{"protocolSection": {"identificationModule": {"nctId": "X"}',
+]
 # The night on which clocks go forward in the time zone of the test session.
 CLOCK_CHANGE = datetime(2025, 3, 9)
 

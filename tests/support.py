@@ -208,5 +208,6 @@ def crash_before_publishing(path_part: str):
             raise RuntimeError("simulated crash")
         move(folder, target)
 
-    with patch.object(Folder, "move_to", move_or_crash), pytest.raises(Exception, match="simulated crash"):
-        yield
+    with patch.object(Folder, "move_to", move_or_crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield

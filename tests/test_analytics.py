@@ -93,7 +93,10 @@ def test_partial_dates_are_counted_but_not_measured(raw):
 
 
 def test_the_analytics_also_run_on_latest_versions_only(raw):
-    assert rows(core.trials_by_country(latest_versions(raw))) == [("FR", 2, 2, 66.67), ("US", 1, 2, 33.33)]
+    assert rows(core.trials_by_country(latest_versions(raw))) == [
+        ("FR", 2, 2, 66.67),
+        ("US", 1, 2, 33.33),
+    ]
 
 
 def test_dashboard_figures(raw):
@@ -113,12 +116,19 @@ def test_the_completed_share_rounds_halves_to_even(raw_of):
 def test_ties_at_a_cut_go_by_code_point_with_null_last(raw_of):
     names = [None, "😷", "\uffee", "a", "Z", ""]
     raw = raw_of(study("A", conditions=names, interventions=typed(*names, *"123456")))
-    assert rows(core.top_conditions(raw, limit=5), "condition_name") == [(name,) for name in names[:0:-1]]
-    assert rows(dashboard.best_completion_rates(raw), "intervention_type")[-2:] == [("a",), ("\uffee",)]
+    assert rows(core.top_conditions(raw, limit=5), "condition_name") == [
+        (name,) for name in names[:0:-1]
+    ]
+    assert rows(dashboard.best_completion_rates(raw), "intervention_type")[-2:] == [
+        ("a",),
+        ("\uffee",),
+    ]
 
 
 def test_keyless_versions_give_counts_of_zero_and_no_shares(raw_of):
-    raw = raw_of(study(None, conditions=["Asthma"], locations=sited("FR"), interventions=typed("DRUG")))
+    raw = raw_of(
+        study(None, conditions=["Asthma"], locations=sited("FR"), interventions=typed("DRUG"))
+    )
     assert rows(core.condition_shares(raw)) == [("Asthma", 0, None, 1)]
     assert rows(core.trials_by_country(raw)) == [("FR", 0, 1, None)]
     assert rows(core.interventions_completion_rate(raw)) == []

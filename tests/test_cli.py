@@ -37,7 +37,8 @@ def test_from_page_files_to_queries_and_exports(spark, call, tmp_path):
     landed = tmp_path / "landed/run-1/page-1.json"
     landed.parent.mkdir(parents=True)
     landed.write_text(json.dumps({"studies": [study("A", conditions=["Asthma"], title="First")]}))
-    assert "top_conditions" in call("refresh", "--page-files", tmp_path / "landed", "--source", "mine")[1]
+    _, sizes = call("refresh", "--page-files", tmp_path / "landed", "--source", "mine")
+    assert "top_conditions" in sizes
     assert "stg_interventions" in call("tables")[1]
     assert "Asthma" in call("dashboard", "--field-table", tmp_path / "fields")[1]
     assert "mine" in call("versions", "A", "--latest")[1]
@@ -63,7 +64,8 @@ def test_all_ways_in_share_one_store(call, data, tmp_path):
     )
     for stream in ("stream-feed", "stream-pages"):
         assert call(stream, "--data", data.path, "--state", tmp_path / stream)[0] == 0
-    assert "|ABCD|" in call("sql", "SELECT listagg(nct_id) WITHIN GROUP (ORDER BY id) AS k FROM raw_studies")[1]
+    keys = "SELECT listagg(nct_id) WITHIN GROUP (ORDER BY id) AS keys FROM raw_studies"
+    assert "|ABCD|" in call("sql", keys)[1]
 
 
 def test_any_job_runs_by_name(spark, messy_data, capsys):

@@ -1,6 +1,7 @@
 """Estimates stay within their stated distance of exact counts."""
 
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -29,7 +30,8 @@ def test_overview(spark, data_dir):
 
 def assert_frequent(reported, exact: dict[str, int]) -> None:
     total = sum(exact.values())
-    assert {name for name, count in exact.items() if count >= 0.005 * total} <= {row[0] for row in reported}
+    required = {name for name, count in exact.items() if count >= 0.005 * total}
+    assert required <= {row[0] for row in reported}
     for name, estimate, all_mentions in reported:
         assert exact[name] >= 0.004 * total
         assert (estimate, all_mentions) == (pytest.approx(exact[name], abs=0.001 * total), total)
@@ -46,7 +48,8 @@ def test_frequent_conditions(spark, data_dir):
 def test_frequent_conditions_amid_more_names_than_the_sketch_holds(raw_of):
     frequent = {"common": 600, "just enough": 305, "too rare": 240, "": 400}
     listed = [
-        [f"tail {number}.{n}" for n in range(99)] + [name for name in frequent if number < frequent[name]]
+        [f"tail {number}.{n}" for n in range(99)]
+        + [name for name in frequent if number < frequent[name]]
         for number in range(600)
     ]
     exact = {name: 1 for names in listed for name in names} | frequent
@@ -58,31 +61,39 @@ def test_frequent_conditions_amid_more_names_than_the_sketch_holds(raw_of):
 
 def test_duration_quantiles(spark, data_dir):
     groups = defaultdict(list)
-    for *design, months in defined("current_versions", data_dir, "study_type, phase, duration_months"):
+    columns = "study_type, phase, duration_months"
+    for *design, months in defined("current_versions", data_dir, columns):
         if months is not None:
             groups[tuple(design)].append(months)
     result = rows(queries.approx_duration_quantiles(spark, data_dir))
-    assert {row[:2]: row[2] for row in result} == {design: len(each) for design, each in groups.items()}
+    assert {row[:2]: row[2] for row in result} == {
+        design: len(each) for design, each in groups.items()
+    }
     for row in result:
         durations = groups[row[:2]]
         for quantile, estimate in zip(QUANTILES.values(), row[3:], strict=True):
             assert estimate in durations
-            assert sum(months < estimate for months in durations) / len(durations) <= quantile + 0.01
-            assert sum(months <= estimate for months in durations) / len(durations) >= quantile - 0.01
+            assert fmean(months < estimate for months in durations) <= quantile + 0.01
+            assert fmean(months <= estimate for months in durations) >= quantile - 0.01
 
 
 def studies_to_date(data_dir) -> list[tuple]:
-    seen = defined("parsed_versions", data_dir, "source, date_trunc('month', ingested_at)::DATE, nct_id")
+    seen = defined(
+        "parsed_versions", data_dir, "source, date_trunc('month', ingested_at)::DATE, nct_id"
+    )
     expected = []
     for source, month in sorted({row[:2] for row in seen}):
         in_month = [key for *group, key in seen if group == [source, month]]
         to_date = {row[2] for row in seen if row[0] == source and row[1] <= month}
-        expected.append((source, month, len(in_month), close_to(len(set(in_month))), close_to(len(to_date))))
+        expected.append(
+            (source, month, len(in_month), close_to(len(set(in_month))), close_to(len(to_date)))
+        )
     return expected
 
 
 def test_studies_to_date(spark, data_dir):
-    assert sorted(rows(queries.approx_studies_to_date(spark, data_dir))) == studies_to_date(data_dir)
+    estimates = rows(queries.approx_studies_to_date(spark, data_dir))
+    assert sorted(estimates) == studies_to_date(data_dir)
 
 
 def test_sketches_combine_across_batches_and_ignore_a_retry(spark, messy_data, tmp_path):

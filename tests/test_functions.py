@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studylake.functions import codes, dates, numbers, text
 from studylake.functions.fingerprints import content_hash, outline
 from studylake.functions.json_text import parse_object, schema_for, value_at
+from tests.support import rows
 
 
 @pytest.fixture
@@ -71,14 +72,25 @@ def test_hash_and_parser_agree_on_what_is_no_object(check):
 
 
 def test_outline_lists_each_path_and_type_once(check):
-    pairs = [["a", "array"], ["a[]", "null"], ["a[]", "number"], ["a[]", "object"], ["a[].b", "boolean"]]
-    check(outline, {'{"a": [1, 2.5, null, {"b": true}]}': json.dumps(pairs), "{}": "[]", "[]": None})
+    pairs = [
+        ["a", "array"],
+        ["a[]", "null"],
+        ["a[]", "number"],
+        ["a[]", "object"],
+        ["a[].b", "boolean"],
+    ]
+    check(
+        outline, {'{"a": [1, 2.5, null, {"b": true}]}': json.dumps(pairs), "{}": "[]", "[]": None}
+    )
 
 
 @pytest.mark.parametrize(
     ("document", "expected"),
     [
-        ('{"list": [{"x": 1}, "junk", null, [], {"x": true}]}', (["1", None, None, None, "true"], None)),
+        (
+            '{"list": [{"x": 1}, "junk", null, [], {"x": true}]}',
+            (["1", None, None, None, "true"], None),
+        ),
         ('{"list": ["{\\"x\\": 1}"], "after": "kept"}', ([None], "kept")),
         ('{"list": {"x": 1}, "after": 4.5}', (None, "4.5")),
         ('{"list": "", "after": "first", "after": "last"}', (None, "last")),
@@ -88,7 +100,7 @@ def test_outline_lists_each_path_and_type_once(check):
 def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark, document, expected):
     paths = ["list[].x", "after"]
     parsed = spark.range(1).select(parse_object(F.lit(document), schema_for(paths)).alias("parsed"))
-    assert tuple(parsed.select(*(value_at(F.col("parsed"), path) for path in paths)).first()) == expected
+    assert rows(parsed, *(value_at(F.col("parsed"), path) for path in paths)) == [expected]
 
 
 @pytest.mark.parametrize("path", ["", "a..b", "[0]", "a[x]", "a[0"])
@@ -98,8 +110,25 @@ def test_malformed_paths_are_refused(path):
 
 
 def test_only_complete_real_dates_parse(check):
-    valid = ["2021-03-09", "2021-3-9", "2021/03/09", "  2021-03-09 ", "2021-03-09T25:x", "2021-3-9 10:\n"]
-    invalid = ["2021-03", "2021", "", None, "2021-02-29", "21-03-09", "2021-03-09x", "2021-03-09\n", "0000-01-01"]
+    valid = [
+        "2021-03-09",
+        "2021-3-9",
+        "2021/03/09",
+        "  2021-03-09 ",
+        "2021-03-09T25:x",
+        "2021-3-9 10:\n",
+    ]
+    invalid = [
+        "2021-03",
+        "2021",
+        "",
+        None,
+        "2021-02-29",
+        "21-03-09",
+        "2021-03-09x",
+        "2021-03-09\n",
+        "0000-01-01",
+    ]
     check(dates.parse_day, dict.fromkeys(valid, date(2021, 3, 9)) | dict.fromkeys(invalid))
 
 
@@ -111,7 +140,11 @@ def test_month_difference_counts_boundaries(check):
 def test_times_are_unaffected_by_a_clock_change_in_the_session_zone(check):
     skipped, midnight = datetime(2025, 3, 9, 2, 45, 1), F.lit("2025-03-09").cast("timestamp_ntz")
     check(dates.hour_start, {skipped: datetime(2025, 3, 9, 2)}, "timestamp_ntz")
-    check(lambda end: dates.seconds_between(midnight, end), {datetime(2025, 3, 10): 86400}, "timestamp_ntz")
+    check(
+        lambda end: dates.seconds_between(midnight, end),
+        {datetime(2025, 3, 10): 86400},
+        "timestamp_ntz",
+    )
 
 
 def test_counts_round_halves_away_from_zero(check):

@@ -130,14 +130,17 @@ def test_long_token_chains_in_and_against_page_order(spark, data):
         ]
 
     path = data.add(api_pages=chain(1, range(1, 3001)) + chain(2, range(40, 0, -1)))
-    expected = [(1, n, n, True) for n in range(1, 3001)] + [(2, n, 41 - n, False) for n in range(1, 41)]
+    expected = [(1, n, n, True) for n in range(1, 3001)]
+    expected += [(2, n, 41 - n, False) for n in range(1, 41)]
     assert sorted(rows(queries.page_token_chain(spark, path))) == expected
 
 
 def test_a_load_too_large_to_broadcast_adds_the_same_rows(spark, messy_data, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     added = rows(queries.ingest_pages(spark, messy_data).orderBy("id"), "content_hash")
-    assert added == [row[1:] for row in sorted(defined("added_records", messy_data, "id, content_hash"))]
+    assert added == [
+        row[1:] for row in sorted(defined("added_records", messy_data, "id, content_hash"))
+    ]
 
 
 def test_ids_rise_with_arrival_across_tasks(spark, data, store):

@@ -91,12 +91,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, model, answers)
 
     honest = predictions(0)
     assert len(set(honest.values())) > 1 and all(map(IS_VALID[model], honest.values()))
-    assert predictions(1) == (honest if model == "phase_imputation" else pytest.approx(honest, rel=1e-4))
+    assert predictions(1) == (
+        honest if model == "phase_imputation" else pytest.approx(honest, rel=1e-4)
+    )
 
 
 def on_sphere(latitudes, longitudes) -> np.ndarray:
     north, east = np.radians(latitudes), np.radians(longitudes)
-    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return np.column_stack(
+        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "messy_data"])
@@ -118,10 +122,13 @@ def test_regions_are_tight_and_settled(spark, request, tables):
 
     cost = weights @ distances**2
     assert cost <= 0.15 * least_cost(weights > 0)
-    assert sum(least_cost(result.region_id == region) for region in range(REGIONS)) >= 0.95 * cost - 1e-9
+    settled = sum(least_cost(result.region_id == region) for region in range(REGIONS))
+    assert settled >= 0.95 * cost - 1e-9
 
 
 def test_many_spellings_of_one_position_make_one_region(spark, data):
     pole = [site(90, longitude) for longitude in range(20)]
-    regions = queries.site_regions(spark, data.add(raw_studies=versions(study("A", locations=pole))))
+    regions = queries.site_regions(
+        spark, data.add(raw_studies=versions(study("A", locations=pole)))
+    )
     assert [row[0] for row in rows(regions, "center_latitude")] == pytest.approx([90] * 20)

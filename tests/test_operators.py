@@ -61,7 +61,8 @@ def test_sequences_so_short_that_every_row_is_a_cut(spark):
 
 def test_sequences_spread_a_hot_key_over_tasks(spark, events):
     with settings(spark, AS_IF_LARGE):
-        paired = Sequences(events, ["key"], ["moment", "id"]).with_previous(events, {"before": "id"})
+        sequences = Sequences(events, ["key"], ["moment", "id"])
+        paired = sequences.with_previous(events, {"before": "id"})
         assert largest_task_share(paired) < 0.15
 
 
@@ -94,7 +95,9 @@ def test_nothing_is_broadcast_beyond_the_size_check(spark, monkeypatch, limit, b
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    table = spark.createDataFrame([(2, "a", None), (1, "a", "x"), (1, None, "y")], "n int, key string, v string")
+    table = spark.createDataFrame(
+        [(2, "a", None), (1, "a", "x"), (1, None, "y")], "n int, key string, v string"
+    )
     assert bag(rows(first_per_key(table, ["key"], ["n"]))) == bag([(1, "a", "x"), (1, None, "y")])
     assert bag(rows(last_per_key(table, ["key"], ["n"]))) == bag([(2, "a", None), (1, None, "y")])
 
@@ -123,7 +126,8 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)]
     edges += [tuple(random.sample(range(500, 700), 2)) for _ in range(110)]
     members = defaultdict(set)
-    for node, component in rows(connected_components(spark.createDataFrame(edges, "one int, other int"))):
+    labels = connected_components(spark.createDataFrame(edges, "one int, other int"))
+    for node, component in rows(labels):
         members[component].add(node)
     both_ways = edges + [edge[::-1] for edge in edges]
     expected = {frozenset(breadth_first(both_ways, node)) for node, _ in edges}
@@ -156,12 +160,16 @@ def test_near_points_agree_with_the_haversine_formula(spark, radius_km):
     random = Random(3)
     points = [(90.0, 0.0), (90.0, 120.0), (5.0, 180.0), (5.0, -180.0)]
     for north, east, spread in [(0, 0, 1), (5, 179, 1), (5, -179, 1), (89, 0, 180), (-89, 0, 180)]:
-        points += [(north + random.uniform(-1, 1), east + random.uniform(-spread, spread)) for _ in range(30)]
+        points += [
+            (north + random.uniform(-1, 1), east + random.uniform(-spread, spread))
+            for _ in range(30)
+        ]
 
     def distance_km(first, second) -> float:
         north1, east1, north2, east2 = map(math.radians, (*first, *second))
         sideways = math.cos(north1) * math.cos(north2) * math.sin((east2 - east1) / 2) ** 2
-        return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north2 - north1) / 2) ** 2 + sideways)))
+        haversine = math.sin((north2 - north1) / 2) ** 2 + sideways
+        return 2 * 6371 * math.asin(min(1, math.sqrt(haversine)))
 
     table = spark.createDataFrame(points, "latitude double, longitude double")
     expected = [(*a, *b) for a in points for b in points if distance_km(a, b) <= radius_km]

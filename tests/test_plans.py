@@ -9,11 +9,22 @@ from studylake.plans.phase_totals import PhaseTotals, ingest_month
 from studylake.plans.sql_access import run_query
 from studylake.sources import schemas
 from studylake.sources.inputs import RAW_STUDIES
-from tests.support import assert_as_defined, at, crash_before_publishing, page, rows, run, study, version
+from tests.support import (
+    assert_as_defined,
+    at,
+    crash_before_publishing,
+    page,
+    rows,
+    run,
+    study,
+    version,
+)
 
 
 def test_a_refresh_survives_a_crash_and_a_repeat(spark, data, tmp_path, caplog):
-    path = data.add(ingest_runs=[run(1)], api_pages=[page(1, 1, [study("A", conditions=["x"])], then="t")])
+    path = data.add(
+        ingest_runs=[run(1)], api_pages=[page(1, 1, [study("A", conditions=["x"])], then="t")]
+    )
     store = str(tmp_path / "store")
     spark.catalog.dropTempView("stg_conditions")
     with crash_before_publishing("store/commit=0"):
@@ -46,20 +57,31 @@ def test_queries_run_by_name_or_as_text_with_parameters_as_values(raw_of):
 
 def test_merging_current_studies(spark, tmp_path):
     def batch(*changes):
-        made = [version(n, key, study(key, status=status), at(days=day)) for n, (key, status, day) in enumerate(changes)]
+        made = [
+            version(n, key, study(key, status=status), at(days=day))
+            for n, (key, status, day) in enumerate(changes)
+        ]
         return spark.createDataFrame(made, schemas.RAW_STUDIES)
 
     def state() -> list[tuple]:
-        return sorted(rows(CurrentStudies(spark, tmp_path).read(), "nct_id", "overall_status", "action"))
+        return sorted(
+            rows(CurrentStudies(spark, tmp_path).read(), "nct_id", "overall_status", "action")
+        )
 
     table = CurrentStudies(spark, tmp_path)
     table.merge(batch(("A", "old", 5), ("B", "old", 5), ("C", "old", 5)))
-    initial, changes = state(), batch(("A", None, 5), ("B", "late", 4), ("D", "first", 1), ("D", "new", 1))
+    initial = state()
+    changes = batch(("A", None, 5), ("B", "late", 4), ("D", "first", 1), ("D", "new", 1))
     with crash_before_publishing("commit=1"):
         table.merge(changes)
     assert state() == initial
 
-    merged = [("A", None, "updated"), ("B", "old", "unchanged"), ("C", "old", "unchanged"), ("D", "new", "inserted")]
+    merged = [
+        ("A", None, "updated"),
+        ("B", "old", "unchanged"),
+        ("C", "old", "unchanged"),
+        ("D", "new", "inserted"),
+    ]
     table.merge(changes)
     assert state() == merged
     table.merge(changes)

@@ -30,7 +30,14 @@ def test_names_are_grouped_across_formats_and_typos_but_not_meanings(raw_of):
         "Type 1 Diabetis": ("Type 1 Diabetes", "typo"),
         "Melnaoma, Stage VIII": ("Melanoma, Stage VIII", "typo"),
     }
-    distinct = ["Hepatitis C", "Melanoma, Stage VII", "Type 2 Diabetes", "Hyopia", "Crhon's Disase", ""]
+    distinct = [
+        "Hepatitis C",
+        "Melanoma, Stage VII",
+        "Type 2 Diabetes",
+        "Hyopia",
+        "Crhon's Disase",
+        "",
+    ]
     raw = raw_of(
         *(study(f"S{number}", conditions=common) for number in range(10)),
         study("S0", conditions=[*variants, None]),
@@ -48,7 +55,11 @@ def test_name_groups_cover_every_name_and_count_each_study_once(spark, data_dir)
     counts = dict(defined("condition_shares", data_dir, "condition_name, trial_count"))
     counts.pop(None, None)
     assert {name: group[2] for name, group in groups.items()} == counts
-    listed = {(groups[name][0], key) for key, name in defined("stg_conditions", data_dir) if name in groups}
+    listed = {
+        (groups[name][0], key)
+        for key, name in defined("stg_conditions", data_dir)
+        if name in groups
+    }
     studies = bag((group,) for group, key in listed if key is not None)
     for group, _, _, group_count in groups.values():
         assert groups[group][:2] == (group, "canonical")
@@ -62,7 +73,10 @@ def test_planted_oddities_raise_one_alert_each_and_ordinary_studies_none(raw_of)
         return study(key, phases=[phase], enrollment=enrollment, status=status, **fields)
 
     raw = raw_of(
-        *(trial(f"small {n}", "PHASE1", random.randrange(15, 45), "RECRUITING") for n in range(100)),
+        *(
+            trial(f"small {n}", "PHASE1", random.randrange(15, 45), "RECRUITING")
+            for n in range(100)
+        ),
         *(trial(f"small {n}", "PHASE1", random.randrange(15, 45)) for n in range(100)),
         *(trial(f"large {n}", "PHASE3", random.randrange(600, 1800)) for n in range(100)),
         *(trial("oversized", "PHASE1", 1000, title=f"Version {n}") for n in range(300)),
@@ -82,6 +96,8 @@ def test_planted_oddities_raise_one_alert_each_and_ordinary_studies_none(raw_of)
 
 
 def test_alerts_are_unique_and_scored(spark, data_dir):
-    alerts = rows(queries.unusual_study_alerts(spark, data_dir), "id", "alert_kind", "field_name", "score")
+    alerts = rows(
+        queries.unusual_study_alerts(spark, data_dir), "id", "alert_kind", "field_name", "score"
+    )
     assert len({alert[:3] for alert in alerts}) == len(alerts)
     assert all(1 <= alert[3] < 100 for alert in alerts)

@@ -17,7 +17,9 @@ from tests.support import rows
 def test_a_failed_write_leaves_no_trace(spark, tmp_path):
     table = CommitTable(spark, tmp_path, "id bigint")
     table.write(spark.range(2), 0)
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id")
+    )
     with pytest.raises(Exception, match="boom"):
         table.write(failing, 1)
     assert table.commits() == [0]
@@ -42,7 +44,8 @@ def test_snapshots_ignore_a_retry_and_refuse_a_latecomer(spark, tmp_path):
 
 
 def test_upserts_write_only_changes_between_rewrites(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, "id bigint, step int", ["id"], rewrite_every=3), {}
+    table = KeyedTable(spark, tmp_path, "id bigint, step int", ["id"], rewrite_every=3)
+    expected = {}
     for step in range(5):
         table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)), step)
         expected |= {step: step, step + 1: step}

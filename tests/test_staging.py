@@ -48,7 +48,9 @@ def test_paths_may_index_overlap_and_differ_in_case(raw_of):
         "other_case": ("Arms", "other"),
     }
     extracted = extract_paths(raw, {name: path for name, (path, _) in paths.items()})
-    assert extracted.drop("id").first().asDict() == {name: text for name, (_, text) in paths.items()}
+    assert extracted.drop("id").first().asDict() == {
+        name: text for name, (_, text) in paths.items()
+    }
 
 
 def test_exporting_one_month_again_leaves_the_others_and_deletes_nothing(spark, data, tmp_path):

@@ -22,7 +22,8 @@ def bumpy_run(spark, messy_data, data, tmp_path):
 
     def run_stream(name: str, streamed: str):
         tables = {table.name: run_sql(f"FROM {table.name}", messy_data)[1] for table in TABLES}
-        landing = Random(6).sample(tables[streamed], len(tables.pop(streamed)))
+        landing = tables.pop(streamed)
+        Random(6).shuffle(landing)
         job, folder, move = getattr(queries, name), str(tmp_path / "stream"), Folder.move_to
 
         def move_and_crash(source: Folder, target: Folder) -> None:
@@ -30,8 +31,9 @@ def bumpy_run(spark, messy_data, data, tmp_path):
             raise RuntimeError("simulated crash")
 
         job(spark, data.add(**tables, **{streamed: landing[0::3]}), folder)
-        with patch.object(Folder, "move_to", move_and_crash), pytest.raises(Exception, match="simulated"):
-            job(spark, data.add(**{streamed: landing[1::3]}), folder)
+        with patch.object(Folder, "move_to", move_and_crash):
+            with pytest.raises(Exception, match="simulated crash"):
+                job(spark, data.add(**{streamed: landing[1::3]}), folder)
         return job(spark, data.add(**{streamed: landing[2::3]}), folder)
 
     return run_stream
@@ -61,7 +63,9 @@ def test_each_landed_document_is_stored_once(bumpy_run, messy_data):
 
 def test_each_delivery_is_stored_or_quarantined_once(spark, bumpy_run, messy_data, tmp_path):
     added = bumpy_run("stream_feed_ingest", "study_feed")
-    assert bag(rows(added, "content_hash")) == bag(defined("new_deliveries", messy_data, "content_hash"))
+    assert bag(rows(added, "content_hash")) == bag(
+        defined("new_deliveries", messy_data, "content_hash")
+    )
     ids = rows(RawStore(spark, tmp_path / "stream/store").read(), "id")
     assert len(set(ids)) == len(ids)
     verdicts = defined("require_key", messy_data, "delivery_id, verdict")
@@ -82,7 +86,9 @@ def test_a_late_failure_joins_two_bursts_and_leaves_older_ones(spark, data, tmp_
     ):
         data.add(api_pages=landed)
     stream = API_PAGES.stream(spark, data.path, files_per_batch=1)
-    bursts = monitors.follow_error_bursts(stream, INGEST_RUNS.read(spark, data.path), tmp_path / "bursts")
+    bursts = monitors.follow_error_bursts(
+        stream, INGEST_RUNS.read(spark, data.path), tmp_path / "bursts"
+    )
     assert sorted(rows(bursts)) == [
         ("api", at(minutes=0), at(minutes=0), 1, 1),
         ("api", at(minutes=70), at(minutes=160), 4, 2),
