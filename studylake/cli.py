@@ -1,6 +1,7 @@
 """Load, query and export a store of study documents."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -114,7 +115,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run any job by name over the tables of a data folder."""
-    _emit(JOBS[args.job](spark, args.data), args)
+    _emit(JOBS[args.job](spark, args.data, **dict(args.set)), args)
 
 
 def _store(spark: SparkSession, args: Arguments) -> RawStore:
@@ -147,9 +148,13 @@ def _print_counts(counts: dict[str, int]) -> None:
         print(f"{name}: {count}")
 
 
-def _name_and_value(text: str) -> tuple[str, str]:
+def _name_and_value(text: str) -> tuple[str, object]:
+    """Split NAME=VALUE. The value is read as JSON where it is that, and is text otherwise."""
     name, value = text.split("=", 1)
-    return name, value
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _year_and_month(text: str) -> date:
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--state", required=True, help="folder where the stream keeps its progress")
     result.add_argument("--output", help="write the whole result as Parquet to this new folder")
     result.add_argument("--rows", type=int, default=100, help="rows to show without --output")
+    named_values = dict(action="append", default=[], type=_name_and_value, metavar="NAME=VALUE")
 
     parser = argparse.ArgumentParser(prog="studylake", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
@@ -192,9 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("tables", _tables, store, result)
     sql = add("sql", _sql, store, result)
     sql.add_argument("query")
-    sql.add_argument(
-        "--param", action="append", default=[], type=_name_and_value, help="NAME=VALUE"
-    )
+    sql.add_argument("--param", **named_values, help="the value of a :NAME marker")
     dashboard = add("dashboard", _dashboard, store, result)
     dashboard.add_argument("--field-table", help="folder that keeps parsed fields between calls")
     versions = add("versions", _versions, store, result)
@@ -205,4 +209,5 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--month", type=_year_and_month, help="only this month, as YYYY-MM")
     run = add("run", _run, data, result)
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
+    run.add_argument("--set", **named_values, help="a parameter of the job")
     return parser

@@ -71,13 +71,16 @@ def _per_document(describe: Callable[[dict], str], text: Column) -> Column:
     def fingerprint(texts: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_constant=refuse)
 
-        def describe_text(value: str | None) -> str | None:
+        def describe_text(value: str) -> str | None:
             try:
-                document = decoder.decode(value or "")
+                document = decoder.decode(value)
                 return describe(document) if isinstance(document, dict) else None
             except (ValueError, RecursionError):
                 return None
 
-        return pa.array([describe_text(value) for value in texts.to_pylist()], pa.string())
+        # Replays are common, so each distinct text of a batch is read only once.
+        encoded = texts.dictionary_encode()
+        described = [describe_text(value) for value in encoded.dictionary.to_pylist()]
+        return pa.array(described, pa.string()).take(encoded.indices)
 
     return F.arrow_udf(fingerprint, "string")(text)

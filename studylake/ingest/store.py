@@ -77,9 +77,17 @@ class RawStore:
         return self._write(_with_ingest_date(numbered), commit)
 
     def copy_rows(self, rows: DataFrame) -> list[int]:
-        """Store complete raw rows as they are, except those whose id is stored already."""
+        """Store complete raw rows as they are, except those whose hash is stored already.
+
+        Raises ValueError, and stores nothing, if the store has given one of their ids to another
+        document.
+        """
         commit = self._table.next_commit()
-        missing = _with_ingest_date(rows.join(self.read(), "id", "left_anti"))
+        stored = self.read()
+        holders = stored.select("id", F.col("content_hash").alias("held"))
+        if not rows.join(holders, "id").where(F.col("held") != F.col("content_hash")).isEmpty():
+            raise ValueError("The store has given some of these ids to other documents")
+        missing = _with_ingest_date(rows.join(stored, "content_hash", "left_anti"))
         # Rebalancing splits a bulk-load day over many tasks and gives a quiet day a single file.
         return self._write(missing.hint("rebalance", "ingest_date"), commit)
 

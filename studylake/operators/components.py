@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 
 
@@ -13,18 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ties broken by a fresh hash. A star collapses at once and a chain loses a constant share of
     its nodes, so the graph shrinks geometrically (compare Boegeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Nodes that are linked only to themselves get no row.
-
-    All joins are between stored tables, where adaptive execution can split the edges of a hub.
     """
     levels = []
     edges = _distinct_edges(edges)
-    while not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(levels)), "merges")
-        levels.append(merges)
-        edges = _distinct_edges(_relabel(_relabel(edges, "one", merges), "other", merges))
-    labels = levels.pop() if levels else edges.toDF("node", "component")
-    for merges in reversed(levels):
-        labels = _relabel(merges, "component", labels)
+    while most_nodes := 2 * edges.count():
+        merges = materialize(_choose_merges(edges, most_nodes, seed=len(levels)), "merges")
+        levels.append((merges, most_nodes))
+        edges = _distinct_edges(_relabel(edges, ["one", "other"], merges, most_nodes))
+    labels, most_labels = levels.pop() if levels else (edges.toDF("node", "component"), 0)
+    for merges, most_nodes in reversed(levels):
+        labels, most_labels = _relabel(merges, ["component"], labels, most_labels), most_nodes
     return labels
 
 
@@ -36,16 +35,21 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_merges(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
     links = edges.toDF("node", "candidate").unionByName(edges.toDF("candidate", "node"))
-    degrees = materialize(links.groupBy("candidate").agg(F.count("*").alias("degree")), "degrees")
-    candidates = links.join(degrees, "candidate").unionByName(
-        degrees.withColumn("node", F.col("candidate"))
-    )
+    degrees = links.groupBy("candidate").agg(F.count("*").alias("degree"))
+    neighbours = look_up(links, degrees, most_nodes, ["candidate"], ["node"])
+    candidates = neighbours.unionByName(degrees.withColumn("node", F.col("candidate")))
     preference = F.struct("degree", F.xxhash64("candidate", F.lit(seed)), "candidate")
     return candidates.groupBy("node").agg(F.max(preference)["candidate"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame, most_labels: int) -> DataFrame:
+    """Replace the nodes in some columns of distinct rows by their labels, where they have one."""
+    joined = rows
+    for column in columns:
+        others = [other for other in rows.columns if other != column]
+        named = labels.toDF(column, f"{column}_label")
+        joined = look_up(joined, named, most_labels, [column], others)
+    relabelled = {column: F.coalesce(f"{column}_label", column) for column in columns}
+    return joined.withColumns(relabelled).select(*rows.columns)

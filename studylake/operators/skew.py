@@ -67,6 +67,15 @@ def salted_join(
     return join_on_values(spread_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    rows: DataFrame, facts: DataFrame, size: int, keys: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """Left-join at most `size` narrow facts: by broadcast if that is few, else by `salted_join`."""
+    if size <= BROADCAST_ROWS:
+        return join_on_values(rows, F.broadcast(facts), keys, "left")
+    return salted_join(rows, facts, keys, row_id, "left")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast only if it is small."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

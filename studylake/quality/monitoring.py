@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.dates import month_start
 from studylake.ingest.pages import is_failure, page_inventory
+from studylake.ingest.runs import with_run_source
 from studylake.operators.skew import join_on_values
 from studylake.sources.scratch import materialize
 from studylake.staging.fields import CORE_FIELDS, with_fields
@@ -42,17 +43,14 @@ def fetch_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
     costs no more to sort than a quiet one.
     """
     group = ["request_date", "source"]
-    requests = materialize(
-        page_inventory(pages, "requested_at", "elapsed_ms")
-        .join(runs.select("run_id", "source"), "run_id", "left")
-        .withColumns({"request_date": F.col("requested_at").cast("date"), "failed": is_failure()})
-        .select(*group, "run_id", "elapsed_ms", "failed", "record_count"),
-        "requests",
+    inventory = materialize(page_inventory(pages, "requested_at", "elapsed_ms"), "requests")
+    requests = with_run_source(inventory, runs).withColumn(
+        "request_date", F.col("requested_at").cast("date")
     )
     volume = requests.groupBy(*group).agg(
         F.count("*").alias("request_count"),
         F.count_distinct("run_id").alias("run_count"),
-        F.count_if("failed").alias("failure_count"),
+        F.count_if(is_failure()).alias("failure_count"),
         F.sum("record_count").alias("record_count"),
         F.avg("elapsed_ms").alias("avg_elapsed_ms"),
     )

@@ -103,7 +103,8 @@ class KeyedTable:
     """A table with one row per non-null key, changed by upserts.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table.
-    Every `rewrite_every`-th commit holds the whole table, which bounds what a reader combines.
+    Every `rewrite_every`-th commit holds the whole table, which bounds what a reader combines;
+    always open a table with the same value.
     """
 
     def __init__(

@@ -22,6 +22,7 @@ def export_staging(raw: DataFrame, target: str, month: date | None = None) -> No
 
     An exported month takes the place of its earlier export and leaves other months alone. The
     earlier files are not deleted: they move to `<target>/_replaced`, outside the data sets.
+    Months are swapped one by one, so run an interrupted export again.
     """
     spark = raw.sparkSession
     if month is not None:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from studylake.functions.dates import hour_start, seconds_between
 from studylake.ingest.deliveries import with_verdict
 from studylake.ingest.pages import PAGE, is_failure, with_page_state
-from studylake.operators.skew import join_on_values
+from studylake.ingest.runs import with_run_source
+from studylake.operators.skew import look_up
+from studylake.sources.scratch import materialize
 from studylake.sources.tables import CommitTable, KeyedTable
 from studylake.streaming.runner import process_available, record_first_sightings
 
@@ -68,7 +70,7 @@ def follow_error_bursts(landed: DataFrame, runs: DataFrame, folder: str) -> Data
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        with_source = batch.join(runs.select("run_id", "source"), "run_id", "left")
+        with_source = with_run_source(materialize(batch.distinct(), "failures"), runs)
         added = record_first_sightings(ledger, with_source, PAGE, number)
         if not added.isEmpty():
             bursts.revise(number, lambda stored: _revised_bursts(stored, added, ledger.read()))
@@ -84,12 +86,14 @@ def error_bursts(failures: DataFrame) -> DataFrame:
     sorted, so the calendar bounds the window however many requests fail during an outage.
     """
     since_epoch = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("requested_at"))
-    spans = failures.groupBy(
-        "source", F.floor(F.floor(since_epoch) / BURST_GAP_SECONDS).alias("slot"), "run_id"
-    ).agg(
-        F.min("requested_at").alias("first_at"),
-        F.max("requested_at").alias("last_at"),
-        F.count("*").alias("failure_count"),
+    slot = F.floor(F.floor(since_epoch) / BURST_GAP_SECONDS)
+    spans = materialize(
+        failures.groupBy("source", slot.alias("slot"), "run_id").agg(
+            F.min("requested_at").alias("first_at"),
+            F.max("requested_at").alias("last_at"),
+            F.count("*").alias("failure_count"),
+        ),
+        "spans",
     )
     extent = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
     timeline = Window.partitionBy("source").orderBy("slot")
@@ -101,7 +105,7 @@ def error_bursts(failures: DataFrame) -> DataFrame:
         .select("source", "slot", F.count_if("after_gap").over(timeline).alias("burst"))
     )
     return (
-        join_on_values(spans, slots, ["source", "slot"])
+        look_up(spans, slots, spans.count(), ["source", "slot"], ["run_id"])
         .groupBy("source", "burst")
         .agg(
             *extent,

@@ -68,6 +68,8 @@ def test_all_ways_in_share_one_store(call, data, tmp_path):
     assert "|ABCD|" in call("sql", keys)[1]
 
 
-def test_any_job_runs_by_name(spark, messy_data, capsys):
-    assert cli.main(["run", "raw_counts", "--data", messy_data], spark) == 0
-    assert "unique_study_count" in capsys.readouterr().out
+def test_any_job_runs_by_name_with_parameters(spark, messy_data, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--data", messy_data, "--set", "limit=3", "--output", output]
+    assert cli.main(["run", "top_conditions", *options], spark) == 0
+    assert spark.read.parquet(output).count() == 3

@@ -185,6 +185,30 @@ def test_copying_twice_changes_nothing_and_one_day_reads_alone(spark, messy_data
     assert "PartitionFilters: [isnotnull(ingest_date" in physical_plan(day)
 
 
+def test_copying_refuses_an_id_that_another_document_has(spark, store):
+    store.create().copy_rows(
+        spark.createDataFrame([version(1, "A", study("A"))], RAW_STUDIES.schema)
+    )
+    with pytest.raises(ValueError, match="ids to other documents"):
+        store.copy_rows(spark.createDataFrame([version(1, "B", study("B"))], RAW_STUDIES.schema))
+
+
+def test_of_two_racing_writers_the_slower_stores_nothing(spark, store, tmp_path):
+    def feed_of(*keys):
+        deliveries = [delivery(number, study(key)) for number, key in enumerate(keys)]
+        return spark.createDataFrame(deliveries, STUDY_FEED.schema)
+
+    class OvertakenStore(RawStore):
+        def read(self, day=None):
+            state = super().read(day)
+            load_deliveries(store, feed_of("A"))
+            return state
+
+    with pytest.raises(FileExistsError):
+        load_deliveries(OvertakenStore(spark, tmp_path / "store"), feed_of("A", "B"))
+    assert rows(store.read(), "nct_id") == [("A",)]
+
+
 def test_an_imported_copy_needs_no_further_correction(spark, data, store):
     first, second = study("A"), study("B")
     foreign = [

@@ -92,6 +92,9 @@ def test_nothing_is_broadcast_beyond_the_size_check(spark, monkeypatch, limit, b
         joined = history.join(skew.broadcast_if_small(batch), "id")
         assert sorted(rows(absent)) == [(number,) for number in range(100, 105)]
         assert ["Broadcast" in physical_plan(each) for each in (absent, joined)] == [broadcasts] * 2
+        facts = batch.toDF("key")
+        looked_up = skew.look_up(history.withColumn("key", F.col("id")), facts, 10, ["key"], ["id"])
+        assert ("SortMergeJoin" in physical_plan(looked_up)) is not broadcasts
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
@@ -134,6 +137,14 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
     assert set(map(frozenset, members.values())) == expected
 
 
+def test_components_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    edges = [(0, n) for n in range(1, 200)] + [(199, 200), (200, 201), (300, 301), (400, 400)]
+    labels = dict(rows(connected_components(spark.createDataFrame(edges, "one int, other int"))))
+    assert labels == dict.fromkeys(range(202), labels[0]) | dict.fromkeys([300, 301], labels[300])
+    assert labels[0] != labels[300]
+
+
 def test_distances_along_chains_branches_and_loops(spark):
     random = Random(2)
     nodes = [ROOT, *map(str, range(300))]

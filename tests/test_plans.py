@@ -47,6 +47,7 @@ def test_validation_fails_on_a_column_that_a_count_would_skip(spark, messy_data,
 
 
 def test_queries_run_by_name_or_as_text_with_parameters_as_values(raw_of):
+    # A made-up name that would change the statement if it were spliced into it.
     awkward = "x' OR '1' = '1"
     raw = raw_of(study("A", conditions=["Asthma"]), study("B", conditions=[awkward, "Asthma"]))
     assert rows(run_query(raw, "top_conditions")) == [("Asthma", 2), (awkward, 1)]

@@ -22,6 +22,7 @@ def test_every_version_is_either_clean_or_quarantined_once(spark, messy_data, tm
 
 def test_names_are_grouped_across_formats_and_typos_but_not_meanings(raw_of):
     common = ["Crohn's Disease", "Hepatitis B", "Melanoma, Stage VIII", "Type 1 Diabetes", "Myopia"]
+    # The misspellings are made up for this test.
     variants = {
         " CROHNS  disease": ("Crohn's Disease", "format"),
         "Melanoma stage viii": ("Melanoma, Stage VIII", "format"),

@@ -5,12 +5,25 @@ from unittest.mock import patch
 
 import pytest
 
+from studylake.ingest.deliveries import load_deliveries
 from studylake.ingest.store import RawStore
 from studylake.sources.filesystem import Folder
-from studylake.sources.inputs import API_PAGES, INGEST_RUNS
+from studylake.sources.inputs import API_PAGES, INGEST_RUNS, RAW_STUDIES, STUDY_FEED
 from studylake.streaming import monitors, queries
 from studylake.streaming.ingestion import quarantine
-from tests.support import TABLES, assert_as_defined, at, bag, defined, page, rows, run, run_sql
+from tests.support import (
+    TABLES,
+    assert_as_defined,
+    at,
+    bag,
+    defined,
+    delivery,
+    page,
+    rows,
+    run,
+    run_sql,
+    study,
+)
 
 
 @pytest.fixture
@@ -73,6 +86,15 @@ def test_each_delivery_is_stored_or_quarantined_once(spark, bumpy_run, messy_dat
     assert bag(refused) == bag(row for row in verdicts if row[1] in ("unreadable", "no_key"))
 
 
+def test_a_store_can_feed_a_stream_as_it_grows(spark, tmp_path):
+    store = RawStore(spark, RAW_STUDIES.path(tmp_path))
+    for number in (1, 2):
+        feed = [delivery(number, study("A", title=str(number), locations=[{"country": "FR"}]))]
+        load_deliveries(store, spark.createDataFrame(feed, STUDY_FEED.schema))
+        counts = queries.stream_trials_by_country(spark, tmp_path, tmp_path / "counts")
+        assert rows(counts) == [("FR", 1, number, at(minutes=number))]
+
+
 def test_a_late_failure_joins_two_bursts_and_leaves_older_ones(spark, data, tmp_path):
     def failure(run_id: int, minute: float):
         return page(run_id, int(minute), status=503, when=at(minutes=minute))
