@@ -13,6 +13,7 @@ from studylake.operators.ranking import last_per_key, summary_total
 from studylake.staging.fields import DATE_FIELDS, with_dates, with_fields
 
 SPONSOR = ("sponsor_name", "sponsor_class")
+RESULTS_DUE_MONTHS = 12
 
 
 def current_trials_by_phase(raw: DataFrame) -> DataFrame:
@@ -96,6 +97,29 @@ def sponsor_portfolio(raw: DataFrame) -> DataFrame:
     )
 
 
+def results_reporting(raw: DataFrame, grace_months: int = RESULTS_DUE_MONTHS) -> DataFrame:
+    """Per sponsor class, the completed studies whose results are due, and how many have them.
+
+    Results are due `grace_months` after primary completion. A study is judged on the day when
+    its latest version was ingested, since nothing later is known of it. The rate leaves out
+    studies whose document does not say either way.
+    """
+    studies = current_studies(raw, "sponsor_class", "overall_status", "has_results", *DATE_FIELDS)
+    is_due = F.add_months("completion_day", grace_months) <= F.col("ingested_at").cast("date")
+    reported, overdue = (F.count_if(F.col("has_results") == flag) for flag in ("true", "false"))
+    return (
+        with_dates(studies)
+        .where(has_status(COMPLETED) & is_due)
+        .groupBy("sponsor_class")
+        .agg(
+            F.count("*").alias("due_count"),
+            reported.alias("reported_count"),
+            overdue.alias("overdue_count"),
+            percentage(reported, reported + overdue).alias("reporting_rate"),
+        )
+    )
+
+
 def condition_intervention_outcomes(raw: DataFrame) -> DataFrame:
     """For each condition and intervention that a study combines, how such studies end."""
     return (

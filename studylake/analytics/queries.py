@@ -77,6 +77,13 @@ def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.sponsor_portfolio(RAW_STUDIES.read(spark, data_dir))
 
 
+def results_reporting(
+    spark: SparkSession, data_dir: str, grace_months: int = portfolio.RESULTS_DUE_MONTHS
+) -> DataFrame:
+    """How reliably each class of sponsor posts the results of its completed studies."""
+    return portfolio.results_reporting(RAW_STUDIES.read(spark, data_dir), grace_months)
+
+
 def condition_intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which interventions are tried for which conditions, and with what end."""
     return portfolio.condition_intervention_outcomes(RAW_STUDIES.read(spark, data_dir))

@@ -9,7 +9,7 @@ from studylake.ingest.deliveries import ARRIVAL_ORDER, usable, with_hash, with_v
 from studylake.operators.sequences import Sequences
 from studylake.operators.skew import salted_join
 from studylake.sources.scratch import materialize
-from studylake.staging.fields import CORE_FIELDS
+from studylake.staging.fields import CORE_FIELDS, DATE_FIELDS, with_dates
 
 _SECONDS_PER_DAY = 86_400
 
@@ -82,6 +82,24 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     )
 
 
+def completion_slippage(raw: DataFrame) -> DataFrame:
+    """Studies whose primary completion has moved between its first and its last valid statement.
+
+    `slipped_days` is negative if the date was brought forward.
+    """
+    dated = with_dates(version_fields(raw, *DATE_FIELDS)).dropna(subset=["completion_day"])
+    order = F.struct(*VERSION_ORDER)
+    return (
+        dated.groupBy("nct_id")
+        .agg(
+            F.min_by("completion_day", order).alias("first_planned"),
+            F.max_by("completion_day", order).alias("last_planned"),
+        )
+        .withColumn("slipped_days", F.datediff("last_planned", "first_planned"))
+        .where(F.col("slipped_days") != 0)
+    )
+
+
 def reverted_deliveries(feed: DataFrame) -> DataFrame:
     """Deliveries that take a study back to content which it had before its previous delivery.
 

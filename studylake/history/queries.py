@@ -49,6 +49,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(RAW_STUDIES.read(spark, data_dir))
 
 
+def completion_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studies whose completion date was put off or brought forward, and by how much."""
+    return changes.completion_slippage(RAW_STUDIES.read(spark, data_dir))
+
+
 def reverted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that changed a study back, which the store does not record."""
     return changes.reverted_deliveries(use_all_cores(STUDY_FEED.read(spark, data_dir)))

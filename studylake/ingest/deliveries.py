@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.fingerprints import content_hash
-from studylake.ingest.loading import Load, first_arrivals, load_documents
+from studylake.ingest.loading import Load, load_documents, missing_documents
 from studylake.ingest.store import RawStore
-from studylake.operators.skew import absent_from
 from studylake.staging.fields import with_fields
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -91,11 +90,10 @@ def distinct_documents(feed: DataFrame) -> DataFrame:
 def new_documents(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """The deliveries that `load_deliveries` would store, without their documents."""
     candidates = as_candidates(with_verdict(feed)).drop("raw_json")
-    offered = first_arrivals(candidates, CANDIDATE_ORDER)
-    return absent_from(offered, offered.count(), raw, ["content_hash"])
+    return missing_documents(candidates, raw, CANDIDATE_ORDER)
 
 
 def load_deliveries(store: RawStore, feed: DataFrame) -> DeliveryLoad:
     """Append the new documents among the usable deliveries, in the order of their arrival."""
-    load = load_documents(store, as_candidates(with_verdict(feed)), CANDIDATE_ORDER)
-    return DeliveryLoad(load.offered, load.added, feed)
+    load = load_documents(store, as_candidates(with_verdict(feed)), CANDIDATE_ORDER, feed.count())
+    return DeliveryLoad(load.missing, load.added, feed)

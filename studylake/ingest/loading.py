@@ -9,48 +9,56 @@ from pyspark.sql import functions as F
 
 from studylake.ingest.store import RawStore
 from studylake.operators.ranking import first_per_key
-from studylake.operators.skew import landmarks
+from studylake.operators.skew import absent_from, landmarks
 from studylake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Load:
-    """The distinct documents that a load offered, and the rows that it added to the store."""
+    """The candidates that a load found `missing`, and the rows that it `added` to the store."""
 
-    offered: DataFrame
+    missing: DataFrame
     added: DataFrame
 
 
-def first_arrivals(candidates: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """A stored table of the first candidate to arrive with each content hash."""
-    return materialize(first_per_key(candidates, ["content_hash"], arrival), "documents")
+def missing_documents(
+    candidates: DataFrame, raw: DataFrame, arrival: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """The first candidate to arrive with each content hash that `raw` does not hold.
+
+    If `most_rows` says that the load may be large, both steps share one shuffle of the documents.
+    """
+    distinct = first_per_key(candidates, ["content_hash"], arrival)
+    return absent_from(distinct, raw, ["content_hash"], most_rows)
 
 
 def load_documents(
     store: RawStore,
     candidates: DataFrame,
     arrival: Sequence[str],
+    most_rows: int | None = None,
     instalments: int = 1,
     stop_after: int | None = None,
 ) -> Load:
-    """Append each document that the store lacks, once, as its first candidate has it.
+    """Append the `missing_documents` among candidates, creating the store if it is absent.
 
     `candidates` has the raw columns but `id`, and the `arrival` columns that order them. A large
     load can be committed in `instalments`, so that a crash costs only the current one, and can
     `stop_after` some of them. Running it again adds what is missing, from the store alone.
     """
-    store.create()
-    offered = first_arrivals(candidates, arrival)
-    parts = [offered]
-    if instalments > 1:
-        missing = materialize(offered.join(store.read(), "content_hash", "left_anti"), "missing")
-        parts = _split_in_order(missing, arrival, instalments)
-    commits = [commit for part in parts[:stop_after] for commit in store.append(part, arrival)]
-    return Load(offered, store.read_commits(commits))
+    first_commit = store.create().next_commit()
+    missing = missing_documents(candidates, store.read(), arrival, most_rows)
+    missing = materialize(missing, "missing")
+    commits: list[int] = []
+    for part in _split_in_order(missing, arrival, instalments)[:stop_after]:
+        commits += store.append(part, arrival, first_commit + len(commits))
+    return Load(missing, store.read_commits(commits))
 
 
 def _split_in_order(table: DataFrame, order: Sequence[str], parts: int) -> list[DataFrame]:
     """Up to `parts` consecutive, non-empty ranges of about equal size."""
+    if parts == 1:
+        return [table]
     outline = table.select(*order)
     # Bounds travel as text, which unlike a Python datetime is not subject to any time zone.
     marks = landmarks(outline).select(*(F.col(name).cast("string") for name in order)).collect()

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.operators.skew import absent_from
 from studylake.sources import schemas
 from studylake.sources.inputs import RAW_STUDIES, MissingTable
 from studylake.sources.tables import CommitTable
@@ -57,20 +56,23 @@ class RawStore:
         """The rows that the given commits added, by default all that are not from `base`."""
         return self._table.read(commits).select(*schemas.RAW_COLUMNS)
 
-    def append(self, documents: DataFrame, arrival: Sequence[str]) -> list[int]:
-        """Store the documents whose hash is new, and return the commits made.
+    def next_commit(self) -> int:
+        """The number of the next commit. Take it before reading the state that a write rests on."""
+        return self._table.next_commit()
+
+    def append(self, documents: DataFrame, arrival: Sequence[str], commit: int) -> list[int]:
+        """Number and store documents that were missing before `commit`; return the commits made.
 
         `documents` is a stored table with distinct hashes and every raw column but `id`. Ids
         exceed all stored ones and rise by `arrival`. They have gaps, so that each task can number
         its own range of the order without knowing the size of the others.
         """
-        commit = self._table.next_commit()
-        stored = self.read()
-        last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         size = documents.count()
+        if size == 0:
+            return []
+        last_id = self.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         numbered = (
-            absent_from(documents, size, stored, ["content_hash"])
-            .repartitionByRange(self._writers_for(size), *arrival)
+            documents.repartitionByRange(self._writers_for(size), *arrival)
             .sortWithinPartitions(*arrival)
             .withColumn("id", last_id + 1 + F.monotonically_increasing_id())
         )
@@ -82,7 +84,7 @@ class RawStore:
         Raises ValueError, and stores nothing, if the store has given one of their ids to another
         document.
         """
-        commit = self._table.next_commit()
+        commit = self.next_commit()
         stored = self.read()
         holders = stored.select("id", F.col("content_hash").alias("held"))
         if not rows.join(holders, "id").where(F.col("held") != F.col("content_hash")).isEmpty():

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.sources.scratch import materialize
+
 # Narrow rows, such as a hash or a few numbers, that may be sent to every executor.
 BROADCAST_ROWS = 500_000
 MAX_LANDMARKS = 2**16 - 1
@@ -68,10 +70,10 @@ def salted_join(
 
 
 def look_up(
-    rows: DataFrame, facts: DataFrame, size: int, keys: Sequence[str], row_id: Sequence[str]
+    rows: DataFrame, facts: DataFrame, most_facts: int, keys: Sequence[str], row_id: Sequence[str]
 ) -> DataFrame:
-    """Left-join at most `size` narrow facts: by broadcast if that is few, else by `salted_join`."""
-    if size <= BROADCAST_ROWS:
+    """Left-join narrow facts: by broadcast if `most_facts` is few, else by `salted_join`."""
+    if most_facts <= BROADCAST_ROWS:
         return join_on_values(rows, F.broadcast(facts), keys, "left")
     return salted_join(rows, facts, keys, row_id, "left")
 
@@ -81,17 +83,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def absent_from(batch: DataFrame, size: int, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of the `size` rows of a stored `batch` whose non-null keys are not in `history`.
+def absent_from(
+    batch: DataFrame, history: DataFrame, keys: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """The rows of `batch` whose non-null keys are not in `history`, where keys are unique.
 
-    A plain anti-join shuffles the whole history however small the batch is. A small batch
-    instead sends its keys to the history's scan, and gets back those that matched. Keys must
-    be unique in `history`, so that there are no more matches than rows in the batch.
+    A plain anti-join shuffles the whole history however small the batch is. A small batch is
+    instead stored, sends its keys to the history's scan, and gets back those that matched.
+    `most_rows` is a known bound on the batch, which spares storing a large one to count it.
     """
     keys = list(keys)
     known = history.select(*keys)
-    if size <= BROADCAST_ROWS:
-        known = F.broadcast(known.join(F.broadcast(batch.select(*keys)), keys, "left_semi"))
+    if most_rows is None or most_rows <= BROADCAST_ROWS:
+        batch = materialize(batch, "batch")
+        size, least, greatest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+        # Where keys rise over time, as ids do, Parquet statistics rule out most of the history.
+        known = known.where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
+        if size <= BROADCAST_ROWS:
+            known = F.broadcast(known.join(F.broadcast(batch.select(*keys)), keys, "left_semi"))
     return batch.join(known, keys, "left_anti").select(*batch.columns)
 
 

@@ -17,6 +17,9 @@ from studylake.staging.fields import parse_once
 
 logger = logging.getLogger(__name__)
 
+# How many failed runs a warning names; the report of a load lists them all.
+_FAILED_RUNS_NAMED = 20
+
 
 def refresh(store: RawStore, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Run all three stages in order, and return the size of each table, view and result.
@@ -24,10 +27,7 @@ def refresh(store: RawStore, pages: DataFrame, runs: DataFrame) -> DataFrame:
     Runs that end at a bad page and empty results are logged as warnings. Any other failure
     raises and stops the later stages; every stage is safe to repeat.
     """
-    load = load_pages(store, pages, runs)
-    failed_runs = load.outcomes.where(F.col("stop_reason") == "error").count()
-    if failed_runs:
-        logger.warning("%d runs stopped at an absent, failed or unreadable page", failed_runs)
+    _warn_of_failed_runs(load_pages(store, pages, runs).outcomes)
     parsed = _replace_views(store.read())
     results = _evaluate(parsed).select(
         F.lit("analytics").alias("stage"), F.col("query_name").alias("object_name"), "row_count"
@@ -45,6 +45,14 @@ def refresh_dashboard(raw: DataFrame) -> DataFrame:
     return dashboard.panels(_replace_views(raw))
 
 
+def _warn_of_failed_runs(outcomes: DataFrame) -> None:
+    failed = materialize(outcomes.where(F.col("stop_reason") == "error"), "failed_runs")
+    named = failed.orderBy("run_id").take(_FAILED_RUNS_NAMED)
+    if named:
+        places = ", ".join(f"run {run.run_id} at page {run.pages + 1}" for run in named)
+        logger.warning("%d runs stopped at a bad page, including %s", failed.count(), places)
+
+
 def _replace_views(raw: DataFrame) -> DataFrame:
     """Register the views, and return the fields behind them that the analytics read.
 

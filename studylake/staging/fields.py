@@ -37,6 +37,7 @@ _PROTOCOL_PATHS = {
     "longitudes": "contactsLocationsModule.locations[].geoPoint.lon",
 }
 FIELD_PATHS = {name: f"protocolSection.{path}" for name, path in _PROTOCOL_PATHS.items()}
+FIELD_PATHS["has_results"] = "hasResults"
 
 CORE_FIELDS = (
     "brief_title",

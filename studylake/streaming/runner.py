@@ -4,10 +4,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studylake.operators.skew import absent_from
-from studylake.sources.scratch import materialize, scratch_scope
+from studylake.sources.scratch import scratch_scope
 from studylake.sources.tables import CommitTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -49,11 +48,8 @@ def record_first_sightings(
     before the shuffle. A replayed batch gets the same answer as the first time.
     """
     if number not in ledger.commits():
-        distinct = materialize(rows.select(*ledger.schema.fieldNames()).distinct(), "sightings")
-        size, least, greatest = distinct.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-        # Ids mostly rise over time, so Parquet statistics rule out most of the ledger's files.
-        in_range = ledger.read().where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
-        ledger.write(absent_from(distinct, size, in_range, keys), number)
+        distinct = rows.select(*ledger.schema.fieldNames()).distinct()
+        ledger.write(absent_from(distinct, ledger.read(), keys), number)
     return ledger.read([number])
 
 

@@ -88,7 +88,7 @@ def test_nothing_is_broadcast_beyond_the_size_check(spark, monkeypatch, limit, b
     monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
     batch, history = spark.range(95, 105), spark.range(100)
     with settings(spark, AS_IF_LARGE):
-        absent = skew.absent_from(batch, batch.count(), history, ["id"])
+        absent = skew.absent_from(batch, history, ["id"])
         joined = history.join(skew.broadcast_if_small(batch), "id")
         assert sorted(rows(absent)) == [(number,) for number in range(100, 105)]
         assert ["Broadcast" in physical_plan(each) for each in (absent, joined)] == [broadcasts] * 2

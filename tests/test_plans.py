@@ -34,7 +34,7 @@ def test_a_refresh_survives_a_crash_and_a_repeat(spark, data, tmp_path, caplog):
     first, second = (sorted(rows(queries.scheduled_refresh(spark, path, store))) for _ in range(2))
     assert first == second and ("ingest", "raw_studies", 1, False) in first
     assert rows(spark.table("stg_conditions")) == [("A", "x")]
-    assert "1 runs stopped" in caplog.text and "study_duration returned no rows" in caplog.text
+    assert "run 1 at page 2" in caplog.text and "study_duration returned no rows" in caplog.text
 
 
 def test_validation_fails_on_a_column_that_a_count_would_skip(spark, messy_data, monkeypatch):
