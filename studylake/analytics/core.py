@@ -105,7 +105,8 @@ def interventions_completion_rate(versions: DataFrame, min_trials: int = 1) -> D
 def intervention_study_pairs(versions: DataFrame) -> DataFrame:
     """The join of interventions with all versions of their study, equal pairs counted once.
 
-    Each side is aggregated before the join, so that its size follows the distinct pairs.
+    Each side is aggregated before the join, so that its size follows the distinct pairs. Both are
+    then shuffled anew, which lets adaptive execution split a study that has very many of those.
     """
     parsed = parse_once(versions, ["payload_key", "overall_status", *INTERVENTIONS.fields.values()])
     listings = (

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.analytics import core
@@ -25,7 +25,7 @@ def overview_metrics(versions: DataFrame) -> DataFrame:
     )
     kind, value = F.col("kind"), F.col("value")
 
-    def occurrences(condition):
+    def occurrences(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     total = occurrences(kind == "status")

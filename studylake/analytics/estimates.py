@@ -1,4 +1,4 @@
-"""Estimates from sketches of bounded size, for stores too large to count exactly on a whim."""
+"""Estimates from sketches of bounded size, for quick looks at a very large store."""
 
 import math
 

@@ -1,6 +1,6 @@
 """Reports on the current state, in which each stored key counts once, by its latest version."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.analytics.core import DESIGN
@@ -165,7 +165,7 @@ def active_trials_by_month(raw: DataFrame) -> DataFrame:
         "month", F.explode(F.sequence("event_month", F.coalesce(until, "event_month")))
     )
 
-    def in_event_month(count: str):
+    def in_event_month(count: str) -> Column:
         return F.when(F.col("month") == F.col("event_month"), F.col(count)).otherwise(0)
 
     return months.select(

@@ -28,7 +28,7 @@ def missing_documents(
 
     If `most_rows` says that the load may be large, both steps share one shuffle of the documents.
     """
-    distinct = first_per_key(candidates, ["content_hash"], arrival)
+    distinct = first_per_key(candidates.dropna(subset=["content_hash"]), ["content_hash"], arrival)
     return absent_from(distinct, raw, ["content_hash"], most_rows)
 
 

@@ -1,6 +1,6 @@
 """Import a raw table from elsewhere, whose hashes cannot be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.fingerprints import content_hash
@@ -58,5 +58,5 @@ def count_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _is_kept():
+def _is_kept() -> Column:
     return F.col("kept_id").eqNullSafe(F.col("id"))

@@ -45,7 +45,7 @@ class RawStore:
 
     def read_partitioned(self) -> DataFrame:
         """The six raw columns and the partition column `ingest_date`."""
-        if not self._table.folder.exists():
+        if self._base is None and not self._table.folder.exists():
             raise MissingTable(f"There is no raw table at {self._table.folder.path}; ingest first")
         rows = self._table.read()
         if self._base is None:

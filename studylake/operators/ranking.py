@@ -1,6 +1,6 @@
 """First and last rows, ranks, shares and places."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,13 @@ def greatest_first(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, tie_breakers)]
 
 
-def _row_per_key(pick, rows, keys, order, totals) -> DataFrame:
+def _row_per_key(
+    pick: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Sequence[Column],
+) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(
         pick(F.struct(*others), F.struct(*order)).alias("_row"), *totals

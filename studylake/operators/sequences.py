@@ -8,7 +8,7 @@ one shuffle is enough. Positions add the sizes of the earlier slices.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.operators.skew import landmark_limit, landmarks
@@ -69,7 +69,7 @@ class Sequences:
             located = located.withColumn("_passed", passed + F.when(beyond, 2**step).otherwise(0))
         is_cut = F.get("_cuts", passed).eqNullSafe(moment)
 
-        def placement(opens: bool):
+        def placement(opens: bool) -> Column:
             return F.struct(
                 (passed + int(opens)).alias("_slice"),
                 F.lit(opens).alias("_opens_slice"),

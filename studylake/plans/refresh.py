@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.analytics import dashboard
@@ -80,7 +80,7 @@ def _evaluate(parsed: DataFrame) -> DataFrame:
 
 
 def _relation_sizes(parsed: DataFrame) -> DataFrame:
-    def elements(field: str):
+    def elements(field: str) -> Column:
         return F.coalesce(F.sum(length(field)), F.lit(0))
 
     sizes = parsed.agg(
@@ -94,5 +94,5 @@ def _relation_sizes(parsed: DataFrame) -> DataFrame:
     return sizes.unpivot([], None, "object_name", "row_count").select(stage.alias("stage"), "*")
 
 
-def _is_empty():
+def _is_empty() -> Column:
     return F.col("row_count") == 0

@@ -1,6 +1,6 @@
 """Fixed rules that every stored version should meet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.text import fold_ascii
@@ -26,7 +26,7 @@ def with_broken_rules(raw: DataFrame, known_values: DataFrame) -> DataFrame:
         codes = codes.select(F.col("known_value").alias(f"known_{field}"))
         checked = checked.join(codes, F.col(field) == F.col(f"known_{field}"), "left")
 
-    def is_unknown(field: str):
+    def is_unknown(field: str) -> Column:
         return F.col(field).isNotNull() & F.col(f"known_{field}").isNull()
 
     rules = {

@@ -16,7 +16,10 @@ from studylake.sources.scratch import materialize
 from studylake.staging.fields import with_fields
 
 # The intended spelling must have at least this many times the studies of its typo.
-TYPO_RATIO = 5
+TYPO_RATIO = 3
+# Typing one particular wrong letter is about this much less likely than dropping or swapping one,
+# so a spelling that needs such a slip must be this much rarer still.
+_WRONG_LETTER_ODDS = 10
 _MIN_WORD_LETTERS = 5
 # Words that are long enough to be mistyped, short enough to be words, and no Roman numerals.
 _CORRECTABLE_WORD = rf"\A(?![ivx]+\z)\p{{L}}{{{_MIN_WORD_LETTERS - 1},64}}\z"
@@ -83,11 +86,13 @@ def _corrections(spellings: DataFrame, typo_ratio: float) -> DataFrame:
     leaders = patterns.groupBy("pattern").agg(
         F.max(F.struct("uses", "spelling", "label")).alias("leader")
     )
+    lacks_a_letter = F.length("spelling") < F.length("leader.spelling")
+    ratio = typo_ratio * F.when(lacks_a_letter | F.col("is_swap"), 1).otherwise(_WRONG_LETTER_ODDS)
     typos = materialize(
         patterns.where(~F.col("deliberate"))
         .join(leaders, "pattern")
         .where(F.col("leader.spelling") != F.col("spelling"))
-        .where(F.col("leader.uses") >= typo_ratio * F.greatest("uses", F.lit(1)))
+        .where(F.col("leader.uses") >= ratio * F.greatest("uses", F.lit(1)))
         .groupBy("spelling")
         .agg(F.max("leader").alias("leader")),
         "typos",
@@ -119,5 +124,10 @@ def _slip_patterns(spellings: DataFrame) -> DataFrame:
 
     pair = [F.substr(word, kept + step, F.lit(1)) for step in (1, 2)]
     any_letter, either_order = F.lit("*"), F.concat(F.least(*pair), F.greatest(*pair))
-    slips = F.array(pattern(0, any_letter), pattern(1, any_letter), pattern(2, either_order))
-    return located.select(*spellings.columns, F.explode(slips).alias("pattern")).dropna()
+    slips = F.stack(
+        F.lit(3),
+        *(pattern(0, any_letter), F.lit(False)),
+        *(pattern(1, any_letter), F.lit(False)),
+        *(pattern(2, either_order), F.lit(True)),
+    )
+    return located.select(*spellings.columns, slips.alias("pattern", "is_swap")).dropna()

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Halves the size of stored documents against the default codec.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Documents compress well and are costly to parse, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # The default lists every day's partition in a task of its own.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from studylake.sources import schemas
 from studylake.sources.filesystem import Folder
-from studylake.sources.scratch import materialize, scratch_scope
+from studylake.sources.scratch import scratch_scope
 from studylake.sources.tables import empty_frame
-from studylake.staging.fields import with_fields
+from studylake.staging.fields import parse_once
 from studylake.staging.relations import RELATIONS, STAGED_FIELDS, STUDIES, Relation
 
 PARTITION_COLUMNS = ("ingest_year", "ingest_month")
@@ -34,11 +34,10 @@ def export_staging(raw: DataFrame, target: str, month: date | None = None) -> No
     root = Folder(spark, target)
     replaced = root / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     with scratch_scope(spark), root.temporary("_pending") as pending:
-        # One parse and one shuffle serve all four writes. Rebalancing splits a heavy month over
-        # many tasks, and spares each task from opening a file for every month.
-        parsed = with_fields(_with_partition_columns(raw), *STAGED_FIELDS)
-        parsed = parsed.select(*STAGED_FIELDS, *STUDIES.lineage, *PARTITION_COLUMNS)
-        parsed = materialize(parsed.hint("rebalance", *PARTITION_COLUMNS), "staged")
+        # One parse serves all four writes. An append-only table is already clustered by time, so
+        # each task writes few months without a shuffle.
+        keep = [*STUDIES.lineage, *PARTITION_COLUMNS]
+        parsed = parse_once(_with_partition_columns(raw), STAGED_FIELDS, keep)
         for relation in RELATIONS:
             relation.rows(parsed, keep=PARTITION_COLUMNS).write.parquet(
                 (pending / relation.name).path, partitionBy=list(PARTITION_COLUMNS)

@@ -40,7 +40,7 @@ def test_names_are_grouped_across_formats_and_typos_but_not_meanings(raw_of):
         "",
     ]
     raw = raw_of(
-        *(study(f"S{number}", conditions=common) for number in range(10)),
+        *(study(f"S{number}", conditions=common) for number in range(30)),
         study("S0", conditions=[*variants, None]),
         study("other", conditions=[*distinct, "Crohn's Disase"]),
         study("meant", title="A trial in myopla", conditions=["Myopla"]),
@@ -48,7 +48,15 @@ def test_names_are_grouped_across_formats_and_typos_but_not_meanings(raw_of):
     groups = {row[0]: row[1:] for row in rows(condition_name_groups(raw))}
     alone = {name: (name, "canonical") for name in [*common, *distinct, "Myopla"]}
     assert {name: group[:2] for name, group in groups.items()} == alone | variants
-    assert groups["Crohn's Disase"][2:] == (2, 11)
+    assert groups["Crohn's Disase"][2:] == (2, 31)
+
+
+def test_a_wrong_letter_needs_more_evidence_than_a_dropped_one(raw_of):
+    # Two real conditions one letter apart, and a misspelling that is made up for this test.
+    names = ["Dysphagia"] * 8 + ["Dysphasia", "Dyspagia"]
+    raw = raw_of(*(study(str(number), conditions=[name]) for number, name in enumerate(names)))
+    groups = dict(rows(condition_name_groups(raw), "condition_name", "group_name"))
+    assert groups == {"Dysphagia": "Dysphagia", "Dysphasia": "Dysphasia", "Dyspagia": "Dysphagia"}
 
 
 def test_name_groups_cover_every_name_and_count_each_study_once(spark, data_dir):
