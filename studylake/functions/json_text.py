@@ -32,29 +32,31 @@ def parse_object(text: Column, schema: StructType) -> Column:
     A value of another shape than `schema` expects reads as null and leaves its neighbours
     intact. `from_json` is the fastest parser but gives up on such values, so the few texts that
     it complains about are read again as variants. Both parsers ignore whatever follows the first
-    value, so the text is put in an envelope whose last field they reach only if nothing does.
+    value, so the text is put in an envelope, which must then hold one value and still close.
 
     The result is a one-row generator, to be used directly in `select` or `withColumn`. Catalyst
     cannot push filters through it, which would otherwise repeat the parse once per predicate.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     envelope = (
         StructType()
-        .add("document", schema)
+        .add("values", ArrayType(schema))
         .add("closed", BooleanType())
         .add("rejected", StringType())
     )
 
     def reread_if_rejected(typed: Column) -> Column:
-        # Variants refuse repeated keys; valid text that has them keeps what `from_json` salvaged.
+        # Unless the session allows them, as `build_session` does, variants refuse repeated keys.
+        # Such a text keeps what `from_json` salvaged: all but arrays with a misshapen element.
         salvaged = F.when(F.json_object_keys(text).isNotNull(), typed)
         reread = F.coalesce(F.try_parse_json(wrapped).try_cast(envelope), salvaged)
         return F.when(typed["rejected"].isNull(), typed).otherwise(reread)
 
-    parsed = F.transform(
-        F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), reread_if_rejected
-    )
-    return F.explode(F.transform(parsed, lambda read: F.when(read["closed"], read["document"])))
+    def only_value(read: Column) -> Column:
+        return F.when(read["closed"] & (F.array_size(read["values"]) == 1), read["values"][0])
+
+    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
+    return F.explode(F.transform(F.transform(parsed, reread_if_rejected), only_value))
 
 
 def schema_for(paths: Iterable[str]) -> StructType:

@@ -10,7 +10,8 @@ WITH spells AS (
     WINDOW history AS (PARTITION BY nct_id ORDER BY version_no)
 )
 SELECT from_status, to_status, count(*) AS transition_count,
-    count(DISTINCT nct_id) AS study_count, avg(microseconds) / 86400e6 AS avg_wait_days
+    count(DISTINCT nct_id) AS study_count,
+    sum(microseconds) / 1e6 / 86400 / count(*) AS avg_wait_days
 FROM moves
 WHERE microseconds IS NOT NULL
 GROUP BY ALL

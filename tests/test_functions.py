@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studylake.functions import codes, dates, numbers, text
 from studylake.functions.fingerprints import content_hash, outline
 from studylake.functions.json_text import parse_object, schema_for, value_at
-from tests.support import rows
+from tests.support import rows, settings
 
 
 @pytest.fixture
@@ -41,6 +41,9 @@ NOT_OBJECTS = [
     '{"a": 1} and more',
     '{"a": 1}}',
     '{"a": 1}{"a": 2}',
+    '{"a": 1}, {"a": 2}',
+    '{"a": 1}, "b": {"c": 2}',
+    '{"a": 1}], "nextPageToken": "t"}',
     '{"a": 1,}',
     '{"a": 1, "b": {"c": 1,}}',
     '{"a": 1, "b": {"c": tru}}',
@@ -94,6 +97,7 @@ def test_outline_lists_each_path_and_type_once(check):
         ('{"list": ["{\\"x\\": 1}"], "after": "kept"}', ([None], "kept")),
         ('{"list": {"x": 1}, "after": 4.5}', (None, "4.5")),
         ('{"list": "", "after": "first", "after": "last"}', (None, "last")),
+        ('{"list": [5, {"x": "first", "x": "last"}]}', ([None, "last"], None)),
         ('{"list": [], "AFTER": "other case"}', ([], None)),
     ],
 )
@@ -103,6 +107,13 @@ def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark, document, expec
     assert rows(parsed, *(value_at(F.col("parsed"), path) for path in paths)) == [expected]
 
 
+def test_a_session_that_refuses_repeated_keys_still_reads_their_document(spark, check):
+    document = '{"list": "misshapen", "a": "first", "a": "last"}'
+    schema = schema_for(["list[]", "a"])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        check(lambda value: parse_object(value, schema), {document: (None, "last")})
+
+
 @pytest.mark.parametrize("path", ["", "a..b", "[0]", "a[x]", "a[0"])
 def test_malformed_paths_are_refused(path):
     with pytest.raises(ValueError, match="Not a JSON path"):

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from studylake.history.versions import count_versions, latest_versions, versions_of
 from studylake.ingest import queries, rehash, runs, token_chain
@@ -150,6 +151,21 @@ def test_ids_rise_with_arrival_across_tasks(spark, data, store):
     assert [int(key) for (key,) in rows(added.orderBy("id"), "nct_id")] == list(range(3999, -1, -1))
 
 
+def test_tasks_that_die_halfway_are_retried_without_doubling_rows(spark, messy_data, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+
+    feed = STUDY_FEED.read(spark, messy_data).repartition(4)
+    load_deliveries(store, feed.mapInArrow(die_on_first_attempt, feed.schema))
+    expected = sorted(defined("added_deliveries", messy_data, "id, content_hash"))
+    known = {row[0] for row in defined("parsed_versions", messy_data, "content_hash")}
+    stored = [row[0] for row in rows(store.read().orderBy("id"), "content_hash")]
+    assert len(set(stored)) == len(stored)
+    assert [each for each in stored if each not in known] == [row[1] for row in expected]
+
+
 def test_a_crash_between_instalments_loses_and_doubles_nothing(spark, data, store):
     keys = [f"S{number}" for number in range(9)]
     path = data.add(ingest_runs=[run(1)], api_pages=[page(1, 1, map(study, keys))])
