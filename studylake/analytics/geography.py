@@ -70,19 +70,14 @@ def facility_activity(raw: DataFrame) -> DataFrame:
 
 
 def study_points(raw: DataFrame) -> DataFrame:
-    """Each study's distinct valid coordinates, as a sorted array `points`."""
-    points = F.zip_with(
-        "latitudes",
-        "longitudes",
-        lambda north, east: F.struct(
-            # Adding zero turns -0.0 into 0.0, so that the two are one point.
-            (to_double(north) + 0.0).alias("latitude"),
-            (to_double(east) + 0.0).alias("longitude"),
-        ),
-    )
-    valid = F.filter(points, lambda point: is_on_globe(point["latitude"], point["longitude"]))
-    return current_studies(raw, "latitudes", "longitudes").select(
-        "id", F.sort_array(F.array_distinct(valid)).alias("points")
+    """One row per study and distinct valid coordinate among its current sites."""
+    latitude, longitude = to_double(F.col("latitudes")), to_double(F.col("longitudes"))
+    return (
+        current_studies(raw, "latitudes", "longitudes")
+        .select("nct_id", F.inline(F.arrays_zip("latitudes", "longitudes")))
+        .select("nct_id", latitude.alias("latitude"), longitude.alias("longitude"))
+        .where(is_on_globe(F.col("latitude"), F.col("longitude")))
+        .distinct()
     )
 
 
@@ -94,8 +89,11 @@ def site_catchment(raw: DataFrame, radius_km: float = CATCHMENT_KM) -> DataFrame
     """
     footprints = materialize(
         study_points(raw)
+        .groupBy("nct_id")
+        # These are the sites of one document, and are already in one partition.
+        .agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
         .groupBy("points")
-        .agg(F.min("id").alias("footprint"), F.count("*").alias("studies"))
+        .agg(F.min("nct_id").alias("footprint"), F.count("*").alias("studies"))
         .select("footprint", "studies", F.inline("points")),
         "footprints",
     )

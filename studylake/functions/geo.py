@@ -11,7 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 
 def is_on_globe(latitude: Column, longitude: Column) -> Column:
     """Whether both coordinates are present and within their ranges."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180)
+    return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 
 def unit_vector(latitude: Column, longitude: Column) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studylake.ingest.pages import PAGE, page_inventory
 from studylake.ingest.runs import PAGES_PER_BLOCK
 from studylake.operators.paths import ROOT, distances_from_root
-from studylake.operators.skew import salted_join
+from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 
 
@@ -24,17 +24,17 @@ def page_positions(pages: DataFrame) -> DataFrame:
         ),
         "page_links",
     )
-    token = ["run_id", "origin"]
-    distances = distances_from_root(_edges_from_stretch_starts(links)).toDF(*token, "distance")
+    size, token = links.count(), ["run_id", "origin"]
+    distances = distances_from_root(_stretch_edges(links, size)).toDF(*token, "distance")
     position = F.when(F.col("origin") == ROOT, 1).otherwise(F.col("distance") + 1).cast("int")
-    return salted_join(links, distances, token, ["page_no"], "left").select(
+    return look_up(links, distances, size, token, ["page_no"]).select(
         *PAGE,
         position.alias("chain_position"),
         position.eqNullSafe(F.col("page_no")).alias("in_order"),
     )
 
 
-def _edges_from_stretch_starts(links: DataFrame) -> DataFrame:
+def _stretch_edges(links: DataFrame, size: int) -> DataFrame:
     """The token graph, with every orderly stretch of pages already collapsed.
 
     Most pages are asked with a token that only the page before returned. The one way to such a
@@ -47,7 +47,7 @@ def _edges_from_stretch_starts(links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("issuers"))
         .where(F.col("issuers") > 1)
     )
-    marked = salted_join(onward, contested, ["run_id", "origin"], ["page_no"], "left")
+    marked = look_up(onward, contested, size, ["run_id", "origin"], ["page_no"])
     marked = marked.withColumn("block", F.floor(F.col("page_no") / PAGES_PER_BLOCK))
     in_block = Window.partitionBy("run_id", "block").orderBy("page_no")
     follows = F.col("issuers").isNull() & F.lag("target").over(in_block).eqNullSafe(F.col("origin"))

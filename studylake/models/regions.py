@@ -24,11 +24,7 @@ def site_regions(raw: DataFrame, regions: int = REGIONS) -> DataFrame:
     sphere, where it ranks them as the straight-line distance does.
     """
     points = materialize(
-        study_points(raw)
-        .select(F.inline("points"))
-        .groupBy(*POINT)
-        .agg(F.count("*").alias("study_count")),
-        "points",
+        study_points(raw).groupBy(*POINT).agg(F.count("*").alias("study_count")), "points"
     )
     if points.count() <= regions:
         return points.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.operators.skew import salted_join
+from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 
 ROOT = ""
@@ -24,16 +24,17 @@ def distances_from_root(edges: DataFrame) -> DataFrame:
     previous = None
     while True:
         from_root = F.col("origin") == ROOT
-        unresolved, *progress = edges.agg(
-            F.count_if(~from_root),
+        size, reached, total_distance = edges.agg(
+            F.count("*"),
             F.count_if(from_root),
             F.sum(F.when(from_root, F.col("length").cast("decimal(20,0)"))),
         ).first()
-        if unresolved == 0 or progress == previous:
+        if reached == size or (reached, total_distance) == previous:
             return edges.where(from_root).select(
                 "graph", F.col("target").alias("node"), F.col("length").alias("distance")
             )
-        edges, previous = _shortest_edges(_extend_backwards(edges)), progress
+        previous = reached, total_distance
+        edges = _shortest_edges(_extend_backwards(edges, size))
 
 
 def _shortest_edges(edges: DataFrame) -> DataFrame:
@@ -46,20 +47,20 @@ def _shortest_edges(edges: DataFrame) -> DataFrame:
     return materialize(shortest, "edges")
 
 
-def _extend_backwards(edges: DataFrame) -> DataFrame:
+def _extend_backwards(edges: DataFrame, size: int) -> DataFrame:
     """Prolong each edge by a way into its origin. One whose origin has no way in is dropped."""
     from_root = F.col("origin") == ROOT
     # The root sorts before all other nodes, so the least way in is the root's if it has one.
     ways_in = edges.groupBy("graph", F.col("target").alias("origin")).agg(
         F.count("*").alias("ways"), F.min(F.struct("origin", "length")).alias("way")
     )
-    joined = salted_join(edges.where(~from_root), ways_in, ["graph", "origin"], ["target"])
+    joined = look_up(edges.where(~from_root), ways_in, size, ["graph", "origin"], ["target"])
     prolonged = F.struct("way.origin", (F.col("way.length") + F.col("length")).alias("length"))
     unchanged = F.struct("origin", "length")
     replacements = (
         F.when(F.col("ways") == 1, F.array(prolonged))
         .when(F.col("way.origin") == ROOT, F.array(prolonged, unchanged))
-        .otherwise(F.array(unchanged))
+        .when(F.col("ways") > 1, F.array(unchanged))
     )
     return edges.where(from_root).unionByName(
         joined.select("graph", "target", F.inline(replacements))

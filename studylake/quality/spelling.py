@@ -6,7 +6,7 @@ no study repeats it in a title, as it would a name that it meant. Numbers, short
 letters are never corrected: Stage II is not Stage III, and Hepatitis B is not Hepatitis C.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.text import spelling_key
@@ -49,11 +49,12 @@ def condition_name_groups(raw: DataFrame, typo_ratio: float = TYPO_RATIO) -> Dat
     )
     most_used = F.min(F.struct(-F.col("trial_count"), "condition_name"))["condition_name"]
     spellings = names.groupBy("spelling").agg(
+        F.unhex(F.md5("spelling")).alias("spelling_id"),
         most_used.alias("label"),
         F.sum("trial_count").alias("uses"),
         F.bool_or("in_title").alias("deliberate"),
     )
-    groups = spellings.join(_corrections(spellings, typo_ratio), "spelling", "left")
+    groups = spellings.join(_corrections(spellings, typo_ratio), "spelling_id", "left")
     match_kind = (
         F.when(F.col("correction").isNotNull(), "typo")
         .when(F.col("label") == F.col("condition_name"), "canonical")
@@ -77,40 +78,40 @@ def condition_name_groups(raw: DataFrame, typo_ratio: float = TYPO_RATIO) -> Dat
 
 
 def _corrections(spellings: DataFrame, typo_ratio: float) -> DataFrame:
-    """Each mistyped `spelling` with the label of the intended one, as `correction`.
+    """The `spelling_id` of each typo, with the label of the intended spelling as `correction`.
 
-    Spellings that share a slip pattern are one slip apart. Only the most used spelling of a
-    pattern can be the intended one, so the others are compared with it and not with each other.
+    Spellings that share a slip pattern are one slip apart, so the alphabet bounds their number.
+    Only the most used can be the intended one, and the others are compared with it alone.
     """
-    patterns = _slip_patterns(spellings)
-    leaders = patterns.groupBy("pattern").agg(
-        F.max(F.struct("uses", "spelling", "label")).alias("leader")
-    )
-    lacks_a_letter = F.length("spelling") < F.length("leader.spelling")
+    leader = F.max(F.struct("uses", "spelling_id", "letters")).over(Window.partitionBy("pattern"))
+    lacks_a_letter = F.col("letters") < F.col("leader.letters")
     ratio = typo_ratio * F.when(lacks_a_letter | F.col("is_swap"), 1).otherwise(_WRONG_LETTER_ODDS)
     typos = materialize(
-        patterns.where(~F.col("deliberate"))
-        .join(leaders, "pattern")
-        .where(F.col("leader.spelling") != F.col("spelling"))
+        _slip_patterns(spellings)
+        .withColumn("leader", leader)
+        .where(~F.col("deliberate") & (F.col("leader.spelling_id") != F.col("spelling_id")))
         .where(F.col("leader.uses") >= ratio * F.greatest("uses", F.lit(1)))
-        .groupBy("spelling")
-        .agg(F.max("leader").alias("leader")),
+        .groupBy("spelling_id")
+        .agg(F.max("leader")["spelling_id"].alias("intended")),
         "typos",
     )
     # A typo of a typo would be two slips from its group's name, and is left alone.
-    mistyped = typos.select(F.col("spelling").alias("mistyped"))
-    direct = typos.join(mistyped, F.col("leader.spelling") == F.col("mistyped"), "left_anti")
-    return direct.select("spelling", F.col("leader.label").alias("correction"))
+    sound = spellings.join(typos, "spelling_id", "left_anti").select("spelling_id", "label")
+    return typos.join(sound.toDF("intended", "correction"), "intended").drop("intended")
 
 
 def _slip_patterns(spellings: DataFrame) -> DataFrame:
-    """Hashes that two spellings share if a letter was changed, added, dropped or swapped."""
+    """Hashes that two spellings share if a letter was changed, added, dropped or swapped.
+
+    A pattern is one edited word and a hash of the others, so a long name costs only its length.
+    """
+    described = ("spelling_id", "uses", "deliberate", "letters")
     words = F.split("spelling", " ")
     word_hashes = F.transform(words, lambda word, index: F.xxhash64(word, index))
     all_words = F.aggregate(word_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     located = (
-        spellings.withColumn("all_words", all_words)
-        .select("*", F.posexplode(words).alias("index", "word"))
+        spellings.withColumns({"all_words": all_words, "letters": F.length("spelling")})
+        .select(*described, "all_words", F.posexplode(words).alias("index", "word"))
         .where(F.col("word").rlike(_CORRECTABLE_WORD))
         .withColumn("context", F.col("all_words").bitwiseXOR(F.xxhash64("word", "index")))
         .withColumn("kept", F.explode(F.sequence(F.lit(1), F.length("word"))))
@@ -130,4 +131,4 @@ def _slip_patterns(spellings: DataFrame) -> DataFrame:
         *(pattern(1, any_letter), F.lit(False)),
         *(pattern(2, either_order), F.lit(True)),
     )
-    return located.select(*spellings.columns, slips.alias("pattern", "is_swap")).dropna()
+    return located.select(*described, slips.alias("pattern", "is_swap")).dropna()

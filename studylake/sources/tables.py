@@ -126,14 +126,14 @@ class KeyedTable:
             return
         if commits and len(commits) % self.rewrite_every == 0:
             numbered = changes.withColumn("commit", F.lit(commit))
-            changes = self._newest(self.read_numbered().unionByName(numbered))
+            changes = self._newest(self._current().unionByName(numbered))
         self.log.write(changes, commit)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.read_numbered().drop("commit")
+        return self._current().drop("commit")
 
-    def read_numbered(self) -> DataFrame:
+    def _current(self) -> DataFrame:
         """The current row of every key, with the number of the `commit` that holds it."""
         commits = self.log.commits()
         live = commits[max(len(commits) - 1, 0) // self.rewrite_every * self.rewrite_every :]

@@ -2,9 +2,9 @@
 
 import pytest
 
-from studylake.analytics import core, dashboard, portfolio
+from studylake.analytics import core, dashboard, geography, portfolio
 from studylake.history.versions import latest_versions
-from tests.support import bag, rows, study
+from tests.support import bag, rows, site, study
 
 
 def typed(*kinds):
@@ -132,3 +132,10 @@ def test_keyless_versions_give_counts_of_zero_and_no_shares(raw_of):
     assert rows(core.condition_shares(raw)) == [("Asthma", 0, None, 1)]
     assert rows(core.trials_by_country(raw)) == [("FR", 0, 1, None)]
     assert rows(core.interventions_completion_rate(raw)) == []
+
+
+def test_a_study_with_very_many_sites_counts_once_at_each(raw_of):
+    sites = [site(north, east) for north in range(-50, 50) for east in range(-100, 100)]
+    catchment = geography.site_catchment(raw_of(study("A", locations=sites * 2)))
+    counts = rows(catchment, "local_studies", "nearby_points", "nearby_studies")
+    assert bag(counts) == {(1, 1, 1): len(sites)}

@@ -117,7 +117,8 @@ def test_a_string_that_looks_like_a_document_is_no_record(spark, data):
 
 
 @pytest.mark.parametrize("name", ["ingest_stop", "page_token_chain"])
-def test_runs_that_span_many_blocks(spark, messy_data, monkeypatch, name):
+def test_runs_too_long_for_one_block_or_a_broadcast(spark, messy_data, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     for module in (runs, token_chain):
         monkeypatch.setattr(module, "PAGES_PER_BLOCK", 3)
     assert_as_defined(getattr(queries, name)(spark, messy_data), name, messy_data)

@@ -59,6 +59,14 @@ def test_a_wrong_letter_needs_more_evidence_than_a_dropped_one(raw_of):
     assert groups == {"Dysphagia": "Dysphagia", "Dysphasia": "Dysphasia", "Dyspagia": "Dysphagia"}
 
 
+def test_a_typo_is_found_at_the_end_of_a_very_long_name(raw_of):
+    # A name and its misspelling, both made up for this test.
+    name = "chronic " * 10_000 + "bronchitis"
+    names = [name] * 3 + [name.replace("chitis", "chtis")]
+    raw = raw_of(*(study(str(number), conditions=[each]) for number, each in enumerate(names)))
+    assert rows(condition_name_groups(raw), "group_name", "group_trial_count") == [(name, 4)] * 2
+
+
 def test_name_groups_cover_every_name_and_count_each_study_once(spark, data_dir):
     groups = {row[0]: row[1:] for row in rows(queries.condition_name_groups(spark, data_dir))}
     counts = dict(defined("condition_shares", data_dir, "condition_name, trial_count"))
