@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studylake.functions.codes import COMPLETED, has_status
 from studylake.functions.numbers import percentage, round_places
 from studylake.operators.ranking import greatest_first, summary_total, with_rank
+from studylake.operators.skew import salted_join
 from studylake.sources.scratch import materialize
 from studylake.staging.fields import DATE_FIELDS, parse_once, with_dates, with_fields
 from studylake.staging.relations import CONDITIONS, INTERVENTIONS, LOCATIONS, STUDIES
@@ -105,21 +106,22 @@ def interventions_completion_rate(versions: DataFrame, min_trials: int = 1) -> D
 def intervention_study_pairs(versions: DataFrame) -> DataFrame:
     """The join of interventions with all versions of their study, equal pairs counted once.
 
-    Each side is aggregated before the join, so that its size follows the distinct pairs. Both are
-    then shuffled anew, which lets adaptive execution split a study that has very many of those.
+    Each side is aggregated before the join, so that its size follows the distinct pairs.
     """
     parsed = parse_once(versions, ["payload_key", "overall_status", *INTERVENTIONS.fields.values()])
-    listings = (
-        INTERVENTIONS.rows(parsed)
+    keyed = parsed.where(F.col("payload_key").isNotNull())
+    listings = materialize(
+        INTERVENTIONS.rows(keyed)
         .groupBy(*INTERVENTIONS.columns)
-        .agg(F.count("*").alias("listings"))
+        .agg(F.count("*").alias("listings")),
+        "listings",
     )
     statuses = (
-        STUDIES.rows(parsed, "nct_id", "overall_status")
+        STUDIES.rows(keyed, "nct_id", "overall_status")
         .groupBy("nct_id", "overall_status")
         .agg(F.count("*").alias("versions"))
     )
-    return listings.join(statuses, "nct_id").select(
+    return salted_join(listings, statuses, ["nct_id"], list(INTERVENTIONS.fields)).select(
         *INTERVENTIONS.columns,
         "overall_status",
         (F.col("listings") * F.col("versions")).alias("pair_count"),

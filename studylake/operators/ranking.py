@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.operators.skew import broadcast_if_small, join_on_values
+from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 
 
@@ -32,10 +32,13 @@ def with_rank(table: DataFrame, count: str, name: str, within: Sequence[str] = (
     Only the distinct counts are sorted. Counts that add up to n take fewer than the square root
     of 2n different values, however many rows there are.
     """
-    ties = table.groupBy(*within, count).agg(F.count("*").alias("_ties"))
+    keys = [*within, count]
+    ties = table.groupBy(*keys).agg(F.count("*").alias("_ties"))
     at_least = F.sum("_ties").over(Window.partitionBy(*within).orderBy(F.desc(count)))
-    ranks = ties.select(*within, count, (at_least - F.col("_ties") + 1).alias(name))
-    return join_on_values(table, broadcast_if_small(materialize(ranks, "ranks")), [*within, count])
+    rank = at_least - F.col("_ties") + 1
+    ranks = materialize(ties.select(*keys, rank.alias(name)), "ranks")
+    others = [column for column in table.columns if column not in keys]
+    return look_up(table, ranks, ranks.count(), keys, others)
 
 
 def summary_total(column: str) -> Column:

@@ -78,9 +78,14 @@ def look_up(
     return salted_join(rows, facts, keys, row_id, "left")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of narrow rows, which this counts, may be broadcast."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if it is small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """Mark a list of codes or the like for broadcast, unless it proves not to be small."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def absent_from(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from studylake.ingest import deliveries, pages
 from studylake.ingest.loading import load_documents
+from studylake.ingest.runs import known_run_records
 from studylake.ingest.store import RawStore
-from studylake.operators.skew import broadcast_if_small, use_all_cores
+from studylake.operators.skew import use_all_cores
 from studylake.sources import schemas
 from studylake.sources.tables import CommitTable
 from studylake.streaming.runner import process_available, record_first_sightings
@@ -19,11 +20,9 @@ def ingest_page_stream(landed: DataFrame, runs: DataFrame, store: RawStore, fold
     its pages land; those of unknown runs are passed over for good.
     """
     store.create()
-    stamps = broadcast_if_small(runs.select("run_id", "source", "started_at"))
 
     def load(batch: DataFrame, _number: int) -> None:
-        stamped = use_all_cores(batch).join(stamps, "run_id")
-        records = pages.split_records(stamped, "source", "started_at")
+        records = known_run_records(use_all_cores(batch), runs)
         load_documents(store, pages.as_candidates(records), pages.RECORD_ORDER)
 
     process_available(landed, folder, load)

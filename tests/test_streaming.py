@@ -7,6 +7,7 @@ import pytest
 
 from studylake.ingest.deliveries import load_deliveries
 from studylake.ingest.store import RawStore
+from studylake.operators import skew
 from studylake.sources.filesystem import Folder
 from studylake.sources.inputs import API_PAGES, INGEST_RUNS, RAW_STUDIES, STUDY_FEED
 from studylake.streaming import monitors, queries
@@ -66,7 +67,9 @@ def test_result_equals_one_computation_over_everything(bumpy_run, messy_data, na
     assert_as_defined(bumpy_run(name, streamed), name, messy_data)
 
 
-def test_each_landed_document_is_stored_once(bumpy_run, messy_data):
+@pytest.mark.parametrize("limit", [skew.BROADCAST_ROWS, 0])
+def test_each_landed_document_is_stored_once(bumpy_run, messy_data, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
     added = rows(bumpy_run("incremental_ingest", "api_pages"), "id", "content_hash")
     landed = set(defined("hashed_records", messy_data, "content_hash")) - {(None,)}
     stored = set(defined("parsed_versions", messy_data, "content_hash"))
