@@ -1,6 +1,8 @@
 """Where studies run now: by country, by facility and by distance."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.codes import RECRUITING, has_status
@@ -8,9 +10,8 @@ from studylake.functions.geo import is_on_globe
 from studylake.functions.numbers import percentage, to_double
 from studylake.history.versions import current_studies
 from studylake.operators.lists import distinct_values
-from studylake.operators.proximity import NEAR_POINT, POINT, near_points
+from studylake.operators.proximity import POINT, totals_within
 from studylake.operators.ranking import with_rank
-from studylake.operators.skew import salted_join
 from studylake.sources.scratch import materialize
 from studylake.staging.relations import LOCATIONS
 
@@ -84,8 +85,8 @@ def study_points(raw: DataFrame) -> DataFrame:
 def site_catchment(raw: DataFrame, radius_km: float = CATCHMENT_KM) -> DataFrame:
     """For each site coordinate, the studies there, and the points and studies within reach.
 
-    Studies with the same set of points are folded into one weighted footprint before they meet
-    the neighbours of those points, which removes most of the weight of a popular city.
+    Studies with the same set of points are folded into one weighted footprint first, which
+    removes most of the weight of a popular city.
     """
     footprints = materialize(
         study_points(raw)
@@ -93,21 +94,25 @@ def site_catchment(raw: DataFrame, radius_km: float = CATCHMENT_KM) -> DataFrame
         # These are the sites of one document, and are already in one partition.
         .agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
         .groupBy("points")
-        .agg(F.min("nct_id").alias("footprint"), F.count("*").alias("studies"))
-        .select("footprint", "studies", F.inline("points")),
+        .agg(F.min("nct_id").alias("first_study"), F.count("*").alias("studies"))
+        .select("first_study", "studies", F.inline("points")),
         "footprints",
     )
     points = materialize(
         footprints.groupBy(*POINT).agg(F.sum("studies").alias("local_studies")), "points"
     )
-    neighbours = materialize(near_points(points, radius_km), "neighbours")
-    nearby_points = neighbours.groupBy(*POINT).agg(F.count("*").alias("nearby_points"))
-    nearby_studies = (
-        salted_join(footprints, neighbours, POINT, ["footprint"])
-        .select(*NEAR_POINT, "footprint", "studies")
-        .distinct()
-        .groupBy(*NEAR_POINT)
-        .agg(F.sum("studies"))
-        .toDF(*POINT, "nearby_studies")
+
+    def as_items(sites: DataFrame, name: Sequence[str], point: int, studies: Column) -> DataFrame:
+        return sites.select(
+            F.to_json(F.struct(*name)).alias("item"),
+            *POINT,
+            F.lit(point).alias("nearby_points"),
+            studies.alias("nearby_studies"),
+        )
+
+    # Each point is an item too, so that one search counts both points and studies.
+    items = as_items(footprints, ["first_study"], 0, F.col("studies")).unionByName(
+        as_items(points, POINT, 1, F.lit(0))
     )
-    return points.join(nearby_points, list(POINT)).join(nearby_studies, list(POINT))
+    totals = totals_within(items, ["nearby_points", "nearby_studies"], radius_km)
+    return points.join(totals, list(POINT))

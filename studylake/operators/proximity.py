@@ -1,43 +1,95 @@
-"""A distance join on the globe, as an equi-join on grid cells."""
+"""Exact totals within a distance on the globe, without pairing up the points of a crowded area.
 
+Points are binned by their position in space into cells much smaller than the distance. If every
+point of one cell reaches every point of another, as within a city, the two are joined once as
+cells. Single points are compared only between cells that straddle the limit.
+"""
+
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.geo import chord_length, squared_distance, unit_vector
-from studylake.operators.skew import salted_join
+from studylake.operators.skew import look_up, salted_join
+from studylake.sources.scratch import materialize
 
 POINT = ("latitude", "longitude")
-NEAR_POINT = ("near_latitude", "near_longitude")
 
+_CENTRE = ("centre_latitude", "centre_longitude")
+_CELLS_PER_REACH = 8
 # Absorbs rounding, so that two spellings of one position, as at a pole, are at distance zero.
 _CHORD_TOLERANCE = 1e-15
 
 
-def near_points(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each point of a stored table with all within a great-circle distance, itself included.
+def totals_within(sites: DataFrame, weights: Sequence[str], radius_km: float) -> DataFrame:
+    """For each distinct point, the summed `weights` of the items that have a site within reach.
 
-    Points are binned by their position in space into cubes as wide as the search ball, so a
-    point looks into eight cubes only, and a crowded cube is spread over many tasks. The work
-    follows the number of distinct coordinates nearby, not the number of sites that share them.
+    `sites` is a stored table with one row per `item` and point, and the item's weights on each.
+    An item counts once however many of its sites are within the great-circle distance.
     """
     reach = chord_length(radius_km) + _CHORD_TOLERANCE
-    width = 2 * max(reach, 1e-9)
-    here, there = (unit_vector(*map(F.col, point)) for point in (POINT, NEAR_POINT))
-    corner = [F.floor(axis / width - 0.5) for axis in here]
-    cubes = [
-        F.array(*(axis + step for axis, step in zip(corner, steps, strict=True)))
-        for steps in product((0, 1), repeat=3)
-    ]
-    searches = points.select(*POINT, F.explode(F.array(*cubes)).alias("cube"))
-    residents = (
-        points.select(*POINT)
-        .toDF(*NEAR_POINT)
-        .withColumn("cube", F.array(*(F.floor(axis / width) for axis in there)))
+    here, centre = (unit_vector(*map(F.col, point)) for point in (POINT, _CENTRE))
+    side = max(reach, 1e-9) / _CELLS_PER_REACH
+    sites = sites.withColumn("cell", F.array(*(F.floor(axis / side) for axis in here)))
+    points = materialize(sites.select(*POINT, "cell").distinct(), "points")
+    pairs = materialize(_cell_pairs(points, reach), "cell_pairs")
+    size, site = pairs.count(), ["item", *POINT]
+    centres = points.toDF(*_CENTRE, "centre_cell")
+    sums = [F.sum(weight).alias(weight) for weight in weights]
+
+    def for_each_centre(facts: DataFrame) -> DataFrame:
+        return look_up(centres, facts, size, ["centre_cell"], _CENTRE, "inner")
+
+    reached_by_cell = (
+        look_up(sites, pairs.where("all_near"), size, ["cell"], site, "inner")
+        .select("centre_cell", "item", *weights)
+        .distinct()
+    )
+    reached_by_point = (
+        salted_join(sites, for_each_centre(pairs.where(~F.col("all_near"))), ["cell"], site)
+        .where(squared_distance(here, centre) <= reach**2)
+        .select(*_CENTRE, "centre_cell", "item", *weights)
+        .distinct()
+        .join(reached_by_cell, ["centre_cell", "item"], "left_anti")
+    )
+    return (
+        for_each_centre(reached_by_cell.groupBy("centre_cell").agg(*sums))
+        .unionByName(reached_by_point.drop("item"))
+        .groupBy(*_CENTRE)
+        .agg(*sums)
+        .toDF(*POINT, *weights)
+    )
+
+
+def _cell_pairs(points: DataFrame, reach: float) -> DataFrame:
+    """Each `centre_cell` with every `cell` that it may reach, and whether they are `all_near`.
+
+    Cells meet in cubes as wide as the search ball, so each looks into eight cubes, and geometry
+    bounds the cells in a cube. They are compared by the boxes around their actual points.
+    """
+    position = unit_vector(*map(F.col, POINT))
+    boxes = points.groupBy("cell").agg(
+        F.array(*map(F.min, position)).alias("low"), F.array(*map(F.max, position)).alias("high")
+    )
+
+    def cube(cell: str, shifts: Sequence[int]) -> Column:
+        shifted = (F.col(cell)[axis] + shift for axis, shift in enumerate(shifts))
+        return F.array(*(F.floor(index / (2 * _CELLS_PER_REACH)) for index in shifted))
+
+    corners = product((-_CELLS_PER_REACH, _CELLS_PER_REACH), repeat=3)
+    searches = boxes.toDF("centre_cell", "centre_low", "centre_high").withColumn(
+        "cube", F.explode(F.array(*(cube("centre_cell", corner) for corner in corners)))
     )
+    nearest = farthest = F.lit(0.0)
+    for axis in range(3):
+        ahead = F.col("low")[axis] - F.col("centre_high")[axis]
+        behind = F.col("centre_low")[axis] - F.col("high")[axis]
+        nearest += F.greatest(ahead, behind, F.lit(0.0)) ** 2
+        farthest += F.least(ahead, behind) ** 2
     return (
-        salted_join(residents, searches, ["cube"], NEAR_POINT)
-        .where(squared_distance(here, there) <= reach**2)
-        .select(*POINT, *NEAR_POINT)
+        searches.join(boxes.withColumn("cube", cube("cell", (0, 0, 0))), "cube")
+        .where(nearest <= reach**2)
+        .select("centre_cell", "cell", (farthest <= reach**2).alias("all_near"))
     )

@@ -70,12 +70,17 @@ def salted_join(
 
 
 def look_up(
-    rows: DataFrame, facts: DataFrame, most_facts: int, keys: Sequence[str], row_id: Sequence[str]
+    rows: DataFrame,
+    facts: DataFrame,
+    most_facts: int,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join narrow facts: by broadcast if `most_facts` is few, else by `salted_join`."""
+    """Join narrow facts to rows: by broadcast if `most_facts` is few, else by `salted_join`."""
     if most_facts <= BROADCAST_ROWS:
-        return join_on_values(rows, F.broadcast(facts), keys, "left")
-    return salted_join(rows, facts, keys, row_id, "left")
+        return join_on_values(rows, F.broadcast(facts), keys, how)
+    return salted_join(rows, facts, keys, row_id, how)
 
 
 def is_small(table: DataFrame) -> bool:

@@ -4,11 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Loops and micro-batches repeat more distinct plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where neither the caller nor the cluster has chosen a value.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a document be read in full even if it has both a repeated key and a misshapen value.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Halves the size of stored documents against the default codec.
@@ -17,10 +22,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # The default lists every day's partition in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Loops and micro-batches repeat more distinct plans than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,7 +29,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; without `master`, it runs wherever `spark-submit` says."""
-    builder = SparkSession.builder.appName("studylake").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("studylake")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

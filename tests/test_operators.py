@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studylake.operators import skew
 from studylake.operators.components import connected_components
 from studylake.operators.paths import ROOT, distances_from_root
-from studylake.operators.proximity import near_points
+from studylake.operators.proximity import totals_within
 from studylake.operators.ranking import first_per_key, last_per_key, with_rank
 from studylake.operators.sequences import Sequences
 from tests.support import bag, physical_plan, rows, settings
@@ -167,7 +167,7 @@ def test_distances_along_chains_branches_and_loops(spark):
 
 
 @pytest.mark.parametrize("radius_km", [0.001, 50, 3000, 25000])
-def test_near_points_agree_with_the_haversine_formula(spark, radius_km):
+def test_totals_within_a_distance_agree_with_the_haversine_formula(spark, radius_km):
     random = Random(3)
     points = [(90.0, 0.0), (90.0, 120.0), (5.0, 180.0), (5.0, -180.0)]
     for north, east, spread in [(0, 0, 1), (5, 179, 1), (5, -179, 1), (89, 0, 180), (-89, 0, 180)]:
@@ -175,6 +175,8 @@ def test_near_points_agree_with_the_haversine_formula(spark, radius_km):
             (north + random.uniform(-1, 1), east + random.uniform(-spread, spread))
             for _ in range(30)
         ]
+    # Two towns about 50 km apart, so that the limit runs through the cells of each.
+    points += [(30 + random.uniform(0, 0.1), east) for east in (0.0, 0.515) for _ in range(30)]
 
     def distance_km(first, second) -> float:
         north1, east1, north2, east2 = map(math.radians, (*first, *second))
@@ -182,6 +184,23 @@ def test_near_points_agree_with_the_haversine_formula(spark, radius_km):
         haversine = math.sin((north2 - north1) / 2) ** 2 + sideways
         return 2 * 6371 * math.asin(min(1, math.sqrt(haversine)))
 
-    table = spark.createDataFrame(points, "latitude double, longitude double")
-    expected = [(*a, *b) for a in points for b in points if distance_km(a, b) <= radius_km]
-    assert bag(rows(near_points(table, radius_km))) == bag(expected)
+    sites = {(item, *point) for point in points for item in random.sample(range(300), 2)}
+    table = spark.createDataFrame(sorted(sites), "item int, latitude double, longitude double")
+    expected = [
+        (*centre, sum({item for item, *point in sites if distance_km(centre, point) <= radius_km}))
+        for centre in points
+    ]
+    totals = totals_within(table.withColumn("weight", F.col("item")), ["weight"], radius_km)
+    assert bag(rows(totals)) == bag(expected)
+
+
+def test_a_crowded_city_is_totalled_without_pairing_its_points(spark):
+    row, size = F.col("id"), 100_000
+    city = spark.range(size).select(
+        row.alias("item"),
+        (48 + row % 317 / 2000).alias("latitude"),
+        (2 + row % 331 / 2000).alias("longitude"),
+        F.lit(1).alias("weight"),
+    )
+    totals = totals_within(city, ["weight"], 50)
+    assert rows(totals.groupBy("weight").count()) == [(size, size)]
