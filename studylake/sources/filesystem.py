@@ -1,7 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelt out, for interfaces that assume a local one."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder or a file at this path."""
         return self._files.exists(self._location)
@@ -56,14 +60,19 @@ class Folder:
             self._files.rename(nested._location, self._location)
             raise FileExistsError(target.path)
 
+    def reserve(self, label: str) -> tuple["Folder", Callable[[], None]]:
+        """A fresh name inside this folder, and a function that removes what is put under it."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        return folder, lambda: folder._files.delete(folder._location, True)
+
     @contextmanager
     def temporary(self, label: str) -> Iterator["Folder"]:
         """A fresh name inside this folder; whatever is left under it is removed afterwards."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder, remove = self.reserve(label)
         try:
             yield folder
         finally:
-            folder._files.delete(folder._location, True)
+            remove()
 
     def until_exit(self, label: str) -> "Folder":
         """Make a fresh folder inside this one that is removed when the application ends."""

@@ -7,35 +7,49 @@ only the columns that it needs.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.sources.filesystem import Folder
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[tuple[str, str | None], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into a scratch table, and return that table."""
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    return _write_table(frame, *Folder(spark, _current_folder(spark)).reserve(label))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` the result of a job, and remove the scratch tables that it made on the way."""
+    folder, remove = Folder(spark, _current_folder(spark)).reserve(label)
+    with scratch_scope(spark):
+        return _write_table(job(), folder, remove)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    _removers.pop(table)()
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as each micro-batch must."""
-    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+    with Folder(spark, application_folder(spark)).temporary("scope") as folder:
         token = _scope_folder.set(folder.path)
         try:
             yield
@@ -43,7 +57,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder that lasts, whatever the scope, until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and not _SINGLE_MACHINE.fullmatch(context.master):
@@ -53,3 +68,21 @@ def _application_folder(spark: SparkSession) -> str:
         root = Folder(spark, shared or f"file:{tempfile.gettempdir()}")
         _application_folders[key] = root.until_exit("studylake").path
     return _application_folders[key]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or application_folder(spark)
+
+
+def _write_table(frame: DataFrame, folder: Folder, remove: Callable[[], None]) -> DataFrame:
+    spark = frame.sparkSession
+    # The table replaces the shuffle files behind it, which would else await garbage collection.
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        frame.write.parquet(folder.path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _removers[table] = remove
+    return table
