@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from studylake.functions.json_text import MAX_DEPTH, MAX_KEY_CHARACTERS, MAX_NUMBER_DIGITS
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -68,13 +70,39 @@ def _per_document(describe: Callable[[dict], str], text: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def short(number: str) -> str:
+        if len(number) > MAX_NUMBER_DIGITS and sum(map(str.isdigit, number)) > MAX_NUMBER_DIGITS:
+            raise ValueError("The number is too long")
+        return number
+
+    def is_within_limits(value: str, document: dict) -> bool:
+        if len(value) <= 2 * MAX_DEPTH or (
+            len(value) <= MAX_KEY_CHARACTERS and value.count("[") + value.count("{") <= MAX_DEPTH
+        ):
+            return True
+        level: list = [document]
+        for _ in range(MAX_DEPTH):
+            objects = [node for node in level if isinstance(node, dict)]
+            if any(len(key) > MAX_KEY_CHARACTERS for node in objects for key in node):
+                return False
+            members = (node.values() if isinstance(node, dict) else node for node in level)
+            level = [node for nodes in members for node in nodes if isinstance(node, dict | list)]
+            if not level:
+                return True
+        return False
+
     def fingerprint(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_constant=refuse)
+        decoder = json.JSONDecoder(
+            parse_constant=refuse,
+            parse_int=lambda number: int(short(number)),
+            parse_float=lambda number: float(short(number)),
+        )
 
         def describe_text(value: str) -> str | None:
             try:
                 document = decoder.decode(value)
-                return describe(document) if isinstance(document, dict) else None
+                is_readable = isinstance(document, dict) and is_within_limits(value, document)
+                return describe(document) if is_readable else None
             except (ValueError, RecursionError):
                 return None
 

@@ -5,14 +5,20 @@ Paths name values inside a document: `a.b` is a field, `a.b[0]` one array elemen
 """
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 Step = str | int | None
 
+# The parser's limits. A text beyond any of them counts as no JSON object, and has no hash either.
+MAX_DEPTH = 998
+MAX_NUMBER_DIGITS = 1000
+MAX_KEY_CHARACTERS = 50_000
+
 _PATH = re.compile(r"[^.\[\]]+(\[\d*\])*(\.[^.\[\]]+(\[\d*\])*)*")
 _STEP = re.compile(r"([^.\[\]]+)|\[(\d*)\]")
 _STANDARD_JSON = {
@@ -20,6 +26,11 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# A name that no document can know, and so none can forge the end of its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_KEY_STRING_OR_NUMBER = rf'"({_IN_QUOTES})"(?=\s*+:)|"{_IN_QUOTES}"|(-?[0-9][0-9.eE+-]*+)'
+_EXPONENT = r"E(?<=[0-9]E)-?[0-9]"
 
 
 class PathConflict(ValueError):
@@ -27,36 +38,27 @@ class PathConflict(ValueError):
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The JSON object in `text` as a struct, or null if the text is anything else.
+    """The JSON object in `text` as a struct of texts, or null if the text is anything else.
 
-    A value of another shape than `schema` expects reads as null and leaves its neighbours
-    intact. `from_json` is the fastest parser but gives up on such values, so the few texts that
-    it complains about are read again as variants. Both parsers ignore whatever follows the first
-    value, so the text is put in an envelope, which must then hold one value and still close.
+    A value of another shape than `schema` expects reads as null and leaves its neighbours intact.
+    A number reads in its shortest form, or as it was written if it is very large or very small.
+    One `from_json` reads nearly all texts. It gives up on a whole array for one misshapen element,
+    and turns 12345678.5 into 1.23456785E7, so the few texts that show either sign are read again.
 
     The result is a one-row generator, to be used directly in `select` or `withColumn`. Catalyst
     cannot push filters through it, which would otherwise repeat the parse once per predicate.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("rejected", StringType())
-    )
-
-    def reread_if_rejected(typed: Column) -> Column:
-        # Unless the session allows them, as `build_session` does, variants refuse repeated keys.
-        # Such a text keeps what `from_json` salvaged: all but arrays with a misshapen element.
-        salvaged = F.when(F.json_object_keys(text).isNotNull(), typed)
-        reread = F.coalesce(F.try_parse_json(wrapped).try_cast(envelope), salvaged)
-        return F.when(typed["rejected"].isNull(), typed).otherwise(reread)
+    # The parser ignores whatever follows the first value, so a second one must still be reached.
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def only_value(read: Column) -> Column:
-        return F.when(read["closed"] & (F.array_size(read["values"]) == 1), read["values"][0])
+    def checked(envelope: Column) -> Column:
+        value = envelope[_SEAL][0].dropFields(_SEAL)
+        is_plain = _is_intact(envelope) & ~value.cast("string").rlike(_EXPONENT)
+        is_object = F.exists(F.array(_open(sealed, StructType())), _is_intact)
+        skeleton = F.regexp_replace(text, _KEY_STRING_OR_NUMBER, '"$1$2"')
+        return F.when(is_plain, value).when(is_object, _reread(text, skeleton, schema))
 
-    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
-    return F.explode(F.transform(F.transform(parsed, reread_if_rejected), only_value))
+    return F.explode(F.transform(F.array(_open(sealed, schema)), checked))
 
 
 def schema_for(paths: Iterable[str]) -> StructType:
@@ -69,6 +71,51 @@ def value_at(document: Column, path: str) -> Column:
     return _follow(document, _steps(path))
 
 
+def _open(sealed: Column, schema: StructType) -> Column:
+    values = ArrayType(StructType(list(schema)).add(_SEAL, BooleanType()))
+    envelope = StructType().add(_SEAL, values).add("rejected", StringType())
+    return F.from_json(sealed, envelope, _STANDARD_JSON)
+
+
+def _is_intact(envelope: Column) -> Column:
+    return envelope["rejected"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL]
+
+
+def _reread(text: Column, skeleton: Column, kind: DataType) -> Column:
+    """Read an object or array with each element of its arrays on its own.
+
+    The `skeleton` is the same JSON with all strings emptied and all numbers quoted. It tells an
+    object from a string that looks like one, and keeps the spelling of numbers.
+    """
+    shallow = _with_text_elements(kind)
+    value = _assemble(F.from_json(text, shallow), F.from_json(skeleton, shallow), kind)
+    return F.when(skeleton.rlike(r"\A\s*\{" if isinstance(kind, StructType) else r"\A\["), value)
+
+
+def _with_text_elements(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_text_elements(f.dataType)) for f in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _assemble(value: Column, skeleton: Column, kind: DataType) -> Column:
+    def merge(value: Column, skeleton: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            fields = (
+                merge(value[field.name], skeleton[field.name], field.dataType).alias(field.name)
+                for field in kind
+            )
+            return F.when(value.isNotNull(), F.struct(*fields))
+        if isinstance(kind, ArrayType):
+            read = merge if isinstance(kind.elementType, StringType) else _reread
+            return F.zip_with(value, skeleton, lambda one, bare: read(one, bare, kind.elementType))
+        is_respelt = value.contains("E") & skeleton.rlike(r"\A-?[0-9]")
+        return F.when(is_respelt, skeleton).otherwise(value)
+
+    # As the arguments of a lambda, both are parsed once and not once per field.
+    return F.zip_with(F.array(value), F.array(skeleton), lambda a, b: merge(a, b, kind))[0]
+
+
 def _steps(path: str) -> list[Step]:
     """Field names as text, array positions as integers, and None for every element."""
     if not _PATH.fullmatch(path):

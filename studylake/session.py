@@ -14,8 +14,6 @@ _STARTUP_SETTINGS = {
 # These apply only where neither the caller nor the cluster has chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lets a document be read in full even if it has both a repeated key and a misshapen value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Halves the size of stored documents against the default codec.
     "spark.sql.parquet.compression.codec": "zstd",
     # Documents compress well and are costly to parse, so even a small file is worth splitting.

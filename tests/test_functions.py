@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.functions import codes, dates, numbers, text
+from studylake.functions import codes, dates, json_text, numbers, text
 from studylake.functions.fingerprints import content_hash, outline
 from studylake.functions.json_text import parse_object, schema_for, value_at
 from tests.support import rows, settings
@@ -44,6 +44,10 @@ NOT_OBJECTS = [
     '{"a": 1}, {"a": 2}',
     '{"a": 1}, "b": {"c": 2}',
     '{"a": 1}], "nextPageToken": "t"}',
+    '{"a": 1}],"x":[1',
+    '{"a": 1},null],"x":[1',
+    '{"a": 1}],"values":[{"a": 2}',
+    '{"a": 1, "b": 5}],"x":[1',
     '{"a": 1,}',
     '{"a": 1, "b": {"c": 1,}}',
     '{"a": 1, "b": {"c": tru}}',
@@ -109,9 +113,36 @@ def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark, document, expec
 
 def test_a_session_that_refuses_repeated_keys_still_reads_their_document(spark, check):
     document = '{"list": "misshapen", "a": "first", "a": "last"}'
-    schema = schema_for(["list[]", "a"])
+    with_odd_element = '{"z": 1, "z": 2, "list": [{"x": "one"}, 5, {"x": "two"}]}'
+    schema = schema_for(["list[].x", "a"])
+    expected = {document: (None, "last"), with_odd_element: ([("one",), None, ("two",)], None)}
     with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
-        check(lambda value: parse_object(value, schema), {document: (None, "last")})
+        check(lambda value: parse_object(value, schema), expected)
+
+
+def test_a_number_reads_the_same_whatever_its_neighbours_are(check):
+    values = {text: text for text in ("45.0", "12345678.5", "5e-05", "-7", "1.5E7")}
+    values |= {"12.50": "12.5", '"1.0E7"': "1.0E7", r'"say \"5\": 1E3"': 'say "5": 1E3'}
+    lists = {"[]": [], '"x"': None, "[3]": [None]}
+    cases = {
+        f'{{"a": {number}, "list": {text}}}': (read, elements)
+        for number, read in values.items()
+        for text, elements in (lists | {f'[{{"x": {number}}}]': [(read,)]}).items()
+    }
+    check(lambda value: parse_object(value, schema_for(["a", "list[].x"])), cases)
+
+
+@pytest.mark.parametrize("excess", [0, 1])
+def test_hash_and_parser_have_the_same_limits(spark, excess):
+    # The JVM's count of a long number's digits can be up to two short.
+    digits, levels = json_text.MAX_NUMBER_DIGITS + 3 * excess, json_text.MAX_DEPTH - 1 + excess
+    values = ["-" + "7" * digits, "0." + "7" * (digits - 1), "[" * levels + "]" * levels]
+    texts = [f'{{"{name}": {value}}}' for name in "ab" for value in values]
+    texts.append(json.dumps({"k" * (json_text.MAX_KEY_CHARACTERS + excess): 1}))
+    frame, value = spark.createDataFrame([(text,) for text in texts], "v string"), F.col("v")
+    read = frame.withColumn("hash", content_hash(value))
+    read = read.withColumn("parsed", parse_object(value, schema_for(["a"])))
+    assert rows(read, F.isnull("hash"), F.isnull("parsed")) == [(excess, excess)] * len(texts)
 
 
 @pytest.mark.parametrize("path", ["", "a..b", "[0]", "a[x]", "a[0"])
