@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.lists import distinct_values, length
-from studylake.quality.rules import MAX_ENROLLMENT
 
 LIST_FIELDS = ("conditions", "intervention_types", "intervention_names", "countries")
 # The fields that every model may use. Phase, status and dates are each some model's answer.
@@ -19,10 +18,10 @@ def with_features(
 ) -> DataFrame:
     """Add `tokens` and the `SIZES`, from `SHARED_FIELDS` and further coded and free-text fields.
 
-    No feature is ever null or unbounded: a missing value is a token of its own.
+    No feature is ever null: a missing value is a token of its own.
     """
     # `greatest` skips nulls, so a missing enrollment counts as zero here.
-    enrollment = F.least(F.greatest("enrollment_count", F.lit(0)), F.lit(MAX_ENROLLMENT))
+    enrollment = F.greatest("enrollment_count", F.lit(0)).cast("bigint")
     enrollment_band = F.when(F.col("enrollment_count").isNotNull(), _band(enrollment))
     tokens = [
         F.array(

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,12 @@ from studylake.analytics.core import DESIGN
 from studylake.functions import codes
 from studylake.history.versions import current_studies
 from studylake.models.features import SHARED_FIELDS, SIZES, with_features
-from studylake.operators.ranking import greatest_first
 from studylake.sources.scratch import materialize
 from studylake.staging.fields import DATE_FIELDS, with_dates
 
 TRAIN_BEFORE = date(2025, 2, 1)
-# Only the most common tokens get a weight, which bounds the size of a model.
-VOCABULARY_SIZE = 500
+# Every token is hashed to one of so many weights. More of them mean fewer shared ones.
+HASH_WIDTH = 2**16
 
 _TEXT_FIELDS = ("brief_title", "official_title", "brief_summary")
 # Unstandardized, the penalty shrinks the weights of rare tokens most.
@@ -33,7 +32,9 @@ _TRAINING = {"labelCol": "target", "regParam": 0.005, "standardization": False,
 _RESULT = ("nct_id", "split", "label")
 
 
-def predict_completion(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def predict_completion(
+    raw: DataFrame, train_before: date = TRAIN_BEFORE, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """The `probability` that each study completes rather than stops early."""
     completed, stopped = codes.has_status(codes.COMPLETED), codes.has_status(*codes.STOPPED_EARLY)
     label = F.when(completed, 1).when(stopped, 0)
@@ -42,11 +43,13 @@ def predict_completion(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> Dat
     least, greatest = _target_range(examples)
     if least == greatest:
         return examples.select(*_RESULT, F.lit(0.5).alias("probability"))
-    scored = _fit_and_score(examples, LogisticRegression(**_TRAINING))
+    scored = _fit_and_score(examples, LogisticRegression(**_TRAINING), hash_width)
     return scored.select(*_RESULT, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def predict_duration(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def predict_duration(
+    raw: DataFrame, train_before: date = TRAIN_BEFORE, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """The `predicted_months` of each study, from its design and never from a date.
 
     Durations are skewed, so the model learns their logarithm and predicts a typical duration
@@ -58,12 +61,14 @@ def predict_duration(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataF
     least, greatest = _target_range(examples)
     if least == greatest:
         return examples.select(*_RESULT, F.expm1(F.lit(least)).alias("predicted_months"))
-    scored = _fit_and_score(examples, LinearRegression(solver="normal", **_TRAINING))
+    scored = _fit_and_score(examples, LinearRegression(solver="l-bfgs", **_TRAINING), hash_width)
     bounded = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
     return scored.select(*_RESULT, F.expm1(bounded).alias("predicted_months"))
 
 
-def predict_phase(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def predict_phase(
+    raw: DataFrame, train_before: date = TRAIN_BEFORE, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """The `predicted_phase`, one to four, of each interventional study, from its words and size."""
     phases = F.lit(list(codes.NUMBERED_PHASES))
     label = F.when(F.array_contains(phases, F.col("phase")), F.col("phase"))
@@ -75,7 +80,8 @@ def predict_phase(raw: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFram
     least, greatest = _target_range(examples)
     if least == greatest:
         return examples.select(*_RESULT, phases[int(least)].alias("predicted_phase"))
-    scored = _fit_and_score(examples, LogisticRegression(family="multinomial", **_TRAINING))
+    learner = LogisticRegression(family="multinomial", **_TRAINING)
+    scored = _fit_and_score(examples, learner, hash_width)
     return scored.select(*_RESULT, phases[F.col("prediction").cast("int")].alias("predicted_phase"))
 
 
@@ -102,19 +108,10 @@ def _target_range(examples: DataFrame) -> tuple[float, float]:
     return least or 0.0, greatest or 0.0
 
 
-def _fit_and_score(examples: DataFrame, learner: Estimator) -> DataFrame:
-    training = _training_rows(examples)
-    # Counted here rather than by CountVectorizer, whose choice among equal counts is arbitrary.
-    common = (
-        training.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .count()
-        .orderBy(greatest_first("count", "token"))
-        .take(VOCABULARY_SIZE)
-    )
+def _fit_and_score(examples: DataFrame, learner: Estimator, hash_width: int) -> DataFrame:
     stages = [
-        CountVectorizerModel.from_vocabulary([row["token"] for row in common], "tokens", "bag"),
+        HashingTF(numFeatures=hash_width, inputCol="tokens", outputCol="bag"),
         VectorAssembler(inputCols=["bag", *SIZES], outputCol="features"),
         learner,
     ]
-    return Pipeline(stages=stages).fit(training).transform(examples)
+    return Pipeline(stages=stages).fit(_training_rows(examples)).transform(examples)

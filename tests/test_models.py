@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from studylake.models import queries
+from studylake.models.predictions import predict_completion
 from studylake.models.regions import REGIONS
 from tests.support import DataFolder, bag, defined, rows, site, study, version, versions
 
@@ -96,6 +97,18 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, model, answers)
     )
 
 
+def test_a_token_outside_the_most_common_ones_changes_a_prediction(raw_of):
+    common = [f"common{number}" for number in range(600)]
+    raw = raw_of(
+        *(study(f"A{n}", conditions=common, status="COMPLETED") for n in range(20)),
+        *(study(f"B{n}", conditions=[*common[1:], "rare"], status="WITHDRAWN") for n in range(3)),
+        study("with", conditions=["rare"]),
+        study("without", conditions=["other"]),
+    )
+    chances = dict(rows(predict_completion(raw), "nct_id", "probability"))
+    assert chances["with"] < chances["without"] - 0.05
+
+
 def on_sphere(latitudes, longitudes) -> np.ndarray:
     north, east = np.radians(latitudes), np.radians(longitudes)
     return np.column_stack(
