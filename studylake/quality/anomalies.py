@@ -19,13 +19,13 @@ from studylake.quality.rules import MAX_ENROLLMENT
 from studylake.sources.scratch import materialize
 from studylake.staging.fields import DATE_FIELDS, with_dates, with_fields
 
-# Fewer studies than this say nothing about what is usual.
-MIN_PEERS = 30
+# What is usual for a design is blended with what is usual overall, which weighs as so many studies.
+OVERALL_WEIGHT = 30
 # A value is an outlier this many robust standard deviations from its peers, on a log scale.
 OUTLIER_DEVIATIONS = 4.0
 # A revision is a jump if it multiplies or divides a measure by this factor.
 JUMP_FACTOR = 10.0
-# A status change is rare if at most this share of the studies that had the old status make it.
+# A status change is rare if at most this share of the studies with either status make it.
 RARE_SHARE = 0.01
 
 MEASURES = (
@@ -37,8 +37,8 @@ MEASURES = (
     "summary_length",
 )
 
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# How far the quartiles of a normal distribution are from its median, in standard deviations.
+_QUARTILE_DISTANCE = 0.6745
 # Peers that all agree would otherwise make any difference infinitely unusual.
 _MIN_DEVIATION = 0.5
 
@@ -48,7 +48,8 @@ def unusual_versions(raw: DataFrame) -> DataFrame:
 
     `alert_kind` is `outlier`, `jump` or `rare_status_change`. `observed` is the value of
     `field_name`, and `expected` that of the version's peers or of the version before. `score` is 1
-    at the threshold of the kind and grows with the surprise, so that alerts can be triaged.
+    at the threshold of the kind and grows with the surprise, so that alerts can be triaged. `peers`
+    is the number of like studies behind the verdict; a jump needs none.
     """
     previous = {"old_status": "overall_status", "old_measures": "measures"}
     paired = version_sequences(raw).with_previous(_measured(raw), previous)
@@ -74,55 +75,65 @@ def _measured(raw: DataFrame) -> DataFrame:
 
 
 def _outliers(versions: DataFrame) -> DataFrame:
-    """Values far from those of the same design, or of all studies if the design is too rare.
+    """Values far from those of the same design. The rarer that is, the more all studies count.
 
-    A value that was already outlying in the version before raises no further alert.
+    The spread is measured on each side of the median, since many measures have one long tail. A
+    value that was already outlying in the version before raises no further alert.
     """
     studies = _one_row_per_measure(last_per_key(versions, ["nct_id"], VERSION_ORDER))
     group = ["field_name", *DESIGN]
+    quartiles = F.percentile_approx(_signed_log(F.col("value")), [0.25, 0.5, 0.75])
     norms = materialize(
-        studies.groupingSets([group, ["field_name"]], *group)
-        .agg(
+        studies.groupingSets([group, ["field_name"]], *group).agg(
             (F.grouping_id() > 0).alias("is_overall"),
             F.count("*").alias("peers"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"),
-        )
-        .where(F.col("peers") >= MIN_PEERS),
+            quartiles.alias("quartiles"),
+        ),
         "norms",
     )
     norms = broadcast_if_small(norms)
-    by_design = norms.where(~F.col("is_overall")).select(*group, "quartiles")
+    by_design = norms.where(~F.col("is_overall")).select(*group, "peers", "quartiles")
     overall = norms.where("is_overall").select("field_name", F.col("quartiles").alias("overall"))
-    compared = join_on_values(_one_row_per_measure(versions), by_design, group, "left").join(
-        overall, "field_name"
+    compared = (
+        join_on_values(_one_row_per_measure(versions), by_design, group, "left")
+        .join(overall, "field_name")
+        .fillna({"peers": 0})
     )
-    lower, median, upper = (F.coalesce("quartiles", "overall")[index] for index in range(3))
-    deviation = F.greatest(_log_distance(upper, lower) / _QUARTILE_SPAN, F.lit(_MIN_DEVIATION))
-    score, old_score = (
-        _log_distance(F.col(value), median) / deviation / OUTLIER_DEVIATIONS
-        for value in ("value", "old_value")
+    weight = F.col("peers") / (F.col("peers") + OVERALL_WEIGHT)
+    lower, median, upper = (
+        weight * F.coalesce("quartiles", "overall")[index] + (1 - weight) * F.col("overall")[index]
+        for index in range(3)
     )
-    fresh = compared.where(old_score.isNull() | (old_score < 1))
-    return _alerts(fresh, "outlier", F.col("value"), median, score)
+
+    def score(column: str) -> Column:
+        distance = _signed_log(F.col(column)) - median
+        spread = F.when(distance > 0, upper - median).otherwise(median - lower) / _QUARTILE_DISTANCE
+        return F.abs(distance) / F.greatest(spread, F.lit(_MIN_DEVIATION)) / OUTLIER_DEVIATIONS
+
+    fresh = compared.where(F.col("old_value").isNull() | (score("old_value") < 1))
+    typical = F.round(F.signum(median) * F.expm1(F.abs(median))).cast("bigint")
+    return _alerts(fresh, "outlier", F.col("value"), typical, score("value"))
 
 
 def _jumps(versions: DataFrame) -> DataFrame:
     value, old_value = F.col("value"), F.col("old_value")
-    score = _log_distance(value, old_value) / math.log(JUMP_FACTOR)
-    return _alerts(_one_row_per_measure(versions), "jump", value, old_value, score)
+    score = F.abs(_signed_log(value) - _signed_log(old_value)) / math.log(JUMP_FACTOR)
+    measures = _one_row_per_measure(versions).withColumn("peers", F.lit(None).cast("bigint"))
+    return _alerts(measures, "jump", value, old_value, score)
 
 
 def _rare_status_changes(versions: DataFrame) -> DataFrame:
     move = ["old_status", "overall_status"]
     changes = versions.where(F.col("old_status") != F.col("overall_status"))
-    holders = versions.groupBy(F.col("overall_status").alias("old_status")).agg(
-        F.count_distinct("nct_id").alias("holders")
-    )
+    holders = versions.groupBy("overall_status").agg(F.count_distinct("nct_id"))
+    # Few recruiting studies are suspended, but that is the usual way into suspension.
+    peers = F.least("old_holders", "new_holders")
     shares = materialize(
         changes.groupBy(*move)
         .agg(F.count_distinct("nct_id").alias("movers"))
-        .join(holders, "old_status")
-        .select(*move, (F.col("movers") / F.col("holders")).alias("share")),
+        .join(holders.toDF("old_status", "old_holders"), "old_status")
+        .join(holders.toDF("overall_status", "new_holders"), "overall_status")
+        .select(*move, peers.alias("peers"), (F.col("movers") / peers).alias("share")),
         "status_moves",
     )
     compared = changes.join(broadcast_if_small(shares), move).withColumn(
@@ -143,11 +154,8 @@ def _one_row_per_measure(versions: DataFrame) -> DataFrame:
     return versions.select("*", F.inline(named)).where(F.col("value").isNotNull())
 
 
-def _log_distance(first: Column, second: Column) -> Column:
-    def signed_log(value: Column) -> Column:
-        return F.signum(value) * F.log1p(F.abs(value))
-
-    return F.abs(signed_log(first) - signed_log(second))
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
 def _alerts(
@@ -161,4 +169,5 @@ def _alerts(
         observed.cast("string").alias("observed"),
         expected.cast("string").alias("expected"),
         score.alias("score"),
+        "peers",
     )

@@ -21,8 +21,8 @@ TYPO_RATIO = 3
 # so a spelling that needs such a slip must be this much rarer still.
 _WRONG_LETTER_ODDS = 10
 _MIN_WORD_LETTERS = 5
-# Words that are long enough to be mistyped, short enough to be words, and no Roman numerals.
-_CORRECTABLE_WORD = rf"\A(?![ivx]+\z)\p{{L}}{{{_MIN_WORD_LETTERS - 1},64}}\z"
+# Words that are long enough to be mistyped, and no Roman numerals.
+_CORRECTABLE_WORD = rf"\A(?![ivx]+\z)\p{{L}}{{{_MIN_WORD_LETTERS - 1},}}\z"
 
 
 def condition_name_groups(raw: DataFrame, typo_ratio: float = TYPO_RATIO) -> DataFrame:
@@ -103,32 +103,51 @@ def _corrections(spellings: DataFrame, typo_ratio: float) -> DataFrame:
 def _slip_patterns(spellings: DataFrame) -> DataFrame:
     """Hashes that two spellings share if a letter was changed, added, dropped or swapped.
 
-    A pattern is one edited word and a hash of the others, so a long name costs only its length.
+    A pattern hashes the edit, the letters before it by their distance from the start of the word,
+    those after it by their distance from the end, and the other words. All of these are running
+    totals, so a name costs only its length, however long its words are.
     """
     described = ("spelling_id", "uses", "deliberate", "letters")
     words = F.split("spelling", " ")
     word_hashes = F.transform(words, lambda word, index: F.xxhash64(word, index))
     all_words = F.aggregate(word_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    # A generator of its own keeps the facts about a word from being computed for each letter.
+    about_word = F.struct(
+        F.col("all_words").bitwiseXOR(F.xxhash64("word", "index")).alias("context"),
+        F.length("word").alias("word_letters"),
+    )
     located = (
         spellings.withColumns({"all_words": all_words, "letters": F.length("spelling")})
         .select(*described, "all_words", F.posexplode(words).alias("index", "word"))
         .where(F.col("word").rlike(_CORRECTABLE_WORD))
-        .withColumn("context", F.col("all_words").bitwiseXOR(F.xxhash64("word", "index")))
-        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .select(*described, "index", "word", F.inline(F.array(about_word)))
+        .select("*", F.posexplode(F.split("word", "")).alias("place", "letter"))
+    )
+    whole_word = Window.partitionBy("spelling_id", "index")
+    so_far = whole_word.orderBy("place")
+    kept, letters = F.col("place") + 1, F.col("word_letters")
+    from_end = F.bit_xor(F.xxhash64("letter", letters - kept))
+    hashed = located.withColumns(
+        {
+            "head": F.bit_xor(F.xxhash64("letter", "place")).over(so_far),
+            "tail": from_end.over(whole_word).bitwiseXOR(from_end.over(so_far)),
+            "pair": F.array(*(F.lead("letter", step).over(so_far) for step in (1, 2))),
+        }
     )
-    word, kept, letters = F.col("word"), F.col("kept"), F.length("word")
 
     def pattern(replaced: int, filler: Column) -> Column:
-        edited = F.concat(F.left(word, kept), filler, F.substr(word, kept + replaced + 1))
-        fits = (kept + replaced <= letters) & (F.length(edited) >= _MIN_WORD_LETTERS)
-        return F.when(fits, F.xxhash64("context", "index", edited))
+        tail = F.col("tail")
+        for step in range(replaced):
+            tail = tail.bitwiseXOR(F.xxhash64(F.col("pair")[step], letters - kept - (step + 1)))
+        edited_letters = letters - replaced + F.size(filler)
+        fits = (kept + replaced <= letters) & (edited_letters >= _MIN_WORD_LETTERS)
+        return F.when(fits, F.xxhash64("context", "index", "head", filler, tail))
 
-    pair = [F.substr(word, kept + step, F.lit(1)) for step in (1, 2)]
-    any_letter, either_order = F.lit("*"), F.concat(F.least(*pair), F.greatest(*pair))
+    any_letter, either_order = F.lit(["*"]), F.sort_array("pair")
     slips = F.stack(
         F.lit(3),
         *(pattern(0, any_letter), F.lit(False)),
         *(pattern(1, any_letter), F.lit(False)),
         *(pattern(2, either_order), F.lit(True)),
     )
-    return located.select(*described, slips.alias("pattern", "is_swap")).dropna()
+    return hashed.select(*described, slips.alias("pattern", "is_swap")).dropna()

@@ -118,3 +118,25 @@ def test_alerts_are_unique_and_scored(spark, data_dir):
     )
     assert len({alert[:3] for alert in alerts}) == len(alerts)
     assert all(1 <= alert[3] < 100 for alert in alerts)
+
+
+def test_a_typo_is_found_in_a_word_of_any_length(raw_of):
+    # Words and their misspellings, all made up for this test.
+    words = ["pneumono" * times + "coniosis" for times in (8, 5000)]
+    names = words * 3 + [word.replace("coniosis", "conoisis") for word in words]
+    raw = raw_of(*(study(str(number), conditions=[each]) for number, each in enumerate(names)))
+    assert bag(rows(condition_name_groups(raw), "group_name")) == {(word,): 2 for word in words}
+
+
+def test_a_gross_outlier_stands_out_among_few_studies(raw_of):
+    raw = raw_of(*(study(str(count), enrollment=count) for count in [*range(20, 48), 9000]))
+    assert rows(unusual_versions(raw), "observed", "expected", "peers") == [("9000", "34", 29)]
+
+
+def test_a_long_tail_and_the_usual_way_into_a_rare_status_raise_no_alert(raw_of):
+    lengths = [55, 58, 60, 61, 62, 63, 90, 120, 200, 620] * 30
+    raw = raw_of(
+        *(study(str(n), status="RECRUITING", summary="x" * size) for n, size in enumerate(lengths)),
+        *(study(str(n), status="SUSPENDED") for n in range(2)),
+    )
+    assert rows(unusual_versions(raw)) == []
