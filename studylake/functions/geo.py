@@ -1,7 +1,6 @@
 """Positions on the globe as vectors, which have no seam at the date line or the poles."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +19,6 @@ def unit_vector(latitude: Column, longitude: Column) -> list[Column]:
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
-def squared_distance(first: Sequence[Column], second: Sequence[Column]) -> Column:
-    """The square of the straight-line distance between two vectors."""
-    x, y, z = (a - b for a, b in zip(first, second, strict=True))
-    return x * x + y * y + z * z
-
-
 def chord_length(distance_km: float) -> float:
     """The straight-line distance on the unit sphere that equals a great-circle distance."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

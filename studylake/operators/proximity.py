@@ -1,23 +1,27 @@
-"""Exact totals within a distance on the globe, without pairing up the points of a crowded area.
+"""Exact totals within a distance on the globe, without pairing up the points of crowded areas.
 
-Points are binned by their position in space into cells much smaller than the distance. If every
-point of one cell reaches every point of another, as within a city, the two are joined once as
-cells. Single points are compared only between cells that straddle the limit.
+Points are binned by their position in space into cells much smaller than the distance, and a site
+is compared with the box around a cell's points. If it reaches the whole box, its item is added to
+the cell once. If the limit runs through the box, the cell is halved along each axis and the item
+moves on to the parts. A circle crosses about the square root of a crowd's cells, so n crowded
+points take some n**1.5 comparisons instead of n**2.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.geo import chord_length, squared_distance, unit_vector
-from studylake.operators.skew import look_up, salted_join
+from studylake.functions.geo import chord_length, unit_vector
+from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 
 POINT = ("latitude", "longitude")
+# A cell with so few points is split into the points themselves.
+LEAF_POINTS = 16
 
-_CENTRE = ("centre_latitude", "centre_longitude")
 _CELLS_PER_REACH = 8
 # Absorbs rounding, so that two spellings of one position, as at a pole, are at distance zero.
 _CHORD_TOLERANCE = 1e-15
@@ -30,66 +34,109 @@ def totals_within(sites: DataFrame, weights: Sequence[str], radius_km: float) ->
     An item counts once however many of its sites are within the great-circle distance.
     """
     reach = chord_length(radius_km) + _CHORD_TOLERANCE
-    here, centre = (unit_vector(*map(F.col, point)) for point in (POINT, _CENTRE))
-    side = max(reach, 1e-9) / _CELLS_PER_REACH
-    sites = sites.withColumn("cell", F.array(*(F.floor(axis / side) for axis in here)))
-    points = materialize(sites.select(*POINT, "cell").distinct(), "points")
-    pairs = materialize(_cell_pairs(points, reach), "cell_pairs")
-    size, site = pairs.count(), ["item", *POINT]
-    centres = points.toDF(*_CENTRE, "centre_cell")
-    sums = [F.sum(weight).alias(weight) for weight in weights]
-
-    def for_each_centre(facts: DataFrame) -> DataFrame:
-        return look_up(centres, facts, size, ["centre_cell"], _CENTRE, "inner")
-
-    reached_by_cell = (
-        look_up(sites, pairs.where("all_near"), size, ["cell"], site, "inner")
-        .select("centre_cell", "item", *weights)
-        .distinct()
+    axes, side = unit_vector(*map(F.col, POINT)), max(reach, 1e-9) / _CELLS_PER_REACH
+    sites = sites.withColumns(
+        {"position": F.array(*axes), "cell": F.array(*(F.floor(axis / side) for axis in axes))}
     )
-    reached_by_point = (
-        salted_join(sites, for_each_centre(pairs.where(~F.col("all_near"))), ["cell"], site)
-        .where(squared_distance(here, centre) <= reach**2)
-        .select(*_CENTRE, "centre_cell", "item", *weights)
-        .distinct()
-        .join(reached_by_cell, ["centre_cell", "item"], "left_anti")
+    points = materialize(sites.select(*POINT, "position", "cell").distinct(), "points")
+    boxes, sums = _boxes(points), [F.sum(weight).alias(weight) for weight in weights]
+    verdicts, credits = _first_verdicts(sites, weights, boxes, reach), []
+    while True:
+        verdicts, n_boxes = materialize(verdicts, "verdicts"), boxes.count()
+        settled = verdicts.where("reached").groupBy("cell").agg(*sums)
+        credits.append(look_up(points, settled, n_boxes, ["cell"], POINT, "inner"))
+        undecided = verdicts.where(~F.col("reached"))
+        if undecided.isEmpty():
+            return reduce(DataFrame.unionByName, credits).groupBy(*POINT).agg(*sums)
+        crossed = boxes.join(undecided.select("cell").distinct(), "cell")
+        points = _split(look_up(points, crossed, n_boxes, ["cell"], POINT, "inner"))
+        boxes = _boxes(points)
+        verdicts = _next_verdicts(undecided, weights, boxes, reach)
+
+
+def _boxes(points: DataFrame) -> DataFrame:
+    axes = [F.col("position")[axis] for axis in range(3)]
+    boxes = points.groupBy("cell").agg(
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+        F.count("*").alias("points"),
     )
+    return materialize(boxes, "boxes")
+
+
+def _split(boxed_points: DataFrame) -> DataFrame:
+    """Move each point to a part of its cell, which is named by one more element."""
+    position, low, high = map(F.col, ("position", "low", "high"))
+    octant = sum(
+        (position[axis] - low[axis] > high[axis] - position[axis]).cast("bigint") * 2**axis
+        for axis in range(3)
+    )
+    part = F.when(F.col("points") <= LEAF_POINTS, F.xxhash64(position)).otherwise(octant)
+    parts = boxed_points.select(*POINT, position, F.array_append("cell", part).alias("cell"))
+    return materialize(parts, "points")
+
+
+def _first_verdicts(
+    sites: DataFrame, weights: Sequence[str], boxes: DataFrame, reach: float
+) -> DataFrame:
+    """For each `cell` and nearby item, whether all is `reached`, and else the `crossing` sites."""
+    neighbours = materialize(_neighbouring_cells(boxes, reach), "cell_pairs")
+    housed = sites.withColumnRenamed("cell", "home")
+    met = look_up(housed, neighbours, neighbours.count(), ["home"], ["item", *POINT], "inner")
+    touches, covers = _reaches(F.col("position"), F.col("position"), reach)
     return (
-        for_each_centre(reached_by_cell.groupBy("centre_cell").agg(*sums))
-        .unionByName(reached_by_point.drop("item"))
-        .groupBy(*_CENTRE)
-        .agg(*sums)
-        .toDF(*POINT, *weights)
+        met.where(touches)
+        .groupBy("cell", "item", *weights)
+        .agg(
+            F.bool_or(covers).alias("reached"),
+            F.collect_list(F.when(~covers, F.col("position"))).alias("crossing"),
+        )
     )
 
 
-def _cell_pairs(points: DataFrame, reach: float) -> DataFrame:
-    """Each `centre_cell` with every `cell` that it may reach, and whether they are `all_near`.
+def _next_verdicts(
+    undecided: DataFrame, weights: Sequence[str], boxes: DataFrame, reach: float
+) -> DataFrame:
+    """Judge the crossing sites of each item again, for each part of their cell."""
+    parts = boxes.withColumn("parent", F.slice("cell", 1, F.size("cell") - 1))
+    items = undecided.withColumnRenamed("cell", "parent")
+    met = look_up(items, parts, boxes.count(), ["parent"], ["item"], "inner")
+    return met.select(
+        "cell",
+        "item",
+        *weights,
+        F.exists("crossing", lambda site: _reaches(site, site, reach)[1]).alias("reached"),
+        F.filter("crossing", lambda site: _reaches(site, site, reach)[0]).alias("crossing"),
+    ).where(F.size("crossing") > 0)
+
+
+def _reaches(low: Column, high: Column, reach: float) -> tuple[Column, Column]:
+    """Whether some, and whether all, points of a box and of the row's own box are within reach."""
+    nearest = farthest = F.lit(0.0)
+    for axis in range(3):
+        ahead, behind = F.col("low")[axis] - high[axis], low[axis] - F.col("high")[axis]
+        nearest += F.greatest(ahead, behind, F.lit(0.0)) ** 2
+        farthest += F.least(ahead, behind) ** 2
+    return nearest <= reach**2, farthest <= reach**2
+
+
+def _neighbouring_cells(boxes: DataFrame, reach: float) -> DataFrame:
+    """Each `home` cell with the box of every `cell` that a site in it may reach.
 
     Cells meet in cubes as wide as the search ball, so each looks into eight cubes, and geometry
-    bounds the cells in a cube. They are compared by the boxes around their actual points.
+    bounds the cells in a cube.
     """
-    position = unit_vector(*map(F.col, POINT))
-    boxes = points.groupBy("cell").agg(
-        F.array(*map(F.min, position)).alias("low"), F.array(*map(F.max, position)).alias("high")
-    )
 
     def cube(cell: str, shifts: Sequence[int]) -> Column:
         shifted = (F.col(cell)[axis] + shift for axis, shift in enumerate(shifts))
         return F.array(*(F.floor(index / (2 * _CELLS_PER_REACH)) for index in shifted))
 
     corners = product((-_CELLS_PER_REACH, _CELLS_PER_REACH), repeat=3)
-    searches = boxes.toDF("centre_cell", "centre_low", "centre_high").withColumn(
-        "cube", F.explode(F.array(*(cube("centre_cell", corner) for corner in corners)))
-    )
-    nearest = farthest = F.lit(0.0)
-    for axis in range(3):
-        ahead = F.col("low")[axis] - F.col("centre_high")[axis]
-        behind = F.col("centre_low")[axis] - F.col("high")[axis]
-        nearest += F.greatest(ahead, behind, F.lit(0.0)) ** 2
-        farthest += F.least(ahead, behind) ** 2
+    homes = boxes.select("cell", "low", "high").toDF("home", "home_low", "home_high")
+    cubes = F.explode(F.array(*(cube("home", corner) for corner in corners)))
     return (
-        searches.join(boxes.withColumn("cube", cube("cell", (0, 0, 0))), "cube")
-        .where(nearest <= reach**2)
-        .select("centre_cell", "cell", (farthest <= reach**2).alias("all_near"))
+        homes.withColumn("cube", cubes)
+        .join(boxes.withColumn("cube", cube("cell", (0, 0, 0))), "cube")
+        .where(_reaches(F.col("home_low"), F.col("home_high"), reach)[0])
+        .select("home", "cell", "low", "high")
     )

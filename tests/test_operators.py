@@ -4,11 +4,12 @@ import math
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from studylake.operators import skew
+from studylake.operators import proximity, skew
 from studylake.operators.components import connected_components
 from studylake.operators.paths import ROOT, distances_from_root
 from studylake.operators.proximity import totals_within
@@ -204,3 +205,27 @@ def test_a_crowded_city_is_totalled_without_pairing_its_points(spark):
     )
     totals = totals_within(city, ["weight"], 50)
     assert rows(totals.groupBy("weight").count()) == [(size, size)]
+
+
+def test_two_crowds_one_radius_apart_are_exact_in_less_than_quadratic_work(spark, monkeypatch):
+    compared, look_up = [], proximity.look_up
+
+    def counting(*arguments):
+        met = look_up(*arguments)
+        compared[-1] += met.count() if "item" in met.columns else 0
+        return met
+
+    monkeypatch.setattr(proximity, "look_up", counting)
+    for size in (1000, 4000):
+        north, east = np.random.default_rng(size).uniform(0, 0.02, (2, size))
+        north[::2] += math.degrees(50 / 6371)
+        sites = list(zip(range(size), north.tolist(), east.tolist(), [1] * size))
+        table = spark.createDataFrame(sites, "item int, latitude double, longitude double, n int")
+        compared.append(0)
+        totals = dict(rows(totals_within(table, ["n"], 50), "latitude", "n"))
+        up, across = np.radians(north), np.radians(east)
+        sideways = np.outer(np.cos(up), np.cos(up)) * np.sin((across[:, None] - across) / 2) ** 2
+        km = 2 * 6371 * np.arcsin(np.sqrt(np.sin((up[:, None] - up) / 2) ** 2 + sideways))
+        assert totals == dict(zip(north, (km <= 50).sum(axis=1)))
+    # Two doublings, each of which would quadruple the work if all pairs were compared.
+    assert compared[1] < 3.2**2 * compared[0]
