@@ -1,6 +1,6 @@
 """The order of a run's pages according to their tokens, rather than their numbers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.ingest.pages import PAGE, page_inventory
@@ -19,8 +19,8 @@ def page_positions(pages: DataFrame) -> DataFrame:
     links = materialize(
         page_inventory(pages, "page_token").select(
             *PAGE,
-            F.coalesce("page_token", F.lit(ROOT)).alias("origin"),
-            F.nullif("next_page_token", F.lit("")).alias("target"),
+            F.coalesce(_node("page_token"), F.lit(ROOT)).alias("origin"),
+            _node("next_page_token").alias("target"),
         ),
         "page_links",
     )
@@ -34,6 +34,11 @@ def page_positions(pages: DataFrame) -> DataFrame:
     )
 
 
+def _node(token: str) -> Column:
+    """A name of fixed length for a token of any, so that a count of rows bounds a broadcast."""
+    return F.sha2(F.nullif(token, F.lit("")), 256)
+
+
 def _stretch_edges(links: DataFrame, size: int) -> DataFrame:
     """The token graph, with every orderly stretch of pages already collapsed.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.skew import look_up
-from studylake.sources.scratch import materialize
+from studylake.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while most_nodes := 2 * edges.count():
         merges = materialize(_choose_merges(edges, most_nodes, seed=len(levels)), "merges")
         levels.append((merges, most_nodes))
-        edges = _distinct_edges(_relabel(edges, ["one", "other"], merges, most_nodes))
+        spent, edges = edges, _distinct_edges(_relabel(edges, ["one", "other"], merges, most_nodes))
+        release(spent)
     labels, most_labels = levels.pop() if levels else (edges.toDF("node", "component"), 0)
     for merges, most_nodes in reversed(levels):
         labels, most_labels = _relabel(merges, ["component"], labels, most_labels), most_nodes

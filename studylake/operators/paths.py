@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.skew import look_up
-from studylake.sources.scratch import materialize
+from studylake.sources.scratch import materialize, release
 
 ROOT = ""
 # No shortest path is longer, so only a cycle that nothing leads into reaches this length.
@@ -34,7 +34,8 @@ def distances_from_root(edges: DataFrame) -> DataFrame:
                 "graph", F.col("target").alias("node"), F.col("length").alias("distance")
             )
         previous = reached, total_distance
-        edges = _shortest_edges(_extend_backwards(edges, size))
+        spent, edges = edges, _shortest_edges(_extend_backwards(edges, size))
+        release(spent)
 
 
 def _shortest_edges(edges: DataFrame) -> DataFrame:
