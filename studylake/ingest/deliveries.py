@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studylake.functions.fingerprints import content_hash
 from studylake.ingest.loading import Load, load_documents, missing_documents
 from studylake.ingest.store import RawStore
+from studylake.sources.scratch import materialize
 from studylake.staging.fields import with_fields
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -58,9 +59,20 @@ def with_hash(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("content_hash", content_hash(F.col("payload")))
 
 
+def with_verdict_and_hash(feed: DataFrame) -> DataFrame:
+    """`with_verdict` and `with_hash`. What has no hash cannot be stored, and is `unreadable`."""
+    hashless = F.col("content_hash").isNull()
+    return with_hash(with_verdict(feed)).withColumns(
+        {
+            "verdict": F.when(hashless, "unreadable").otherwise(F.col("verdict")),
+            "study_key": F.when(~hashless, F.col("study_key")),
+        }
+    )
+
+
 def as_candidates(judged: DataFrame) -> DataFrame:
-    """The usable deliveries as candidates for the store, ingested when they were received."""
-    return with_hash(usable(judged)).select(
+    """What `with_verdict_and_hash` accepts as candidates for the store, ingested on receipt."""
+    return usable(judged).select(
         "delivery_id",
         "nct_id",
         "source",
@@ -89,11 +101,11 @@ def distinct_documents(feed: DataFrame) -> DataFrame:
 
 def new_documents(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """The deliveries that `load_deliveries` would store, without their documents."""
-    candidates = as_candidates(with_verdict(feed)).drop("raw_json")
-    return missing_documents(candidates, raw, CANDIDATE_ORDER)
+    candidates = as_candidates(with_verdict_and_hash(feed)).drop("raw_json")
+    return missing_documents(materialize(candidates, "candidates"), raw, CANDIDATE_ORDER)
 
 
 def load_deliveries(store: RawStore, feed: DataFrame) -> DeliveryLoad:
     """Append the new documents among the usable deliveries, in the order of their arrival."""
-    load = load_documents(store, as_candidates(with_verdict(feed)), CANDIDATE_ORDER, feed.count())
+    load = load_documents(store, as_candidates(with_verdict_and_hash(feed)), CANDIDATE_ORDER)
     return DeliveryLoad(load.missing, load.added, feed)

@@ -9,49 +9,52 @@ from pyspark.sql import functions as F
 
 from studylake.ingest.store import RawStore
 from studylake.operators.ranking import first_per_key
-from studylake.operators.skew import absent_from, landmarks
+from studylake.operators.skew import landmarks, matches_in, pick_rows
 from studylake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Load:
-    """The candidates that a load found `missing`, and the rows that it `added` to the store."""
+    """The candidates that a load found `missing`, without documents, and the rows it `added`."""
 
     missing: DataFrame
     added: DataFrame
 
 
-def missing_documents(
-    candidates: DataFrame, raw: DataFrame, arrival: Sequence[str], most_rows: int | None = None
-) -> DataFrame:
+def missing_documents(candidates: DataFrame, raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The first candidate to arrive with each content hash that `raw` does not hold.
 
-    If `most_rows` says that the load may be large, both steps share one shuffle of the documents.
+    `candidates` is a stored table. Its documents are not read, and the result has none.
     """
-    distinct = first_per_key(candidates.dropna(subset=["content_hash"]), ["content_hash"], arrival)
-    return absent_from(distinct, raw, ["content_hash"], most_rows)
+    hashed = candidates.drop("raw_json").dropna(subset=["content_hash"])
+    stored = matches_in(raw, hashed, ["content_hash"])
+    distinct = first_per_key(hashed, ["content_hash"], arrival)
+    return distinct.join(stored, "content_hash", "left_anti").select(*hashed.columns)
 
 
 def load_documents(
     store: RawStore,
     candidates: DataFrame,
     arrival: Sequence[str],
-    most_rows: int | None = None,
     instalments: int = 1,
     stop_after: int | None = None,
 ) -> Load:
     """Append the `missing_documents` among candidates, creating the store if it is absent.
 
-    `candidates` has the raw columns but `id`, and the `arrival` columns that order them. A large
-    load can be committed in `instalments`, so that a crash costs only the current one, and can
-    `stop_after` some of them. Running it again adds what is missing, from the store alone.
+    `candidates` has the raw columns but `id`, and the `arrival` columns that order them. They are
+    written down where they are, and only the missing ones are shuffled. A large load can be
+    committed in `instalments`, so that a crash costs only the current one, and can `stop_after`
+    some of them. Running it again adds what is missing, from the store alone.
     """
     first_commit = store.create().next_commit()
-    missing = missing_documents(candidates, store.read(), arrival, most_rows)
-    missing = materialize(missing, "missing")
+    numbered = candidates.withColumn("candidate", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "candidates")
+    missing = materialize(missing_documents(numbered, store.read_known(), arrival), "missing")
     commits: list[int] = []
     for part in _split_in_order(missing, arrival, instalments)[:stop_after]:
-        commits += store.append(part, arrival, first_commit + len(commits))
+        if size := part.count():
+            commits.append(first_commit + len(commits))
+            store.append(pick_rows(numbered, part, size, "candidate"), size, arrival, commits[-1])
     return Load(missing, store.read_commits(commits))
 
 

@@ -1,17 +1,22 @@
-"""The raw table: one row per distinct document, never changed or removed."""
+"""The raw table: one row per distinct document, never changed, and at most moved to an archive."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.operators.skew import broadcast_if_small
 from studylake.sources import schemas
 from studylake.sources.inputs import RAW_STUDIES, MissingTable
-from studylake.sources.tables import CommitTable
+from studylake.sources.scratch import materialize
+from studylake.sources.tables import CommitTable, empty_frame
 
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
+# The two parts of a move. Streams pass over these names, having seen their rows before.
+_KEPT, _ARCHIVED = "_move/kept", "_move/archived"
 
 
 class RawStore:
@@ -22,14 +27,19 @@ class RawStore:
 
     Two writers that start from the same state compete for the same commit. The slower one fails
     with FileExistsError having stored nothing, and can simply be run again.
+
+    Each commit notes the greatest id so far and the moves to the archive, so that a load needs to
+    look only at the last one.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
+        # Tables that jobs keep with the store, under names that readers of its rows pass over.
+        self.field_table = f"{path}/_derived/fields"
+        self.failure_report = f"{path}/_derived/failures"
         self._base = base
-        self._table = CommitTable(
-            spark, path, f"{schemas.RAW_STUDIES}, ingest_date date", partition_by=["ingest_date"]
-        )
+        schema = f"{schemas.RAW_STUDIES}, ingest_date date"
+        self._table = CommitTable(spark, path, schema, ["ingest_date"], look_up_by="nct_id")
 
     def create(self) -> "RawStore":
         """Create the table with its six columns if it is absent; an existing one is kept."""
@@ -47,11 +57,28 @@ class RawStore:
         """The six raw columns and the partition column `ingest_date`."""
         if self._base is None and not self._table.folder.exists():
             raise MissingTable(f"There is no raw table at {self._table.folder.path}; ingest first")
+        for move in self.moves()[-1:]:
+            kept = self._table.read_files(self._table.commit_folder(move["commit"]) / _KEPT)
+            return kept.unionByName(self._table.read(range(move["commit"] + 1, self.next_commit())))
         rows = self._table.read()
         if self._base is None:
             return rows
         return _with_ingest_date(RAW_STUDIES.read_path(self.spark, self._base)).unionByName(rows)
 
+    def read_archive(self) -> DataFrame:
+        """The rows that were moved out of the store."""
+        folders = (self._table.commit_folder(move["commit"]) / _ARCHIVED for move in self.moves())
+        parts = (self._table.read_files(folder).select(*schemas.RAW_COLUMNS) for folder in folders)
+        return reduce(DataFrame.unionByName, parts, empty_frame(self.spark, schemas.RAW_STUDIES))
+
+    def read_known(self) -> DataFrame:
+        """The rows whose hashes and ids are taken: those of the store and of its archive."""
+        return self.read().unionByName(self.read_archive()) if self.moves() else self.read()
+
+    def moves(self) -> list[dict]:
+        """The `commit`, `moved_at`, `row_count` and given details of each move to the archive."""
+        return self._table.last_note().get("moves", [])
+
     def read_commits(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The rows that the given commits added, by default all that are not from `base`."""
         return self._table.read(commits).select(*schemas.RAW_COLUMNS)
@@ -60,38 +87,58 @@ class RawStore:
         """The number of the next commit. Take it before reading the state that a write rests on."""
         return self._table.next_commit()
 
-    def append(self, documents: DataFrame, arrival: Sequence[str], commit: int) -> list[int]:
-        """Number and store documents that were missing before `commit`; return the commits made.
+    def append(self, documents: DataFrame, size: int, arrival: Sequence[str], commit: int) -> None:
+        """Number and store about `size` documents that were missing before `commit`.
 
-        `documents` is a stored table with distinct hashes and every raw column but `id`. Ids
-        exceed all stored ones and rise by `arrival`. They have gaps, so that each task can number
-        its own range of the order without knowing the size of the others.
+        `documents` has distinct hashes and every raw column but `id`. Ids exceed all that were ever
+        stored and rise by `arrival`. They have gaps, so that each task can number its own range of
+        the order without knowing the size of the others.
         """
-        size = documents.count()
-        if size == 0:
-            return []
-        last_id = self.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        last_id = self._last_id()
         numbered = (
             documents.repartitionByRange(self._writers_for(size), *arrival)
             .sortWithinPartitions(*arrival)
-            .withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+            .withColumn("id", F.lit(last_id + 1) + F.monotonically_increasing_id())
         )
-        return self._write(_with_ingest_date(numbered), commit)
+        self._write(_with_ingest_date(numbered), commit, last_id)
 
     def copy_rows(self, rows: DataFrame) -> list[int]:
-        """Store complete raw rows as they are, except those whose hash is stored already.
+        """Store complete raw rows as they are, unless their hash is taken; return the commits made.
 
         Raises ValueError, and stores nothing, if the store has given one of their ids to another
         document.
         """
         commit = self.next_commit()
-        stored = self.read()
+        stored = self.read_known()
         holders = stored.select("id", F.col("content_hash").alias("held"))
         if not rows.join(holders, "id").where(F.col("held") != F.col("content_hash")).isEmpty():
             raise ValueError("The store has given some of these ids to other documents")
         missing = _with_ingest_date(rows.join(stored, "content_hash", "left_anti"))
+        if missing.isEmpty():
+            return []
         # Rebalancing splits a bulk-load day over many tasks and gives a quiet day a single file.
-        return self._write(missing.hint("rebalance", "ingest_date"), commit)
+        self._write(missing.hint("rebalance", "ingest_date"), commit, self._last_id())
+        return [commit]
+
+    def archive(self, choose: Callable[[DataFrame], DataFrame], details: Mapping[str, str]) -> int:
+        """Move the rows whose `id` is in `choose(stored rows)` to the archive; return how many.
+
+        The archived rows, the remaining ones and the record of the move appear as one commit. The
+        files of earlier commits and of `base` are then no longer read, but are not deleted.
+        """
+        commit = self.next_commit()
+        rows = self.read_partitioned()
+        leaving = materialize(choose(rows).select("id"), "leaving")
+        if not (size := leaving.count()):
+            return 0
+        leaving = broadcast_if_small(leaving)
+        move = {"commit": commit, "moved_at": datetime.now(UTC).isoformat(), "row_count": size}
+        with self._table.publishing(commit) as (pending, note):
+            for part, how in ((_ARCHIVED, "left_semi"), (_KEPT, "left_anti")):
+                chosen = rows.join(leaving, "id", how).hint("rebalance", "ingest_date")
+                self._table.write_files(chosen, pending / part)
+            note.update(self._note(self._last_id(), [*self.moves(), {**details, **move}]))
+        return size
 
     def _writers_for(self, documents: int) -> int:
         """Enough tasks to keep files small at any size, and the cores busy at moderate ones."""
@@ -99,9 +146,21 @@ class RawStore:
         busy_cores = min(documents // _MIN_ROWS_PER_TASK, cores)
         return max(documents // _MAX_ROWS_PER_TASK + 1, busy_cores)
 
-    def _write(self, rows: DataFrame, commit: int) -> list[int]:
-        # Sorted keys let a lookup of one study skip row groups by their statistics.
-        return self._table.write(rows.sortWithinPartitions("ingest_date", "nct_id"), commit)
+    def _last_id(self) -> int:
+        note = self._table.last_note()
+        if note and note["base"] == str(self._base):
+            return note["last_id"]
+        return self.read_known().agg(F.max("id")).first()[0] or 0
+
+    def _note(self, last_id: int, moves: list[dict]) -> dict:
+        return {"last_id": last_id, "base": str(self._base), "moves": moves}
+
+    def _write(self, rows: DataFrame, commit: int, last_id: int) -> None:
+        with self._table.publishing(commit) as (pending, note):
+            self._table.write_files(rows, pending)
+            [greatest] = self._table.read_files(pending).agg(F.max("id")).first()
+            note.update(self._note(max(last_id, greatest or 0), self.moves()))
+        self._table.bundle(commit)
 
 
 def daily_contents(store: RawStore) -> DataFrame:

@@ -93,25 +93,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def absent_from(
-    batch: DataFrame, history: DataFrame, keys: Sequence[str], most_rows: int | None = None
-) -> DataFrame:
-    """The rows of `batch` whose non-null keys are not in `history`, where keys are unique.
+def matches_in(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those unique keys of `history` that the stored table `batch` has too, for a join.
+
+    A plain join shuffles the whole history however small the batch is. A small batch instead
+    sends its keys to the history's scan, and gets back those that matched.
+    """
+    size, least, greatest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    # Where keys rise over time, as ids do, Parquet statistics rule out most of the history.
+    known = history.select(*keys).where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
+    if size > BROADCAST_ROWS:
+        return known
+    return F.broadcast(known.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi"))
+
+
+def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the stored table `batch` whose non-null keys are not in `history`."""
+    known = matches_in(history, batch, keys)
+    return batch.join(known, list(keys), "left_anti").select(*batch.columns)
+
+
+def with_unseen_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The wide rows whose `id` is not in `history`. Only the ids of both are compared."""
+    unseen = materialize(absent_from(rows.select("id"), history, ["id"]), "unseen")
+    size, least, greatest = unseen.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    nearby = rows.where(F.col("id").between(F.lit(least), F.lit(greatest)))
+    return nearby.join(F.broadcast(unseen) if size <= BROADCAST_ROWS else unseen, "id", "left_semi")
+
+
+def pick_rows(table: DataFrame, picks: DataFrame, n_picks: int, number: str) -> DataFrame:
+    """The rows of a stored table whose `number`, a `monotonically_increasing_id`, is in `picks`.
 
-    A plain anti-join shuffles the whole history however small the batch is. A small batch is
-    instead stored, sends its keys to the history's scan, and gets back those that matched.
-    `most_rows` is a known bound on the batch, which spares storing a large one to count it.
+    The picks become a bitmap, 64 neighbours to a word. That can still be broadcast where a list of
+    them could not, so that the rows which are not picked never enter a shuffle.
     """
-    keys = list(keys)
-    known = history.select(*keys)
-    if most_rows is None or most_rows <= BROADCAST_ROWS:
-        batch = materialize(batch, "batch")
-        size, least, greatest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-        # Where keys rise over time, as ids do, Parquet statistics rule out most of the history.
-        known = known.where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
-        if size <= BROADCAST_ROWS:
-            known = F.broadcast(known.join(F.broadcast(batch.select(*keys)), keys, "left_semi"))
-    return batch.join(known, keys, "left_anti").select(*batch.columns)
+    word, bit = F.shiftright(number, 6).alias("_word"), F.expr(f"shiftleft(1L, int({number} & 63))")
+    bitmap = picks.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    if n_picks <= BROADCAST_ROWS or is_small(bitmap):
+        bitmap = F.broadcast(bitmap)
+    marked = table.select("*", word).join(bitmap, "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(*table.columns)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -42,11 +42,24 @@ class Folder:
             with closing(self._files.create(file._location, False)) as stream:
                 stream.write(content)
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries in the folder, or none if it is absent."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        # The paths cross into Python as one text, since a call per entry would be slow.
+        java, entries = self.spark._jvm, self._files.listStatus(self._location)
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def move_to(self, target: "Folder") -> None:
         """Rename in one step, or raise FileExistsError if the target is taken."""

@@ -7,8 +7,10 @@ removed; superseded ones are left to the retention policy of the storage.
 """
 
 import io
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +20,14 @@ from pyspark.sql.types import StructType
 
 from studylake.sources.filesystem import Folder
 
+# So many small commits of a log are copied into one bundle, and so many bundles into a larger one.
+BUNDLE_SIZE = 16
+# Folders that hold more than this together are worth opening one by one.
+MAX_BUNDLE_BYTES = 2**31
+
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)")
+_BUNDLE_FOLDER = re.compile(r"bundle=(\d+)-(\d+)")
+_NOTE = "_note.json"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -28,7 +37,10 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class CommitTable:
-    """A folder of commits: a log if they are read together, snapshots if only the last is."""
+    """A folder of commits: a log if they are read together, snapshots if only the last is.
+
+    Files are sorted by `look_up_by` and get a Bloom filter on it, so that a reader can skip them.
+    """
 
     def __init__(
         self,
@@ -36,11 +48,15 @@ class CommitTable:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        look_up_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
+        self._look_up_by = look_up_by
+        # Streams and plain readers of the folder pass over this name, and so see no row twice.
+        self._bundles = self.folder / "_bundles"
 
     def create(self) -> None:
         """Make the table if it is absent, with a summary file that tells any reader its columns."""
@@ -58,19 +74,68 @@ class CommitTable:
         """The number after that of the last commit."""
         return max(self.commits(), default=-1) + 1
 
-    def write(self, rows: DataFrame, commit: int) -> list[int]:
-        """Publish rows as one commit, or raise FileExistsError if its number is taken.
+    def write(self, rows: DataFrame, commit: int, note: Mapping | None = None) -> None:
+        """Publish rows and a note as a commit, or raise FileExistsError if its number is taken."""
+        with self.publishing(commit) as (pending, noted):
+            self.write_files(rows, pending)
+            noted.update(note or {})
 
-        Returns the commits made: none if the table is partitioned and there are no rows.
-        """
+    def append(self, rows: DataFrame, commit: int, note: Mapping | None = None) -> None:
+        """`write` to a log, and bundle what has piled up."""
+        self.write(rows, commit, note)
+        self.bundle(commit)
+
+    @contextmanager
+    def publishing(self, commit: int) -> Iterator[tuple[Folder, dict]]:
+        """A folder and a note to fill, which become the commit if the block ends well."""
         with self.folder.temporary("_pending") as pending:
-            rows.select(*self.schema.fieldNames()).write.parquet(
-                pending.path, partitionBy=self.partition_by
-            )
-            if self.partition_by and not any("=" in name for name in pending.names()):
-                return []
-            pending.move_to(self.folder / f"commit={commit}")
-        return [commit]
+            note: dict = {}
+            yield pending, note
+            if note:
+                pending.add_file(_NOTE, json.dumps(note).encode())
+            pending.move_to(self.commit_folder(commit))
+
+    def bundle(self, commit: int) -> None:
+        """Copy the runs of small commits that end with this one into one folder each.
+
+        A read of n small commits then opens fewer than `BUNDLE_SIZE` folders per digit of n in that
+        base, and each row is copied once per digit.
+        """
+        length = BUNDLE_SIZE
+        while (commit + 1) % length == 0:
+            first = commit + 1 - length
+            members = [number for number in self.commits() if first <= number <= commit]
+            n_bytes = sum(folder.size() for part in self._locate(members) for folder in part)
+            if n_bytes > MAX_BUNDLE_BYTES:
+                return
+            with self._bundles.temporary("_pending") as pending, suppress(FileExistsError):
+                self.write_files(self.read(members).hint("rebalance", *self.partition_by), pending)
+                pending.move_to(self._bundles / f"bundle={first}-{commit}")
+            length *= BUNDLE_SIZE
+
+    def commit_folder(self, commit: int) -> Folder:
+        """Where a commit lies."""
+        return self.folder / f"commit={commit}"
+
+    def last_note(self) -> dict:
+        """What was noted with the last commit, if anything."""
+        for folder in map(self.commit_folder, self.commits()[-1:]):
+            if (folder / _NOTE).exists():
+                return json.loads(folder.read_file(_NOTE))
+        return {}
+
+    def write_files(self, rows: DataFrame, folder: Folder) -> None:
+        """Write rows to a new folder in the table's layout."""
+        rows, options = rows.select(*self.schema.fieldNames()), {}
+        if self._look_up_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self._look_up_by)
+            options[f"parquet.bloom.filter.enabled#{self._look_up_by}"] = "true"
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        rows.write.options(**options).parquet(folder.path, partitionBy=self.partition_by)
+
+    def read_files(self, folder: Folder) -> DataFrame:
+        """The rows that `write_files` put in a folder."""
+        return self._scan(folder, [folder], self.schema)
 
     def revise(self, commit: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish `change(last snapshot)` as a new snapshot, unless this commit is done already."""
@@ -83,7 +148,11 @@ class CommitTable:
 
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all that are finished now."""
-        return self.read_numbered(self.commits() if commits is None else commits).drop("commit")
+        bundles, singles = self._locate(self.commits() if commits is None else commits)
+        rows = self._scan(self.folder, singles, self.schema)
+        if bundles:
+            rows = rows.unionByName(self._scan(self._bundles, bundles, self.schema))
+        return rows
 
     def read_last(self) -> DataFrame:
         """The rows of the last commit, or none if there is no commit yet."""
@@ -92,11 +161,24 @@ class CommitTable:
     def read_numbered(self, commits: Sequence[int]) -> DataFrame:
         """The rows of the given commits, each with the number of its `commit`."""
         schema = StructType(list(self.schema)).add("commit", "long")
-        if not commits:
+        return self._scan(self.folder, list(map(self.commit_folder, commits)), schema)
+
+    def _locate(self, commits: Sequence[int]) -> tuple[list[Folder], list[Folder]]:
+        """The largest bundles that lie within the commits, and the commits that these leave."""
+        matches = map(_BUNDLE_FOLDER.fullmatch, self._bundles.names() if len(commits) > 1 else [])
+        spans = {match[0]: range(int(match[1]), int(match[2]) + 1) for match in matches if match}
+        bundles, left = [], set(commits)
+        for name in sorted(spans, key=lambda name: len(spans[name]), reverse=True):
+            if all(commit in left for commit in spans[name]):
+                bundles.append(self._bundles / name)
+                left.difference_update(spans[name])
+        return bundles, list(map(self.commit_folder, sorted(left)))
+
+    def _scan(self, parent: Folder, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, schema)
-        paths = [f"{self.folder.path}/commit={commit}" for commit in commits]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        reader = self.spark.read.schema(schema).option("basePath", parent.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.fieldNames())
 
 
 class KeyedTable:

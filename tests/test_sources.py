@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from studylake.ingest.runs import reached_pages, run_outcomes
 from studylake.sources.inputs import RAW_STUDIES, MissingTable
 from studylake.sources.page_files import DEFAULT_SOURCE, read_page_files, runs_of
-from studylake.sources.scratch import materialize, scratch_path, scratch_scope
+from studylake.sources.scratch import (
+    materialize,
+    materialize_job,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from studylake.sources.tables import CommitTable, KeyedTable
 from tests.support import rows
 
@@ -54,6 +60,27 @@ def test_upserts_write_only_changes_between_rewrites(spark, tmp_path):
     assert [table.log.read([commit]).count() for commit in range(5)] == [2, 2, 2, 5, 2]
 
 
+def test_a_log_of_many_small_commits_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("studylake.sources.tables.BUNDLE_SIZE", 3)
+    log = CommitTable(spark, tmp_path, "id bigint")
+    for commit in range(13):
+        log.append(spark.range(commit, commit + 1), commit, {"last": commit})
+    folders = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert folders == {"bundle=0-8", "bundle=9-11", "commit=12"} and log.last_note() == {"last": 12}
+    for commits in (range(13), range(2, 10)):
+        assert sorted(rows(log.read(commits))) == [(commit,) for commit in commits]
+    assert spark.read.parquet(str(tmp_path)).count() == 13
+
+
+def test_a_job_leaves_only_its_result_which_can_be_released(spark):
+    with scratch_scope(spark):
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        result = materialize_job(spark, lambda: materialize(spark.range(2), "halfway"), "outcome")
+        assert result.count() == 2 and not list(shared.rglob("halfway-*"))
+        release(result)
+        assert not list(shared.rglob("outcome-*"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spark):
     lasting = materialize(spark.range(3), "lasting")
     with scratch_scope(spark):
