@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from studylake.functions.dates import first_day_of, month_number
 from studylake.operators.ranking import last_per_key
-from studylake.operators.sequences import Sequences
+from studylake.operators.sequences import Sequences, numbered_in_order
+from studylake.sources.scratch import materialize
 from studylake.staging.fields import with_fields
 
 # Rows can arrive late, so time decides and the id only breaks ties.
@@ -34,12 +35,9 @@ def latest_versions(raw: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def versions_of(raw: DataFrame, key: str) -> DataFrame:
-    """All rows of one study, newest first, numbered from 1 as `recency`."""
-    rows = raw.where(F.col("nct_id") == key)
-    total = rows.agg(F.count("*")).scalar()
-    numbered = version_sequences(rows).with_position(rows, "version_no")
-    recency = total - F.col("version_no") + 1
-    return numbered.select(*raw.columns, recency.alias("recency")).orderBy("recency")
+    """All rows of one study, newest first, numbered from 1 as `recency`. `raw` is scanned once."""
+    rows = materialize(raw.where(F.col("nct_id") == key), "versions")
+    return numbered_in_order(rows, list(map(F.desc, VERSION_ORDER)), "recency").orderBy("recency")
 
 
 def count_versions(raw: DataFrame) -> DataFrame:

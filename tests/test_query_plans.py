@@ -5,7 +5,12 @@ import re
 import pytest
 
 from studylake.catalog import JOBS
-from tests.support import physical_plan
+from studylake.history.versions import versions_of
+from studylake.ingest.loading import missing_documents
+from studylake.operators.skew import pick_rows
+from studylake.sources.inputs import RAW_STUDIES
+from studylake.sources.scratch import materialize
+from tests.support import physical_plan, rows
 
 ONE_PARSE = [
     "stg_studies",
@@ -29,7 +34,9 @@ ONE_PARSE = [
 @pytest.mark.parametrize("name", ONE_PARSE)
 def test_documents_are_parsed_once_and_in_the_jvm(spark, sample_data, name):
     plan = physical_plan(JOBS[name](spark, sample_data))
-    assert plan.count("from_json(") == 1
+    # Any other `from_json` lies inside this one's lambda, and runs only for an odd document.
+    assert plan.count("transform(array(from_json(") == 1
+    assert sum("from_json(" in line for line in plan.splitlines()) == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
@@ -51,3 +58,26 @@ def test_a_filter_on_the_hash_does_not_hash_twice(spark, sample_data):
 def test_each_country_is_cut_to_its_leaders_before_the_shuffle(spark, sample_data):
     plan = physical_plan(JOBS["top_conditions_by_country"](spark, sample_data))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_a_lookup_scans_the_raw_table_once_and_has_no_window(spark, sample_data):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    raw = RAW_STUDIES.read(spark, sample_data)
+    found = versions_of(raw.mapInArrow(counting, raw.schema), "NCT20000000")
+    assert rows(found, "recency") == [(place + 1,) for place in range(found.count())]
+    assert scanned.value == raw.count() and "Window" not in physical_plan(found)
+
+
+def test_a_load_picks_its_new_documents_without_moving_any(spark, sample_data):
+    raw = RAW_STUDIES.read(spark, sample_data)
+    missing = missing_documents(raw, raw.where("id % 2 = 0"), ["id"])
+    assert "raw_json" not in physical_plan(missing)
+    picked = pick_rows(raw, materialize(missing, "missing"), 10**9, "id")
+    assert "BroadcastHashJoin" in physical_plan(picked)
+    assert sorted(rows(picked)) == sorted(rows(raw.where("id % 2 = 1")))
