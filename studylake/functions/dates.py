@@ -1,5 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,11 @@ def hour_start(moment: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from one timestamp without a zone to another, as a decimal."""
     return (end - start).cast("decimal(20,6)")
+
+
+def utc_moment(moment: datetime | str) -> Column:
+    """A moment as the tables state it, in UTC without a zone. One without a zone means UTC."""
+    moment = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.ingest import deliveries, page_loads, pages, rehash, runs, token_chain
+from studylake.ingest import deliveries, failures, page_loads, pages, rehash, runs, token_chain
 from studylake.ingest.store import RawStore, daily_contents
 from studylake.operators.skew import use_all_cores
 from studylake.sources.inputs import API_PAGES, INGEST_RUNS, RAW_STUDIES, STUDY_FEED
@@ -40,6 +40,15 @@ def ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_outcomes(reached, all_runs)
 
 
+def ingest_failures(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
+    """Where and why each failed run stopped, as written to the report table at `report_path`."""
+    landed, all_runs = API_PAGES.read(spark, data_dir), INGEST_RUNS.read(spark, data_dir)
+    explained = failures.explain_failures(ingest_stop(spark, data_dir), landed, all_runs)
+    return failures.record_failures(explained, report_path or scratch_path(spark, "failures"))
+
+
 def ingest_limits(
     spark: SparkSession, data_dir: str, max_studies: int | None = None, max_pages: int | None = None
 ) -> DataFrame:
