@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.analytics.core import DESIGN
 from studylake.functions.codes import COMPLETED, has_status
+from studylake.operators.skew import with_unseen_ids
 from studylake.sources.scratch import materialize
 from studylake.sources.tables import CommitTable
 from studylake.staging.fields import with_fields
@@ -13,6 +14,11 @@ _SCHEMA = (
     "study_type string, phase string, trial_count bigint, completed_count bigint, "
     "first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz"
 )
+_LEDGER_SCHEMA = (
+    "id bigint, ingested_at timestamp_ntz, study_type string, phase string, overall_status string"
+)
+# No `ingest_month` reaches this number.
+_MONTH_NUMBERS = 10**8
 
 
 def ingest_month() -> Column:
@@ -21,39 +27,45 @@ def ingest_month() -> Column:
 
 
 class PhaseTotals:
-    """A summary table with one snapshot per merged month. Older versions are never read again."""
+    """A summary table with one snapshot per merged batch. No version is parsed or counted twice.
+
+    A ledger holds the merged versions, so one that arrives late still counts, whatever its month.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = CommitTable(spark, path, _SCHEMA)
+        self._ledger = CommitTable(spark, f"{path}/_merged/versions", _LEDGER_SCHEMA)
 
-    def merge(self, versions: DataFrame, month: int) -> None:
-        """Add the versions of one `ingest_month`. A month that is merged already is ignored."""
-        self._add(_totals(versions), month)
+    def merge(self, versions: DataFrame) -> list[int]:
+        """Add the versions that are not merged yet, month by month, and return those months."""
+        commit = self._ledger.next_commit()
+        if commit:
+            # The last merge may have stopped between the ledger and the totals.
+            self._settle(commit - 1)
+            versions = with_unseen_ids(versions, self._ledger.read())
+        if versions.isEmpty():
+            return []
+        self._ledger.append(with_fields(versions, *DESIGN, "overall_status"), commit)
+        return self._settle(commit)
 
-    def catch_up(self, raw: DataFrame) -> list[int]:
-        """Merge every month after the last merged one, in order, and return those months.
+    def read(self) -> DataFrame:
+        """The totals over all merged versions."""
+        return self._table.read_last()
 
-        One scan totals all of them. A month is merged only once, so leave out an unfinished one.
-        """
-        merged = self._table.commits()
-        if merged:
-            year, month = divmod(merged[-1], 100)
-            next_month = F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), 1)
-            raw = raw.where(F.col("ingested_at") >= next_month.cast("timestamp_ntz"))
-        monthly = materialize(_totals(raw, ingest_month().alias("month")), "monthly_totals")
+    def _settle(self, commit: int) -> list[int]:
+        """Add those months of a ledger commit that the totals lack."""
+        totals = _totals(self._ledger.read([commit]), ingest_month().alias("month"))
+        monthly = materialize(totals, "monthly_totals")
         months = sorted(row["month"] for row in monthly.select("month").distinct().collect())
         for month in months:
-            self._add(monthly.where(F.col("month") == month).drop("month"), month)
+            batch = monthly.where(F.col("month") == month).drop("month")
+            self._add(batch, commit * _MONTH_NUMBERS + month)
         return months
 
-    def read(self) -> DataFrame:
-        """The totals over all merged months."""
-        return self._table.read_last()
-
-    def _add(self, totals: DataFrame, month: int) -> None:
+    def _add(self, totals: DataFrame, batch_number: int) -> None:
         # Regrouping a union updates known groups and inserts new ones, null keys included.
         self._table.revise(
-            month,
+            batch_number,
             lambda stored: stored.unionByName(totals)
             .groupBy(*DESIGN)
             .agg(
@@ -66,13 +78,9 @@ class PhaseTotals:
 
 
 def _totals(versions: DataFrame, *by: Column) -> DataFrame:
-    return (
-        with_fields(versions, *DESIGN, "overall_status")
-        .groupBy(*by, *DESIGN)
-        .agg(
-            F.count("*").alias("trial_count"),
-            F.count_if(has_status(COMPLETED)).alias("completed_count"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
+    return versions.groupBy(*by, *DESIGN).agg(
+        F.count("*").alias("trial_count"),
+        F.count_if(has_status(COMPLETED)).alias("completed_count"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
     )

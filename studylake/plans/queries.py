@@ -1,16 +1,22 @@
 """Jobs of several stages over the tables of a data folder, which they never write to."""
 
 from collections.abc import Mapping
+from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from studylake.functions.dates import utc_moment
 from studylake.ingest.deliveries import load_deliveries
 from studylake.ingest.store import RawStore
 from studylake.operators.skew import use_all_cores
 from studylake.plans import refresh
 from studylake.plans.current_table import CurrentStudies
 from studylake.plans.phase_totals import PhaseTotals, ingest_month
-from studylake.plans.sql_access import run_query
+from studylake.plans.releases import Releases
+from studylake.plans.retention import apply_retention
+from studylake.plans.sql_access import run_files, run_query
 from studylake.sources.inputs import API_PAGES, INGEST_RUNS, RAW_STUDIES, STUDY_FEED
 from studylake.sources.scratch import scratch_path
 
@@ -61,6 +67,47 @@ def sql_query(
     return run_query(RAW_STUDIES.read(spark, data_dir), query, parameters)
 
 
+def sql_files(
+    spark: SparkSession,
+    data_dir: str,
+    query_file: str | None = None,
+    view_folder: str | None = None,
+) -> DataFrame:
+    """A query file over a folder of view files; by default, the studies that countries share."""
+    raw = RAW_STUDIES.read(spark, data_dir)
+    if query_file:
+        return run_files(raw, Path(query_file), Path(view_folder) if view_folder else None)
+    example = resources.files(__package__) / "country_pairs"
+    return run_files(raw, example / "shared_trials.sql", example / "views")
+
+
+def analytics_publish(
+    spark: SparkSession, data_dir: str, before: str = "2025-03-01", folder: str | None = None
+) -> DataFrame:
+    """Release the analytics as they stood `before` a time and as they stand; show what moved."""
+    raw = RAW_STUDIES.read(spark, data_dir)
+    releases = Releases(spark, folder or scratch_path(spark, "releases"))
+    old, new = f"before {before}", f"of {raw.count()} versions"
+    releases.publish(old, raw.where(F.col("ingested_at") < utc_moment(before)))
+    releases.publish(new, raw)
+    return releases.compare(old, new)
+
+
+def raw_retention(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01", store_path: str | None = None
+) -> DataFrame:
+    """Archive what was superseded before the cutoff, load the deliveries, and list every row."""
+    store = RawStore(spark, store_path or scratch_path(spark, "store"), RAW_STUDIES.path(data_dir))
+    apply_retention(store.create(), cutoff)
+    load_deliveries(store, use_all_cores(STUDY_FEED.read(spark, data_dir)))
+    is_old = F.col("id") <= RAW_STUDIES.read(spark, data_dir).agg(F.max("id")).scalar()
+    held = store.read().withColumn("tier", F.when(is_old, "kept").otherwise("added"))
+    stored_id = F.when(F.col("tier") != "added", F.col("id")).alias("stored_id")
+    return held.unionByName(store.read_archive().withColumn("tier", F.lit("archived"))).select(
+        "content_hash", stored_id, "tier", "nct_id", "source", "ingested_at"
+    )
+
+
 def current_studies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current studies, then merge in what the deliveries add to the store."""
     store = RawStore(spark, scratch_path(spark, "store"), RAW_STUDIES.path(data_dir)).create()
@@ -74,7 +121,7 @@ def phase_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build stored totals month by month, offering the last month twice as a retry would."""
     raw = RAW_STUDIES.read(spark, data_dir)
     totals = PhaseTotals(spark, scratch_path(spark, "phase_totals"))
-    months = totals.catch_up(raw)
+    months = totals.merge(raw)
     if months:
-        totals.merge(raw.where(ingest_month() == months[-1]), months[-1])
+        totals.merge(raw.where(ingest_month() == months[-1]))
     return totals.read()

@@ -3,36 +3,42 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.analytics import dashboard
 from studylake.analytics.core import ANALYTICS, ANALYTICS_FIELDS
+from studylake.ingest.failures import explain_failures, record_failures
 from studylake.ingest.page_loads import load_pages
 from studylake.ingest.store import RawStore
-from studylake.operators.lists import length
 from studylake.sources.scratch import materialize
 from studylake.staging import relations
+from studylake.staging.field_table import FieldTable
 from studylake.staging.fields import parse_once
 
 logger = logging.getLogger(__name__)
 
-# How many failed runs a warning names; the report of a load lists them all.
-_FAILED_RUNS_NAMED = 20
-
 
 def refresh(store: RawStore, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Run all three stages in order, and return the size of each table, view and result.
 
-    Runs that end at a bad page and empty results are logged as warnings. Any other failure
-    raises and stops the later stages; every stage is safe to repeat.
+    Every run that ends at a bad page goes into the store's failure report, and empty results are
+    logged as warnings. Any other failure raises and stops the later stages; every stage is safe to
+    repeat.
     """
-    _warn_of_failed_runs(load_pages(store, pages, runs).outcomes)
-    parsed = _replace_views(store.read())
-    results = _evaluate(parsed).select(
+    outcomes = load_pages(store, pages, runs).outcomes
+    record_failures(explain_failures(outcomes, pages, runs), store.failure_report)
+    results = validate_store(store).select(
         F.lit("analytics").alias("stage"), F.col("query_name").alias("object_name"), "row_count"
     )
-    return _relation_sizes(parsed).unionByName(results).withColumn("is_empty", _is_empty())
+    return _view_sizes(store.spark).unionByName(results).withColumn("is_empty", _is_empty())
+
+
+def validate_store(store: RawStore) -> DataFrame:
+    """`validate_analytics` for a store, which keeps its fields so that only new rows are parsed."""
+    fields = FieldTable(store.spark, store.field_table).follow(store)
+    relations.register_views(store.read(), fields)
+    return _evaluate(fields)
 
 
 def validate_analytics(raw: DataFrame) -> DataFrame:
@@ -45,14 +51,6 @@ def refresh_dashboard(raw: DataFrame) -> DataFrame:
     return dashboard.panels(_replace_views(raw))
 
 
-def _warn_of_failed_runs(outcomes: DataFrame) -> None:
-    failed = materialize(outcomes.where(F.col("stop_reason") == "error"), "failed_runs")
-    named = failed.orderBy("run_id").take(_FAILED_RUNS_NAMED)
-    if named:
-        places = ", ".join(f"run {run.run_id} at page {run.pages + 1}" for run in named)
-        logger.warning("%d runs stopped at a bad page, including %s", failed.count(), places)
-
-
 def _replace_views(raw: DataFrame) -> DataFrame:
     """Register the views, and return the fields behind them that the analytics read.
 
@@ -79,19 +77,18 @@ def _evaluate(parsed: DataFrame) -> DataFrame:
     return sizes.select("query_name", "row_count", _is_empty().alias("is_empty"))
 
 
-def _relation_sizes(parsed: DataFrame) -> DataFrame:
-    def elements(field: str) -> Column:
-        return F.coalesce(F.sum(length(field)), F.lit(0))
-
-    sizes = parsed.agg(
-        F.count("*").alias(relations.RAW_VIEW),
-        F.count("*").alias(relations.STUDIES.name),
-        elements("conditions").alias(relations.CONDITIONS.name),
-        elements("intervention_types").alias(relations.INTERVENTIONS.name),
-        elements("countries").alias(relations.LOCATIONS.name),
+def _view_sizes(spark: SparkSession) -> DataFrame:
+    """The rows that each registered view yields, counted now."""
+    stages = {relations.RAW_VIEW: "ingest"} | {each.name: "staging" for each in relations.RELATIONS}
+    sizes = (
+        spark.table(name).select(
+            F.lit(stage).alias("stage"),
+            F.lit(name).alias("object_name"),
+            F.count("*").alias("row_count"),
+        )
+        for name, stage in stages.items()
     )
-    stage = F.when(F.col("object_name") == relations.RAW_VIEW, "ingest").otherwise("staging")
-    return sizes.unpivot([], None, "object_name", "row_count").select(stage.alias("stage"), "*")
+    return materialize(reduce(DataFrame.unionByName, sizes), "view_sizes")
 
 
 def _is_empty() -> Column:

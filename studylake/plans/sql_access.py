@@ -1,13 +1,23 @@
 """Named and ad-hoc queries over the raw table and the staging views."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from importlib.resources.abc import Traversable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studylake.analytics.core import ANALYTICS
+from studylake.sources.scratch import materialize
 from studylake.staging.relations import register_views
 
 
+class SqlFileError(RuntimeError):
+    """A SQL file could not be read or run. The message begins with its path."""
+
+
 def run_query(
     raw: DataFrame, query: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -19,3 +29,39 @@ def run_query(
     if query in ANALYTICS:
         return ANALYTICS[query](raw)
     return raw.sparkSession.sql(query, args=dict(parameters or {}))
+
+
+def run_files(
+    raw: DataFrame,
+    query_file: Traversable,
+    view_folder: Traversable | None = None,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Register the views, run a folder's `.sql` files in name order, then answer the query file.
+
+    Each file holds one statement, those of the folder a `CREATE OR REPLACE TEMPORARY VIEW`. The
+    answer is computed at once, so that a query that fails on the data is named like any other.
+    """
+    register_views(raw)
+    entries = view_folder.iterdir() if view_folder else ()
+    for file in sorted(entries, key=lambda entry: entry.name):
+        if file.is_file() and file.name.endswith(".sql"):
+            with _statement_in(file) as statement:
+                raw.sparkSession.sql(statement)
+    with _statement_in(query_file) as statement:
+        return _computed(raw.sparkSession.sql(statement, args=dict(parameters or {})))
+
+
+@contextmanager
+def _statement_in(file: Traversable) -> Iterator[str]:
+    try:
+        yield file.read_text(encoding="utf-8-sig")
+    except (OSError, UnicodeError, PySparkException, Py4JJavaError) as error:
+        raise SqlFileError(f"{file}: {error}") from error
+
+
+def _computed(result: DataFrame) -> DataFrame:
+    """A stored result that keeps its row order and its column names, whatever those are."""
+    plain = result.toDF(*(f"column_{place}" for place in range(len(result.columns))))
+    stored = materialize(plain.withColumn("place", F.monotonically_increasing_id()), "answer")
+    return stored.orderBy("place").drop("place").toDF(*result.columns)

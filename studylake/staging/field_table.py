@@ -1,8 +1,9 @@
 """Every field of every version as a Parquet column, for stores that are queried often."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from studylake.ingest.store import RawStore
+from studylake.operators.skew import with_unseen_ids
 from studylake.sources import schemas
 from studylake.sources.tables import CommitTable, empty_frame
 from studylake.staging.fields import FIELD_PATHS, with_fields
@@ -20,16 +21,27 @@ class FieldTable:
         self._table = CommitTable(spark, path, schema)
 
     def update(self, raw: DataFrame) -> DataFrame:
-        """Parse the rows that were appended to `raw` since the last update; return the table.
+        """Parse the rows of `raw` whose ids the table lacks, and return the table."""
+        self._add(raw, self._table.last_note())
+        return self._table.read()
+
+    def follow(self, store: RawStore) -> DataFrame:
+        """`update` from only the commits that a store made since the last call.
 
-        An append only ever issues greater ids, so Parquet statistics skip all older files.
+        Returns the rows that the store holds now, without those that it has archived.
         """
+        start, end = self._table.last_note().get("next_commit"), store.next_commit()
+        if start != end:
+            added = store.read() if start is None else store.read_commits(range(start, end))
+            self._add(added, {"next_commit": end})
+        fields = self._table.read()
+        return fields.join(store.read_archive(), "id", "left_anti") if store.moves() else fields
+
+    def _add(self, raw: DataFrame, note: dict) -> None:
         commit = self._table.next_commit()
-        [last_id] = self._table.read().agg(F.max("id")).first()
-        appended = raw if last_id is None else raw.where(F.col("id") > last_id)
-        if not appended.isEmpty():
-            self._table.write(_parse(appended), commit)
-        return self._table.read()
+        unseen = with_unseen_ids(raw, self._table.read()) if commit else raw
+        if not unseen.isEmpty():
+            self._table.append(_parse(unseen), commit, note)
 
 
 def _parse(raw: DataFrame) -> DataFrame:

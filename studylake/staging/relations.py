@@ -80,12 +80,14 @@ RELATIONS = (STUDIES, *CHILD_RELATIONS)
 STAGED_FIELDS = ("payload_key", *(field for each in RELATIONS for field in each.fields.values()))
 
 
-def register_views(raw: DataFrame) -> list[str]:
+def register_views(raw: DataFrame, fields: DataFrame | None = None) -> list[str]:
     """Create or replace `raw_studies` and the four views, without copying data; return the names.
 
-    Views see the files that `raw` listed when it was read, so register again after an append.
+    The four read `fields`, a stored parse of `raw`, if that is given. Views see the files that
+    were listed when their table was read, so register again after an append.
     """
-    views = {RAW_VIEW: raw, **{relation.name: relation.rows(raw) for relation in RELATIONS}}
+    versions = raw if fields is None else fields
+    views = {RAW_VIEW: raw, **{relation.name: relation.rows(versions) for relation in RELATIONS}}
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return list(views)

@@ -3,21 +3,29 @@
 import pytest
 
 from studylake.analytics.core import ANALYTICS
+from studylake.ingest.deliveries import load_deliveries
+from studylake.ingest.store import RawStore
 from studylake.plans import queries
 from studylake.plans.current_table import CurrentStudies
 from studylake.plans.phase_totals import PhaseTotals, ingest_month
-from studylake.plans.sql_access import run_query
+from studylake.plans.releases import Releases
+from studylake.plans.retention import apply_retention
+from studylake.plans.sql_access import SqlFileError, run_files, run_query
 from studylake.sources import schemas
-from studylake.sources.inputs import RAW_STUDIES
+from studylake.sources.inputs import RAW_STUDIES, STUDY_FEED
+from studylake.staging import relations
+from studylake.staging.field_table import FieldTable
 from tests.support import (
     assert_as_defined,
     at,
     crash_before_publishing,
+    delivery,
     page,
     rows,
     run,
     study,
     version,
+    versions,
 )
 
 
@@ -34,7 +42,33 @@ def test_a_refresh_survives_a_crash_and_a_repeat(spark, data, tmp_path, caplog):
     first, second = (sorted(rows(queries.scheduled_refresh(spark, path, store))) for _ in range(2))
     assert first == second and ("ingest", "raw_studies", 1, False) in first
     assert rows(spark.table("stg_conditions")) == [("A", "x")]
-    assert "run 1 at page 2" in caplog.text and "study_duration returned no rows" in caplog.text
+    assert "1 runs stopped" in caplog.text and "study_duration returned no rows" in caplog.text
+    report = spark.read.parquet(RawStore(spark, store).failure_report)
+    assert rows(report, "run_id", "failed_page") == [(1, 2)] * 2
+
+
+def test_a_refresh_reports_every_failed_run_and_parses_only_new_rows(spark, data, tmp_path):
+    store = RawStore(spark, tmp_path / "store")
+    data.add(ingest_runs=map(run, range(25)), raw_studies=versions(study("A"), study("B")))
+    queries.scheduled_refresh(spark, data.path, tmp_path / "store")
+    assert spark.read.parquet(store.failure_report).count() == 25
+    data.add(api_pages=[page(3, 1, [study("A"), study("C")])])
+    sizes = rows(queries.scheduled_refresh(spark, data.path, tmp_path / "store"))
+    assert ("staging", "stg_studies", 3, False) in sizes
+    parsed = rows(spark.read.parquet(store.field_table), "commit", "payload_key")
+    assert sorted(parsed) == [(0, "A"), (0, "B"), (1, "C")]
+
+
+def test_a_refresh_fails_on_a_broken_view(spark, data, monkeypatch):
+    register = relations.register_views
+
+    def register_broken(raw, fields):
+        register(raw, fields)
+        raw.where("raise_error(nct_id)::boolean").createOrReplaceTempView("stg_locations")
+
+    monkeypatch.setattr(relations, "register_views", register_broken)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        queries.scheduled_refresh(spark, data.add(raw_studies=versions(study("A"))))
 
 
 def test_validation_fails_on_a_column_that_a_count_would_skip(spark, messy_data, monkeypatch):
@@ -92,7 +126,68 @@ def test_merging_current_studies(spark, tmp_path):
 def test_totals_take_each_month_once_however_it_is_offered(spark, messy_data, tmp_path):
     raw, totals = RAW_STUDIES.read(spark, messy_data), PhaseTotals(spark, tmp_path)
     for month in (202410, 202411, 202411):
-        totals.merge(raw.where(ingest_month() == month), month)
-    assert totals.catch_up(raw) == [202501, 202502, 202503]
-    assert totals.catch_up(raw) == []
+        totals.merge(raw.where(ingest_month() == month))
+    assert totals.merge(raw) == [202501, 202502, 202503]
+    assert totals.merge(raw) == []
     assert_as_defined(totals.read(), "phase_totals_merge", messy_data)
+
+
+def test_late_rows_of_merged_months_count_once_despite_a_crash(spark, messy_data, tmp_path):
+    raw, totals = RAW_STUDIES.read(spark, messy_data), PhaseTotals(spark, tmp_path)
+    with crash_before_publishing("commit=202501"):
+        totals.merge(raw.where("id % 4 > 0"))
+    assert totals.merge(raw) and not totals.merge(raw)
+    assert_as_defined(totals.read(), "phase_totals_merge", messy_data)
+
+
+def test_a_release_appears_whole_or_not_at_all(spark, raw_of, tmp_path, caplog):
+    raw = raw_of(study("A", conditions=["x"]), study("B", conditions=["x", "y"]))
+    releases = Releases(spark, tmp_path / "releases")
+    releases.publish("first", raw.where("id = 1"))
+    with crash_before_publishing("commit=1"):
+        releases.publish("second", raw)
+    assert rows(releases.read("top_conditions")) == [("x", 1)]
+    for name in ("second", "first"):
+        releases.publish(name, raw)
+    assert releases.names() == ["first", "second"] and "study_duration has no rows" in caplog.text
+    assert sorted(rows(releases.compare("first", "second"))) == [
+        ("top_conditions", "x", None, 1, 2, None, None),
+        ("top_conditions", "y", None, None, 1, None, None),
+        ("trials_by_phase", None, None, 1, 2, 100.0, 100.0),
+    ]
+
+
+def test_retention_loses_nothing_and_keeps_hashes_and_ids_taken(spark, data, tmp_path):
+    # The version with the greatest id arrived late and is the oldest.
+    days = {9: 1, 2: 2, 3: 5, 4: 6}
+    stored = [version(n, "A", study("A", title=str(n)), at(days=day)) for n, day in days.items()]
+    path = data.add(raw_studies=[*stored, version(1, "B", study("B"))])
+    store = RawStore(spark, tmp_path / "store", RAW_STUDIES.path(path))
+    fields = FieldTable(spark, store.field_table)
+    with crash_before_publishing("commit=0"):
+        apply_retention(store, at(days=5))
+    assert (fields.follow(store).count(), store.read_archive().count()) == (5, 0)
+    assert [apply_retention(store, at(days=day)) for day in (5, 5, 6)] == [1, 0, 1]
+    assert [move["cutoff"] for move in store.moves()] == [str(at(days=5)), str(at(days=6))]
+    assert sorted(rows(store.read_archive())) == sorted(stored[:2])
+
+    data.add(study_feed=[delivery(1, study("A", title="9")), delivery(2, study("C"))])
+    added = load_deliveries(store, STUDY_FEED.read(spark, path)).added
+    assert rows(added, "id", "nct_id") == [(10, "C")]
+    for table in (store.read(), fields.follow(store)):
+        assert sorted(rows(table, "id")) == [(1,), (3,), (4,), (10,)]
+
+
+def test_sql_files_run_in_name_order_and_a_failing_one_is_named(raw_of, tmp_path):
+    raw, query = raw_of(study("A"), study("B")), tmp_path / "query.txt"
+    view = "-- A comment; with a semicolon.\nCREATE OR REPLACE TEMP VIEW {} AS FROM {};\n-- End."
+    (tmp_path / "Z.sql").write_text(view.format("earlier", "stg_studies"))
+    (tmp_path / "a.sql").write_text(view.format("later", "earlier"))
+    query.write_text("SELECT nct_id, nct_id FROM later ORDER BY 1 DESC;")
+    assert rows(run_files(raw, query, tmp_path)) == [("B", "B"), ("A", "A")]
+    query.write_text("SELECT int(nct_id) FROM later")
+    with pytest.raises(SqlFileError, match="query.txt"):
+        run_files(raw, query, tmp_path)
+    (tmp_path / "b.sql").write_text(view.format("broken", "no_such_table"))
+    with pytest.raises(SqlFileError, match="b.sql"):
+        run_files(raw, query, tmp_path)

@@ -89,3 +89,9 @@ def test_the_field_table_stands_in_for_the_raw_table(spark, messy_data, tmp_path
         result = job(fields)
         assert "from_json" not in physical_plan(result)
         assert_as_defined(result, name, messy_data)
+
+
+def test_the_field_table_takes_up_lower_ids_that_come_later(spark, raw_of, tmp_path):
+    raw, table = raw_of(study("A"), study("B")), FieldTable(spark, tmp_path / "fields")
+    table.update(raw.where("id = 2"))
+    assert sorted(rows(table.update(raw), "payload_key")) == [("A",), ("B",)]
