@@ -9,23 +9,31 @@ from studylake.ingest.runs import known_run_records
 from studylake.ingest.store import RawStore
 from studylake.operators.skew import use_all_cores
 from studylake.sources import schemas
+from studylake.sources.scratch import materialize
 from studylake.sources.tables import CommitTable
+from studylake.streaming.early_pages import EarlyPages
 from studylake.streaming.runner import process_available, record_first_sightings
 
 
 def ingest_page_stream(landed: DataFrame, runs: DataFrame, store: RawStore, folder: str) -> None:
     """Store the new documents of every answered page of a known run.
 
-    Pages land in any order, so stop rules and caps do not apply. A run must be in `runs` before
-    its pages land; those of unknown runs are passed over for good.
+    Pages land in any order, so stop rules and caps do not apply. Those of a run that is not yet in
+    `runs` are kept, and stored by the first call that knows the run.
     """
     store.create()
+    early = EarlyPages(landed.sparkSession, folder, schemas.API_PAGES)
 
-    def load(batch: DataFrame, _number: int) -> None:
+    def load(batch: DataFrame) -> None:
         records = known_run_records(use_all_cores(batch), runs)
         load_documents(store, pages.as_candidates(records), pages.RECORD_ORDER)
 
-    process_available(landed, folder, load)
+    def park_and_load(batch: DataFrame, number: int) -> None:
+        early.park(batch, runs, number)
+        load(batch)
+
+    early.catch_up(runs, load)
+    process_available(landed, folder, park_and_load)
 
 
 def ingest_feed_stream(feed: DataFrame, store: RawStore, folder: str) -> None:
@@ -34,7 +42,8 @@ def ingest_feed_stream(feed: DataFrame, store: RawStore, folder: str) -> None:
     refusals = quarantine(feed.sparkSession, folder)
 
     def load(batch: DataFrame, number: int) -> None:
-        judged = deliveries.with_verdict(use_all_cores(batch))
+        judged = deliveries.with_verdict_and_hash(use_all_cores(batch))
+        judged = materialize(judged, "deliveries")
         refused = judged.where(F.col("study_key").isNull()).withColumnRenamed("verdict", "reason")
         record_first_sightings(refusals, refused, ["delivery_id"], number)
         load_documents(store, deliveries.as_candidates(judged), deliveries.CANDIDATE_ORDER)

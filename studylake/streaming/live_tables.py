@@ -66,7 +66,7 @@ def follow_staging_tables(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
         for relation in relations.RELATIONS:
             table = tables[relation.name]
             if number not in table.commits():
-                table.write(relation.rows(parsed, keep=["id"]), number)
+                table.append(relation.rows(parsed, keep=["id"]), number)
 
     process_available(raw, folder, append)
     return {name: table.read() for name, table in tables.items()}
@@ -91,8 +91,10 @@ def follow_country_counts(raw: DataFrame, folder: str) -> DataFrame:
 
     A ledger of pairs of country and study makes sure that a study which returns counts once.
     """
-    spark, pair = raw.sparkSession, ["country", "nct_id"]
-    ledger = CommitTable(spark, f"{folder}/country_studies", "country string, nct_id string")
+    spark, pair = raw.sparkSession, ["nct_id", "country"]
+    ledger = CommitTable(
+        spark, f"{folder}/country_studies", "country string, nct_id string", look_up_by="nct_id"
+    )
     counts = CommitTable(
         spark,
         f"{folder}/counts",

@@ -10,6 +10,7 @@ from studylake.ingest.runs import with_run_source
 from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize
 from studylake.sources.tables import CommitTable, KeyedTable
+from studylake.streaming.early_pages import EarlyPages
 from studylake.streaming.runner import process_available, record_first_sightings
 
 LATE_AFTER_SECONDS = 3600
@@ -53,15 +54,13 @@ def follow_error_bursts(landed: DataFrame, runs: DataFrame, folder: str) -> Data
     """Keep a table of the bursts of failed requests of each source, and return it.
 
     Bursts that ended well before a batch's earliest new failure are carried over. The others
-    are worked out again from the ledger of failures, so a late page can extend or join them.
+    are worked out again from the ledger of failures, so a late page can extend or join them. The
+    failures of an unknown run have the null source, until a call finds the run in `runs`.
     """
     spark = landed.sparkSession
     failures = with_page_state(landed).where(is_failure()).select(*PAGE, "requested_at")
-    ledger = CommitTable(
-        spark,
-        f"{folder}/failures",
-        "run_id bigint, page_no int, requested_at timestamp_ntz, source string",
-    )
+    ledger = CommitTable(spark, f"{folder}/failures", failures.schema)
+    early = EarlyPages(spark, folder, failures.schema)
     bursts = CommitTable(
         spark,
         f"{folder}/bursts",
@@ -69,12 +68,19 @@ def follow_error_bursts(landed: DataFrame, runs: DataFrame, folder: str) -> Data
         "run_count bigint",
     )
 
+    def revise(changed: DataFrame) -> None:
+        bursts.revise(
+            bursts.next_commit(),
+            lambda stored: _revised_bursts(stored, changed, ledger.read(), runs),
+        )
+
     def update(batch: DataFrame, number: int) -> None:
-        with_source = with_run_source(materialize(batch.distinct(), "failures"), runs)
-        added = record_first_sightings(ledger, with_source, PAGE, number)
+        added = record_first_sightings(ledger, batch, PAGE, number)
+        early.park(added, runs, number)
         if not added.isEmpty():
-            bursts.revise(number, lambda stored: _revised_bursts(stored, added, ledger.read()))
+            revise(added)
 
+    early.catch_up(runs, revise)
     process_available(failures, folder, update)
     return bursts.read_last()
 
@@ -116,12 +122,15 @@ def error_bursts(failures: DataFrame) -> DataFrame:
     )
 
 
-def _revised_bursts(stored: DataFrame, added: DataFrame, failures: DataFrame) -> DataFrame:
-    earliest = added.agg(F.min("requested_at")).scalar()
+def _revised_bursts(
+    stored: DataFrame, changed: DataFrame, failures: DataFrame, runs: DataFrame
+) -> DataFrame:
+    earliest = changed.agg(F.min("requested_at")).scalar()
     within_reach = seconds_between(F.col("last_at"), earliest) <= BURST_GAP_SECONDS
     reopened_since = stored.where(within_reach).agg(F.min("first_at")).scalar()
     recent = failures.where(F.col("requested_at") >= F.least(earliest, reopened_since))
-    return stored.where(~within_reach).unionByName(error_bursts(recent).where(within_reach))
+    reworked = error_bursts(with_run_source(materialize(recent, "recent"), runs))
+    return stored.where(~within_reach).unionByName(reworked.where(within_reach))
 
 
 def _count_per_hour(events: DataFrame) -> DataFrame:

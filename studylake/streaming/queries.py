@@ -7,7 +7,7 @@ Called again with the same `folder`, it carries on with the files that have land
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.ingest.store import RawStore
-from studylake.plans.refresh import validate_analytics
+from studylake.plans.refresh import validate_store
 from studylake.sources.inputs import API_PAGES, INGEST_RUNS, RAW_STUDIES, STUDY_FEED
 from studylake.sources.scratch import scratch_path
 from studylake.staging.fields import with_fields
@@ -20,7 +20,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     store = RawStore(spark, f"{folder}/store", base=RAW_STUDIES.path(data_dir))
     runs = INGEST_RUNS.read(spark, data_dir)
     ingestion.ingest_page_stream(API_PAGES.stream(spark, data_dir), runs, store, folder)
-    validate_analytics(store.read())
+    validate_store(store)
     return store.read_commits().drop("raw_json")
 
 

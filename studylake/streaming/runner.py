@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.operators.skew import absent_from
-from studylake.sources.scratch import scratch_scope
+from studylake.sources.scratch import materialize, scratch_scope
 from studylake.sources.tables import CommitTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -48,8 +48,8 @@ def record_first_sightings(
     before the shuffle. A replayed batch gets the same answer as the first time.
     """
     if number not in ledger.commits():
-        distinct = rows.select(*ledger.schema.fieldNames()).distinct()
-        ledger.write(absent_from(distinct, ledger.read(), keys), number)
+        distinct = materialize(rows.select(*ledger.schema.fieldNames()).distinct(), "batch")
+        ledger.append(absent_from(distinct, ledger.read(), keys), number)
     return ledger.read([number])
 
 

@@ -89,13 +89,15 @@ def test_each_delivery_is_stored_or_quarantined_once(spark, bumpy_run, messy_dat
     assert bag(refused) == bag(row for row in verdicts if row[1] in ("unreadable", "no_key"))
 
 
-def test_a_store_can_feed_a_stream_as_it_grows(spark, tmp_path):
+def test_a_store_can_feed_a_stream_as_it_grows_and_is_bundled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("studylake.sources.tables.BUNDLE_SIZE", 2)
     store = RawStore(spark, RAW_STUDIES.path(tmp_path))
     for number in (1, 2):
         feed = [delivery(number, study("A", title=str(number), locations=[{"country": "FR"}]))]
         load_deliveries(store, spark.createDataFrame(feed, STUDY_FEED.schema))
         counts = queries.stream_trials_by_country(spark, tmp_path, tmp_path / "counts")
         assert rows(counts) == [("FR", 1, number, at(minutes=number))]
+    assert store.read().count() == 2 and all("bundle=" in f for f in store.read().inputFiles())
 
 
 def test_a_late_failure_joins_two_bursts_and_leaves_older_ones(spark, data, tmp_path):
@@ -120,3 +122,25 @@ def test_a_late_failure_joins_two_bursts_and_leaves_older_ones(spark, data, tmp_
         ("api", at(minutes=190.001), at(minutes=190.001), 1, 1),
         ("mirror", at(minutes=60), at(minutes=80), 2, 1),
     ]
+
+
+def test_pages_that_land_before_their_run_count_once_it_is_known(spark, data, tmp_path):
+    def results():
+        added = queries.incremental_ingest(spark, data.path, str(tmp_path / "pages"))
+        bursts = queries.stream_error_bursts(spark, data.path, str(tmp_path / "bursts"))
+        return rows(added, "nct_id", "source"), set(rows(bursts, "source", "failure_count"))
+
+    failures = [page(n, 2, status=503, when=at(minutes=20 * n)) for n in (1, 2, 3)]
+    data.add(ingest_runs=[run(1)], api_pages=[page(2, 1, [study("A")]), *failures])
+    assert results() == ([], {("api", 1), (None, 2)})
+    data.add(ingest_runs=[run(2)])
+    assert results() == results() == ([("A", "api")], {("api", 2), (None, 1)})
+
+
+def test_deliveries_beyond_the_parsers_limits_are_quarantined(spark, data, tmp_path):
+    # Broken or oversized on purpose, for this test.
+    payloads = ['{"a": 1}],"x":[1', '{"a": ' + "7" * 5000 + "}", "{}"]
+    path = data.add(study_feed=[delivery(n, text, key="K") for n, text in enumerate(payloads)])
+    assert queries.stream_feed_ingest(spark, path, str(tmp_path / "feed")).count() == 1
+    refused = rows(quarantine(spark, tmp_path / "feed").read(), "delivery_id", "reason")
+    assert sorted(refused) == [(0, "unreadable"), (1, "unreadable")]
