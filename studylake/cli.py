@@ -5,7 +5,8 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,17 @@ from studylake.catalog import JOBS
 from studylake.history.versions import latest_versions, versions_of
 from studylake.ingest import rehash
 from studylake.ingest.deliveries import load_deliveries
+from studylake.ingest.document_files import load_document_files
+from studylake.ingest.failures import explain_failures, record_failures
 from studylake.ingest.page_loads import load_pages, run_totals
 from studylake.ingest.runs import with_caps
 from studylake.ingest.store import RawStore
 from studylake.plans import refresh
-from studylake.plans.sql_access import run_query
+from studylake.plans.releases import Releases
+from studylake.plans.retention import apply_retention
+from studylake.plans.sql_access import SqlFileError, run_files, run_query
 from studylake.session import build_session
 from studylake.sources import inputs, page_files
-from studylake.sources.scratch import materialize
 from studylake.staging import export, relations
 from studylake.staging.field_table import FieldTable
 from studylake.streaming import ingestion
@@ -30,32 +34,52 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if an ingestion run failed, 2 if a table is missing."""
+    """Run one command. The exit status is 1 if an ingestion run failed, 2 for unusable input."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("studylake").setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(args.master), args) or 0
-    except inputs.MissingTable as error:
+    except (inputs.MissingTable, SqlFileError) as error:
         print(error, file=sys.stderr)
         return 2
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> int:
-    """Store the new documents of landed API pages."""
-    report = load_pages(_store(spark, args), *_landed(spark, args), args.instalments).report()
-    report = materialize(report, "report")
-    totals = run_totals(report).first()
+    """Store the new documents of landed API pages, and explain each run that failed."""
+    store, landed = _store(spark, args), _landed(spark, args)
+    load = load_pages(store, *landed, args.instalments)
+    totals = run_totals(load.report()).first()
     _print_counts(totals.asDict())
-    for run in report.where("errors > 0").orderBy("run_id").toLocalIterator():
-        print(f"run {run.run_id}: page {run.failed_page} is absent, failed or unreadable")
+    failures = record_failures(explain_failures(load.outcomes, *landed), store.failure_report)
+    for run in failures.orderBy("run_id").toLocalIterator():
+        status = "" if run.http_status is None else f" (HTTP {run.http_status})"
+        print(f"run {run.run_id}: page {run.failed_page} {run.cause}{status}")
     return 1 if totals.errors else 0
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
-    """Store the new documents among single deliveries."""
-    load = load_deliveries(_store(spark, args), inputs.STUDY_FEED.read(spark, args.data))
-    _print_counts(load.totals().first().asDict())
+    """Store the new documents among single deliveries, or in files with one document per line."""
+    store = _store(spark, args)
+    if args.documents:
+        _print_counts(load_document_files(store, args.documents, args.source, args.time).totals())
+    else:
+        load = load_deliveries(store, inputs.STUDY_FEED.read(spark, args.data))
+        _print_counts(load.totals().first().asDict())
+
+
+def _retain(spark: SparkSession, args: Arguments) -> None:
+    """Move the versions that were superseded before a cutoff to the store's archive."""
+    _print_counts({"archived": apply_retention(_store(spark, args), args.cutoff)})
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Store the five analytics as a release, and compare it with the release before."""
+    releases = Releases(spark, args.target)
+    releases.publish(args.name, _raw(spark, args))
+    names = releases.names()
+    if place := names.index(args.name):
+        _emit(releases.compare(names[place - 1], args.name), args)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -67,7 +91,7 @@ def _stream_pages(spark: SparkSession, args: Arguments) -> None:
     """Store the pages that have landed since the last call, then validate the analytics."""
     store, runs = _store(spark, args), inputs.INGEST_RUNS.read(spark, args.data)
     ingestion.ingest_page_stream(inputs.API_PAGES.stream(spark, args.data), runs, store, args.state)
-    _emit(refresh.validate_analytics(store.read()), args)
+    _emit(refresh.validate_store(store), args)
 
 
 def _stream_feed(spark: SparkSession, args: Arguments) -> None:
@@ -89,17 +113,20 @@ def _tables(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run Spark SQL, or one of the five analytics by name, over the store and its views."""
-    _emit(run_query(_raw(spark, args), args.query, dict(args.param)), args)
+    """Run Spark SQL, a file of it, or one of the five analytics by name, over the store."""
+    if args.file:
+        _emit(run_files(_raw(spark, args), args.file, args.views, dict(args.param)), args)
+    else:
+        _emit(run_query(_raw(spark, args), args.query, dict(args.param)), args)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the headline figures and the five charts."""
-    raw = _raw(spark, args)
+    store = _store(spark, args)
     if args.field_table:
-        _emit(panels(FieldTable(spark, args.field_table).update(raw)), args)
+        _emit(panels(FieldTable(spark, args.field_table).follow(store)), args)
     else:
-        _emit(refresh.refresh_dashboard(raw), args)
+        _emit(refresh.refresh_dashboard(store.read()), args)
 
 
 def _versions(spark: SparkSession, args: Arguments) -> None:
@@ -190,14 +217,27 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest, store, landed)
     ingest.add_argument("--instalments", type=int, default=1, help="commits to split the load into")
-    add("append", _append, store, data)
+    append = add("append", _append, store)
+    given = append.add_mutually_exclusive_group(required=True)
+    given.add_argument("--data", help="folder with the study_feed table")
+    given.add_argument("--documents", help="file, folder or pattern with a document on each line")
+    append.add_argument("--source", default=page_files.DEFAULT_SOURCE, help="source of --documents")
+    append.add_argument("--time", type=datetime.fromisoformat, help="their UTC time, if not now")
+    retain = add("retain", _retain, store)
+    retain.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="a UTC time")
+    publish = add("publish", _publish, store, result)
+    publish.add_argument("name", help="the release's name; publishing it again changes nothing")
+    publish.add_argument("--target", required=True, help="folder of the releases")
     add("refresh", _refresh, store, landed, result)
     add("stream-pages", _stream_pages, store, data, state, result)
     add("stream-feed", _stream_feed, store, data, state)
     add("import", _import, store, data)
     add("tables", _tables, store, result)
     sql = add("sql", _sql, store, result)
-    sql.add_argument("query")
+    statement = sql.add_mutually_exclusive_group(required=True)
+    statement.add_argument("query", nargs="?")
+    statement.add_argument("--file", type=Path, help="local file that holds the query")
+    sql.add_argument("--views", type=Path, help="local folder of .sql files to run before --file")
     sql.add_argument("--param", **named_values, help="the value of a :NAME marker")
     dashboard = add("dashboard", _dashboard, store, result)
     dashboard.add_argument("--field-table", help="folder that keeps parsed fields between calls")

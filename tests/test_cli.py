@@ -5,6 +5,7 @@ import json
 import pytest
 
 from studylake import cli
+from studylake.sources.page_files import DEFAULT_SOURCE
 from tests.support import delivery, page, rows, run, study, version
 
 
@@ -73,3 +74,31 @@ def test_any_job_runs_by_name_with_parameters(spark, messy_data, tmp_path):
     options = ["--data", messy_data, "--set", "limit=3", "--output", output]
     assert cli.main(["run", "top_conditions", *options], spark) == 0
     assert spark.read.parquet(output).count() == 3
+
+
+def test_each_failed_run_is_explained(call, data):
+    pages = [page(1, 1, status=429), page(2, 1, body="{"), page(3, 1, status=None)]
+    _, output = call("ingest", "--data", data.add(ingest_runs=map(run, range(4)), api_pages=pages))
+    assert [line for line in output.splitlines() if line.startswith("run")] == [
+        "run 0: page 1 absent",
+        "run 1: page 1 http_error (HTTP 429)",
+        "run 2: page 1 unreadable (HTTP 200)",
+        "run 3: page 1 timeout",
+    ]
+
+
+def test_from_bare_documents_to_a_query_file_releases_and_the_archive(call, tmp_path):
+    documents = [study("A", title="one"), study("A", title="two"), study("")]
+    lines = [json.dumps(document).encode() for document in documents]
+    # The further lines are repeated, cut off, keyless and not UTF-8 on purpose.
+    lines += [lines[0], lines[0][:-1], b"{}", lines[0].replace(b"one", b"\xff")]
+    (tmp_path / "documents.jsonl").write_bytes(b"\n".join(lines))
+    for counts in ("inserted: 3\nskipped: 4\n", "inserted: 0\nskipped: 7\n"):
+        assert call("append", "--documents", tmp_path / "documents.jsonl") == (0, counts)
+
+    (tmp_path / "query.sql").write_text("SELECT DISTINCT source FROM raw_studies;")
+    assert DEFAULT_SOURCE in call("sql", "--file", tmp_path / "query.sql")[1]
+    assert call("sql", "--file", tmp_path / "absent.sql")[0] == 2
+    assert call("publish", "first", "--target", tmp_path / "releases")[0] == 0
+    assert call("retain", "--cutoff", "9999-01-01") == (0, "archived: 1\n")
+    assert "trials_by_phase" in call("publish", "second", "--target", tmp_path / "releases")[1]
