@@ -104,7 +104,9 @@ class KeySpace:
         """The bucket of each slot."""
         return (slots >> np.uint64(64 - self.bucket_bits if self.exact else 32)).view(np.int64)
 
-    def report(self, block: Block, hashes: np.ndarray, counted: np.ndarray | None = None) -> Columns:
+    def report(
+        self, block: Block, hashes: np.ndarray, counted: np.ndarray | None = None
+    ) -> Columns:
         """A block's messages to the buckets: its keys, and how often each is `counted` there."""
         if counted is None:
             slots, counts = np.unique(self.slots(hashes), return_counts=True)

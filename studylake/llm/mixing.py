@@ -31,7 +31,7 @@ def mixing_plan(
     dealt in turn to the sources in code point order, null last. The sources share `volume` times
     the words of the corpus. No `target` exceeds `max_epochs` times its `source_size`; the excess
     goes to the other sources by weight, as far as they can take it. The words taken from a source
-    equal its target, rounded. The other columns are `doc_id`, `source`, `size` and the random `key`.
+    equal its target, rounded. The other columns are `doc_id`, `source`, `size` and a random `key`.
     """
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("Give at least one weight, and none below zero")
@@ -140,7 +140,8 @@ def _with_sum_before(
     ranged = materialize(ranged, "ranges")
 
     def sum_before(value: Column, groups: list[str], *by: Column | str) -> Column:
-        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*groups).orderBy(*by)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     totals = ranged.groupBy(*keys, "range").agg(F.sum(amount).alias("total"))

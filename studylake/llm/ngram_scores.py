@@ -157,7 +157,8 @@ def _build_filter(corpus: BlockedCorpus, space: KeySpace, order: int) -> DataFra
     def build(messages: pa.Table) -> Columns:
         keys, totals, _ = add_up(messages)
         words = bloom.build_shard(keys, totals - 1)
-        return {"bucket": messages["bucket"][:1], "n_words": [len(words)], "words": [words.tobytes()]}
+        bucket = messages["bucket"][:1]
+        return {"bucket": bucket, "n_words": [len(words)], "words": [words.tobytes()]}
 
     reports = corpus.map(report, space.schema)
     return map_groups(reports, "bucket", build, "bucket int, n_words long, words binary")
@@ -194,7 +195,8 @@ def _probe_remotely(
 
     def answer(shard: pa.Table, questions: pa.Table) -> Iterator[Columns]:
         for stored in shard["words"]:
-            words, keys = np.frombuffer(stored.as_py(), np.uint64), Ragged.from_arrow(questions["keys"])
+            words = np.frombuffer(stored.as_py(), np.uint64)
+            keys = Ragged.from_arrow(questions["keys"])
             only_shard = Ragged(words, np.array([0, len(words)]))
             levels = bloom.read_levels(only_shard, np.zeros(len(keys.values), int), keys.values)
             yield {

@@ -60,7 +60,8 @@ def find_personal_data(
             F.coalesce("added", F.array()),
         )
         ordered = F.transform(F.sort_array(spans), lambda span: span.dropFields("place"))
-        return scanned.join(added, "row", "left").select("doc_id", "text_hash", ordered.alias("spans"))
+        joined = scanned.join(added, "row", "left")
+        return joined.select("doc_id", "text_hash", ordered.alias("spans"))
 
     return materialize_job(docs.sparkSession, job, "spans")
 
@@ -102,7 +103,8 @@ def _scan(docs: DataFrame) -> DataFrame:
         return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "mentions": mentions}
 
     rows = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    scanned = map_texts(rows, work, f"doc_id long, text_hash long, mentions array<struct<{_MENTION}>>")
+    schema = f"doc_id long, text_hash long, mentions array<struct<{_MENTION}>>"
+    scanned = map_texts(rows, work, schema)
 
     def without_text(mention: Column) -> Column:
         """Only hashes are stored, so that no identifier is copied into a scratch table."""

@@ -59,7 +59,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Each document's `score`, the chance that it is toxic. A null text scores like an empty one."""
+    """Each document's `score`, the chance that it is toxic. A null text counts as empty."""
 
     def work(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "score": _scores(model, batch)}
@@ -73,7 +73,8 @@ def drop_toxic(
     """The rows of `docs`, with all their columns, that score below the threshold. No row moves."""
 
     def work(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(batch.column_names, batch.filter(_scores(model, batch) < threshold).columns))
+        kept = batch.filter(_scores(model, batch) < threshold)
+        return dict(zip(kept.column_names, kept.columns))
 
     return map_texts(docs, work, docs.schema.toDDL())
 
@@ -88,6 +89,7 @@ def _terms(texts: Texts) -> Ragged:
     terms = np.tile(hash_spans(data, starts.values, lengths)[:, None], 1 + len(STEM_BYTES))
     for column, size in enumerate(STEM_BYTES, start=1):
         longer = np.flatnonzero(lengths > size)
-        terms[longer, column] = mix(hash_spans(data, starts.values[longer], np.full_like(longer, size)))
+        stems = hash_spans(data, starts.values[longer], np.full_like(longer, size))
+        terms[longer, column] = mix(stems)
     hashed = (terms.ravel() >> np.uint64(64 - HASH_BITS)).astype(np.int32)
     return Ragged(hashed, starts.offsets * terms.shape[1])

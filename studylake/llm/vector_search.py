@@ -58,7 +58,8 @@ def top_inner_products(
         return F.pmod(F.xxhash64("vec_id"), F.lit(groups))
 
     def for_each(rows: DataFrame, groups: int) -> DataFrame:
-        return rows.withColumn("each", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
+        numbers = F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))
+        return rows.withColumn("each", F.explode(numbers))
 
     def search(asked: pa.Table, offered: pa.Table) -> Iterator[Columns]:
         if len(asked) and len(offered):
@@ -95,7 +96,7 @@ def _count_groups(rows: DataFrame, group_components: int) -> int:
 
 @dataclass(frozen=True)
 class _Vectors:
-    """Vectors by block, dimension within the block, and vector; and their norms after each block."""
+    """Components by block, dimension in the block and vector; and the norms after each block."""
 
     ids: np.ndarray
     blocks: np.ndarray

@@ -63,7 +63,8 @@ def test_texts_without_a_letter_are_undetermined(spark, network):
 @pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "ka", "one")], ("one", 1))])
 def test_fewer_than_two_languages(spark, rows, answer):
     fitted = fit_language_network(frame(spark, rows, "lang"))
-    assert in_order(identify_language(frame(spark, [(1, "ti")]), fitted).collect()) == [(1, *answer)]
+    found = identify_language(frame(spark, [(1, "ti")]), fitted)
+    assert in_order(found.collect()) == [(1, *answer)]
     assert identify_language(frame(spark, []), fitted).collect() == []
 
 
@@ -73,7 +74,8 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     sample = bounded_sample(docs, 100, 400, balance_by="lang").collect()
     assert len({row.text for row in sample}) == len(sample) == 40
     assert sum(row.lang == "rare" for row in sample) > 10
-    assert in_order(bounded_sample(docs.coalesce(1), 40, 10**6, "lang").collect()) == in_order(sample)
+    bounded_by_rows = bounded_sample(docs.coalesce(1), 40, 10**6, balance_by="lang")
+    assert in_order(bounded_by_rows.collect()) == in_order(sample)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_data):

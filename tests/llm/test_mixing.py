@@ -76,7 +76,8 @@ def test_a_corpus_without_words(spark, rows):
 
 def test_the_query_on_realistic_documents(spark, sample_data):
     plan = queries.source_mix(spark, sample_data).collect()
-    sizes = {i: len(words_of(text)) for i, text in stored(sample_data, "documents", "doc_id", "text")}
+    rows = stored(sample_data, "documents", "doc_id", "text")
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in rows}
     targets = {row.source: row.target for row in plan}
     assert {row.doc_id: row.size for row in plan} == sizes
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))

@@ -20,18 +20,18 @@ def digits(match):
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(numbers):
+def is_card_number(numbers):
     weighted = "".join(str(n * (1 + place % 2)) for place, n in enumerate(reversed(numbers)))
-    return sum(digits(weighted)) % 10 == 0
+    return 13 <= len(numbers) <= 19 and sum(digits(weighted)) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
-PIECES = [*"a@.+- (_é01", "256", "b.c", "@d.e", "1.2.3", "555 0100", "4111111111111111", "\U0001f600"]
+PIECES = [*"a@.+- (_é01\U0001f600", "256", "b.c", "@d.e", "1.2.3", "555 0100", "4111111111111111"]
 
 
 def expected_seeds(text):

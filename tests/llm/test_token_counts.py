@@ -14,8 +14,10 @@ from tests.llm.corpora import ODD_TEXTS, frame, in_order, prose, stored
 
 # Pieces on whose borders a careless cut would go wrong.
 PIECES = [
-    *"asSKe17'!.<>|=_ \t\n\r\x0b\x1c\x00\x85  ̸́éİΣß中²K\U0001f600",
-    *["'s", "'re", "'LL", "  ", "word", "2024", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
+    *"asSKe17'!.<>|=_ \t\n\r\x0b\x1c\x00\x85\xa0éİΣß中²\U0001f600",
+    *"\N{EM SPACE}\N{KELVIN SIGN}\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}",
+    *["'s", "'re", "'LL", "  ", "word", "2024"],
+    *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
 ]
 
 
@@ -26,7 +28,9 @@ def tokenizer_file(name):
 def expected_counts(rows, path):
     encode = Tokenizer.from_file(path).encode
     texts = ((doc_id, text or "") for doc_id, text in rows)
-    return in_order((i, len(t.encode()), len(encode(t, add_special_tokens=False))) for i, t in texts)
+    return in_order(
+        (i, len(text.encode()), len(encode(text, add_special_tokens=False))) for i, text in texts
+    )
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
