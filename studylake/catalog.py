@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,17 @@ from studylake.quality import queries as quality
 from studylake.staging import queries as staging
 from studylake.streaming import queries as streaming
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: job
-    for module in (ingest, staging, analytics, history, quality, plans, streaming, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules of jobs define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(ingest, staging, analytics, history, quality, plans, streaming, models)
