@@ -41,6 +41,9 @@ MEASURES = (
 _QUARTILE_DISTANCE = 0.6745
 # Peers that all agree would otherwise make any difference infinitely unusual.
 _MIN_DEVIATION = 0.5
+# Alike studies differ widely in these, even where most of them happen to agree.
+_LOOSE_MEASURES = ("site_count", "summary_length")
+_MIN_LOOSE_DEVIATION = 1.0
 
 
 def unusual_versions(raw: DataFrame) -> DataFrame:
@@ -104,11 +107,13 @@ def _outliers(versions: DataFrame) -> DataFrame:
         weight * F.coalesce("quartiles", "overall")[index] + (1 - weight) * F.col("overall")[index]
         for index in range(3)
     )
+    is_loose = F.col("field_name").isin(*_LOOSE_MEASURES)
+    least_spread = F.when(is_loose, _MIN_LOOSE_DEVIATION).otherwise(_MIN_DEVIATION)
 
     def score(column: str) -> Column:
         distance = _signed_log(F.col(column)) - median
         spread = F.when(distance > 0, upper - median).otherwise(median - lower) / _QUARTILE_DISTANCE
-        return F.abs(distance) / F.greatest(spread, F.lit(_MIN_DEVIATION)) / OUTLIER_DEVIATIONS
+        return F.abs(distance) / F.greatest(spread, least_spread) / OUTLIER_DEVIATIONS
 
     fresh = compared.where(F.col("old_value").isNull() | (score("old_value") < 1))
     typical = F.round(F.signum(median) * F.expm1(F.abs(median))).cast("bigint")
