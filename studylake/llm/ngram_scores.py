@@ -28,8 +28,8 @@ from studylake.sources.scratch import materialize
 
 ORDER = 3
 # The greatest weight of a longer history, and the count at which it has earned half of that.
-TRUST = 0.5
-DOUBT = 100.0
+TRUST = 0.3
+DOUBT = 20.0
 # A larger filter stays in its shards, and the probes travel to them. The scores are the same.
 BROADCAST_BYTES = 96 * 2**20
 
