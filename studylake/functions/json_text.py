@@ -2,6 +2,9 @@
 
 Paths name values inside a document: `a.b` is a field, `a.b[0]` one array element, and
 `a.b[].c` the array that holds field `c` of every element.
+
+The expressions here are put together as SQL text. They have hundreds of nodes, and building each
+through a call into the JVM would take longer than many a query runs.
 """
 
 import re
@@ -49,16 +52,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
     cannot push filters through it, which would otherwise repeat the parse once per predicate.
     """
     # The parser ignores whatever follows the first value, so a second one must still be reached.
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-
-    def checked(envelope: Column) -> Column:
-        value = envelope[_SEAL][0].dropFields(_SEAL)
-        is_plain = _is_intact(envelope) & ~value.cast("string").rlike(_EXPONENT)
-        is_object = F.exists(F.array(_open(sealed, StructType())), _is_intact)
-        skeleton = F.regexp_replace(text, _KEY_STRING_OR_NUMBER, '"$1$2"')
-        return F.when(is_plain, value).when(is_object, _reread(text, skeleton, schema))
-
-    return F.explode(F.transform(F.array(_open(sealed, schema)), checked))
+    sealed = f"""concat('{{"{_SEAL}":[', text, ',{{"{_SEAL}":true}}]}}')"""
+    first = f"envelope.{_SEAL}[0]"
+    skeleton = f"""regexp_replace(text, r'{_KEY_STRING_OR_NUMBER}', '"$1$2"')"""
+    read = f"""
+        text -> transform(array({_opened(sealed, schema)}), envelope -> CASE
+            WHEN {_is_intact("envelope")} AND string({first}) NOT RLIKE r'{_EXPONENT}'
+                THEN {_struct({name: _field(first, name) for name in schema.names})}
+            WHEN exists(array({_opened(sealed, StructType())}), bare -> {_is_intact("bare")})
+                THEN {_reread("text", skeleton, schema)}
+        END)[0]
+    """
+    return F.explode(F.call_function("transform", F.array(text), F.expr(read)))
 
 
 def schema_for(paths: Iterable[str]) -> StructType:
@@ -66,30 +71,33 @@ def schema_for(paths: Iterable[str]) -> StructType:
     return _type_for([_steps(path) for path in paths])
 
 
-def value_at(document: Column, path: str) -> Column:
-    """The text at `path` in a document parsed with `schema_for`, or null where it is missing."""
-    return _follow(document, _steps(path))
+def value_at(document: str, path: str) -> Column:
+    """The text at `path` in the named column, parsed with `schema_for`; null if it is missing."""
+    return F.expr(_follow(document, _steps(path)))
 
 
-def _open(sealed: Column, schema: StructType) -> Column:
+def _opened(sealed: str, schema: StructType) -> str:
     values = ArrayType(StructType(list(schema)).add(_SEAL, BooleanType()))
     envelope = StructType().add(_SEAL, values).add("rejected", StringType())
-    return F.from_json(sealed, envelope, _STANDARD_JSON)
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STANDARD_JSON.items())
+    return f"from_json({sealed}, {_literal(envelope.json())}, map({options}))"
 
 
-def _is_intact(envelope: Column) -> Column:
-    return envelope["rejected"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL]
+def _is_intact(envelope: str) -> str:
+    value, seal = (f"get({envelope}.{_SEAL}, {place})" for place in (0, 1))
+    return f"{envelope}.rejected IS NULL AND {value} IS NOT NULL AND {seal}.{_SEAL} IS TRUE"
 
 
-def _reread(text: Column, skeleton: Column, kind: DataType) -> Column:
+def _reread(text: str, skeleton: str, kind: DataType) -> str:
     """Read an object or array with each element of its arrays on its own.
 
     The `skeleton` is the same JSON with all strings emptied and all numbers quoted. It tells an
     object from a string that looks like one, and keeps the spelling of numbers.
     """
-    shallow = _with_text_elements(kind)
-    value = _assemble(F.from_json(text, shallow), F.from_json(skeleton, shallow), kind)
-    return F.when(skeleton.rlike(r"\A\s*\{" if isinstance(kind, StructType) else r"\A\["), value)
+    shallow = _literal(_with_text_elements(kind).json())
+    # As the arguments of a lambda, both are parsed once and not once per field.
+    both = f"array(from_json({text}, {shallow})), array(from_json({skeleton}, {shallow}))"
+    return f"zip_with({both}, (value, bare) -> {_merged('value', 'bare', kind)})[0]"
 
 
 def _with_text_elements(kind: DataType) -> DataType:
@@ -98,22 +106,34 @@ def _with_text_elements(kind: DataType) -> DataType:
     return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
 
 
-def _assemble(value: Column, skeleton: Column, kind: DataType) -> Column:
-    def merge(value: Column, skeleton: Column, kind: DataType) -> Column:
-        if isinstance(kind, StructType):
-            fields = (
-                merge(value[field.name], skeleton[field.name], field.dataType).alias(field.name)
-                for field in kind
-            )
-            return F.when(value.isNotNull(), F.struct(*fields))
-        if isinstance(kind, ArrayType):
-            read = merge if isinstance(kind.elementType, StringType) else _reread
-            return F.zip_with(value, skeleton, lambda one, bare: read(one, bare, kind.elementType))
-        is_respelt = value.contains("E") & skeleton.rlike(r"\A-?[0-9]")
-        return F.when(is_respelt, skeleton).otherwise(value)
+def _merged(value: str, skeleton: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = {
+            each.name: _merged(_field(value, each.name), _field(skeleton, each.name), each.dataType)
+            for each in kind
+        }
+        return f"if({value} IS NULL, NULL, {_struct(fields)})"
+    if isinstance(kind, StringType):
+        return f"if(contains({value}, 'E') AND {skeleton} RLIKE '^-?[0-9]', {skeleton}, {value})"
+    if isinstance(element := kind.elementType, StringType):
+        read = _merged("value", "bare", element)
+    else:
+        opening = "{" if isinstance(element, StructType) else "["
+        read = f"if(startswith(bare, '{opening}'), {_reread('value', 'bare', element)}, NULL)"
+    return f"zip_with({value}, {skeleton}, (value, bare) -> {read})"
+
 
-    # As the arguments of a lambda, both are parsed once and not once per field.
-    return F.zip_with(F.array(value), F.array(skeleton), lambda a, b: merge(a, b, kind))[0]
+def _struct(fields: dict[str, str]) -> str:
+    pairs = ", ".join(f"{_literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({pairs})"
+
+
+def _field(value: str, name: str) -> str:
+    return f"{value}[{_literal(name)}]"
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
 def _steps(path: str) -> list[Step]:
@@ -142,15 +162,15 @@ def _type_for(paths: Sequence[Sequence[Step]]) -> DataType:
     return schema
 
 
-def _follow(value: Column, steps: Sequence[Step]) -> Column:
+def _follow(value: str, steps: Sequence[Step]) -> str:
     if not steps:
         return value
     step, rest = steps[0], steps[1:]
     if isinstance(step, str):
-        return _follow(value[step], rest)
+        return _follow(_field(value, step), rest)
     if step is not None:
-        return _follow(F.get(value, step), rest)
+        return _follow(f"get({value}, {step})", rest)
     if all(isinstance(later, str) for later in rest):
         # Field access already maps over an array of structs, and stays in generated code.
         return _follow(value, rest)
-    return F.transform(value, lambda element: _follow(element, rest))
+    return f"transform({value}, element -> {_follow('element', rest)})"

@@ -68,12 +68,12 @@ def split_records(pages: DataFrame, *keep: str) -> DataFrame:
     elements = F.arrays_zip(
         F.col("texts.studies").alias("text"), F.col("objects.studies").alias("object")
     )
-    record = F.col("element.object")
+    record = "element.object"
     return parsed.select(*PAGE, *keep, F.posexplode(elements).alias("pos", "element")).select(
         *PAGE,
         "pos",
         value_at(record, key_path).alias("nct_id"),
-        F.when(record.isNotNull(), F.col("element.text")).alias("raw_json"),
+        F.when(F.isnotnull(record), F.col("element.text")).alias("raw_json"),
         *keep,
     )
 

@@ -67,12 +67,11 @@ def with_fields(
     paths = {name: FIELD_PATHS[name] for name in names if name not in rows.columns}
     if not paths:
         return rows
-    document = F.col("_document")
-    values = {name: value_at(document, path) for name, path in paths.items()}
+    values = {name: value_at("_document", path) for name, path in paths.items()}
     if "enrollment_count" in values:
         values["enrollment_count"] = to_count(values["enrollment_count"])
     if readable:
-        values[readable] = document.isNotNull()
+        values[readable] = F.col("_document").isNotNull()
     parsed = rows.withColumn("_document", parse_object(F.col(text), schema_for(paths.values())))
     return parsed.select(*rows.columns, *(value.alias(name) for name, value in values.items()))
 
@@ -110,7 +109,7 @@ def extract_paths(versions: DataFrame, paths: Mapping[str, str]) -> DataFrame:
         parsed = parsed.withColumn(
             document, parse_object(F.col("raw_json"), schema_for(group.values()))
         )
-        values |= {name: value_at(F.col(document), path) for name, path in group.items()}
+        values |= {name: value_at(document, path) for name, path in group.items()}
     return parsed.select("id", *(values[name].alias(name) for name in paths))
 
 

@@ -108,7 +108,7 @@ def test_outline_lists_each_path_and_type_once(check):
 def test_a_value_of_the_wrong_shape_spares_its_neighbours(spark, document, expected):
     paths = ["list[].x", "after"]
     parsed = spark.range(1).select(parse_object(F.lit(document), schema_for(paths)).alias("parsed"))
-    assert rows(parsed, *(value_at(F.col("parsed"), path) for path in paths)) == [expected]
+    assert rows(parsed, *(value_at("parsed", path) for path in paths)) == [expected]
 
 
 def test_a_session_that_refuses_repeated_keys_still_reads_their_document(spark, check):
@@ -145,6 +145,13 @@ def test_hash_and_parser_have_the_same_limits(spark, excess):
     assert rows(read, F.isnull("hash"), F.isnull("parsed")) == [(excess, excess)] * len(texts)
 
 
+def test_a_field_name_is_never_read_as_sql(spark):
+    names = ["it's", "back\\slash", "`", "${spark}", "value", "text"]
+    document = F.lit(json.dumps({"list": 5} | {name: name for name in names}))
+    parsed = spark.range(1).select(parse_object(document, schema_for([*names, "list[]"])))
+    assert rows(parsed, *(value_at("col", name) for name in names)) == [tuple(names)]
+
+
 @pytest.mark.parametrize("path", ["", "a..b", "[0]", "a[x]", "a[0"])
 def test_malformed_paths_are_refused(path):
     with pytest.raises(ValueError, match="Not a JSON path"):
