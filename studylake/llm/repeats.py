@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +45,7 @@ _TEXT_PER_BUCKET = 2**20
 _WINDOWS_AT_ONCE = 2**15
 _PIECE_BYTES_AT_ONCE = 2**23
 _LAST_ID = 2**63 - 1
-_PIECE = (
-    "anchor long, crowded boolean, doc_id long, block long, start long, piece binary, "
-    "copies array<long>"
-)
+_PIECE = "anchor long, crowded boolean, doc_id long, block long, start long, end long, piece binary"
 
 
 def remove_repeats(
@@ -95,7 +93,8 @@ def _repeats(corpus: BlockedCorpus, window: int, pieces_per_anchor: int) -> Data
         counts = space.reader(answers)(runs.anchors)
         shared, step = np.flatnonzero(counts), max(_PIECE_BYTES_AT_ONCE // window, 1)
         for first in range(0, len(shared), step):
-            yield _pieces(block, runs, shared[first : first + step], counts > pieces_per_anchor)
+            chosen = shared[first : first + step]
+            yield from _pieces(block, runs, chosen, counts > pieces_per_anchor)
 
     answers = materialize(space.answer(corpus.map(report, space.schema), least=2), "anchors")
     pieces = corpus.map_with(answers, send, _PIECE)
@@ -141,31 +140,39 @@ def _substring_hashes(eights: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _pieces(block: Block, runs: _Runs, chosen: np.ndarray, crowded: np.ndarray) -> Columns:
-    """The distinct texts of some runs, each at its earliest place and with its later `copies`."""
+def _pieces(
+    block: Block, runs: _Runs, chosen: np.ndarray, crowded: np.ndarray
+) -> Iterator[Columns]:
+    """The distinct texts of some runs, each as a `piece` at its earliest place.
+
+    Their later copies are repeats for certain. They become stretches with an `end` and no text.
+    """
     ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
     ids = ids[np.searchsorted(block.texts.offsets, runs.starts[chosen], "right") - 1]
     order = np.argsort(ids, kind="stable")
     chosen, ids = chosen[order], ids[order]
     spans = zip(runs.starts[chosen].tolist(), runs.ends[chosen].tolist())
     pieces = pa.array([block.texts.data[start:end] for start, end in spans], pa.binary())
-    kinds, is_first = _first_of_each(pieces)
-    first, later = chosen[is_first], chosen[~is_first][np.argsort(kinds[~is_first])]
-    return {
+    is_first = _is_first(pieces)
+    first, later = chosen[is_first], chosen[~is_first]
+    yield {
         "anchor": runs.anchors[first].view(np.int64),
         "crowded": crowded[first],
         "doc_id": ids[is_first],
         "block": np.full(len(first), block.number),
         "start": runs.starts[first],
+        "end": pa.nulls(len(first)),
         "piece": pieces.filter(is_first),
-        "copies": Ragged(runs.starts[later], offsets_of(np.bincount(kinds) - 1)).to_arrow(),
     }
+    starts, ends, _ = _union(runs.starts[later], runs.ends[later], block.texts)
+    blank = dict.fromkeys(("anchor", "crowded", "doc_id", "piece"), pa.nulls(len(starts)))
+    yield {**blank, "block": np.full(len(starts), block.number), "start": starts, "end": ends}
 
 
-def _first_of_each(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct pieces in order of appearance, and mark where each first appears."""
-    kinds = pieces.dictionary_encode().indices.to_numpy()
-    return kinds, np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+def _is_first(pieces: pa.Array) -> np.ndarray:
+    """Whether each piece differs from all before it. The encoding numbers them as they appear."""
+    numbers = pieces.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
 def _deal(pieces: DataFrame, window: int, n_buckets: int) -> DataFrame:
@@ -173,31 +180,31 @@ def _deal(pieces: DataFrame, window: int, n_buckets: int) -> DataFrame:
     crowded, shift = F.col("crowded"), F.col("shift")
     last_shift = F.when(crowded, F.length("piece") - window).otherwise(0)
     piece = F.when(crowded, F.substring("piece", shift + 1, window)).otherwise(F.col("piece"))
-    key = F.when(crowded, F.xxhash64(piece)).otherwise(F.col("anchor"))
+    key = F.coalesce(F.when(crowded, F.xxhash64(piece)), "anchor", F.xxhash64("block"))
     return pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift))).select(
         F.pmod(key, F.lit(n_buckets)).alias("bucket"),
         "doc_id",
         "block",
-        "start",
-        "shift",
-        "copies",
+        (F.col("start") + shift).alias("start"),
+        "end",
         piece.alias("piece"),
     )
 
 
 def _later_occurrences(bucket: pa.Table, window: int) -> Columns:
-    """The stretches of a bucket's pieces whose windows all occur earlier in the bucket."""
-    bucket = bucket.sort_by([(name, "ascending") for name in ("doc_id", "block", "start", "shift")])
-    blocks, starts, shifts = (bucket[name].to_numpy() for name in ("block", "start", "shift"))
-    pieces, copies = bucket["piece"].combine_chunks(), Ragged.from_arrow(bucket["copies"])
-    kinds, is_first = _first_of_each(pieces)
-    distinct = Texts.from_arrow(pieces.filter(is_first))
-    owners, begins, lengths = _repeated_stretches(distinct, window)
-    partly, wholly = np.flatnonzero(is_first)[owners], np.flatnonzero(~is_first)
-    rows = np.concatenate([partly, wholly, copies.owners])
-    start = np.concatenate([starts[partly] + begins, starts[wholly], copies.values]) + shifts[rows]
-    lengths = np.concatenate([lengths, distinct.sizes[kinds[rows[len(partly) :]]]])
-    return {"block": blocks[rows], "start": start, "end": start + lengths}
+    """The stretches of a bucket's pieces whose windows all occur earlier, and the certain ones."""
+    certain = bucket.filter(bucket["piece"].is_null())
+    bucket = bucket.filter(bucket["piece"].is_valid())
+    bucket = bucket.sort_by([(name, "ascending") for name in ("doc_id", "block", "start")])
+    pieces = bucket["piece"].combine_chunks()
+    is_first = _is_first(pieces)
+    owners, shifts, lengths = _repeated_stretches(Texts.from_arrow(pieces.filter(is_first)), window)
+    copies = np.flatnonzero(~is_first)
+    rows = np.append(np.flatnonzero(is_first)[owners], copies)
+    starts = bucket["start"].to_numpy()[rows] + np.append(shifts, np.zeros_like(copies))
+    ends = starts + np.append(lengths, pc.binary_length(pieces).to_numpy()[copies])
+    found = {"block": bucket["block"].to_numpy()[rows], "start": starts, "end": ends}
+    return {name: np.append(values, certain[name].to_numpy()) for name, values in found.items()}
 
 
 def _repeated_stretches(pieces: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +216,8 @@ def _repeated_stretches(pieces: Texts, window: int) -> tuple[np.ndarray, np.ndar
     earliest = positions[:0]
     for part in sorter.sorted_buckets(positions):
         suffixes = np.concatenate([earliest[-1:], part])
-        heads = np.append(True, ~sorter.agree(suffixes[:-1], suffixes[1:], window))
+        heads = np.ones(len(suffixes), bool)
+        heads[1:] = ~sorter.agree(suffixes[:-1], suffixes[1:], window)
         earliest = np.minimum.reduceat(suffixes, np.flatnonzero(heads))
         repeated[suffixes] = True
         repeated[earliest] = False
@@ -221,14 +229,21 @@ def _repeated_stretches(pieces: Texts, window: int) -> tuple[np.ndarray, np.ndar
     return owners, firsts - pieces.offsets[owners], lasts + window - firsts
 
 
-def _cut_out(block: Block, repeats: pa.Table) -> Iterator[Columns]:
-    texts = block.texts
-    starts, ends = np.sort(repeats["start"].to_numpy()), np.sort(repeats["end"].to_numpy())
+def _union(
+    starts: np.ndarray, ends: np.ndarray, texts: Texts
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and text of each maximal stretch that the given stretches cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
     # With both ends sorted on their own, there is a gap wherever a start passes the previous end.
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
-    starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
+    return starts[opens], ends[np.roll(opens, -1)], owners[opens]
+
+
+def _cut_out(block: Block, repeats: pa.Table) -> Iterator[Columns]:
+    texts = block.texts
+    starts, ends, owners = _union(repeats["start"].to_numpy(), repeats["end"].to_numpy(), texts)
     spans = Ragged(starts, np.searchsorted(owners, np.arange(len(texts.offsets))))
     gaps = zip([0, *ends.tolist()], [*starts.tolist(), len(texts.data)])
     kept = b"".join(texts.data[start:end] for start, end in gaps)

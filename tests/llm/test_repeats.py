@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from studylake.llm import queries
+from studylake.llm import queries, repeats
 from studylake.llm.repeats import remove_repeats
 from studylake.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, prose, stored
@@ -73,6 +73,19 @@ def test_splitting_crowded_anchors_changes_nothing(spark):
     assert cuts(spark, rows, block_bytes=3000, pieces_per_anchor=3) == expected_cuts(rows, 100)
 
 
+def test_a_crowd_of_copies_reaches_a_bucket_once_per_block(spark, monkeypatch):
+    rows, sizes, deal = [(i, prose(1, 30)) for i in range(3000)], [], repeats._deal
+
+    def measuring(*arguments):
+        dealt = deal(*arguments)
+        sizes.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(repeats, "_deal", measuring)
+    assert cuts(spark, rows, pieces_per_anchor=100) == expected_cuts(rows, 100)
+    assert sizes[0] < 1.2 * len(rows)
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     text = prose(1, 100)
     rows = [(1, text), (2, text[:99]), (3, text[99:198]), (4, "#" + text[50:150] + "#")]
