@@ -55,11 +55,13 @@ def map_texts(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply `work` to batches whose `text` exceeds `batch_bytes` by less than one row."""
+    """Apply `work` to even batches, whose `text` exceeds `batch_bytes` by less than one row."""
 
     def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
-        starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // batch_bytes)).tolist()
+        offsets = offsets_of(sizes)
+        n_slices = -(-offsets[-1] // batch_bytes)
+        starts = np.flatnonzero(changes(offsets[:-1] * n_slices // offsets[-1])).tolist()
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield work(batch.slice(start, end - start))
 
