@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.operators.sequences import ROW_BITS
 from studylake.operators.skew import broadcast_if_small
 from studylake.sources import schemas
 from studylake.sources.inputs import RAW_STUDIES, MissingTable
@@ -15,6 +16,7 @@ from studylake.sources.tables import CommitTable, empty_frame
 
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
+_SMALL_LOAD_ROWS = 50_000
 # The two parts of a move. Streams pass over these names, having seen their rows before.
 _KEPT, _ARCHIVED = "_move/kept", "_move/archived"
 
@@ -28,8 +30,8 @@ class RawStore:
     Two writers that start from the same state compete for the same commit. The slower one fails
     with FileExistsError having stored nothing, and can simply be run again.
 
-    Each commit notes the greatest id so far and the moves to the archive, so that a load needs to
-    look only at the last one.
+    Each commit notes up to where ids are taken, and the moves to the archive, so that a load needs
+    to look only at the last one.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
@@ -88,19 +90,22 @@ class RawStore:
         return self._table.next_commit()
 
     def append(self, documents: DataFrame, size: int, arrival: Sequence[str], commit: int) -> None:
-        """Number and store about `size` documents that were missing before `commit`.
+        """Number and store the `size` documents that were missing before `commit`.
 
         `documents` has distinct hashes and every raw column but `id`. Ids exceed all that were ever
         stored and rise by `arrival`. They have gaps, so that each task can number its own range of
         the order without knowing the size of the others.
         """
-        last_id = self._last_id()
-        numbered = (
-            documents.repartitionByRange(self._writers_for(size), *arrival)
+        last_id, writers = self._last_id(), self._writers_for(size)
+        numbered = _with_ingest_date(
+            documents.repartitionByRange(writers, *arrival)
             .sortWithinPartitions(*arrival)
             .withColumn("id", F.lit(last_id + 1) + F.monotonically_increasing_id())
         )
-        self._write(_with_ingest_date(numbered), commit, last_id)
+        if writers > 1 and size <= _SMALL_LOAD_ROWS:
+            # Opening files is most of a small load's work, and late rows put many in one range.
+            numbered = numbered.repartition(writers, "ingest_date")
+        self._write(numbered, commit, last_id + ((writers - 1) << ROW_BITS) + size)
 
     def copy_rows(self, rows: DataFrame) -> list[int]:
         """Store complete raw rows as they are, unless their hash is taken; return the commits made.
@@ -114,10 +119,12 @@ class RawStore:
         if not rows.join(holders, "id").where(F.col("held") != F.col("content_hash")).isEmpty():
             raise ValueError("The store has given some of these ids to other documents")
         missing = _with_ingest_date(rows.join(stored, "content_hash", "left_anti"))
-        if missing.isEmpty():
+        [greatest_id] = missing.agg(F.max("id")).first()
+        if greatest_id is None:
             return []
         # Rebalancing splits a bulk-load day over many tasks and gives a quiet day a single file.
-        self._write(missing.hint("rebalance", "ingest_date"), commit, self._last_id())
+        by_day = missing.hint("rebalance", "ingest_date")
+        self._write(by_day, commit, max(self._last_id(), greatest_id))
         return [commit]
 
     def archive(self, choose: Callable[[DataFrame], DataFrame], details: Mapping[str, str]) -> int:
@@ -156,11 +163,7 @@ class RawStore:
         return {"last_id": last_id, "base": str(self._base), "moves": moves}
 
     def _write(self, rows: DataFrame, commit: int, last_id: int) -> None:
-        with self._table.publishing(commit) as (pending, note):
-            self._table.write_files(rows, pending)
-            [greatest] = self._table.read_files(pending).agg(F.max("id")).first()
-            note.update(self._note(max(last_id, greatest or 0), self.moves()))
-        self._table.bundle(commit)
+        self._table.append(rows, commit, self._note(last_id, self.moves()))
 
 
 def daily_contents(store: RawStore) -> DataFrame:

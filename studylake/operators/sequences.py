@@ -17,17 +17,17 @@ from studylake.operators.skew import landmark_limit, landmarks
 from studylake.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a task's rows in so many bits, below the task's number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def numbered_in_order(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows of a stored table from 1. Each task sorts and counts one range of them."""
     ranges = table.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    ranges, task = materialize(ranges, "ranges"), F.shiftright(name, _ROW_BITS)
+    ranges, task = materialize(ranges, "ranges"), F.shiftright(name, ROW_BITS)
     sizes = dict(ranges.groupBy(task).count().collect())
     firsts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
     first = F.lit(np.fromiter(firsts, np.int64))[task.cast("int")]
-    return ranges.withColumn(name, first + F.col(name) % 2**_ROW_BITS)
+    return ranges.withColumn(name, first + F.col(name) % 2**ROW_BITS)
 
 
 class Sequences:

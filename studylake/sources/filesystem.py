@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -56,9 +57,9 @@ class Folder:
         if not self.exists():
             return []
         # The paths cross into Python as one text, since a call per entry would be slow.
-        java, entries = self.spark._jvm, self._files.listStatus(self._location)
-        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        joined = java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        entries = self._files.listStatus(self._location)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def move_to(self, target: "Folder") -> None:
@@ -93,3 +94,7 @@ class Folder:
         folder.create()
         folder._files.deleteOnExit(folder._location)
         return folder
+
+    def _java_class(self, name: str) -> JavaClass:
+        # Step by step, each package on the way would cost a failed search of the class path.
+        return getattr(self.spark._jvm, name)
