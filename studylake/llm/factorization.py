@@ -20,6 +20,7 @@ _LEARNING_RATE = 0.2
 _DROPOUT = 0.25
 _WEIGHT_DECAY = 0.1
 _FACTOR_DECAY = 0.5
+_VALUES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class FactorizationMachine:
 
     def numbered(self, rows: Ragged) -> Ragged:
         """The rows with only the machine's own features, each by its place among them."""
-        own = rows.keep(np.isin(rows.values, self.features, kind="table"))
+        parts = np.array_split(rows.values, len(rows.values) // _VALUES_AT_ONCE + 1)
+        own = rows.keep(np.concatenate([np.isin(p, self.features, kind="table") for p in parts]))
         return Ragged(np.searchsorted(self.features, own.values), own.offsets)
 
     def gradients(self, numbered: Ragged, labels: np.ndarray) -> list[np.ndarray]:
