@@ -132,7 +132,8 @@ def _records(docs: DataFrame, shingle_words: int, bound: Fraction, block_bytes:
         }
 
     reports = corpus.map(lambda block: [space.report(block, sets_of(block).values)], space.schema)
-    records = corpus.map_with(space.answer(reports, least=2), describe, _RECORD)
+    frequencies = materialize(space.answer(reports, least=2), "frequencies")
+    records = corpus.map_with(frequencies, describe, _RECORD)
     return records.withColumn("node", F.monotonically_increasing_id())
 
 
