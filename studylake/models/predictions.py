@@ -7,7 +7,7 @@ the model, so they show how well it does on studies that it has never seen.
 
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,7 +24,7 @@ from studylake.staging.fields import DATE_FIELDS, with_dates
 
 TRAIN_BEFORE = date(2025, 2, 1)
 # Every token is hashed to one of so many weights. More of them mean fewer shared ones.
-HASH_WIDTH = 2**16
+HASH_WIDTH = 2**14
 
 _TEXT_FIELDS = ("brief_title", "official_title", "brief_summary")
 # Unstandardized, the penalty shrinks the weights of rare tokens most.
@@ -109,9 +109,8 @@ def _target_range(examples: DataFrame) -> tuple[float, float]:
 
 
 def _fit_and_score(examples: DataFrame, learner: Estimator, hash_width: int) -> DataFrame:
-    stages = [
-        HashingTF(numFeatures=hash_width, inputCol="tokens", outputCol="bag"),
-        VectorAssembler(inputCols=["bag", *SIZES], outputCol="features"),
-        learner,
-    ]
-    return Pipeline(stages=stages).fit(_training_rows(examples)).transform(examples)
+    hashed = HashingTF(numFeatures=hash_width, inputCol="tokens", outputCol="bag")
+    assembler = VectorAssembler(inputCols=["bag", *SIZES], outputCol="features")
+    # The assembler names every slot in the column's metadata, which would burden each later plan.
+    featured = assembler.transform(hashed.transform(examples)).withMetadata("features", {})
+    return learner.fit(_training_rows(featured)).transform(featured)
