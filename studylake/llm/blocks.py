@@ -3,7 +3,8 @@
 Joining every word or n-gram to its count would shuffle a row per occurrence, and would send all
 occurrences of a common one to the same task. Here a block names each of its keys once, in one
 array per bucket of keys. The buckets add up what they receive and answer each block. However
-frequent a key is, its bucket thus gets one entry per block, not per occurrence.
+frequent a key is, its bucket thus gets one entry per block, not per occurrence. Where even that
+is too much for one task, `messages` adds the entries up on their way.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import Ragged, changes
+from studylake.llm.messages import Post, add_up
 from studylake.llm.tasks import (
     ROW_BYTES,
     Columns,
@@ -49,7 +51,9 @@ class BlockedCorpus:
         self._table = materialize(
             packed.withColumn("block", F.monotonically_increasing_id()), "blocks"
         )
-        self.n_bytes: int = self._table.agg(F.sum("n_bytes")).first()[0] or 0
+        n_blocks, n_bytes = self._table.agg(F.count("*"), F.sum("n_bytes")).first()
+        self.n_blocks: int = n_blocks
+        self.n_bytes: int = n_bytes or 0
 
     def map(self, work: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Apply `work` to each block."""
@@ -75,7 +79,7 @@ class BlockedCorpus:
         """Buckets whose number grows with the corpus, so that their size does not."""
         cores = self._table.sparkSession.sparkContext.defaultParallelism
         buckets = max(self.n_bytes * keys_per_word / _TEXT_PER_BUCKET, 2 * cores)
-        return KeySpace(math.ceil(math.log2(buckets)), exact)
+        return KeySpace(math.ceil(math.log2(buckets)), exact, self.n_blocks)
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,7 @@ class KeySpace:
 
     bucket_bits: int
     exact: bool
+    n_blocks: int
 
     @property
     def schema(self) -> str:
@@ -143,7 +148,8 @@ class KeySpace:
                 "n_counted": once * totals.sum(),
             }
 
-        return map_groups(reports, "bucket", reply, f"{self.schema}, n_keys long, n_counted long")
+        post, schema = Post(reports, self.n_blocks), f"{self.schema}, n_keys long, n_counted long"
+        return post.hand_back(map_groups(post.messages, "bucket", reply, schema))
 
     def slots_in(self, messages: pa.Table) -> Ragged:
         """The slots that each message names."""
@@ -167,14 +173,6 @@ class KeySpace:
         return counts_of
 
 
-def add_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in one bucket's messages, their totals, and which of them each entry is."""
-    keys, places = np.unique(Ragged.from_arrow(messages["keys"]).values, return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, places, Ragged.from_arrow(messages["counts"]).values)
-    return keys, totals, places
-
-
 def _pack(rows: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

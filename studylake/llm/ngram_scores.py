@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from studylake.llm import bloom
 from studylake.llm.arrays import GOLDEN, Ragged, mix, offsets_of
-from studylake.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeySpace, add_up
+from studylake.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeySpace
+from studylake.llm.messages import Post, add_up
 from studylake.llm.tasks import Columns, map_group_pairs, map_groups
 from studylake.llm.texts import NON_SPACE
 from studylake.sources.scratch import materialize
@@ -160,8 +161,8 @@ def _build_filter(corpus: BlockedCorpus, space: KeySpace, order: int) -> DataFra
         bucket = messages["bucket"][:1]
         return {"bucket": bucket, "n_words": [len(words)], "words": [words.tobytes()]}
 
-    reports = corpus.map(report, space.schema)
-    return map_groups(reports, "bucket", build, "bucket int, n_words long, words binary")
+    post = Post(corpus.map(report, space.schema), corpus.n_blocks)
+    return map_groups(post.messages, "bucket", build, "bucket int, n_words long, words binary")
 
 
 def _assemble(shards: DataFrame, space: KeySpace) -> Ragged:
@@ -206,5 +207,6 @@ def _probe_remotely(
                 "counts": Ragged(levels, keys.offsets).keep(levels > 0).to_arrow(),
             }
 
-    questions = corpus.map(ask, space.schema).drop("counts")
-    return map_group_pairs(shards, questions, "bucket", answer, space.schema)
+    post = Post(corpus.map(ask, space.schema), corpus.n_blocks)
+    questions = post.messages.drop("counts")
+    return post.hand_back(map_group_pairs(shards, questions, "bucket", answer, space.schema))

@@ -8,18 +8,20 @@ suffixes mostly share their anchor and travel together, as one piece of text.
 1. Anchors are counted over the whole corpus. A suffix whose anchor occurs once can tie with no
    other, and stays where it is.
 2. The other pieces go to their buckets, each distinct piece once per block. The windows of an
-   anchor too frequent for one bucket are dealt out by their own hash instead.
+   anchor too frequent for one bucket are dealt out by their own hash instead, and relays thin
+   them out if even one window a block could be too many.
 3. Each bucket's suffix array, built blockwise with a difference cover, lists equal windows side by
    side. All but the earliest of them are sent back to their blocks, which cut them out.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import (
@@ -97,10 +99,12 @@ def _repeats(corpus: BlockedCorpus, window: int, pieces_per_anchor: int) -> Data
             yield from _pieces(block, runs, chosen, counts > pieces_per_anchor)
 
     answers = materialize(space.answer(corpus.map(report, space.schema), least=2), "anchors")
-    pieces = corpus.map_with(answers, send, _PIECE)
+    pieces = _cut_crowded(corpus.map_with(answers, send, _PIECE), window)
+    if corpus.n_blocks > pieces_per_anchor:
+        pieces = _thinned(materialize(pieces, "pieces"), math.isqrt(corpus.n_blocks))
     n_buckets = max(corpus.n_bytes // _TEXT_PER_BUCKET, 2**space.bucket_bits)
     return map_groups(
-        _deal(pieces, window, n_buckets),
+        _deal(pieces, n_buckets),
         "bucket",
         lambda bucket: _later_occurrences(bucket, window),
         "block long, start long, end long",
@@ -175,20 +179,30 @@ def _is_first(pieces: pa.Array) -> np.ndarray:
     return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
-def _deal(pieces: DataFrame, window: int, n_buckets: int) -> DataFrame:
-    """Give each piece its `bucket`, after cutting those of crowded anchors into single windows."""
+def _cut_crowded(pieces: DataFrame, window: int) -> DataFrame:
+    """Cut the pieces of crowded anchors into single windows."""
     crowded, shift = F.col("crowded"), F.col("shift")
     last_shift = F.when(crowded, F.length("piece") - window).otherwise(0)
     piece = F.when(crowded, F.substring("piece", shift + 1, window)).otherwise(F.col("piece"))
-    key = F.coalesce(F.when(crowded, F.xxhash64(piece)), "anchor", F.xxhash64("block"))
-    return pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift))).select(
-        F.pmod(key, F.lit(n_buckets)).alias("bucket"),
-        "doc_id",
-        "block",
-        (F.col("start") + shift).alias("start"),
-        "end",
-        piece.alias("piece"),
-    )
+    shifted = pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift)))
+    return shifted.withColumns({"start": F.col("start") + shift, "piece": piece}).drop("shift")
+
+
+def _thinned(pieces: DataFrame, n_relays: int) -> DataFrame:
+    """Leave of each crowded window one copy per relay, its earliest. The others go for certain."""
+    relay, is_first = F.pmod(F.xxhash64("block"), F.lit(n_relays)), F.col("is_first")
+    copies = Window.partitionBy("piece", relay).orderBy("doc_id", "block", "start")
+    windows = pieces.where("crowded").withColumn("is_first", F.row_number().over(copies) == 1)
+    settled = {name: F.when(is_first, F.col(name)) for name in ("anchor", "crowded", "piece")}
+    settled["end"] = F.when(~is_first, F.col("start") + F.length("piece"))
+    others = pieces.where(~F.col("crowded").eqNullSafe(True))
+    return others.unionByName(windows.withColumns(settled).drop("is_first"))
+
+
+def _deal(pieces: DataFrame, n_buckets: int) -> DataFrame:
+    """Give each piece its `bucket`: by its own text if its anchor is crowded."""
+    key = F.coalesce(F.when(F.col("crowded"), F.xxhash64("piece")), "anchor", F.xxhash64("block"))
+    return pieces.withColumn("bucket", F.pmod(key, F.lit(n_buckets))).drop("anchor", "crowded")
 
 
 def _later_occurrences(bucket: pa.Table, window: int) -> Columns:

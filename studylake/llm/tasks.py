@@ -69,7 +69,7 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, key: str | list[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply `work` to the rows of each key. The caller must choose keys that bound the groups."""
     arrow_schema = _prepare(rows.sparkSession, schema)
@@ -79,7 +79,7 @@ def map_groups(
 def map_group_pairs(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
