@@ -6,20 +6,18 @@ the frequent ones, then a cache in its own worker. Only what both lack is encode
 itself. No pre-token is ever shuffled.
 """
 
-import json
-import string
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from studylake.llm.arrays import Ragged
 from studylake.llm.sampling import bounded_sample
 from studylake.llm.tasks import Columns, id_and_text, map_texts
-from studylake.llm.texts import NON_SPACE, Texts, hash_spans
+from studylake.llm.texts import Texts, hash_spans
+from studylake.llm.vocabularies import Vocabulary, read_vocabulary
 
 # The sample decides only which pre-tokens are looked up in the first tier, never a count.
 SAMPLE_ROWS = 20_000
@@ -28,21 +26,6 @@ SAMPLE_BYTES = 2**25
 TABLE_SLOTS = 2**19
 CACHE_SLOTS = 2**21
 
-# The pre-tokenizer of vocabularies with word ends, which drops white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": _WORD_PATTERN},
-    "behavior": "Removed",
-    "invert": True,
-}
-# Normalizers that treat each pre-token on its own.
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-
 
 class LengthTable:
     """Token counts by the hash of a pre-token, one to a slot. A later entry ousts an earlier."""
@@ -81,24 +64,17 @@ class _Pretokens:
 class _Counter:
     """What is broadcast. A worker keeps its copy between tasks, and with it the cached parts."""
 
-    def __init__(self, definition: str, frequent: LengthTable, cache_slots: int):
-        self._definition, self._frequent, self._cache_slots = definition, frequent, cache_slots
-        self._alphabet, self._cuts = _cutting_rule(json.loads(definition))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, vocabulary: Vocabulary, frequent: LengthTable, cache_slots: int):
+        self._vocabulary, self._frequent, self._cache_slots = vocabulary, frequent, cache_slots
 
     @cached_property
     def _cache(self) -> LengthTable:
         return LengthTable(self._cache_slots)
 
     def cut(self, texts: Texts) -> _Pretokens:
+        texts = self._vocabulary.prepared(texts)
         pairs = np.ndarray(max(len(texts.data) - 1, 0), ">u2", texts.data, strides=(1,))
-        starts, sizes = texts.spans(self._alphabet, self._cuts.ravel()[pairs])
+        starts, sizes = texts.spans(self._vocabulary.alphabet, self._vocabulary.cuts.ravel()[pairs])
         return _Pretokens(texts.data, starts, sizes, hash_spans(texts.data, starts.values, sizes))
 
     def lengths(self, pretokens: _Pretokens) -> np.ndarray:
@@ -107,14 +83,11 @@ class _Counter:
         hashes, first, places = np.unique(pretokens.hashes[rare], True, True)
         cached = self._cache.get(hashes)
         missed = np.flatnonzero(cached < 0)
-        cached[missed] = self._encode(pretokens.strings(rare[first[missed]]))
+        cached[missed] = list(map(self._vocabulary.length, pretokens.strings(rare[first[missed]])))
         self._cache.put(hashes[missed], cached[missed])
         lengths[rare] = cached[places]
         return lengths
 
-    def _encode(self, strings: list[str]) -> list[int]:
-        return [len(self._tokenizer.encode(text, add_special_tokens=False)) for text in strings]
-
 
 def count_tokens(
     docs: DataFrame,
@@ -126,17 +99,17 @@ def count_tokens(
 ) -> DataFrame:
     """Each document's `n_bytes` of UTF-8 and its `n_tokens`; both are 0 for a null text.
 
-    `tokenizer_path` is a JSON file of the `tokenizers` library, which only the calling process
-    reads. Counts equal the library's without added special tokens, truncation or padding. A
+    `tokenizer_path` is a JSON file of the `tokenizers` library or a sentencepiece `.model`, which
+    only the calling process reads. Counts equal the library's without added special tokens,
+    truncation or padding. Every row is counted, also where its `doc_id` is null or repeated. A
     tokenizer whose pre-tokens cannot be told apart safely is refused with a ValueError.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
+    vocabulary = read_vocabulary(tokenizer_path)
     rows, context = id_and_text(docs), docs.sparkSession.sparkContext
-    unprimed = _Counter(definition, LengthTable(1), table_slots)
+    unprimed = _Counter(vocabulary, LengthTable(1), table_slots)
     sample = bounded_sample(rows.select("text"), sample_rows, sample_bytes)
     frequent = _frequent_lengths(sample, unprimed, table_slots)
-    counter = context.broadcast(_Counter(definition, frequent, cache_slots))
+    counter = context.broadcast(_Counter(vocabulary, frequent, cache_slots))
 
     def work(batch: pa.RecordBatch) -> Columns:
         texts = Texts.from_arrow(batch["text"])
@@ -164,49 +137,3 @@ def _frequent_lengths(sample: DataFrame, unprimed: _Counter, slots: int) -> Leng
     table = LengthTable(slots)
     table.put(hashes[rising], seen["length"].to_numpy()[first][rising])
     return table
-
-
-def _cutting_rule(tokenizer: dict) -> tuple[bytes, np.ndarray]:
-    """The bytes that pre-tokens are made of, and the byte pairs that surely lie in two of them.
-
-    Only pairs of ASCII bytes are cut. Elsewhere pre-tokens stay together and are looked up as one.
-    """
-    normalizers = _steps(tokenizer["normalizer"], "normalizers")
-    first, *rest = _steps(tokenizer["pre_tokenizer"], "pretokenizers") or [{}]
-    added = tokenizer["added_tokens"]
-    drops_space = first == _WORD_SPLIT
-    leading_space = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not rest
-    if (
-        not (drops_space or leading_space and not first["add_prefix_space"])
-        or any(step not in _LOCAL_NORMALIZERS for step in normalizers)
-        or any(_depends_on_context(token, bool(normalizers)) for token in added)
-    ):
-        raise ValueError("This tokenizer's pre-tokens cannot be counted one by one")
-    cuts = np.zeros((256, 256), bool)
-
-    def cut_between(left: str, right: str) -> None:
-        cuts[np.ix_(list(left.encode()), list(right.encode()))] = True
-
-    letters, digits, signs = string.ascii_letters, string.digits, string.punctuation
-    cut_between(letters + digits + signs, string.whitespace)
-    cut_between(letters, digits + signs)
-    cut_between(digits, letters + signs + digits * drops_space)
-    cut_between(signs, digits)
-    cut_between(signs.replace("'", ""), letters)
-    for token in added:
-        content = list(token["content"].encode())
-        cuts[content[:-1], content[1:]] = False
-    return NON_SPACE if drops_space else bytes([True] * 256), cuts
-
-
-def _steps(stage: dict | None, name: str) -> list[dict]:
-    return stage.get(name, [stage]) if stage else []
-
-
-def _depends_on_context(token: dict, is_normalized: bool) -> bool:
-    """Whether matching an added token takes more than finding its bytes."""
-    return (
-        any(token[option] for option in ("single_word", "lstrip", "rstrip"))
-        or (token["normalized"] and is_normalized)
-        or any(character.isspace() for character in token["content"])
-    )

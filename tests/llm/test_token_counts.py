@@ -3,9 +3,11 @@
 import json
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from studylake.llm import queries
@@ -18,6 +20,7 @@ PIECES = [
     *"\N{EM SPACE}\N{KELVIN SIGN}\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}",
     *["'s", "'re", "'LL", "  ", "word", "2024"],
     *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
+    *["\N{LOWER ONE EIGHTH BLOCK}", "Á", "<s>", "<unk>", "<0x41>", " " * 17],
 ]
 
 
@@ -26,14 +29,15 @@ def tokenizer_file(name):
 
 
 def expected_counts(rows, path):
-    encode = Tokenizer.from_file(path).encode
+    if path.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
     texts = ((doc_id, text or "") for doc_id, text in rows)
-    return in_order(
-        (i, len(text.encode()), len(encode(text, add_special_tokens=False))) for i, text in texts
-    )
+    return in_order((i, len(text.encode()), len(encode(text))) for i, text in texts)
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 @pytest.mark.parametrize("slots", [7, 2**16])
 def test_counts_equal_the_tokenizers_whatever_the_tables_hold(spark, name, slots):
     draw, path = random.Random(slots), tokenizer_file(name)
@@ -44,8 +48,9 @@ def test_counts_equal_the_tokenizers_whatever_the_tables_hold(spark, name, slots
 
 
 @pytest.mark.parametrize("texts", [[], [None], [prose(1, 250_000), "ab" * 50_000]])
-def test_empty_tables_and_very_long_texts(spark, texts):
-    rows, path = list(enumerate(texts)), tokenizer_file("word_bpe_49k.json")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_empty_tables_and_very_long_texts(spark, texts, name):
+    rows, path = list(enumerate(texts)), tokenizer_file(name)
     assert in_order(count_tokens(frame(spark, rows), path).collect()) == expected_counts(rows, path)
 
 
