@@ -36,18 +36,25 @@ def find_personal_data(
     passes: int = PASSES,
     min_precision: float = MIN_PRECISION,
     min_support: int = MIN_SUPPORT,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Each document's `spans`, by kind and start: `kind`, `start`, `end` and whether `learned`.
 
     Positions count code points from 0, end exclusive. Seeds of different kinds may overlap; a
     learned span overlaps nothing. A null or empty text has no spans. Repeated rows each get their
     result but add no evidence. `text_hash` tells apart rows that share a `doc_id` or have none.
+
+    `examples` adds seeds that no form proves, such as a few known record numbers or access keys: a
+    `kind` of any name, and an `identifier` of six or more characters with a digit, at sign or
+    underscore. Case is ignored, as are rows with a null. Their spans count as learned, and new
+    kinds come after the four built in.
     """
 
     def job() -> DataFrame:
         scanned = materialize(_scan(docs), "mentions")
         mentions = scanned.select("row", F.inline("mentions"))
-        learned, n_learned = _bootstrap(mentions, passes, min_precision, min_support)
+        seeds = _seeds(mentions, examples)
+        learned, n_learned = _bootstrap(mentions, seeds, passes, min_precision, min_support)
         unproven = mentions.where(F.col("kind").isNull()).select("row", "start", "end", "instance")
         added = (
             look_up(unproven, learned, n_learned, ["instance"], ["row", "start"], "inner")
@@ -66,12 +73,14 @@ def find_personal_data(
     return materialize_job(docs.sparkSession, job, "spans")
 
 
-def redact_personal_data(docs: DataFrame, passes: int = PASSES) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, passes: int = PASSES, examples: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns of `docs`, with a marker such as `[EMAIL]` in place of each span.
 
     Overlapping spans share the marker of the first. A text without spans stays as it is.
     """
-    found = find_personal_data(docs, passes).where(F.size("spans") > 0)
+    found = find_personal_data(docs, passes, examples=examples).where(F.size("spans") > 0)
     found = found.select(F.xxhash64("doc_id", "text_hash").alias("key"), "text_hash", "spans")
     text_hash = F.xxhash64(F.col("text").cast("string"))
     keyed = docs.select(
@@ -117,19 +126,24 @@ def _scan(docs: DataFrame) -> DataFrame:
     )
 
 
+def _seeds(mentions: DataFrame, examples: DataFrame | None) -> DataFrame:
+    """One `kind` for each `instance` that is well formed or given as an example."""
+    seeds = mentions.select("instance", "kind")
+    if examples is not None:
+        given = examples.where(F.col("identifier").isNotNull())
+        instance = F.xxhash64(F.lower(F.col("identifier").cast("string")))
+        seeds = seeds.union(given.select(instance, F.col("kind").cast("string")))
+    return seeds.dropna().groupBy("instance").agg(F.min("kind").alias("kind"))
+
+
 def _bootstrap(
-    mentions: DataFrame, passes: int, min_precision: float, min_support: int
+    mentions: DataFrame, seeds: DataFrame, passes: int, min_precision: float, min_support: int
 ) -> tuple[DataFrame, int]:
     """The `kind` of each `instance` that is a seed or is discovered, and the number of them."""
     edges = materialize(
         mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "edges"
     )
-    known = materialize(
-        mentions.where(F.col("kind").isNotNull())
-        .groupBy("instance")
-        .agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")),
-        "seeds",
-    )
+    known = materialize(seeds.withColumn("confidence", F.lit(1.0)), "seeds")
     n_known = known.count()
     for _ in range(passes):
         judged = look_up(edges, known, n_known, ["instance"], ["pattern"])
@@ -170,6 +184,7 @@ def _trusted_patterns(judged: DataFrame, min_precision: float, min_support: int)
 
 def _span(mention: Column, learned: bool) -> Column:
     place = F.array_position(F.array(*map(F.lit, identifiers.KINDS)), mention["kind"])
+    place = F.when(place > 0, place).otherwise(len(identifiers.KINDS) + 1)
     fields = (mention[name].alias(name) for name in ("kind", "start", "end"))
     return F.struct(place.alias("place"), *fields, F.lit(learned).alias("learned"))
 

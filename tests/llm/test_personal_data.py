@@ -116,3 +116,17 @@ def test_the_query_on_realistic_documents(spark, sample_data):
         assert list(row[1:5]) == [sum(seed[0] == kind for seed in seeds) for kind in RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_a_few_examples_teach_a_new_kind(spark):
+    # The record numbers and the address are made up for this test.
+    texts = [f"{prose(i, 5)} record no. MR{7000 + i}x {prose(i + 99, 5)}" for i in range(24)]
+    texts += [f"{prose(i, 5)} order ZZ{7000 + i}x" for i in range(24)]
+    docs = frame(spark, enumerate([*texts, "record no. 55-ab-99 of a@example.com"]))
+    known = [("chart", f"mr{7000 + i}X") for i in range(20)] + [(None, "zz7000x"), ("chart", None)]
+    examples = spark.createDataFrame(known, "kind string, identifier string")
+    found = find_personal_data(docs, examples=examples).orderBy("doc_id").collect()
+    kinds = [[span.kind for span in row.spans] for row in found]
+    assert kinds == [["chart"]] * 24 + [[]] * 24 + [["email", "chart"]]
+    redacted = redact_personal_data(docs, examples=examples).where("doc_id = 48").first()
+    assert redacted.text == "record no. [CHART] of [EMAIL]"
