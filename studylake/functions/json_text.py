@@ -34,6 +34,8 @@ _SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _KEY_STRING_OR_NUMBER = rf'"({_IN_QUOTES})"(?=\s*+:)|"{_IN_QUOTES}"|(-?[0-9][0-9.eE+-]*+)'
 _EXPONENT = r"E(?<=[0-9]E)-?[0-9]"
+# How a string can begin that would pass for an object or an array once its quotes are gone.
+_FALSE_OPENINGS = ('"{', '"[', r'"\u007', r'"\u005')
 
 
 class PathConflict(ValueError):
@@ -54,13 +56,12 @@ def parse_object(text: Column, schema: StructType) -> Column:
     # The parser ignores whatever follows the first value, so a second one must still be reached.
     sealed = f"""concat('{{"{_SEAL}":[', text, ',{{"{_SEAL}":true}}]}}')"""
     first = f"envelope.{_SEAL}[0]"
-    skeleton = f"""regexp_replace(text, r'{_KEY_STRING_OR_NUMBER}', '"$1$2"')"""
     read = f"""
         text -> transform(array({_opened(sealed, schema)}), envelope -> CASE
-            WHEN {_is_intact("envelope")} AND string({first}) NOT RLIKE r'{_EXPONENT}'
+            WHEN {_is_intact("envelope")} AND ({_may_have_exponent(first, schema)}) IS NOT TRUE
                 THEN {_struct({name: _field(first, name) for name in schema.names})}
             WHEN exists(array({_opened(sealed, StructType())}), bare -> {_is_intact("bare")})
-                THEN {_reread("text", skeleton, schema)}
+                THEN {_reread_document("text", schema)}
         END)[0]
     """
     return F.explode(F.call_function("transform", F.array(text), F.expr(read)))
@@ -88,16 +89,35 @@ def _is_intact(envelope: str) -> str:
     return f"{envelope}.rejected IS NULL AND {value} IS NOT NULL AND {seal}.{_SEAL} IS TRUE"
 
 
-def _reread(text: str, skeleton: str, kind: DataType) -> str:
-    """Read an object or array with each element of its arrays on its own.
+def _may_have_exponent(value: str, kind: DataType) -> str:
+    """True at least if a leaf is a number with an exponent. Its first byte clears most texts."""
+    if isinstance(kind, StructType):
+        return " OR ".join(_may_have_exponent(_field(value, f.name), f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, element -> {_may_have_exponent('element', kind.elementType)})"
+    return f"{value} < ':' AND contains({value}, 'E')"
+
+
+def _reread_document(text: str, schema: StructType) -> str:
+    """`_reread` a whole text. Its skeleton costs many parses, and few texts need one."""
+    skeleton = f"""regexp_replace({text}, r'{_KEY_STRING_OR_NUMBER}', '"$1$2"')"""
+    doubts = [f"contains({text}, {_literal(opening)})" for opening in _FALSE_OPENINGS]
+    doubts.append(f"string(value) RLIKE r'{_EXPONENT}'")
+    return _reread(text, skeleton, " OR ".join(doubts), schema)
+
+
+def _reread(text: str, skeleton: str, in_doubt: str, kind: DataType) -> str:
+    """Read an object or array as `value`, with each element of its arrays on its own.
 
     The `skeleton` is the same JSON with all strings emptied and all numbers quoted. It tells an
-    object from a string that looks like one, and keeps the spelling of numbers.
+    object from a string that looks like one, and keeps the spelling of numbers. Unless the value
+    is `in_doubt`, it stands in for its own skeleton.
     """
     shallow = _literal(_with_text_elements(kind).json())
-    # As the arguments of a lambda, both are parsed once and not once per field.
-    both = f"array(from_json({text}, {shallow})), array(from_json({skeleton}, {shallow}))"
-    return f"zip_with({both}, (value, bare) -> {_merged('value', 'bare', kind)})[0]"
+    bare = f"if({in_doubt}, from_json({skeleton}, {shallow}), value)"
+    # As the arguments of lambdas, both are parsed once and not once per field.
+    merged = f"transform(array({bare}), bare -> {_merged('value', 'bare', kind)})[0]"
+    return f"transform(array(from_json({text}, {shallow})), value -> {merged})[0]"
 
 
 def _with_text_elements(kind: DataType) -> DataType:
@@ -116,11 +136,12 @@ def _merged(value: str, skeleton: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
         return f"if(contains({value}, 'E') AND {skeleton} RLIKE '^-?[0-9]', {skeleton}, {value})"
     if isinstance(element := kind.elementType, StringType):
-        read = _merged("value", "bare", element)
+        read = _merged("part", "outline", element)
     else:
         opening = "{" if isinstance(element, StructType) else "["
-        read = f"if(startswith(bare, '{opening}'), {_reread('value', 'bare', element)}, NULL)"
-    return f"zip_with({value}, {skeleton}, (value, bare) -> {read})"
+        parsed = _reread("part", "outline", "part != outline", element)
+        read = f"if(startswith(outline, '{opening}'), {parsed}, NULL)"
+    return f"zip_with({value}, {skeleton}, (part, outline) -> {read})"
 
 
 def _struct(fields: dict[str, str]) -> str:

@@ -99,6 +99,9 @@ def test_outline_lists_each_path_and_type_once(check):
             (["1", None, None, None, "true"], None),
         ),
         ('{"list": ["{\\"x\\": 1}"], "after": "kept"}', ([None], "kept")),
+        (r'{"list": ["\u007B\"x\": 1}", {"x": 2}]}', ([None, "2"], None)),
+        (r'{"list": [" {\"x\": 1}", {"x": "1E"}], "after": "2E"}', ([None, "1E"], "2E")),
+        ('{"list": [7, {"x": -0.00005}]}', ([None, "-0.00005"], None)),
         ('{"list": {"x": 1}, "after": 4.5}', (None, "4.5")),
         ('{"list": "", "after": "first", "after": "last"}', (None, "last")),
         ('{"list": [5, {"x": "first", "x": "last"}]}', ([None, "last"], None)),
