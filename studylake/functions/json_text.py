@@ -92,7 +92,8 @@ def _is_intact(envelope: str) -> str:
 def _may_have_exponent(value: str, kind: DataType) -> str:
     """True at least if a leaf is a number with an exponent. Its first byte clears most texts."""
     if isinstance(kind, StructType):
-        return " OR ".join(_may_have_exponent(_field(value, f.name), f.dataType) for f in kind)
+        fields = [_may_have_exponent(_field(value, each.name), each.dataType) for each in kind]
+        return " OR ".join(fields) or "false"
     if isinstance(kind, ArrayType):
         return f"exists({value}, element -> {_may_have_exponent('element', kind.elementType)})"
     return f"{value} < ':' AND contains({value}, 'E')"
