@@ -139,12 +139,17 @@ def trials_by_country(versions: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
         .groupBy("country")
         .agg(F.count_distinct("nct_id").alias("trial_count"), F.count("*").alias("location_count"))
     )
-    share = percentage(F.col("trial_count"), summary_total("trial_count"))
-    return (
-        counts.withColumn("pct_of_trials", round_places(share, 2))
-        .orderBy(greatest_first("trial_count", "country"))
-        .limit(limit)
+    is_country, order = F.col("country").isNotNull(), greatest_first("trial_count", "country")
+    # The total travels with the leaders as one more row, so the window never sees the long tail.
+    leaders = (
+        counts.rollup("country")
+        .agg(*(F.sum(count).alias(count) for count in ("trial_count", "location_count")))
+        .orderBy(is_country, *order)
+        .limit(limit + 1)
     )
+    share = percentage(F.col("trial_count"), F.max("trial_count").over(Window.partitionBy()))
+    shares = leaders.withColumn("pct_of_trials", round_places(share, 2))
+    return shares.where(is_country).orderBy(order)
 
 
 def study_duration(versions: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from studylake.functions.dates import first_day_of, month_number
 from studylake.functions.numbers import percentage, round_places
 from studylake.history.versions import VERSION_ORDER, current_studies
 from studylake.operators.lists import distinct_values, length, stack_lists
-from studylake.operators.ranking import last_per_key, summary_total
+from studylake.operators.ranking import last_per_key
+from studylake.sources.scratch import materialize
 from studylake.staging.fields import DATE_FIELDS, with_dates, with_fields
 
 SPONSOR = ("sponsor_name", "sponsor_class")
@@ -23,7 +24,9 @@ def current_trials_by_phase(raw: DataFrame) -> DataFrame:
         .groupBy(*DESIGN)
         .agg(F.count("*").alias("trial_count"), F.sum("enrollment_count").alias("total_enrollment"))
     )
-    share = round_places(percentage(F.col("trial_count"), summary_total("trial_count")), 2)
+    counts = materialize(counts, "designs")
+    total = counts.agg(F.sum("trial_count")).scalar()
+    share = round_places(percentage(F.col("trial_count"), total), 2)
     return counts.select(*DESIGN, "trial_count", share.alias("pct_of_total"), "total_enrollment")
 
 

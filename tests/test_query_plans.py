@@ -34,8 +34,9 @@ ONE_PARSE = [
 @pytest.mark.parametrize("name", ONE_PARSE)
 def test_documents_are_parsed_once_and_in_the_jvm(spark, sample_data, name):
     plan = physical_plan(JOBS[name](spark, sample_data))
-    # Any other `from_json` lies inside this one's lambda, and runs only for an odd document.
-    assert plan.count("transform(array(from_json(") == 1
+    # Any other `from_json` lies in the one later branch, which runs only for an odd document.
+    common_path, _ = plan.split(" WHEN exists(array(from_json(")
+    assert common_path.count("from_json(") == common_path.count("transform(array(from_json(") == 1
     assert sum("from_json(" in line for line in plan.splitlines()) == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
@@ -60,6 +61,13 @@ def test_each_country_is_cut_to_its_leaders_before_the_shuffle(spark, sample_dat
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_shares_do_not_gather_all_groups_in_one_task(spark, sample_data):
+    plan = physical_plan(JOBS["trials_by_country"](spark, sample_data))
+    assert plan.index("Window") < plan.index("TakeOrderedAndProject(limit=21")
+    assert "Exchange SinglePartition" not in plan
+    assert "Window" not in physical_plan(JOBS["current_trials_by_phase"](spark, sample_data))
+
+
 def test_a_lookup_scans_the_raw_table_once_and_has_no_window(spark, sample_data):
     scanned = spark.sparkContext.accumulator(0)
 
