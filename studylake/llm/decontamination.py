@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import Ragged, changes, offsets_of, ranges, struct_lists, window_minima
-from studylake.llm.tasks import Columns, id_and_text, map_texts
+from studylake.llm.tasks import Columns, map_texts
 from studylake.llm.texts import ALPHANUMERIC, Texts, sliding_ngrams
+from studylake.llm.verdicts import ROW_KEY, keyed_texts, without_rows
 from studylake.operators.skew import salted_join
 from studylake.sources.scratch import materialize
 
@@ -46,6 +47,26 @@ def find_contamination(
     strings, and `contaminated`. A null or empty text has no words and neither hits nor is hit. An
     item without an id hits words but is not listed. Repeated rows of `docs` each get their result.
     """
+    found = _judge(docs, benchmark, window_words, words_per_hit, broadcast_fingerprints)
+    return found.drop("text_hash")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """The rows, with all their columns, whose own text is not contaminated, whatever their id."""
+    found = _judge(docs, benchmark, window_words, WORDS_PER_HIT, BROADCAST_FINGERPRINTS)
+    return without_rows(docs, materialize(found.where("contaminated").select(*ROW_KEY), "rejected"))
+
+
+def _judge(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    words_per_hit: int,
+    broadcast_fingerprints: int,
+) -> DataFrame:
+    """The result of `find_contamination`, with each row's `text_hash`."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     items = _item_fingerprints(benchmark, window_words)
@@ -73,7 +94,7 @@ def find_contamination(
         scanned.drop("probes")
         .join(_with_merged_spans(found), "row", "left")
         .select(
-            "doc_id",
+            *ROW_KEY,
             "n_words",
             spans.alias("spans"),
             n_hit.alias("n_hit"),
@@ -83,15 +104,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
-) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is null or not a contaminated one's."""
-    found = find_contamination(docs, benchmark, window_words)
-    rejected = materialize(found.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(rejected, "doc_id", "left_anti")
-
-
 def _item_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The fingerprints of the items, each with the length `needed` for a hit.
 
@@ -138,10 +150,10 @@ def _scan(
     def work(batch: pa.RecordBatch) -> Columns:
         words = Texts.from_arrow(batch["text"]).words(ALPHANUMERIC)
         probes = _winnow(words, guarantees or [window_words], window_words, may_hit)
-        return {"doc_id": batch["doc_id"], "n_words": words.sizes, "probes": probes}
+        return {name: batch[name] for name in ROW_KEY} | {"n_words": words.sizes, "probes": probes}
 
-    schema = f"doc_id long, n_words long, probes array<struct<{_FINGERPRINT}>>"
-    scanned = map_texts(id_and_text(docs), work, schema)
+    schema = f"doc_id long, text_hash long, n_words long, probes array<struct<{_FINGERPRINT}>>"
+    scanned = map_texts(keyed_texts(docs), work, schema)
     return materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "probes")
 
 

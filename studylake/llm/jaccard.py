@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from studylake.llm.arrays import Ragged, mix, offsets_of, ranges, struct_lists
 from studylake.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
-from studylake.llm.tasks import Columns, id_and_text
+from studylake.llm.tasks import Columns
 from studylake.llm.texts import NON_SPACE, shingle_sets
+from studylake.llm.verdicts import ROW_KEY, keyed_texts, one_of_each, without_rows
 from studylake.operators.components import connected_components
 from studylake.operators.skew import look_up, salted_join
 from studylake.sources.scratch import materialize, materialize_job
@@ -35,8 +36,8 @@ TILE_ENTRIES = 256
 # A suffix is summed up by the parity of its shingle count in each of 4 times 64 hash ranges.
 _PARITIES = [f"parity_{word}" for word in range(4)]
 _RECORD = (
-    "doc_id long, n_shingles long, digest_a long, digest_b long, centrality double, "
-    "shared array<long>, prefix array<struct<shingle long, position long, "
+    "doc_id long, text_hash long, n_shingles long, digest_a long, digest_b long, "
+    "centrality double, shared array<long>, prefix array<struct<shingle long, position long, "
     f"{', '.join(f'{name} long' for name in _PARITIES)}>>"
 )
 _SET_KEY = ["n_shingles", "digest_a", "digest_b"]
@@ -64,11 +65,8 @@ def similarity_components(
     bound = _as_fraction(threshold)
 
     def job() -> DataFrame:
-        members, sets = _classes(docs, shingle_words, bound, block_bytes)
-        trials = materialize(_verify(_hub_pairs(sets), sets, bound), "trials")
-        others = _verify(_candidates(_gathered(sets, trials), bound), sets, bound)
-        links = trials.unionByName(others).where("linked").select("one", "other")
-        return _name_components(members, connected_components(links))
+        members = _components(docs, shingle_words, bound, block_bytes)
+        return members.select("doc_id", "n_shingles", "component_id")
 
     return materialize_job(docs.sparkSession, job, "components")
 
@@ -98,13 +96,45 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Keep the document with the least `doc_id` of each component, with all its columns.
+    """Keep exactly one row of each component, with all its columns: that of the least `doc_id`.
 
-    Of rows that repeat both id and text, one stays. Other rows without an id always stay.
+    A null id comes last, and the hash of the text decides among equal ids. Sharing an id with a
+    copy does not make a row one. Of wordless rows that repeat both id and text, one stays as well.
     """
-    components = similarity_components(docs, shingle_words, threshold)
-    copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    bound = _as_fraction(threshold)
+
+    def job() -> DataFrame:
+        return _surplus(_components(docs, shingle_words, bound, BLOCK_BYTES))
+
+    surplus = materialize_job(docs.sparkSession, job, "surplus")
+    return without_rows(docs, surplus).union(one_of_each(docs, surplus.where("is_first")))
+
+
+def _components(
+    docs: DataFrame, shingle_words: int, bound: Fraction, block_bytes: int
+) -> DataFrame:
+    members, sets = _classes(docs, shingle_words, bound, block_bytes)
+    trials = materialize(_verify(_hub_pairs(sets), sets, bound), "trials")
+    others = _verify(_candidates(_gathered(sets, trials), bound), sets, bound)
+    links = trials.unionByName(others).where("linked").select("one", "other")
+    return _name_components(members, connected_components(links))
+
+
+def _surplus(members: DataFrame) -> DataFrame:
+    """The keys that stand for too many rows: not the first of their component, or repeated."""
+    keys = materialize(
+        members.groupBy(*ROW_KEY).agg(F.min("component").alias("group"), F.count("*").alias("n")),
+        "keys",
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), *ROW_KEY)
+    groups = keys.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("size"))
+    groups = materialize(groups.where(F.col("size") > 1), "groups")
+    return (
+        look_up(keys, groups, groups.count(), ["group"], ROW_KEY)
+        .withColumn("is_first", F.col("first").isNull() | (F.col("first") == order))
+        .where(~F.col("is_first") | (F.col("n") > 1))
+        .select(*ROW_KEY, "is_first")
+    )
 
 
 def _as_fraction(threshold: float) -> Fraction:
@@ -115,7 +145,7 @@ def _as_fraction(threshold: float) -> Fraction:
 
 def _records(docs: DataFrame, shingle_words: int, bound: Fraction, block_bytes: int) -> DataFrame:
     """One `node` per document, with its set in the corpus-wide order of rarity."""
-    corpus = BlockedCorpus(id_and_text(docs), block_bytes)
+    corpus = BlockedCorpus(keyed_texts(docs), block_bytes)
     space = corpus.key_space()
 
     def sets_of(block: Block) -> Ragged:
@@ -125,6 +155,7 @@ def _records(docs: DataFrame, shingle_words: int, bound: Fraction, block_bytes:
         sets = sets_of(block)
         yield {
             "doc_id": block.rows["doc_id"],
+            "text_hash": block.rows["text_hash"],
             "n_shingles": sets.sizes,
             "digest_a": sets.sum(sets.values).view(np.int64),
             "digest_b": sets.sum(mix(sets.values)).view(np.int64),
@@ -190,10 +221,10 @@ def _classes(
         .where(F.col("n") > 1),
         "copies",
     )
-    narrow = records.select("node", "doc_id", *_SET_KEY)
+    narrow = records.select("node", *ROW_KEY, *_SET_KEY)
     members = materialize(
         look_up(narrow, copied, copied.count(), _SET_KEY, ["node"]).select(
-            "doc_id",
+            *ROW_KEY,
             "n_shingles",
             F.coalesce("least", "doc_id").alias("class_id"),
             F.coalesce("first", "node").alias("node"),
@@ -204,7 +235,7 @@ def _classes(
     sets = records.where(F.col("centrality") > 0).join(
         members.where("stands_for_class").select("node", "class_id").hint("shuffle_hash"), "node"
     )
-    return members, materialize(sets.drop("doc_id", "digest_a", "digest_b"), "sets")
+    return members, materialize(sets.drop(*ROW_KEY, "digest_a", "digest_b"), "sets")
 
 
 def _hub_pairs(sets: DataFrame) -> DataFrame:
@@ -316,7 +347,10 @@ def _name_components(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     n_classes = classes.count()
     names = classes.groupBy("component").agg(F.min("class_id").alias("name"))
-    named = look_up(classes, names, n_classes, ["component"], ["node"]).select("node", "name")
-    return look_up(members, named, n_classes, ["node"], ["doc_id"]).select(
-        "doc_id", "n_shingles", F.coalesce("name", "class_id").alias("component_id")
+    named = look_up(classes.drop("class_id"), names, n_classes, ["component"], ["node"])
+    return look_up(members, named, n_classes, ["node"], ROW_KEY).select(
+        *ROW_KEY,
+        "n_shingles",
+        F.coalesce("component", "node").alias("component"),
+        F.coalesce("name", "class_id").alias("component_id"),
     )

@@ -20,6 +20,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+_PLACE = ["doc_id", "source", "key"]
 
 
 def mixing_plan(
@@ -35,18 +36,15 @@ def mixing_plan(
     """
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("Give at least one weight, and none below zero")
-    size = F.coalesce(F.regexp_count(_text(), F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = materialize(
-        docs.select(_doc_id(), _source(), size.alias("size"), _key(seed).alias("key")), "sizes"
-    )
+    size, key = _size().alias("size"), _key(seed).alias("key")
+    sized = materialize(docs.select(_doc_id(), _source(), size, key), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(_weighed(materialize(sources, "sources"), weights), "weights")
     targets = _targets(sources, volume, max_epochs)
     ordered = _with_sum_before(sized, F.col("size"), ["source"], ["key", "doc_id", "size"], targets)
-    budget, source_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_whole_epochs = F.call_function("div", budget, source_size) * F.col("size")
-    in_last_epoch = F.least(F.greatest(budget % source_size - F.col("before"), F.lit(0)), "size")
-    taken = (in_whole_epochs + in_last_epoch).alias("taken")
+    whole_epochs, rest = _split_budget()
+    in_last_epoch = F.least(F.greatest(rest - F.col("before"), F.lit(0)), "size")
+    taken = (whole_epochs * F.col("size") + in_last_epoch).alias("taken")
     return ordered.select("doc_id", "size", "source_size", "target", taken, "source", "key")
 
 
@@ -57,24 +55,59 @@ def mix_sources(
 
     `n_words` is the length of the row's text. At most one text per source is shortened, where its
     budget ends. Documents without words are never taken. Input columns of those two names give way.
+
+    A row's own key and the key at which its source is cut tell how often it is taken. The texts
+    therefore stay where they are, and only those at a cut are joined to the plan.
     """
     plan = mixing_plan(docs, weights, volume, max_epochs, seed).where(F.col("taken") > 0)
+    epochs = _split_budget()[0]
+    in_last_epoch = (F.col("taken") - epochs * F.col("size")).alias("n_words")
+    plan = materialize(plan.select(*_PLACE, "size", epochs.alias("epochs"), in_last_epoch), "plan")
+    cut = F.max(F.when(F.col("n_words") > 0, F.col("key"))).alias("cut")
+    cuts = materialize(plan.groupBy("source").agg(F.max("epochs").alias("epochs"), cut), "cuts")
+    n_cuts = cuts.count()
+
+    def with_cuts(rows: DataFrame) -> DataFrame:
+        return look_up(rows, cuts, n_cuts, ["source"], ["key"], "inner")
+
+    # The input columns travel under numbers, so that none of their names can clash.
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
+    keyed = docs.select(_doc_id(), _source(), _key(seed), _text(), "*")
+    keyed = with_cuts(keyed.toDF(*_PLACE, "text", *carried))
+    places = with_cuts(plan.where(F.col("n_words") > 0).drop("epochs"))
+    copies = _whole_copies(keyed, carried).union(_copies_at_cuts(keyed, places, carried))
+    names = dict(zip(docs.columns, carried)) | {name: name for name in ("text", "epoch", "n_words")}
+    return copies.select(*(F.col(column).alias(name) for name, column in names.items()))
+
+
+def _whole_copies(keyed: DataFrame, carried: list[str]) -> DataFrame:
+    """Each row with words, once per whole epoch and once more if it comes before the cut."""
+    times = (F.col("epochs") + F.when(F.col("key") < F.col("cut"), 1).otherwise(0)).cast("int")
+    taken = keyed.where((times > 0) & _text().rlike(_WORD)).withColumn("n_words", _size())
+    epoch = F.explode(F.sequence(F.lit(1), times)).alias("epoch")
+    return taken.select(*carried, "text", epoch, "n_words")
+
+
+def _copies_at_cuts(keyed: DataFrame, places: DataFrame, carried: list[str]) -> DataFrame:
+    """The last epoch of the rows whose key is their source's cut, each with its planned words."""
+    at_cut, n_words = F.col("key") == F.col("cut"), F.col("n_words")
     # Rows that agree in id, source and text have one key, and any one serves all their places.
-    keyed = docs.select(_doc_id(), _key(seed).alias("key"), F.struct("*").alias("row"))
-    distinct = keyed.fillna({"doc_id": 0}).dropDuplicates(["doc_id", "key"])
-    copies = distinct.join(plan.fillna({"doc_id": 0}), ["doc_id", "key"]).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    )
-    n_words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
-    whole = F.col("row.text").cast("string")
-    beginning = F.array_join(F.slice(F.split(whole, _WORD_END), 1, n_words.cast("int")), "")
-    row = (
-        F.col("row")
-        .withField("text", F.when(n_words == F.col("size"), whole).otherwise(beginning))
-        .withField("epoch", F.col("epoch"))
-        .withField("n_words", n_words)
-    )
-    return copies.select(row.alias("row")).select("row.*")
+    rows = materialize(keyed.where(at_cut).dropDuplicates(_PLACE), "last")
+    places = materialize(places.where(at_cut).select(*_PLACE, "size", n_words), "places")
+    beginning = F.array_join(F.slice(F.split("text", _WORD_END), 1, n_words.cast("int")), "")
+    text = F.when(n_words == F.col("size"), F.col("text")).otherwise(beginning).alias("text")
+    epoch = (F.col("epochs") + 1).cast("int").alias("epoch")
+    return join_on_values(places, rows, _PLACE).select(*carried, text, epoch, n_words)
+
+
+def _split_budget() -> tuple[Column, Column]:
+    """A source's budget as a number of whole epochs, and the words left for one more."""
+    budget, source_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    return F.call_function("div", budget, source_size), budget % source_size
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count(_text(), F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def _doc_id() -> Column:

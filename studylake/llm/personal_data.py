@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm import identifiers
-from studylake.llm.tasks import Columns, id_and_text, map_texts
+from studylake.llm.tasks import Columns, map_texts
+from studylake.llm.verdicts import ROW_KEY, keyed_texts, with_verdicts
 from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize, materialize_job
 
@@ -81,14 +82,9 @@ def redact_personal_data(
     Overlapping spans share the marker of the first. A text without spans stays as it is.
     """
     found = find_personal_data(docs, passes, examples=examples).where(F.size("spans") > 0)
-    found = found.select(F.xxhash64("doc_id", "text_hash").alias("key"), "text_hash", "spans")
-    text_hash = F.xxhash64(F.col("text").cast("string"))
-    keyed = docs.select(
-        F.xxhash64(F.col("doc_id").cast("long"), text_hash).alias("key"),
-        text_hash.alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
-    joined = keyed.join(found.dropDuplicates(["key", "text_hash"]), ["key", "text_hash"], "left")
+    found = materialize(found.dropDuplicates(ROW_KEY), "found")
+    n_spans = found.agg(F.sum(F.size("spans"))).first()[0] or 0
+    joined = with_verdicts(docs, found, n_spans, "left")
     text = F.col("row.text").cast("string")
     # Only the texts that have spans are handed to Python.
     redacted = F.arrow_udf(_redact, "string")(F.when(F.col("spans").isNotNull(), text), "spans")
@@ -111,9 +107,8 @@ def _scan(docs: DataFrame) -> DataFrame:
         mentions = [list(describe(t)) if tells else [] for t, tells in zip(batch["text"], telling)]
         return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "mentions": mentions}
 
-    rows = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     schema = f"doc_id long, text_hash long, mentions array<struct<{_MENTION}>>"
-    scanned = map_texts(rows, work, schema)
+    scanned = map_texts(keyed_texts(docs), work, schema)
 
     def without_text(mention: Column) -> Column:
         """Only hashes are stored, so that no identifier is copied into a scratch table."""
