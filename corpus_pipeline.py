@@ -4,7 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 holds the labels and the benchmark. All but the last return the columns that they were given.
 
 A null or empty text is never a copy, contaminated or redacted, and has no words for the mix to
-take. Of rows that repeat one another, one survives the second stage. An empty table stays empty.
+take. Of rows that repeat one another, one survives the second stage. Rows that share an id, or have
+none, are each judged by their own text. An empty table stays empty.
 """
 
 from collections.abc import Callable
