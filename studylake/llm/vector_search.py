@@ -44,18 +44,19 @@ def top_inner_products(
 
     Both frames have a `vec_id` and a `vector` of integers. A query never meets its own id, ties go
     to the smaller id, and a shorter vector continues with zeros. Rows with a null id, vector or
-    component take no part. Repeated candidates compete on their own, and queries with the same id
-    share one ranking. A score beyond 64 bits counts as the nearest that fits.
+    component take no part. Repeated candidates compete on their own. A repeated query counts once,
+    and different queries with the same id share one ranking. A score beyond 64 bits counts as the
+    nearest that fits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
+    queries, candidates = _usable(queries).distinct(), _usable(candidates)
     query_groups = _count_groups(queries, group_components)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     candidate_groups = max(_count_groups(candidates, group_components), cores // query_groups)
 
     def own(groups: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(groups))
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))
 
     def for_each(rows: DataFrame, groups: int) -> DataFrame:
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))

@@ -49,6 +49,11 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert best(spark, rows[:1], rows[:1], 10) == []
 
 
+def test_a_repeated_query_gets_each_neighbour_once(spark):
+    rows = [(i, [i, 1]) for i in range(1, 7)]
+    assert best(spark, rows[:1] * 3, rows, 4) == expected_best(rows[:1], rows, 4)
+
+
 def test_quantizing_rounds_down_and_voids_unusable_vectors(spark):
     vectors = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf, 1.0]]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
