@@ -16,13 +16,17 @@ from studylake.staging.relations import RELATIONS, STAGED_FIELDS, STUDIES, Relat
 
 PARTITION_COLUMNS = ("ingest_year", "ingest_month")
 
+# Lies beside earlier months for as long as not all of their successors are in place.
+_SWAPPING = "_swapping"
+
 
 def export_staging(raw: DataFrame, target: str, month: date | None = None) -> None:
     """Write one data set per relation under `target`, for all months or only the given one.
 
     An exported month takes the place of its earlier export and leaves other months alone. The
     earlier files are not deleted: they move to `<target>/_replaced`, outside the data sets.
-    Months are swapped one by one, so run an interrupted export again.
+    Months are swapped one by one, so run an interrupted export again. Until then, `read_export`
+    finds each month whole, in its earlier or its new state.
     """
     spark = raw.sparkSession
     if month is not None:
@@ -47,10 +51,17 @@ def export_staging(raw: DataFrame, target: str, month: date | None = None) -> No
 
 
 def read_export(spark: SparkSession, target: str, relation: Relation) -> DataFrame:
-    """One exported relation, with its partition columns."""
+    """One exported relation, with its partition columns.
+
+    A month that was moved aside but not yet replaced is read from where it was put.
+    """
     no_versions = _with_partition_columns(empty_frame(spark, schemas.RAW_STUDIES))
     schema = relation.rows(no_versions, keep=PARTITION_COLUMNS).schema
-    return spark.read.schema(schema).parquet(f"{target}/{relation.name}")
+    parts = [spark.read.schema(schema).parquet(f"{target}/{relation.name}")]
+    for month, aside in _months_in_transit(Folder(spark, target), relation.name).items():
+        path = (aside / month).path
+        parts.append(spark.read.schema(schema).option("basePath", aside.path).parquet(path))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def summarize_export(spark: SparkSession, target: str) -> DataFrame:
@@ -74,15 +85,31 @@ def _with_partition_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def _months(data_set: Folder) -> list[str]:
+    years = (name for name in data_set.names() if name.startswith("ingest_year="))
+    return [f"{year}/{month}" for year in years for month in (data_set / year).names()]
+
+
+def _months_in_transit(root: Folder, name: str) -> dict[str, Folder]:
+    """The months that an unfinished swap took out of a data set, each with its latest copy."""
+    present, found = set(_months(root / name)), {}
+    for export in sorted((root / "_replaced").names()):
+        aside = root / f"_replaced/{export}/{name}"
+        if any(entry.startswith(_SWAPPING) for entry in aside.names()):
+            found |= {month: aside for month in _months(aside) if month not in present}
+    return found
+
+
 def _publish_months(written: Folder, data_set: Folder, replaced: Folder) -> None:
     data_set.create()
-    for year in written.names():
-        if not year.startswith("ingest_year="):
-            continue
+    months, (marker, remove_marker) = _months(written), replaced.reserve(_SWAPPING)
+    if set(months) & set(_months(data_set)):
+        marker.create()
+    for month in months:
+        year, current = month.partition("/")[0], data_set / month
         (data_set / year).create()
-        for month in (written / year).names():
-            current = data_set / f"{year}/{month}"
-            if current.exists():
-                (replaced / year).create()
-                current.move_to(replaced / f"{year}/{month}")
-            (written / f"{year}/{month}").move_to(current)
+        if current.exists():
+            (replaced / year).create()
+            current.move_to(replaced / month)
+        (written / month).move_to(current)
+    remove_marker()

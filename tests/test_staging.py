@@ -6,6 +6,7 @@ import pytest
 
 from studylake.analytics import dashboard, geography, portfolio
 from studylake.history.changes import field_changes
+from studylake.sources.filesystem import Folder
 from studylake.sources.inputs import RAW_STUDIES
 from studylake.staging.export import export_staging, read_export
 from studylake.staging.field_table import FieldTable
@@ -73,6 +74,24 @@ def test_exporting_one_month_again_leaves_the_others_and_deletes_nothing(spark,
         assert exported.columns == [*relation.columns, "ingest_year", "ingest_month"]
 
 
+def test_an_export_that_stops_within_a_swap_hides_no_month(spark, raw_of, tmp_path, monkeypatch):
+    raw, target, move_to = raw_of(study("A"), study("B")), str(tmp_path / "export"), Folder.move_to
+
+    def stopping(folder, destination):
+        if "/_pending-" in folder.path:
+            raise OSError("stopped")
+        move_to(folder, destination)
+
+    export_staging(raw.where("id = 1"), target)
+    earlier = rows(read_export(spark, target, STUDIES))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", stopping)
+        export_staging(raw, target)
+    assert rows(read_export(spark, target, STUDIES)) == earlier != []
+    export_staging(raw, target)
+    assert sorted(rows(read_export(spark, target, STUDIES), "nct_id")) == [("A",), ("B",)]
+
+
 def test_the_field_table_stands_in_for_the_raw_table(spark, messy_data, tmp_path):
     raw, table = RAW_STUDIES.read(spark, messy_data), FieldTable(spark, tmp_path)
     table.update(raw.where("id < 500"))
