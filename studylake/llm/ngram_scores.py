@@ -3,9 +3,9 @@
 Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and then one end
 token, which also stands for what precedes a text. A null text is only that token.
 
-Every n-gram of the training texts is counted. Counts are discounted by one, so that an n-gram seen
-once needs no room in the filter, and a training text earns nothing from having been seen. With r
-for the discounted count read from the filter and N for the training tokens:
+Every n-gram of the training texts is counted and entered in the filter, however rare it is. A
+training text thus scores higher than a like one that the model has not seen. With r for the count
+read from the filter and N for the training tokens:
 
     P(w)     = (r(w) + 1) / (N + 1)
     P(w | h) = (1 - t(h)) P(w | h without its first word) + t(h) r(hw) / r(h)
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm import bloom
-from studylake.llm.arrays import GOLDEN, Ragged, mix, offsets_of
+from studylake.llm.arrays import GOLDEN, Ragged, changes, mix, offsets_of
 from studylake.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeySpace
 from studylake.llm.messages import Post, add_up
 from studylake.llm.tasks import Columns, map_group_pairs, map_groups
@@ -71,7 +71,6 @@ def score_texts(
         local_filter = docs.sparkSession.sparkContext.broadcast(_assemble(shards, gram_space))
     else:
         probed = _probe_remotely(corpus, shards, gram_space, order)
-        probed = probed.withColumnRenamed("keys", "grams")
         facts = facts.unionByName(materialize(probed, "levels"), allowMissingColumns=True)
 
     def score(block: Block, answers: pa.Table) -> Iterator[Columns]:
@@ -80,8 +79,8 @@ def score_texts(
         if local_filter:
             levels_of = _prober(local_filter.value, gram_space)
         else:
-            probed = answers.filter(answers["grams"].is_valid()).drop_columns("keys")
-            levels_of = gram_space.reader(probed.rename_columns({"grams": "keys"}))
+            probed = answers.filter(answers["levels"].is_valid())
+            levels_of = _level_reader(probed, _all_grams(tokens, order), gram_space)
         base = (counts + 0.5) / (n_training + 0.5 * (n_distinct + 1))
         yield {
             "doc_id": block.rows["doc_id"],
@@ -123,6 +122,10 @@ def _grams(tokens: Ragged, order: int) -> Iterator[np.ndarray]:
         yield grams
 
 
+def _all_grams(tokens: Ragged, order: int) -> np.ndarray:
+    return np.concatenate(list(_grams(tokens, order)))
+
+
 def _probabilities(
     tokens: Ragged, order: int, levels_of: Callable[[np.ndarray], np.ndarray], n_training: int
 ) -> np.ndarray:
@@ -157,7 +160,7 @@ def _build_filter(corpus: BlockedCorpus, space: KeySpace, order: int) -> DataFra
 
     def build(messages: pa.Table) -> Columns:
         keys, totals, _ = add_up(messages)
-        words = bloom.build_shard(keys, totals - 1)
+        words = bloom.build_shard(keys, totals)
         bucket = messages["bucket"][:1]
         return {"bucket": bucket, "n_words": [len(words)], "words": [words.tobytes()]}
 
@@ -186,27 +189,43 @@ def _prober(shards: Ragged, space: KeySpace) -> Callable[[np.ndarray], np.ndarra
     return levels_of
 
 
+def _level_reader(
+    answers: pa.Table, asked: np.ndarray, space: KeySpace
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the hashes that a block has `asked` about to the levels in its answers."""
+    slots = np.sort(space.slots(asked))
+    slots = slots[changes(slots)]
+    levels = Ragged.from_arrow(answers.sort_by("bucket")["levels"]).values
+    return lambda hashes: levels[np.searchsorted(slots, space.slots(hashes))]
+
+
 def _probe_remotely(
     corpus: BlockedCorpus, shards: DataFrame, space: KeySpace, order: int
 ) -> DataFrame:
-    """Send each block's n-grams to their shards, which answer with the levels above 0."""
+    """Send each block's n-grams to their shards, which answer with `levels` in the order asked.
+
+    A block can work out its keys again, so that only one byte for each has to travel back.
+    """
 
     def ask(block: Block) -> Iterator[Columns]:
-        yield space.report(block, np.concatenate(list(_grams(_tokens(block), order))))
+        yield space.report(block, _all_grams(_tokens(block), order))
 
     def answer(shard: pa.Table, questions: pa.Table) -> Iterator[Columns]:
-        for stored in shard["words"]:
-            words = np.frombuffer(stored.as_py(), np.uint64)
-            keys = Ragged.from_arrow(questions["keys"])
-            only_shard = Ragged(words, np.array([0, len(words)]))
-            levels = bloom.read_levels(only_shard, np.zeros(len(keys.values), int), keys.values)
-            yield {
-                "block": questions["block"],
-                "bucket": questions["bucket"],
-                "keys": keys.keep(levels > 0).to_arrow(),
-                "counts": Ragged(levels, keys.offsets).keep(levels > 0).to_arrow(),
-            }
+        # A bucket without training n-grams has no shard, and answers as an empty one would.
+        words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
+        keys = Ragged.from_arrow(questions["keys"])
+        only_shard = Ragged(words, np.array([0, len(words)]))
+        levels = bloom.read_levels(only_shard, np.zeros(len(keys.values), int), keys.values)
+        from_relay = np.repeat(questions["block"].to_numpy() < 0, keys.sizes)
+        yield {
+            "block": questions["block"],
+            "bucket": questions["bucket"],
+            "keys": keys.keep(from_relay).to_arrow(),
+            "counts": Ragged(levels.astype(np.int8), keys.offsets).to_arrow(),
+        }
 
     post = Post(corpus.map(ask, space.schema), corpus.n_blocks)
     questions = post.messages.drop("counts")
-    return post.hand_back(map_group_pairs(shards, questions, "bucket", answer, space.schema))
+    schema = "block long, bucket int, keys array<int>, counts array<tinyint>"
+    answers = post.hand_back(map_group_pairs(shards, questions, "bucket", answer, schema))
+    return answers.select("block", "bucket", F.col("counts").alias("levels"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studylake.llm import bloom, queries
 from studylake.llm.arrays import Ragged
-from studylake.llm.ngram_scores import DOUBT, TRUST, score_texts
+from studylake.llm.ngram_scores import BROADCAST_BYTES, DOUBT, TRUST, score_texts
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, prose, stored, words_of
 
 END = None
@@ -41,7 +41,7 @@ def expected_scores(rows, training):
     total = sum(len(trigrams(text)) for text in training)
 
     def repeats(gram):
-        top = 2 ** max(counts[gram] - 1, 0).bit_length() - 1
+        top = 2 ** counts[gram].bit_length() - 1
         return math.sqrt(top * (top + 1) / 2)
 
     def chance(gram):
@@ -79,6 +79,15 @@ def test_scores_equal_those_from_exact_counts_but_for_false_positives(spark):
     assert np.quantile(errors, 0.1) < 1e-9 and np.mean(errors) < 0.01
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_what_training_saw_only_once_counts_for_other_texts(spark, broadcast_bytes):
+    rows = list(enumerate(["a b c d e f", "a b c d e f", "f e d c b a", "u v w x y z"]))
+    found = score_texts(frame(spark, rows), F.col("doc_id") == 0, broadcast_bytes=broadcast_bytes)
+    scores = {row.doc_id: row.score for row in found.collect()}
+    assert scores[1] > scores[2] > scores[3]
+    assert scores == pytest.approx(expected_scores(rows, [rows[0][1]]))
+
+
 def test_word_order_matters_to_the_model_only(spark):
     text = phrases(1000)
     rows = [*enumerate(map(phrases, range(300))), (-1, text), (-2, " ".join(text.split()[::-1]))]
