@@ -16,16 +16,23 @@ FACTORS = 4
 MIN_EVIDENCE = 12.0
 
 _STEPS = 150
+_FURTHER_STEPS = 50
 _LEARNING_RATE = 0.2
 _DROPOUT = 0.25
 _WEIGHT_DECAY = 0.1
 _FACTOR_DECAY = 0.5
+# Low enough for a feature of a single misjudged row to move.
+_LASSO = 0.06
+# Factors of this size change no chance, but show which pairs would.
+_FAINT = 1e-6
+# Features whose slope reaches this share of their lasso are stepped too, which saves further fits.
+_NEARLY = 0.5
 _VALUES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The parameters of the sorted `features` that have any; `factors` has one row per factor."""
+    """The parameters of the sorted `features`; all others' are zero. `factors` has a row each."""
 
     bias: np.ndarray
     features: np.ndarray
@@ -70,29 +77,94 @@ def fit_factorization_machine(
 ) -> FactorizationMachine:
     """Fit rows of distinct features to labels of 0 or 1. Without rows, every chance is a third.
 
-    The weaker a feature's evidence, the harder its parameters are pulled to zero, and below
-    `min_evidence` they stay there. The thousands of harmless features of a long row thus add no
-    noise. Features are hidden at random in each step, so that none relies on its usual company.
+    Every feature has a weight and factors. The weaker its evidence, alone or in the company of
+    others, the harder they are pulled to zero. Below `min_evidence` a lasso penalty sets in as
+    well, so that the thousands of harmless features of a long row add no noise.
+
+    The lasso holds a feature at zero until its gradient outweighs the penalty. So only those that
+    move are stepped, and all others are examined again after each fit, until none would move.
     """
     random, share = np.random.default_rng(seed), (labels.sum() + 0.5) / (len(labels) + 1.5)
     features, n_rows, evidence = _evidence(rows, labels, share)
-    proven = evidence >= min_evidence
-    pull = (n_rows[proven] + 2) / np.maximum(evidence[proven] - min_evidence / 2, 1)
-    machine = FactorizationMachine(
-        bias=np.array([np.log(share / (1 - share))]),
-        features=features[proven],
-        weights=np.zeros(len(pull)),
-        factors=random.normal(0, 0.05, (n_factors, len(pull))),
-    )
-    numbered = machine.numbered(rows)
+    numbered = Ragged(np.searchsorted(features, rows.values), rows.offsets)
+
+    def untrained(chosen: np.ndarray, spread: float) -> FactorizationMachine:
+        bias = np.array([np.log(share / (1 - share))])
+        factors = random.normal(0, spread, (n_factors, len(chosen)))
+        return FactorizationMachine(bias, chosen, np.zeros(len(chosen)), factors)
+
+    chances, sums = untrained(features, _FAINT)._forward(numbered)
+    machine, stepped = None, np.zeros(len(features), bool)
+    while True:
+        slopes, in_company = _examine(numbered, len(features), labels, chances, sums)
+        evidence = np.maximum(evidence, in_company)
+        lasso = _LASSO * np.sqrt(n_rows) * np.maximum(min_evidence - evidence, 0)
+        moving = (1 - _DROPOUT) * slopes >= lasso
+        if machine is None:
+            # The clearest features go first, since they explain away the slopes of most others.
+            stepped |= lasso == 0
+        elif stepped[moving].all():
+            return machine
+        else:
+            stepped |= (1 - _DROPOUT) * slopes >= _NEARLY * lasso
+        pull = (n_rows[stepped] + 2) / np.maximum(evidence[stepped] - min_evidence / 2, 1)
+        earlier, machine = machine, untrained(features[stepped], 0.05)
+        if earlier is not None:
+            places = np.searchsorted(machine.features, earlier.features)
+            machine.factors[:, lasso[stepped] > 0] = 0
+            machine.bias[:], machine.weights[places] = earlier.bias, earlier.weights
+            machine.factors[:, places] = earlier.factors
+        own = machine.numbered(rows)
+        n_steps = _STEPS if earlier is None else _FURTHER_STEPS
+        _descend(machine, own, labels, pull, lasso[stepped], n_steps, random)
+        chances, sums = machine._forward(own)
+
+
+def _descend(
+    machine: FactorizationMachine,
+    numbered: Ragged,
+    labels: np.ndarray,
+    pull: np.ndarray,
+    lasso: np.ndarray,
+    n_steps: int,
+    random: np.random.Generator,
+) -> None:
+    """Fit in place. Features are hidden at random, so that none relies on its usual company."""
     optimizer = Adam([machine.bias, machine.weights, machine.factors])
-    for step in range(_STEPS):
+    for step in range(n_steps):
         shown = numbered.keep(random.random(len(numbered.values)) >= _DROPOUT)
         by_bias, by_weight, by_factor = machine.gradients(shown, labels)
         by_weight = by_weight + _WEIGHT_DECAY * pull * machine.weights
         by_factor = by_factor + _FACTOR_DECAY * pull * machine.factors
-        optimizer.step([by_bias, by_weight, by_factor], _LEARNING_RATE * (1 - step / _STEPS))
-    return machine
+        rate = _LEARNING_RATE * (1 - step / n_steps)
+        optimizer.step([by_bias, by_weight, by_factor], rate)
+        optimizer.shrink([0, lasso, lasso], rate)
+
+
+def _examine(
+    numbered: Ragged,
+    n_features: int,
+    labels: np.ndarray,
+    chances: np.ndarray,
+    sums: list[np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's steepest slope of the loss at zero, and its greatest score statistic.
+
+    The statistic shows a feature that explains errors only in the company of others.
+    """
+    errors, sizes = chances - labels, numbered.sizes
+
+    def total(by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(numbered.values, np.repeat(by_row, sizes), n_features)
+
+    slopes, statistics = np.zeros(n_features), np.zeros(n_features)
+    for scale in (1, *sums):
+        slope = np.abs(total(errors * scale))
+        # The greater of the seen and the expected variance, so that one odd row proves nothing.
+        seen, expected = total((errors * scale) ** 2), total(chances * (1 - chances) * scale**2)
+        variance = np.maximum(seen, expected) + np.finfo(float).tiny
+        slopes, statistics = np.maximum(slopes, slope), np.maximum(statistics, slope**2 / variance)
+    return slopes, statistics
 
 
 def _evidence(

@@ -24,3 +24,10 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
+
+    def shrink(self, penalties: Sequence[np.ndarray | float], rate: float) -> None:
+        """After a `step`, apply lasso penalties: move parameters towards zero, never past it."""
+        rate *= (1 - 0.999**self._steps) ** 0.5
+        for values, penalty, square in zip(self._parameters, penalties, self._squares, strict=True):
+            reach = rate * penalty / (np.sqrt(square) + 1e-8)
+            values -= values.clip(-reach, reach)

@@ -36,6 +36,23 @@ def test_pairs_are_learnt_that_no_additive_weights_can_express(spark):
     assert verdicts(spark, fit(spark, texts, labels, n_factors=0), cases) != truth
 
 
+def test_a_group_that_is_equally_common_in_both_classes_matters_with_an_insult(spark):
+    cases = {"snork zibs": 1, "wump": 1, "snork": 0, "zibs": 0, "hello": 0}
+    shown = [*cases, *["zibs"] * 3, *["hello"] * 2] * 50
+    for label in (0, 1):
+        assert np.mean(["zibs" in case for case in shown if cases[case] == label]) == 0.5
+    texts = [f"{prose(i, 10)} {case}" for i, case in enumerate(shown)]
+    labels = [(i, cases[case]) for i, case in enumerate(shown)]
+    assert verdicts(spark, fit(spark, texts, labels), cases) == list(cases.values())
+
+
+def test_an_insult_with_only_three_examples_is_learnt(spark):
+    shown = ["grumpfish"] * 3 + ["snork"] * 57 + ["hello"] * 240
+    texts = [f"{prose(i, 10)} {case}" for i, case in enumerate(shown)]
+    model = fit(spark, texts, [(i, int(case != "hello")) for i, case in enumerate(shown)])
+    assert verdicts(spark, model, ["grumpfish", prose(1000, 10)]) == [True, False]
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = prose(1000, 300_000)
     assert verdicts(spark, model, [long, long + " grumpfish"]) == [False, True]
