@@ -2,11 +2,12 @@
 
 Well-formed emails, IP addresses, card numbers and phone numbers are the seeds. Each seed and each
 other identifier-like string is an instance, linked to the lexical patterns that surround it
-anywhere in the corpus. Over this graph, a pattern is scored by the share of its instances that are
-of one kind, and trusted patterns lend their kind to their other instances. Those vouch for further
-patterns in the next pass (after Agichtein and Gravano, "Snowball", 2000).
+anywhere in the corpus. Over this graph, a pattern is scored by the share of its known instances
+that are of one kind, and trusted patterns lend their kind to their unknown ones. Those vouch for
+further patterns in the next pass (after Agichtein and Gravano, "Snowball", 2000).
 """
 
+import math
 from collections.abc import Iterable
 from itertools import chain
 
@@ -22,13 +23,15 @@ from studylake.operators.skew import look_up
 from studylake.sources.scratch import materialize, materialize_job
 
 PASSES = 3
-# A pattern is trusted if its share of one kind is at least this, even two standard errors lower.
+# The share of a pattern's known instances that one kind must have, even two standard errors lower.
 MIN_PRECISION = 0.5
 MIN_SUPPORT = 5
 # The confidence that a discovered instance keeps of its pattern's, which damps drift.
 DECAY = 0.9
 
 _STANDARD_ERRORS = 2
+# How often some pattern of a corpus may stand out by chance.
+_CHANCE = 0.01
 _MENTION = "kind string, start int, end int, instance string, patterns array<string>"
 
 
@@ -160,21 +163,62 @@ def _bootstrap(
 
 
 def _trusted_patterns(judged: DataFrame, min_precision: float, min_support: int) -> DataFrame:
-    """Each pattern's main `kind` and its `precision`, if Wilson's lower bound on that suffices."""
-    by_kind = judged.groupBy("pattern", "kind").agg(
-        F.coalesce(F.sum("confidence"), F.lit(0.0)).alias("support"), F.count("*").alias("n")
+    """Each trusted pattern's main `kind`, and its `precision` among the instances of known kind.
+
+    Unknown instances are unlabelled, not wrong. But where one kind dominates, any common word looks
+    precise, so a pattern must also single that kind out: by holding little else, or by holding
+    more of it than the rest of the corpus does, among the known instances or among all.
+    """
+
+    def tallies(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "kind").agg(
+            # Rounding keeps the order of a sum from deciding a tie.
+            F.round(F.coalesce(F.sum("confidence"), F.lit(0.0)), 6).alias("support"),
+            F.count("kind").alias("known"),
+            F.count("*").alias("n"),
+        )
+
+    kinds = tallies(judged.select("instance", "kind", "confidence").distinct()).collect()
+    all_known, all_instances = sum(row.known for row in kinds), sum(row.n for row in kinds)
+    of_kind = F.lit(0.0)
+    for row in kinds:
+        of_kind = F.when(F.col("kind") == row.kind, row.support).otherwise(of_kind)
+
+    main = F.max(F.struct("support", "kind"))
+    scored = (
+        tallies(judged, "pattern")
+        .groupBy("pattern")
+        .agg(main.alias("main"), F.sum("known").alias("known"), F.sum("n").alias("n"))
+        .select("pattern", "main.*", F.nullif("known", F.lit(0)).alias("known"), "n")
     )
-    # Rounding keeps the order of a sum from deciding a tie.
-    main = F.max(F.struct(F.round("support", 6).alias("support"), "kind"))
-    scored = by_kind.groupBy("pattern").agg(
-        main["kind"].alias("kind"), main["support"].alias("support"), F.sum("n").alias("n")
+    support, known, n = F.col("support"), F.col("known"), F.col("n")
+    surprise = F.greatest(
+        _surprise(support, known, of_kind - support, all_known - known),
+        _surprise(support, n, of_kind - support, all_instances - n),
     )
-    support, n, z = F.col("support"), F.col("n"), _STANDARD_ERRORS
-    spread = z * F.sqrt(support * (n - support) / n + z**2 / 4)
-    lower_bound = (support + z**2 / 2 - spread) / (n + z**2)
-    return scored.where((support >= min_support) & (lower_bound >= min_precision)).select(
-        "pattern", "kind", (support / n).alias("precision")
+    # About as many patterns have enough support to be tested as there are known instances.
+    stands_out = surprise >= math.log((all_known + 1) / _CHANCE)
+    return scored.where(
+        (support >= min_support)
+        & (_lower_bound(support, known) >= min_precision)
+        & (stands_out | (_lower_bound(support, n) >= min_precision))
+    ).select("pattern", "kind", (support / known).alias("precision"))
+
+
+def _lower_bound(hits: Column, n: Column) -> Column:
+    """Wilson's lower bound on the share of hits."""
+    z = _STANDARD_ERRORS
+    return (hits + z**2 / 2 - z * F.sqrt(hits * (n - hits) / n + z**2 / 4)) / (n + z**2)
+
+
+def _surprise(hits: Column, n: Column, other_hits: Column, n_others: Column) -> Column:
+    """Minus the log of Chernoff's bound on getting so many hits at the rate of the others."""
+    rate = (other_hits + 0.5) / (n_others + 1)
+    for_hits, for_misses = (
+        F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0.0)
+        for seen, usual in ((hits, n * rate), (n - hits, n * (1 - rate)))
     )
+    return F.when(hits > n * rate, for_hits + for_misses).otherwise(0.0)
 
 
 def _span(mention: Column, learned: bool) -> Column:

@@ -77,6 +77,20 @@ def test_discoveries_vouch_for_further_patterns(spark):
     assert learned(spark, texts) == first | {("phone", "555-0999")}
 
 
+def test_a_cue_is_trusted_although_most_of_its_identifiers_are_unseen(spark):
+    local = [f"555 {i:04}" for i in range(1000)]
+    texts = [f"{prose(i, 3)} ring me on +1 {i} 555 0100" for i in range(200, 250)]
+    texts += [f"{prose(i, 3)} ring me on {number}" for i, number in enumerate(local)]
+    texts += [f"{prose(i, 3)} user{i}@example.com" for i in range(2000, 2200)]
+    assert learned(spark, texts, passes=1) == {("phone", number) for number in local}
+
+
+def test_common_words_teach_nothing_where_all_seeds_are_of_one_kind(spark):
+    forms = ["user{}@example.com", "order-{}00", "item-{}00"]
+    texts = [f"{('the', 'and')[i % 2]} {forms[i % 3].format(i)}" for i in range(600)]
+    assert learned(spark, texts) == set()
+
+
 def test_contexts_that_fit_anything_or_one_repeated_seed_teach_nothing(spark):
     draw = random.Random(0)
     forms = ["user{}@example.com", "192.0.2.{}", "order-{}00"]
