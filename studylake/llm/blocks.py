@@ -109,29 +109,32 @@ class KeySpace:
         """The bucket of each slot."""
         return (slots >> np.uint64(64 - self.bucket_bits if self.exact else 32)).view(np.int64)
 
-    def report(
-        self, block: Block, hashes: np.ndarray, counted: np.ndarray | None = None
-    ) -> Columns:
-        """A block's messages to the buckets: its keys, and how often each is `counted` there."""
-        if counted is None:
-            slots, counts = np.unique(self.slots(hashes), return_counts=True)
-        else:
-            slots, places = np.unique(self.slots(hashes), return_inverse=True)
-            counts = np.bincount(places[counted], minlength=len(slots))
-        buckets = self.buckets(slots)
-        starts = np.flatnonzero(changes(buckets))
-        offsets = np.append(starts, len(slots))
-        return {
-            "block": np.full(len(starts), block.number),
-            "bucket": buckets[starts],
-            "keys": Ragged(slots if self.exact else slots.astype(np.uint32), offsets).to_arrow(),
-            "counts": Ragged(counts, offsets).to_arrow(),
-        }
+    def report(self, block: Block, hashes: np.ndarray) -> Columns:
+        """A block's messages to the buckets: its keys, and how often each occurs there."""
+        return self._messages(block, *np.unique(self.slots(hashes), return_counts=True))
+
+    def ask(self, block: Block, hashes: np.ndarray, counted: np.ndarray) -> Columns:
+        """Messages with all of a block's keys, and how often each is `counted` there.
+
+        Every key must be answered, in the order asked. The keys then need not travel back, since
+        `match` works them out again.
+        """
+        slots, counts, _ = self._questions(hashes, counted)
+        return self._messages(block, slots, counts)
+
+    def match(
+        self, answers: pa.Table, column: str, hashes: np.ndarray, counted: np.ndarray
+    ) -> np.ndarray:
+        """For each hash that a block gave to `ask`, its number in a `column` of the answers."""
+        answers = answers.filter(answers[column].is_valid()).sort_by("bucket")
+        _, _, places = self._questions(hashes, counted)
+        return Ragged.from_arrow(answers[column]).values[places]
 
     def answer(self, reports: DataFrame, least: int) -> DataFrame:
         """Return the keys that count `least` or more in the corpus to their blocks, with totals.
 
         The columns `n_keys` and `n_counted` add up to the number of such keys and of all counts.
+        Keys that count 0 are never among the `n_keys`.
         """
 
         def reply(messages: pa.Table) -> Columns:
@@ -144,7 +147,7 @@ class KeySpace:
                 "bucket": messages["bucket"],
                 "keys": keys.keep(frequent).to_arrow(),
                 "counts": counts.keep(frequent).to_arrow(),
-                "n_keys": once * np.count_nonzero(totals >= least),
+                "n_keys": once * np.count_nonzero(totals >= max(least, 1)),
                 "n_counted": once * totals.sum(),
             }
 
@@ -172,6 +175,29 @@ class KeySpace:
 
         return counts_of
 
+    def _questions(
+        self, hashes: np.ndarray, counted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct slots in the order asked, their counts, and which of them each hash is."""
+        slots, places = np.unique(self.slots(hashes), return_inverse=True)
+        counts = np.bincount(places[counted], minlength=len(slots))
+        # Side by side, the equal counts of a message compress to almost nothing.
+        order = np.argsort(self.buckets(slots) << 32 | counts, kind="stable")
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return slots[order], counts[order], ranks[places]
+
+    def _messages(self, block: Block, slots: np.ndarray, counts: np.ndarray) -> Columns:
+        buckets = self.buckets(slots)
+        starts = np.flatnonzero(changes(buckets))
+        offsets = np.append(starts, len(slots))
+        return {
+            "block": np.full(len(starts), block.number),
+            "bucket": buckets[starts],
+            "keys": Ragged(slots if self.exact else slots.astype(np.uint32), offsets).to_arrow(),
+            "counts": Ragged(counts, offsets).to_arrow(),
+        }
+
 
 def _pack(rows: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()

@@ -32,6 +32,11 @@ def counts_of_levels(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(greatest * (greatest + 1) / 2)[levels]
 
 
+def most_bytes(n_counted: int, n_shards: int) -> int:
+    """The greatest size of a filter whose counts add up to `n_counted`: no key occurs twice."""
+    return 8 * (n_counted * BITS_PER_ENTRY // 64 + n_shards)
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a shard that holds the counts of distinct 32-bit keys."""
     levels = levels_of_counts(counts)

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm import bloom
-from studylake.llm.arrays import GOLDEN, Ragged, changes, mix, offsets_of
+from studylake.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from studylake.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeySpace
 from studylake.llm.messages import Post, add_up
-from studylake.llm.tasks import Columns, map_group_pairs, map_groups
+from studylake.llm.tasks import Columns, map_groups
 from studylake.llm.texts import NON_SPACE
 from studylake.sources.scratch import materialize
 
@@ -31,11 +31,13 @@ ORDER = 3
 # The greatest weight of a longer history, and the count at which it has earned half of that.
 TRUST = 0.3
 DOUBT = 20.0
-# A larger filter stays in its shards, and the probes travel to them. The scores are the same.
+# A filter that could be larger is probed where its shards are built. The scores are the same.
 BROADCAST_BYTES = 96 * 2**20
 
 _END = np.uint64(1)
 _WORDS_PER_FETCH = 2**21
+# A filter that is not broadcast is built in turns. Shuffle files hold one turn's n-grams at a time.
+_TURNS = 2
 
 
 def score_texts(
@@ -64,23 +66,24 @@ def score_texts(
     token_counts = materialize(_token_counts(corpus, token_space), "tokens")
     n_distinct, n_training = token_counts.agg(F.sum("n_keys"), F.sum("n_counted")).first()
     n_distinct, n_training = n_distinct or 0, n_training or 0
-    shards = materialize(_build_filter(corpus, gram_space, order), "filter")
 
-    facts, local_filter = token_counts.select("block", "bucket", "keys", "counts"), None
-    if 8 * (shards.agg(F.sum("n_words")).first()[0] or 0) <= broadcast_bytes:
+    facts, local_filter = token_counts.select("block", "bucket", "counts"), None
+    if bloom.most_bytes(order * n_training, 2**gram_space.bucket_bits) <= broadcast_bytes:
+        shards = materialize(_build_filter(corpus, gram_space, order), "filter")
         local_filter = docs.sparkSession.sparkContext.broadcast(_assemble(shards, gram_space))
     else:
-        probed = _probe_remotely(corpus, shards, gram_space, order)
-        facts = facts.unionByName(materialize(probed, "levels"), allowMissingColumns=True)
+        for turn in range(_TURNS):
+            probed = materialize(_build_and_probe(corpus, gram_space, order, turn), "levels")
+            facts = facts.unionByName(probed, allowMissingColumns=True)
 
     def score(block: Block, answers: pa.Table) -> Iterator[Columns]:
         tokens = _tokens(block)
-        counts = token_space.reader(answers.filter(answers["keys"].is_valid()))(tokens.values)
+        counts = token_space.match(answers, "counts", tokens.values, _in_training(block, tokens))
         if local_filter:
-            levels_of = _prober(local_filter.value, gram_space)
+            levels = map(_prober(local_filter.value, gram_space), _grams(tokens, order))
         else:
-            probed = answers.filter(answers["levels"].is_valid())
-            levels_of = _level_reader(probed, _all_grams(tokens, order), gram_space)
+            probed = gram_space.match(answers, "levels", *_all_grams(block, tokens, order))
+            levels = iter(probed.reshape(order, -1))
         base = (counts + 0.5) / (n_training + 0.5 * (n_distinct + 1))
         yield {
             "doc_id": block.rows["doc_id"],
@@ -88,7 +91,7 @@ def score_texts(
             "n_known": tokens.sum(counts > 0),
             "train_tokens": np.full(len(tokens), n_training),
             "base_score": tokens.sum(np.log10(base)),
-            "score": tokens.sum(np.log10(_probabilities(tokens, order, levels_of, n_training))),
+            "score": tokens.sum(np.log10(_probabilities(tokens, levels, n_training))),
         }
 
     schema = (
@@ -122,32 +125,31 @@ def _grams(tokens: Ragged, order: int) -> Iterator[np.ndarray]:
         yield grams
 
 
-def _all_grams(tokens: Ragged, order: int) -> np.ndarray:
-    return np.concatenate(list(_grams(tokens, order)))
+def _all_grams(block: Block, tokens: Ragged, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one length after another, and whether each is in a training text."""
+    return np.concatenate(list(_grams(tokens, order))), np.tile(_in_training(block, tokens), order)
 
 
-def _probabilities(
-    tokens: Ragged, order: int, levels_of: Callable[[np.ndarray], np.ndarray], n_training: int
-) -> np.ndarray:
-    grams = _grams(tokens, order)
-    levels = levels_of(next(grams))
+def _probabilities(tokens: Ragged, by_length: Iterator[np.ndarray], n_training: int) -> np.ndarray:
+    """Each token's probability, from the levels of the n-grams that end at it, shortest first."""
+    levels = next(by_length)
     end_level = levels[-1]
     chances = (bloom.counts_of_levels(levels).clip(max=n_training) + 1) / (n_training + 1)
-    for longer in grams:
+    for longer in by_length:
         history_levels = _previous(levels, tokens, end_level)
         # No n-gram is more frequent than its parts, which exposes most false positives.
-        levels = np.minimum(np.minimum(levels, history_levels), levels_of(longer))
+        levels = np.minimum(np.minimum(levels, history_levels), longer)
         history = bloom.counts_of_levels(history_levels)
         chances += TRUST * (bloom.counts_of_levels(levels) - history * chances) / (history + DOUBT)
     return chances
 
 
 def _token_counts(corpus: BlockedCorpus, space: KeySpace) -> DataFrame:
-    def report(block: Block) -> Iterator[Columns]:
+    def ask(block: Block) -> Iterator[Columns]:
         tokens = _tokens(block)
-        yield space.report(block, tokens.values, _in_training(block, tokens))
+        yield space.ask(block, tokens.values, _in_training(block, tokens))
 
-    return space.answer(corpus.map(report, space.schema), least=1)
+    return space.answer(corpus.map(ask, space.schema), least=0).drop("keys")
 
 
 def _build_filter(corpus: BlockedCorpus, space: KeySpace, order: int) -> DataFrame:
@@ -189,43 +191,33 @@ def _prober(shards: Ragged, space: KeySpace) -> Callable[[np.ndarray], np.ndarra
     return levels_of
 
 
-def _level_reader(
-    answers: pa.Table, asked: np.ndarray, space: KeySpace
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from the hashes that a block has `asked` about to the levels in its answers."""
-    slots = np.sort(space.slots(asked))
-    slots = slots[changes(slots)]
-    levels = Ragged.from_arrow(answers.sort_by("bucket")["levels"]).values
-    return lambda hashes: levels[np.searchsorted(slots, space.slots(hashes))]
+def _build_and_probe(corpus: BlockedCorpus, space: KeySpace, order: int, turn: int) -> DataFrame:
+    """Build the shards of one turn, which answer each block with `levels` in the order asked.
 
-
-def _probe_remotely(
-    corpus: BlockedCorpus, shards: DataFrame, space: KeySpace, order: int
-) -> DataFrame:
-    """Send each block's n-grams to their shards, which answer with `levels` in the order asked.
-
-    A block can work out its keys again, so that only one byte for each has to travel back.
+    A block names an n-gram once, both to count it and to ask about it. Its bucket then has all
+    that the shard holds and all that is asked of it, so that no shard is stored or sent anywhere.
     """
 
     def ask(block: Block) -> Iterator[Columns]:
-        yield space.report(block, _all_grams(_tokens(block), order))
+        grams, counted = _all_grams(block, _tokens(block), order)
+        due = np.flatnonzero(space.buckets(space.slots(grams)) % _TURNS == turn)
+        yield space.ask(block, grams[due], counted[due])
 
-    def answer(shard: pa.Table, questions: pa.Table) -> Iterator[Columns]:
-        # A bucket without training n-grams has no shard, and answers as an empty one would.
-        words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-        keys = Ragged.from_arrow(questions["keys"])
+    def answer(questions: pa.Table) -> Columns:
+        keys, totals, places = add_up(questions)
+        words = bloom.build_shard(keys, totals)
         only_shard = Ragged(words, np.array([0, len(words)]))
-        levels = bloom.read_levels(only_shard, np.zeros(len(keys.values), int), keys.values)
-        from_relay = np.repeat(questions["block"].to_numpy() < 0, keys.sizes)
-        yield {
+        levels = bloom.read_levels(only_shard, np.zeros(len(keys), int), keys).astype(np.int8)
+        asked = Ragged.from_arrow(questions["keys"])
+        from_relay = np.repeat(questions["block"].to_numpy() < 0, asked.sizes)
+        return {
             "block": questions["block"],
             "bucket": questions["bucket"],
-            "keys": keys.keep(from_relay).to_arrow(),
-            "counts": Ragged(levels.astype(np.int8), keys.offsets).to_arrow(),
+            "keys": asked.keep(from_relay).to_arrow(),
+            "counts": Ragged(levels[places], asked.offsets).to_arrow(),
         }
 
     post = Post(corpus.map(ask, space.schema), corpus.n_blocks)
-    questions = post.messages.drop("counts")
     schema = "block long, bucket int, keys array<int>, counts array<tinyint>"
-    answers = post.hand_back(map_group_pairs(shards, questions, "bucket", answer, schema))
+    answers = post.hand_back(map_groups(post.messages, "bucket", answer, schema))
     return answers.select("block", "bucket", F.col("counts").alias("levels"))

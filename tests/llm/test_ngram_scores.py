@@ -4,14 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.llm import bloom, queries
+from studylake.llm import bloom, ngram_scores, queries
 from studylake.llm.arrays import Ragged
+from studylake.llm.messages import Post
 from studylake.llm.ngram_scores import BROADCAST_BYTES, DOUBT, TRUST, score_texts
+from studylake.sources.scratch import scratch_path, scratch_scope
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, prose, stored, words_of
 
 END = None
@@ -102,6 +106,45 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert in_order(routed.collect()) == in_order(score_texts(docs, training).collect())
 
 
+@pytest.mark.parametrize("order, n_training", [(1, 30), (4, 30), (3, 0)])
+def test_shards_answer_for_odd_texts_and_blocks_without_training(spark, order, n_training):
+    rows = [*enumerate([*ODD_TEXTS, *map(phrases, range(40)), *ODD_TEXTS]), (None, "a"), (1, "a")]
+    docs, training = frame(spark, rows), F.col("doc_id") < n_training
+    routed = score_texts(docs, training, order, broadcast_bytes=0, block_bytes=16)
+    local = score_texts(docs, training, order, block_bytes=16)
+    assert in_order(routed.collect()) == in_order(local.collect())
+
+
+def test_an_ngram_travels_to_its_shard_once_and_not_all_at_a_time(spark, monkeypatch):
+    rows, sent = [(i, prose(i, 50)) for i in range(40)], []
+
+    def counting(reports, n_blocks):
+        sent.append(reports.agg(F.sum(F.size("keys"))).first()[0])
+        return Post(reports, n_blocks)
+
+    monkeypatch.setattr(ngram_scores, "Post", counting)
+    score_texts(frame(spark, rows).coalesce(1), F.col("doc_id") % 5 > 0, broadcast_bytes=0)
+    distinct = {gram[i:] for _, text in rows for gram in trigrams(text) for i in range(3)}
+    assert sum(sent) == len(distinct)
+    assert max(sent) < 0.6 * len(distinct)
+
+
+def test_the_scratch_tables_are_smaller_than_the_texts(spark):
+    rows = [(i, prose(i, 500, vocabulary=100_000)) for i in range(400)]
+    with scratch_scope(spark):
+        score_texts(frame(spark, rows), F.col("doc_id") % 5 > 0, broadcast_bytes=0)
+        folder = Path(urlparse(scratch_path(spark, "unused")).path).parent
+        n_stored = sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+    assert 0 < n_stored < sum(len(text) for _, text in rows)
+
+
+def test_no_filter_outgrows_its_bound():
+    keys = np.arange(1000, dtype=np.uint32)
+    for counts in (np.zeros(1000, int), np.ones(1000, int), np.arange(1000) % 5):
+        shards = [bloom.build_shard(keys[i::4], counts[i::4]) for i in range(4)]
+        assert sum(shard.nbytes for shard in shards) <= bloom.most_bytes(counts.sum(), 4)
+
+
 def test_null_ids_repeated_rows_and_very_long_texts(spark):
     rows = [(1, prose(1, 400_000)), (2, "a b"), (2, "a b"), (None, "a c")]
     found = score_texts(frame(spark, rows), F.col("doc_id") > 0).collect()
