@@ -1,5 +1,6 @@
 """Array helpers that let a task treat many variable-length rows at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,6 +86,13 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def batches(self, n_values: int) -> Iterator["Ragged"]:
+        """Views of consecutive whole rows, each exceeding `n_values` by less than one row."""
+        starts = np.flatnonzero(changes(self.offsets[:-1] // n_values)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(self)]):
+            offsets = self.offsets[start : end + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the values that a mask selects."""
         positions = np.flatnonzero(wanted)

@@ -2,8 +2,12 @@
 
 The logit of a row is a bias, plus a weight for each of its features, plus the inner product of the
 factors of each two of them. The products let two features matter only together.
+
+A fit goes through its rows in batches, so that its temporary arrays do not grow with their number.
+Every step still sums over all rows in their order: the size of the batches changes no result.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +32,7 @@ _FAINT = 1e-6
 # Features whose slope reaches this share of their lasso are stepped too, which saves further fits.
 _NEARLY = 0.5
 _VALUES_AT_ONCE = 2**20
+_BATCH_VALUES = 2**18
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class FactorizationMachine:
 
     def probabilities(self, rows: Ragged) -> np.ndarray:
         """The chance of label 1 for rows of features, in which repeats do not count."""
-        return self._forward(self.numbered(rows).distinct())[0]
+        return self._forward([self.numbered(rows).distinct()], len(rows))[0]
 
     def numbered(self, rows: Ragged) -> Ragged:
         """The rows with only the machine's own features, each by its place among them."""
@@ -49,23 +54,33 @@ class FactorizationMachine:
         own = rows.keep(np.concatenate([np.isin(p, self.features, kind="table") for p in parts]))
         return Ragged(np.searchsorted(self.features, own.values), own.offsets)
 
-    def gradients(self, numbered: Ragged, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, numbered: Iterable[Ragged], labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the summed logistic loss for the bias, the weights and the factors."""
-        (chances, sums), owners = self._forward(numbered), numbered.owners
-        errors = chances - labels
-        by_weight, *by_factor = (
-            np.bincount(numbered.values, (errors * scale)[owners], len(self.features))
-            for scale in (1, *sums)
-        )
-        by_factor = np.reshape(by_factor, self.factors.shape) - by_weight * self.factors
-        return [errors.sum(keepdims=True), by_weight, by_factor]
-
-    def _forward(self, numbered: Ragged) -> tuple[np.ndarray, list[np.ndarray]]:
+        alone, errors = self._alone(), np.zeros(len(labels))
+        by_weight, by_factor = np.zeros_like(self.weights), np.zeros_like(self.factors)
+        for span, batch in _with_spans(numbered):
+            chances, sums = self._forward_batch(batch, alone)
+            errors[span] = chances - labels[span]
+            for total, scale in zip((by_weight, *by_factor), (1, *sums)):
+                np.add.at(total, batch.values, np.repeat(errors[span] * scale, batch.sizes))
+        return [errors.sum(keepdims=True), by_weight, by_factor - by_weight * self.factors]
+
+    def _forward(self, numbered: Iterable[Ragged], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """The chances, and each factor's sum per row, whose square holds all pairs at once."""
-        alone = self.weights - np.square(self.factors).sum(axis=0) / 2
-        sums = [numbered.sum(factor[numbered.values]) for factor in self.factors]
-        logits = self.bias + numbered.sum(alone[numbered.values]) + sum(s * s for s in sums) / 2
-        return 1 / (1 + np.exp(-logits.clip(-35, 35))), sums
+        alone = self._alone()
+        chances, sums = np.zeros(n_rows), np.zeros((len(self.factors), n_rows))
+        for span, batch in _with_spans(numbered):
+            chances[span], sums[:, span] = self._forward_batch(batch, alone)
+        return chances, sums
+
+    def _forward_batch(self, batch: Ragged, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = [batch.sum(factor[batch.values]) for factor in self.factors]
+        logits = self.bias + batch.sum(alone[batch.values]) + sum(s * s for s in sums) / 2
+        return 1 / (1 + np.exp(-logits.clip(-35, 35))), np.reshape(sums, (len(sums), len(batch)))
+
+    def _alone(self) -> np.ndarray:
+        """Each feature's weight, less its pair with itself, which the squared sums include."""
+        return self.weights - np.square(self.factors).sum(axis=0) / 2
 
 
 def fit_factorization_machine(
@@ -85,15 +100,19 @@ def fit_factorization_machine(
     move are stepped, and all others are examined again after each fit, until none would move.
     """
     random, share = np.random.default_rng(seed), (labels.sum() + 0.5) / (len(labels) + 1.5)
-    features, n_rows, evidence = _evidence(rows, labels, share)
-    numbered = Ragged(np.searchsorted(features, rows.values), rows.offsets)
+    features, n_rows = np.unique(rows.values, return_counts=True)
+    numbered = [
+        Ragged(np.searchsorted(features, batch.values).astype(np.int32), batch.offsets)
+        for batch in rows.batches(_BATCH_VALUES)
+    ]
+    evidence = _evidence(n_rows, _totals(numbered, labels == 1, len(features)), share)
 
     def untrained(chosen: np.ndarray, spread: float) -> FactorizationMachine:
         bias = np.array([np.log(share / (1 - share))])
         factors = random.normal(0, spread, (n_factors, len(chosen)))
         return FactorizationMachine(bias, chosen, np.zeros(len(chosen)), factors)
 
-    chances, sums = untrained(features, _FAINT)._forward(numbered)
+    chances, sums = untrained(features, _FAINT)._forward(numbered, len(rows))
     machine, stepped = None, np.zeros(len(features), bool)
     while True:
         slopes, in_company = _examine(numbered, len(features), labels, chances, sums)
@@ -114,15 +133,40 @@ def fit_factorization_machine(
             machine.factors[:, lasso[stepped] > 0] = 0
             machine.bias[:], machine.weights[places] = earlier.bias, earlier.weights
             machine.factors[:, places] = earlier.factors
-        own = machine.numbered(rows)
+        own = _restricted(numbered, stepped)
         n_steps = _STEPS if earlier is None else _FURTHER_STEPS
         _descend(machine, own, labels, pull, lasso[stepped], n_steps, random)
-        chances, sums = machine._forward(own)
+        chances, sums = machine._forward(own, len(rows))
+        del own
+
+
+def _restricted(numbered: list[Ragged], chosen: np.ndarray) -> list[Ragged]:
+    """The batches with only the features that a mask selects, each by its place among those."""
+    places = np.cumsum(chosen, dtype=np.int32) - 1
+    kept = (batch.keep(chosen[batch.values]) for batch in numbered)
+    return [Ragged(places[batch.values], batch.offsets) for batch in kept]
+
+
+def _with_spans(numbered: Iterable[Ragged]) -> Iterator[tuple[slice, Ragged]]:
+    """Each batch's span among all rows, and the batch with values of the type that indexes fast."""
+    start = 0
+    for batch in numbered:
+        values = batch.values.astype(np.intp, copy=False)
+        yield slice(start, start + len(batch)), Ragged(values, batch.offsets)
+        start += len(batch)
+
+
+def _totals(numbered: list[Ragged], by_row: np.ndarray, n_features: int) -> np.ndarray:
+    """Add up, for each feature, the amounts of the rows that have it."""
+    totals = np.zeros(n_features)
+    for span, batch in _with_spans(numbered):
+        np.add.at(totals, batch.values, np.repeat(by_row[span].astype(float), batch.sizes))
+    return totals
 
 
 def _descend(
     machine: FactorizationMachine,
-    numbered: Ragged,
+    numbered: list[Ragged],
     labels: np.ndarray,
     pull: np.ndarray,
     lasso: np.ndarray,
@@ -132,7 +176,7 @@ def _descend(
     """Fit in place. Features are hidden at random, so that none relies on its usual company."""
     optimizer = Adam([machine.bias, machine.weights, machine.factors])
     for step in range(n_steps):
-        shown = numbered.keep(random.random(len(numbered.values)) >= _DROPOUT)
+        shown = (batch.keep(random.random(len(batch.values)) >= _DROPOUT) for batch in numbered)
         by_bias, by_weight, by_factor = machine.gradients(shown, labels)
         by_weight = by_weight + _WEIGHT_DECAY * pull * machine.weights
         by_factor = by_factor + _FACTOR_DECAY * pull * machine.factors
@@ -142,20 +186,20 @@ def _descend(
 
 
 def _examine(
-    numbered: Ragged,
+    numbered: list[Ragged],
     n_features: int,
     labels: np.ndarray,
     chances: np.ndarray,
-    sums: list[np.ndarray],
+    sums: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's steepest slope of the loss at zero, and its greatest score statistic.
 
     The statistic shows a feature that explains errors only in the company of others.
     """
-    errors, sizes = chances - labels, numbered.sizes
+    errors = chances - labels
 
     def total(by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(numbered.values, np.repeat(by_row, sizes), n_features)
+        return _totals(numbered, by_row, n_features)
 
     slopes, statistics = np.zeros(n_features), np.zeros(n_features)
     for scale in (1, *sums):
@@ -167,12 +211,7 @@ def _examine(
     return slopes, statistics
 
 
-def _evidence(
-    rows: Ragged, labels: np.ndarray, share: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features, their numbers of rows, and how unlikely their labels are at the usual share."""
-    features, n_rows = np.unique(rows.values, return_counts=True)
-    in_positives = np.sort(rows.values[np.repeat(labels == 1, rows.sizes)])
-    positives = np.bincount(np.searchsorted(features, in_positives), minlength=len(features))
+def _evidence(n_rows: np.ndarray, positives: np.ndarray, share: float) -> np.ndarray:
+    """How unlikely the labels of each feature's rows are at the usual share of positives."""
     cells = ((positives, n_rows * share), (n_rows - positives, n_rows * (1 - share)))
-    return features, n_rows, 2 * sum(seen * np.log(seen.clip(1) / usual) for seen, usual in cells)
+    return 2 * sum(seen * np.log(seen.clip(1) / usual) for seen, usual in cells)

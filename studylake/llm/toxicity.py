@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.llm.arrays import Ragged, mix
+from studylake.llm.arrays import Ragged, mix, offsets_of
 from studylake.llm.factorization import FACTORS, FactorizationMachine, fit_factorization_machine
 from studylake.llm.sampling import bounded_sample
 from studylake.llm.tasks import Columns, id_and_text, map_texts
@@ -52,10 +52,10 @@ def fit_toxicity_model(
         return {"draw": batch["draw"], "toxic": batch["toxic"], "terms": terms.to_arrow()}
 
     sample = bounded_sample(examples, max_rows, max_bytes)
-    table = map_texts(sample, featurize, "draw double, toxic int, terms array<int>").toArrow()
-    table = table.sort_by("draw")
-    rows = Ragged.from_arrow(table["terms"])
-    return fit_factorization_machine(rows, table["toxic"].to_numpy(), n_factors)
+    rows, toxic = _collect(map_texts(sample, featurize, "draw double, toxic int, terms array<int>"))
+    # Arrow would keep the freed table's memory for itself, where the fit cannot use it.
+    pa.default_memory_pool().release_unused()
+    return fit_factorization_machine(rows, toxic, n_factors)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -79,6 +79,15 @@ def drop_toxic(
     return map_texts(docs, work, docs.schema.toDDL())
 
 
+def _collect(sample: DataFrame) -> tuple[Ragged, np.ndarray]:
+    """The terms and labels of a bounded sample in the order of `draw`, copied only once."""
+    table = sample.toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    terms = table["terms"].to_numpy()[order]
+    values = np.concatenate([np.zeros(0, np.int32), *terms])
+    return Ragged(values, offsets_of([len(row) for row in terms])), table["toxic"].to_numpy()[order]
+
+
 def _scores(model: FactorizationMachine, batch: pa.RecordBatch) -> np.ndarray:
     return model.probabilities(_terms(Texts.from_arrow(batch["text"])))
 
